@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.prefix import blocked_running_sum
 from ..functions.timefn import days_before, parse_ts, ts_lit
 from .usage_stats import distinct_usage
 
@@ -34,20 +35,10 @@ def recent_usage(usage_log: DataFrame, as_of=None, days: float = WEEK_DAYS) -> D
 
 
 def running_total(usage_log: DataFrame, as_of=None, days: float = WEEK_DAYS) -> DataFrame:
-    rows = recent_usage(usage_log, as_of, days).withColumn("_day", F.to_date("date_used"))
-    day_tot = rows.groupBy("res_id", "_day").agg(F.sum("quantity_used").alias("_dt"))
-    carry_w = (Window.partitionBy("res_id").orderBy("_day")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    carry = day_tot.select("res_id", "_day",
-                           F.coalesce(F.sum("_dt").over(carry_w), F.lit(0)).alias("_carry"))
-    in_day = (Window.partitionBy("res_id", "_day").orderBy("date_used")
-              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    df = rows.join(carry, ["res_id", "_day"], "inner")
-    return df.select(
-        "log_id", "res_id", "date_used", "quantity_used",
-        (F.col("_carry") + F.sum("quantity_used").over(in_day))
-        .cast("decimal(20,2)").alias("running_total"),
-    )
+    rows = recent_usage(usage_log, as_of, days)
+    out = blocked_running_sum(rows, ["res_id"], F.to_date("date_used"), ["date_used"],
+                              F.col("quantity_used"), "running_total", frame="range")
+    return out.select(*COLS, F.col("running_total").cast("decimal(20,2)"))
 
 
 def moving_avg(usage_log: DataFrame, as_of=None, days: float = WEEK_DAYS,
