@@ -67,3 +67,34 @@ def resource_snapshot_merge(resources: DataFrame, row_changes: DataFrame,
     """Only the changes the calendar policy allows reach the snapshot."""
     judged = judge_changes(distinct_changes(row_changes), holidays)
     return merge_resource_changes(resources, judged.where(F.col("verdict") != DENIED))
+
+
+# Reference SQL (DuckDB) for as_of 2026-01-01 00:00:00.
+
+APPEND_ROWS_SQL = """
+SELECT log_id, res_id, date_used, quantity_used, department, operator_id, equipment_used, notes
+FROM usage_log
+UNION ALL
+SELECT request_id, res_id, coalesce(requested_at, TIMESTAMP '2026-01-01 00:00:00'), quantity_used,
+       department, operator_id, equipment_used, notes
+FROM (SELECT DISTINCT ON (request_id) * FROM usage_requests)
+"""
+
+APPLY_CHANGES_SQL = """
+WITH c AS (SELECT DISTINCT ON (change_id) * FROM row_changes WHERE table_name = 'RESOURCES'),
+l AS (SELECT record_id AS res_id,
+             arg_max(operation_type, (change_ts, change_id)) AS op,
+             arg_max(after, (change_ts, change_id)) AS img,
+             max(change_ts) AS at
+      FROM c GROUP BY record_id)
+SELECT coalesce(r.res_id, l.res_id) AS res_id,
+       CASE WHEN l.res_id IS NULL THEN r.name ELSE l.img.name END AS name,
+       CASE WHEN l.res_id IS NULL THEN r.stock_level ELSE l.img.stock_level END AS stock_level,
+       CASE WHEN l.res_id IS NULL THEN r.threshold ELSE l.img.threshold END AS threshold,
+       CASE WHEN l.res_id IS NULL THEN r.supplier_id ELSE l.img.supplier_id END AS supplier_id,
+       r.unit_of_measure, r.category,
+       CASE WHEN l.res_id IS NULL THEN r.unit_price ELSE l.img.unit_price END AS unit_price,
+       CASE WHEN l.res_id IS NULL THEN r.last_updated ELSE l.at END AS last_updated
+FROM resources r FULL OUTER JOIN l ON r.res_id = l.res_id
+WHERE l.res_id IS NULL OR l.op <> 'DELETE'
+"""

@@ -155,3 +155,77 @@ def resource_forecast(resources: DataFrame, usage_log: DataFrame, as_of=None,
         trend.alias("trend"),
         change.alias("change_pct"),
     )
+
+
+# Reference SQL (DuckDB) for the default parameters, as_of 2026-01-01 00:00:00.
+# Tests compare the operators with these statements over the same tables.
+
+_WINDOW_USAGE = """
+WITH u AS (SELECT DISTINCT ON (log_id) log_id, res_id, date_used, quantity_used
+           FROM usage_log WHERE date_used >= TIMESTAMP '2025-12-02 00:00:00'),
+s AS (SELECT res_id, count(*) AS n, sum(quantity_used) AS total FROM u GROUP BY res_id)
+"""
+
+USAGE_RATE_SQL = _WINDOW_USAGE + """
+SELECT r.res_id, coalesce(s.n, 0) AS usage_rows,
+       CAST(coalesce(s.total, 0) AS DECIMAL(20,2)) AS usage_total,
+       CASE WHEN coalesce(s.n, 0) > 0 THEN CAST(s.total AS DOUBLE) / s.n ELSE 0.0 END AS rate
+FROM resources r LEFT JOIN s ON r.res_id = s.res_id
+"""
+
+DAYS_UNTIL_STOCKOUT_SQL = _WINDOW_USAGE + """
+SELECT r.res_id,
+       CAST(CASE WHEN s.n > 0 AND s.total > 0
+            THEN CAST(r.stock_level * 100 AS HUGEINT) * s.n // CAST(s.total * 100 AS HUGEINT)
+            END AS BIGINT) AS days
+FROM resources r LEFT JOIN s ON r.res_id = s.res_id
+"""
+
+REORDER_QUANTITY_SQL = _WINDOW_USAGE + """,
+x AS (SELECT r.res_id,
+             CASE WHEN coalesce(s.n, 0) > 0
+                  THEN greatest(37 * CAST(s.total * 100 AS HUGEINT),
+                                2 * CAST(r.threshold * 100 AS HUGEINT) * s.n)
+                  ELSE greatest(CAST(0 AS HUGEINT), 2 * CAST(r.threshold * 100 AS HUGEINT)) END AS num,
+             CASE WHEN coalesce(s.n, 0) > 0 THEN CAST(100 AS HUGEINT) * s.n
+                  ELSE CAST(100 AS HUGEINT) END AS den
+      FROM resources r LEFT JOIN s ON r.res_id = s.res_id)
+SELECT res_id, CAST(sign(num) * ((2 * abs(num) + den) // (2 * den)) AS BIGINT) AS reorder_qty FROM x
+"""
+
+VALIDATE_STOCK_SQL = """
+WITH q AS (SELECT DISTINCT ON (request_id) request_id, res_id, quantity_used FROM usage_requests)
+SELECT q.request_id, q.res_id,
+       CASE WHEN r.res_id IS NULL THEN 'ERROR'
+            WHEN q.quantity_used > r.stock_level THEN 'INSUFFICIENT_STOCK'
+            WHEN r.stock_level - q.quantity_used < r.threshold THEN 'WARNING'
+            ELSE 'SUFFICIENT_STOCK' END AS verdict,
+       r.stock_level, r.name
+FROM q LEFT JOIN resources r ON q.res_id = r.res_id
+"""
+
+CONSUMPTION_TREND_SQL = """
+WITH u AS (SELECT DISTINCT ON (log_id) log_id, res_id, date_used, quantity_used
+           FROM usage_log WHERE date_used >= TIMESTAMP '2025-12-02 00:00:00'),
+s AS (SELECT res_id,
+        count(*) FILTER (WHERE date_used >= TIMESTAMP '2025-12-17 00:00:00') AS nr,
+        coalesce(sum(quantity_used) FILTER (WHERE date_used >= TIMESTAMP '2025-12-17 00:00:00'), 0) AS sr,
+        count(*) FILTER (WHERE date_used <= TIMESTAMP '2025-12-17 00:00:00') AS ne,
+        coalesce(sum(quantity_used) FILTER (WHERE date_used <= TIMESTAMP '2025-12-17 00:00:00'), 0) AS se
+      FROM u GROUP BY res_id),
+x AS (SELECT r.res_id, coalesce(nr, 0) AS nr, coalesce(ne, 0) AS ne,
+             CAST(coalesce(sr, 0) * 100 AS HUGEINT) AS src, CAST(coalesce(se, 0) * 100 AS HUGEINT) AS sec
+      FROM resources r LEFT JOIN s ON r.res_id = s.res_id),
+y AS (SELECT *, src * ne - sec * nr AS diff, sec * nr AS base FROM x)
+SELECT res_id,
+       CASE WHEN ne = 0 OR sec <= 0 THEN 'INSUFFICIENT_DATA'
+            WHEN nr = 0 THEN 'DECREASING'
+            WHEN diff * 100 > base * 10 THEN 'INCREASING'
+            WHEN diff * 100 < -(base * 10) THEN 'DECREASING'
+            ELSE 'STABLE' END AS trend,
+       CASE WHEN ne = 0 OR sec <= 0 THEN NULL
+            WHEN nr = 0 THEN -100.0
+            ELSE CAST(sign(diff) * ((2 * abs(diff * 1000) + base) // (2 * base)) AS DOUBLE) / 10 END
+         AS change_pct
+FROM y
+"""

@@ -280,3 +280,43 @@ def stock_ledger(resources: DataFrame, usage_requests: DataFrame, deliveries: Da
     return out.select("res_id", "ledger_day", "used", "received",
                       (F.col("stock_level") + F.col("_net")).cast("decimal(22,2)")
                       .alias("closing_balance"))
+
+
+# Reference SQL (DuckDB).
+
+POST_USAGE_UNCHECKED_SQL = """
+WITH q AS (SELECT DISTINCT ON (request_id) * FROM usage_requests WHERE quantity_used IS NOT NULL),
+d AS (SELECT res_id, sum(quantity_used) AS debit, max(requested_at) AS last_at FROM q GROUP BY res_id)
+SELECT r.res_id, CAST(r.stock_level - coalesce(d.debit, 0) AS DECIMAL(20,2)) AS stock_level,
+       coalesce(d.last_at, r.last_updated) AS last_updated
+FROM resources r LEFT JOIN d ON r.res_id = d.res_id
+"""
+
+BULK_DELIVERY_DATED_SQL = """
+WITH l AS (SELECT d.batch_id, coalesce(d.delivery_date, TIMESTAMP '2026-01-01 00:00:00') AS delivered_at,
+                  d.res_ids[i] AS res_id, d.quantities[i] AS quantity
+           FROM deliveries d, range(1, coalesce(len(d.res_ids), 0) + 1) t(i)),
+ok AS (SELECT l.* FROM l JOIN resources r ON l.res_id = r.res_id
+       WHERE l.quantity IS NOT NULL AND l.quantity > 0),
+c AS (SELECT res_id, sum(quantity) AS credit, max(delivered_at) AS last_at FROM ok GROUP BY res_id)
+SELECT r.res_id, CAST(r.stock_level + coalesce(c.credit, 0) AS DECIMAL(20,2)) AS stock_level,
+       CASE WHEN c.credit IS NOT NULL THEN c.last_at ELSE r.last_updated END AS last_updated
+FROM resources r LEFT JOIN c ON r.res_id = c.res_id
+"""
+
+BULK_DELIVERY_SQL = """
+WITH b AS (SELECT *, res_ids IS NULL OR len(res_ids) <> coalesce(len(quantities), -1) AS bad
+           FROM deliveries),
+l AS (SELECT b.batch_id, b.res_ids[i] AS res_id, b.quantities[i] AS quantity
+      FROM b, range(1, coalesce(len(b.res_ids), 0) + 1) t(i) WHERE NOT b.bad),
+j AS (SELECT l.batch_id,
+             (r.res_id IS NOT NULL AND l.quantity IS NOT NULL AND l.quantity > 0) AS ok
+      FROM l LEFT JOIN resources r ON l.res_id = r.res_id),
+c AS (SELECT batch_id, count(*) FILTER (WHERE ok) AS s, count(*) FILTER (WHERE NOT ok) AS f
+      FROM j GROUP BY batch_id)
+SELECT b.batch_id, CASE WHEN b.bad THEN 'REJECTED' ELSE 'ACCEPTED' END AS outcome,
+       CASE WHEN b.bad THEN 'LENGTH_MISMATCH' END AS reason,
+       CAST(coalesce(c.s, 0) AS BIGINT) AS success_count,
+       CAST(coalesce(c.f, 0) AS BIGINT) AS failure_count
+FROM b LEFT JOIN c ON b.batch_id = c.batch_id
+"""

@@ -116,3 +116,45 @@ def violation_log(row_changes: DataFrame, holidays: DataFrame) -> DataFrame:
 def holiday_calendar(holidays: DataFrame) -> DataFrame:
     return holidays.select("holiday_id", "holiday_date", "holiday_name", "is_recurring") \
         .orderBy("holiday_date", "holiday_id")
+
+
+# Reference SQL (DuckDB); isodow is 1 for Monday and 7 for Sunday.
+
+_JUDGED = """
+WITH c AS (SELECT DISTINCT ON (change_id) * FROM row_changes),
+j AS (SELECT c.*,
+        CASE WHEN EXISTS (SELECT 1 FROM holidays h WHERE h.holiday_date = CAST(c.change_ts AS DATE))
+               THEN 'HOLIDAY_RESTRICTION'
+             WHEN isodow(c.change_ts) <= 5 THEN 'WEEKDAY_RESTRICTION' END AS restriction
+      FROM c)
+"""
+
+FLAG_HOLIDAYS_SQL = _JUDGED + """
+SELECT change_id, change_ts, coalesce(restriction = 'HOLIDAY_RESTRICTION', false) AS is_holiday FROM j
+"""
+
+FLAG_WEEKDAYS_SQL = _JUDGED + """
+SELECT change_id, change_ts, isodow(change_ts) <= 5 AS is_weekday FROM j
+"""
+
+CLASSIFY_RESTRICTION_SQL = _JUDGED + """
+SELECT change_id, change_ts, restriction FROM j
+"""
+
+GATE_CHANGES_SQL = _JUDGED + """
+SELECT change_id, table_name, operation_type, change_ts, restriction,
+       CASE WHEN table_name = 'RESOURCES' AND restriction IS NOT NULL THEN 'DENIED' ELSE 'ALLOWED' END
+         AS verdict,
+       CAST(CASE WHEN table_name = 'RESOURCES' AND restriction IS NOT NULL THEN
+         CASE operation_type
+           WHEN 'INSERT' THEN CASE restriction WHEN 'WEEKDAY_RESTRICTION' THEN -20901 ELSE -20902 END
+           WHEN 'UPDATE' THEN CASE restriction WHEN 'WEEKDAY_RESTRICTION' THEN -20903 ELSE -20904 END
+           WHEN 'DELETE' THEN CASE restriction WHEN 'WEEKDAY_RESTRICTION' THEN -20905 ELSE -20906 END
+         END END AS INTEGER) AS error_code
+FROM j
+"""
+
+HOLIDAY_CALENDAR_SQL = """
+SELECT holiday_id, holiday_date, holiday_name, is_recurring FROM holidays
+ORDER BY holiday_date, holiday_id
+"""

@@ -96,3 +96,52 @@ def quality_summary(violations: DataFrame) -> DataFrame:
     return violations.groupBy("table_name", "rule").agg(
         F.countDistinct("record_key").alias("violations"),
         F.min("record_key").alias("example_key"))
+
+
+# Reference SQL (DuckDB).
+
+CHECK_CONSTRAINTS_SQL = """
+WITH v AS (
+  SELECT 'suppliers' AS t, CAST(supplier_id AS VARCHAR) AS k, 'DUPLICATE_KEY' AS rule FROM suppliers
+    GROUP BY supplier_id HAVING count(*) > 1
+  UNION ALL SELECT 'resources', CAST(res_id AS VARCHAR), 'DUPLICATE_KEY' FROM resources
+    GROUP BY res_id HAVING count(*) > 1
+  UNION ALL SELECT 'usage_log', CAST(log_id AS VARCHAR), 'DUPLICATE_KEY' FROM usage_log
+    GROUP BY log_id HAVING count(*) > 1
+  UNION ALL SELECT 'reorders', CAST(order_id AS VARCHAR), 'DUPLICATE_KEY' FROM reorders
+    GROUP BY order_id HAVING count(*) > 1
+  UNION ALL SELECT 'suppliers', CAST(supplier_id AS VARCHAR), 'NOT_NULL_NAME' FROM suppliers WHERE name IS NULL
+  UNION ALL SELECT 'suppliers', CAST(supplier_id AS VARCHAR), 'NOT_NULL_CONTACT' FROM suppliers WHERE contact IS NULL
+  UNION ALL SELECT 'suppliers', CAST(supplier_id AS VARCHAR), 'TOO_LONG_NAME' FROM suppliers WHERE length(name) > 50
+  UNION ALL SELECT 'suppliers', CAST(supplier_id AS VARCHAR), 'TOO_LONG_CONTACT' FROM suppliers WHERE length(contact) > 50
+  UNION ALL SELECT 'resources', CAST(res_id AS VARCHAR), 'NOT_NULL_NAME' FROM resources WHERE name IS NULL
+  UNION ALL SELECT 'resources', CAST(res_id AS VARCHAR), 'NOT_NULL_STOCK_LEVEL' FROM resources WHERE stock_level IS NULL
+  UNION ALL SELECT 'resources', CAST(res_id AS VARCHAR), 'NOT_NULL_THRESHOLD' FROM resources WHERE threshold IS NULL
+  UNION ALL SELECT 'resources', CAST(res_id AS VARCHAR), 'NOT_NULL_SUPPLIER_ID' FROM resources WHERE supplier_id IS NULL
+  UNION ALL SELECT 'resources', CAST(res_id AS VARCHAR), 'TOO_LONG_NAME' FROM resources WHERE length(name) > 50
+  UNION ALL SELECT 'resources', CAST(res_id AS VARCHAR), 'CHECK_STOCK' FROM resources WHERE stock_level < 0
+  UNION ALL SELECT 'resources', CAST(res_id AS VARCHAR), 'CHECK_THRESHOLD' FROM resources WHERE threshold <= 0
+  UNION ALL SELECT 'resources', CAST(res_id AS VARCHAR), 'UNIQUE_NAME' FROM resources
+    WHERE name IN (SELECT name FROM resources GROUP BY name HAVING count(DISTINCT res_id) > 1)
+  UNION ALL SELECT 'resources', CAST(res_id AS VARCHAR), 'FK_SUPPLIER' FROM resources
+    WHERE supplier_id IS NOT NULL AND supplier_id NOT IN (SELECT supplier_id FROM suppliers)
+  UNION ALL SELECT 'usage_log', CAST(log_id AS VARCHAR), 'NOT_NULL_RES_ID' FROM usage_log WHERE res_id IS NULL
+  UNION ALL SELECT 'usage_log', CAST(log_id AS VARCHAR), 'NOT_NULL_DATE_USED' FROM usage_log WHERE date_used IS NULL
+  UNION ALL SELECT 'usage_log', CAST(log_id AS VARCHAR), 'NOT_NULL_QUANTITY_USED' FROM usage_log WHERE quantity_used IS NULL
+  UNION ALL SELECT 'usage_log', CAST(log_id AS VARCHAR), 'CHECK_QUANTITY' FROM usage_log WHERE quantity_used <= 0
+  UNION ALL SELECT 'usage_log', CAST(log_id AS VARCHAR), 'FK_RESOURCE' FROM usage_log
+    WHERE res_id IS NOT NULL AND res_id NOT IN (SELECT res_id FROM resources)
+  UNION ALL SELECT 'reorders', CAST(order_id AS VARCHAR), 'NOT_NULL_RES_ID' FROM reorders WHERE res_id IS NULL
+  UNION ALL SELECT 'reorders', CAST(order_id AS VARCHAR), 'NOT_NULL_ORDER_DATE' FROM reorders WHERE order_date IS NULL
+  UNION ALL SELECT 'reorders', CAST(order_id AS VARCHAR), 'NOT_NULL_QUANTITY' FROM reorders WHERE quantity IS NULL
+  UNION ALL SELECT 'reorders', CAST(order_id AS VARCHAR), 'NOT_NULL_STATUS' FROM reorders WHERE status IS NULL
+  UNION ALL SELECT 'reorders', CAST(order_id AS VARCHAR), 'TOO_LONG_STATUS' FROM reorders WHERE length(status) > 20
+  UNION ALL SELECT 'reorders', CAST(order_id AS VARCHAR), 'CHECK_QUANTITY' FROM reorders WHERE quantity <= 0
+  UNION ALL SELECT 'reorders', CAST(order_id AS VARCHAR), 'CHECK_STATUS' FROM reorders
+    WHERE status NOT IN ('Pending', 'Approved', 'Ordered', 'Delivered', 'Cancelled')
+  UNION ALL SELECT 'reorders', CAST(order_id AS VARCHAR), 'FK_SUPPLIER' FROM reorders
+    WHERE supplier_id IS NOT NULL AND supplier_id NOT IN (SELECT supplier_id FROM suppliers)
+  UNION ALL SELECT 'reorders', CAST(order_id AS VARCHAR), 'FK_RESOURCE' FROM reorders
+    WHERE res_id IS NOT NULL AND res_id NOT IN (SELECT res_id FROM resources))
+SELECT DISTINCT t AS table_name, k AS record_key, rule FROM v
+"""

@@ -312,3 +312,50 @@ def auto_reorder(row_changes: DataFrame, reorders: DataFrame, resources: DataFra
 
 AUTO_REORDER_COLUMNS = ["res_id", "change_id", "quantity", "order_date", "expected_delivery",
                         "status", "approved_by", "supplier_id"]
+
+
+# Reference SQL (DuckDB).
+
+OVERWRITE_STATUS_SQL = """
+WITH c AS (SELECT DISTINCT ON (change_id) * FROM status_changes),
+l AS (SELECT order_id, arg_max(new_status, (changed_at, change_id)) AS new_status
+      FROM c GROUP BY order_id)
+SELECT o.order_id, o.status AS status_before, coalesce(l.new_status, o.status) AS status
+FROM reorders o LEFT JOIN l ON o.order_id = l.order_id
+"""
+
+THRESHOLD_CROSSINGS_SQL = """
+WITH c AS (SELECT DISTINCT ON (change_id) * FROM row_changes
+           WHERE table_name = 'RESOURCES' AND operation_type = 'UPDATE')
+SELECT change_id, record_id AS res_id, change_ts, before.stock_level AS old_stock,
+       after.stock_level AS new_stock, after.threshold AS threshold
+FROM c WHERE before.stock_level >= before.threshold AND after.stock_level < after.threshold
+"""
+
+SWEEP_REORDERS_SQL = """
+WITH u AS (SELECT DISTINCT ON (log_id) log_id, res_id, quantity_used FROM usage_log
+           WHERE date_used >= TIMESTAMP '2025-12-02 00:00:00'),
+s AS (SELECT res_id, count(*) AS n, sum(quantity_used) AS total FROM u GROUP BY res_id),
+c AS (SELECT r.*, p.name AS supplier_name, p.contact FROM resources r
+      JOIN suppliers p ON r.supplier_id = p.supplier_id
+      WHERE r.stock_level < r.threshold
+        AND r.res_id NOT IN (SELECT res_id FROM reorders
+                             WHERE status IN ('Pending', 'Approved', 'Ordered'))),
+x AS (SELECT c.*,
+             CASE WHEN coalesce(s.n, 0) > 0
+                  THEN greatest(37 * CAST(s.total * 100 AS HUGEINT),
+                                2 * CAST(c.threshold * 100 AS HUGEINT) * s.n)
+                  ELSE greatest(CAST(0 AS HUGEINT), 2 * CAST(c.threshold * 100 AS HUGEINT)) END AS num,
+             CASE WHEN coalesce(s.n, 0) > 0 THEN CAST(100 AS HUGEINT) * s.n
+                  ELSE CAST(100 AS HUGEINT) END AS den
+      FROM c LEFT JOIN s ON c.res_id = s.res_id),
+q AS (SELECT *, sign(num) * ((2 * abs(num) + den) // (2 * den)) AS qty FROM x)
+SELECT res_id, supplier_id, supplier_name, contact,
+       CAST(CASE WHEN qty > 0 THEN qty ELSE 2 * threshold END AS DECIMAL(10,2)) AS quantity,
+       TIMESTAMP '2026-01-01 00:00:00' AS order_date,
+       TIMESTAMP '2026-01-08 00:00:00' AS expected_delivery,
+       'Pending' AS status, 'SYSTEM_AUTO' AS approved_by,
+       CASE WHEN threshold <> 0 THEN CAST(stock_level AS DOUBLE) / CAST(threshold AS DOUBLE) END
+         AS stock_ratio
+FROM q ORDER BY stock_ratio NULLS LAST, res_id
+"""

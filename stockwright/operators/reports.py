@@ -96,3 +96,33 @@ def monthly_report(usage_log: DataFrame, resources: DataFrame, as_of=None,
     df = per_res.join(resources.select("res_id", "name"), "res_id", "inner")
     return (df.groupBy(F.col("name").alias("resource_name"))
             .agg(F.sum("_t").cast("decimal(20,2)").alias("total_usage")))
+
+
+# Reference SQL (DuckDB) for the default parameters, as_of 2026-01-01 00:00:00.
+
+LOW_STOCK_BRIEF_SQL = """
+SELECT res_id, name, stock_level, threshold FROM resources
+WHERE stock_level * 100 < threshold * 80 ORDER BY stock_level, res_id
+"""
+
+TRAILING_MONTH_CONSUMPTION_SQL = """
+WITH u AS (SELECT DISTINCT ON (log_id) log_id, res_id, quantity_used FROM usage_log
+           WHERE date_used >= TIMESTAMP '2025-12-01 00:00:00'),
+a AS (SELECT res_id, sum(quantity_used) AS total, count(*) AS n, max(quantity_used) AS peak
+      FROM u GROUP BY res_id)
+SELECT a.res_id, r.name AS resource_name, r.category,
+       CAST(a.total AS DECIMAL(20,2)) AS total_consumption,
+       CAST(CAST(sign(a.total) * ((2 * abs(CAST(a.total * 100 AS HUGEINT)) + a.n) // (2 * a.n)) AS DECIMAL(38,0)) / 100
+            AS DECIMAL(16,2)) AS avg_usage,
+       CAST(a.peak AS DECIMAL(10,2)) AS peak_usage, a.total > 1000 AS high_consumption
+FROM a JOIN resources r ON a.res_id = r.res_id
+ORDER BY total_consumption DESC, a.res_id
+"""
+
+MONTHLY_REPORT_SQL = """
+WITH u AS (SELECT DISTINCT ON (log_id) log_id, res_id, quantity_used FROM usage_log
+           WHERE date_used >= TIMESTAMP '2026-01-01 00:00:00'
+             AND date_used < TIMESTAMP '2026-02-01 00:00:00')
+SELECT r.name AS resource_name, CAST(sum(u.quantity_used) AS DECIMAL(20,2)) AS total_usage
+FROM u JOIN resources r ON u.res_id = r.res_id GROUP BY r.name
+"""

@@ -59,3 +59,32 @@ def daily_rank(usage_log: DataFrame, as_of=None, days: float = WEEK_DAYS) -> Dat
                          (F.coalesce(F.sum("_c").over(larger), F.lit(0)) + 1)
                          .cast("int").alias("daily_rank"))
     return rows.join(ranks, ["_day", "quantity_used"], "inner").select(*COLS, "daily_rank")
+
+
+# Reference SQL (DuckDB) for as_of 2026-01-01 00:00:00 and a 7-day look-back.
+
+_WEEK = """
+WITH u AS (SELECT DISTINCT ON (log_id) log_id, res_id, date_used, quantity_used
+           FROM usage_log WHERE date_used >= TIMESTAMP '2025-12-25 00:00:00')
+"""
+
+RUNNING_TOTAL_SQL = _WEEK + """
+SELECT log_id, res_id, date_used, quantity_used,
+       CAST(sum(quantity_used) OVER (PARTITION BY res_id ORDER BY date_used
+            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(20,2)) AS running_total
+FROM u
+"""
+
+MOVING_AVG_SQL = _WEEK + """
+SELECT log_id, res_id, date_used, quantity_used,
+       avg(CAST(quantity_used AS DOUBLE)) OVER (PARTITION BY res_id ORDER BY date_used, log_id
+            ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg
+FROM u
+"""
+
+DAILY_RANK_SQL = _WEEK + """
+SELECT log_id, res_id, date_used, quantity_used,
+       CAST(rank() OVER (PARTITION BY CAST(date_used AS DATE) ORDER BY quantity_used DESC) AS INTEGER)
+         AS daily_rank
+FROM u
+"""
