@@ -210,3 +210,23 @@ def system_status(spark, store_dir, as_of=None):
     out = row.withColumn("restriction", restriction(F.col("_holiday") > 0, at))
     return out.select(*[F.col(n).cast("bigint").alias(n) for n in names], "restriction",
                       F.col("restriction").isNotNull().alias("restriction_active"))
+
+
+def stockout_risk_model(spark, store_dir, as_of=None, history_days=60, horizon_days=14):
+    from ..operators import analytics
+    s = Store(spark, store_dir)
+    return analytics.stockout_risk_model(s.resources, s.usage_log, s.reorders, as_of,
+                                         history_days, horizon_days)
+
+
+def supplier_scorecard(spark, store_dir, as_of=None):
+    from ..operators import analytics
+    s = Store(spark, store_dir)
+    return analytics.supplier_scorecard(s.suppliers, s.reorders, s.resources, as_of)
+
+
+def replenishment_replay(spark, store_dir, as_of=None):
+    from ..operators import replay
+    s = Store(spark, store_dir)
+    return replay.replenishment_replay(s.resources, s.reorders, s.usage_requests,
+                                       s.status_changes, s.deliveries, as_of)
