@@ -45,7 +45,9 @@ def _fold_checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             if r != current:
                 current, balance = r, opening[i]
             q = qty[i]
-            if q is None or q <= 0:
+            if balance is None:
+                reasons.append(UNKNOWN_RESOURCE)
+            elif q is None or q <= 0:
                 reasons.append(INVALID_QUANTITY)
             elif q > balance:
                 reasons.append(INSUFFICIENT_STOCK)
@@ -72,25 +74,21 @@ def post_usage_detail(usage_requests: DataFrame, resources: DataFrame,
     threshold and balance_before (null for unknown resources).
     """
     req = distinct_requests(usage_requests)
-    res = resources.select("res_id", "stock_level", "threshold", F.lit(True).alias("_known"))
+    res = resources.select("res_id", "stock_level", "threshold")
+    # Unknown resources go through the same fold with no opening balance, so
+    # the requests are de-duplicated and shuffled once.
     joined = req.join(res, "res_id", "left")
-    known = joined.where(F.col("_known"))
     spark = usage_requests.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fold_in = (known.select(*req.columns, "threshold", "stock_level",
-                            cents("quantity_used").cast("long").alias("qty_cents"),
-                            cents("stock_level").cast("long").alias("open_cents"))
+    fold_in = (joined.select(*req.columns, "threshold", "stock_level",
+                             cents("quantity_used").cast("long").alias("qty_cents"),
+                             cents("stock_level").cast("long").alias("open_cents"))
                .repartition(n, "res_id")
                .sortWithinPartitions("res_id", "requested_at", "request_id"))
     out_schema = T.StructType(list(fold_in.schema.fields) + [
         T.StructField("reason", T.StringType()), T.StructField("balance_cents", T.LongType())])
-    known_out = fold_in.mapInArrow(_fold_checked, out_schema).withColumn(
+    out = fold_in.mapInArrow(_fold_checked, out_schema).withColumn(
         "balance_after", from_cents("balance_cents"))
-    unknown_out = (joined.where(F.col("_known").isNull())
-                   .withColumn("reason", F.lit(UNKNOWN_RESOURCE))
-                   .withColumn("balance_after", F.lit(None).cast("decimal(20,2)")))
-    cols = [c for c in req.columns] + ["reason", "balance_after", "threshold", "stock_level"]
-    out = known_out.select(*cols).unionByName(unknown_out.select(*cols))
     accepted = F.col("reason").isNull()
     q = F.col("quantity_used")
     return out.select(
@@ -106,7 +104,8 @@ def post_usage_detail(usage_requests: DataFrame, resources: DataFrame,
 
 def post_usage(usage_requests: DataFrame, resources: DataFrame) -> DataFrame:
     """Outcome of each distinct request with the running balance after it."""
-    d = post_usage_detail(usage_requests, resources)
+    slim = usage_requests.select("request_id", "res_id", "requested_at", "quantity_used")
+    d = post_usage_detail(slim, resources)
     return d.select("request_id", "res_id", "outcome", "reason", "balance_after",
                     F.coalesce(F.col("below_threshold"), F.lit(False)).alias("below_threshold"))
 
