@@ -35,3 +35,31 @@ def blocked_running_sum(df: DataFrame, keys: list[str], block: Column, order: li
     joined = df.join(carry, [*keys, "_blk"], "inner")
     return (joined.withColumn(out, F.col("_carry") + F.sum("_v").over(w))
             .drop("_blk", "_carry", "_v"))
+
+
+def blocked_last_before(df: DataFrame, keys: list[str], block: Column, order: list,
+                        value: Column, out: str) -> DataFrame:
+    """Adds ``out`` = the last non-null ``value`` strictly before each row.
+
+    Per key the rows are cut into blocks (monotone in ``order``).  Inside a
+    block a window over ``(key, block)`` looks back; the carry-in from
+    earlier blocks comes from a small table of one row per block (its last
+    non-null value), scanned by a window over the blocks of each key.
+    """
+    df = df.withColumn("_blk", block).withColumn("_v", value)
+    okey = F.struct(*order)
+    last = (df.where(F.col("_v").isNotNull()).groupBy(*keys, "_blk")
+            .agg(F.max_by("_v", okey).alias("_bl")))
+    carry_w = (Window.partitionBy(*keys).orderBy("_blk")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    # Blocks without a non-null value still need the carry of the blocks before.
+    blocks = df.select(*keys, "_blk").distinct()
+    allb = blocks.join(last, [*keys, "_blk"], "left")
+    carry = allb.select(*keys, "_blk", F.last("_bl", ignorenulls=True).over(carry_w)
+                        .alias("_carry"))
+    w = (Window.partitionBy(*keys, "_blk").orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, -1))
+    joined = df.join(carry, [*keys, "_blk"], "inner")
+    return (joined.withColumn(out, F.coalesce(F.last("_v", ignorenulls=True).over(w),
+                                              F.col("_carry")))
+            .drop("_blk", "_carry", "_v"))

@@ -16,12 +16,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import cents
 from ..functions.numeric import reorder_qty as _reorder_qty
-from ..functions.timefn import days_before, parse_ts, ts_lit
+from ..functions.prefix import blocked_last_before
+from ..functions.timefn import parse_ts, ts_lit
 from .usage_stats import RATE_DAYS, distinct_usage, usage_window_stats
 
 ACTIVE = ("Pending", "Approved", "Ordered")
@@ -212,12 +213,14 @@ def status_change_outcomes(classified: DataFrame) -> DataFrame:
     change of the same order, or the stored status.
     """
     acc = F.col("outcome") == ACCEPTED
-    w = (Window.partitionBy("order_id").orderBy("_key")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    prev = F.last(F.when(acc, F.col("new_status")), ignorenulls=True).over(w)
+    # The look-back runs in (order, day) blocks, so an order with very many
+    # changes is not one window partition.
+    df = blocked_last_before(classified, ["order_id"], F.to_date("changed_at"),
+                             ["changed_at", "change_id"], F.when(acc, F.col("new_status")),
+                             "_prev")
     known = F.col("status_init").isNotNull()
-    df = classified.withColumn(
-        "status_before", F.when(known, F.coalesce(prev, F.col("status_init"))))
+    df = df.withColumn("status_before", F.when(known, F.coalesce(F.col("_prev"),
+                                                                 F.col("status_init"))))
     return df.select(
         "change_id", "order_id", "outcome", "reason", "status_before",
         F.when(acc, F.col("new_status")).otherwise(F.col("status_before")).alias("status_after"))

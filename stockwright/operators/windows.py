@@ -41,13 +41,38 @@ def running_total(usage_log: DataFrame, as_of=None, days: float = WEEK_DAYS) ->
     return out.select(*COLS, F.col("running_total").cast("decimal(20,2)"))
 
 
-def moving_avg(usage_log: DataFrame, as_of=None, days: float = WEEK_DAYS,
-               width: int = 3) -> DataFrame:
-    rows = recent_usage(usage_log, as_of, days)
-    w = (Window.partitionBy("res_id").orderBy("date_used", "log_id")
-         .rowsBetween(-(width - 1), Window.currentRow))
-    return rows.select(*COLS, F.avg(F.col("quantity_used").cast("double")).over(w)
-                       .alias("moving_avg"))
+def moving_avg(usage_log: DataFrame, as_of=None, days: float = WEEK_DAYS) -> DataFrame:
+    """Mean of each row and the two rows before it per res_id, by (date_used, log_id).
+
+    Rows are windowed inside ``(res_id, day)`` blocks.  The first two rows of
+    a block take their missing neighbours from a table of one row per block
+    (its row count and last two quantities) looked up over the blocks of the
+    resource, so a hot resource is split into day-sized partitions.
+    """
+    order = ["date_used", "log_id"]
+    q = F.col("quantity_used")
+    rows = recent_usage(usage_log, as_of, days).withColumn("_day", F.to_date("date_used"))
+    wb = Window.partitionBy("res_id", "_day").orderBy(*order)
+    rows = (rows.withColumn("_rn", F.row_number().over(wb))
+            .withColumn("_l1", F.lag(q, 1).over(wb)).withColumn("_l2", F.lag(q, 2).over(wb))
+            .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("res_id", "_day"))))
+    blocks = rows.groupBy("res_id", "_day").agg(
+        F.max("_n").alias("_bn"),
+        F.max(F.when(F.col("_rn") == F.col("_n"), q)).alias("_last"),
+        F.max(F.when(F.col("_rn") == F.col("_n") - 1, q)).alias("_second"))
+    wd = Window.partitionBy("res_id").orderBy("_day")
+    carry = blocks.select(
+        "res_id", "_day",
+        F.lag("_last", 1).over(wd).alias("_c1"),
+        F.when(F.lag("_bn", 1).over(wd) >= 2, F.lag("_second", 1).over(wd))
+        .otherwise(F.lag("_last", 2).over(wd)).alias("_c2"))
+    df = rows.join(carry, ["res_id", "_day"], "inner")
+    rn = F.col("_rn")
+    a = F.when(rn == 1, F.col("_c1")).otherwise(F.col("_l1"))
+    b = F.when(rn == 1, F.col("_c2")).when(rn == 2, F.col("_c1")).otherwise(F.col("_l2"))
+    total = q + F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+    n = 1 + a.isNotNull().cast("int") + b.isNotNull().cast("int")
+    return df.select(*COLS, (total.cast("double") / n).alias("moving_avg"))
 
 
 def daily_rank(usage_log: DataFrame, as_of=None, days: float = WEEK_DAYS) -> DataFrame:

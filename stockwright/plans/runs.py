@@ -38,6 +38,11 @@ def usage_log_ingest(spark: SparkSession, store_dir: str, out_dir: str | None =
     s = Store(spark, store_dir)
     out = job_dir(spark, "usage_log_ingest", store_dir, out_dir)
     good, bad = ingest.ingest_usage(s.usage_log, s.resources)
+    # Range-partition by (day, id) before the partitioned write: each task
+    # writes a contiguous run of days, so the table gets about one file per
+    # task plus one per day instead of one per task and day.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    good = good.repartitionByRange(n, "usage_day", "log_id")
     table = write_table(good, _p(out, "usage_log"), partition_by=["usage_day"])
     write_table(bad, _p(out, "quarantine"))
     return table.select(*good.columns)

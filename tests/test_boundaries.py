@@ -154,3 +154,13 @@ def test_bulk_delivery_adds_repeats_and_rejects_mismatch(spark):
     assert (b[5]["success_count"], b[5]["failure_count"]) == (1, 2)
     snap = by_key(full.snapshot)
     assert snap[1]["stock_level"] == 15 and snap[2]["stock_level"] == 11
+
+
+def test_moving_avg_reaches_across_day_blocks(spark):
+    u = table(spark, "usage_log", [
+        use(1, 1, "2025-12-26 08:00:00", 10), use(2, 1, "2025-12-26 09:00:00", 20),
+        use(3, 1, "2025-12-27 08:00:00", 30),
+        use(4, 1, "2025-12-28 08:00:00", 40), use(5, 1, "2025-12-28 09:00:00", 50),
+        use(6, 2, "2025-12-28 09:00:00", 7)])
+    ma = by_key(windows.moving_avg(u, AS_OF), "log_id")
+    assert [ma[i]["moving_avg"] for i in range(1, 7)] == [10.0, 15.0, 20.0, 30.0, 40.0, 7.0]
