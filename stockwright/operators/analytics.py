@@ -121,7 +121,7 @@ def supplier_scorecard(suppliers: DataFrame, reorders: DataFrame, resources: Dat
           for c in ("orders", "delivered", "cancelled", "open_orders")],
         on_time_rate.alias("on_time_rate"), fill_rate.alias("fill_rate"),
         cancel_rate.alias("cancel_rate"), "avg_lead_days",
-        F.col("delivered_value").cast("decimal(30,2)").alias("delivered_value"),
+        F.col("delivered_value").cast("decimal(30,4)").alias("delivered_value"),
         "avg_unit_price",
         F.when(F.col("orders") > 0, score).alias("score"))
     # Ranked by a distributed sort rather than a global rank window.

@@ -147,3 +147,112 @@ def test_runs_are_idempotent(spark, store, scratch):
     runs.audit_trail_append(spark, store, out_dir=scratch + "/a")
     assert spark.read.parquet(f"{scratch}/a/audit_log").count() == log1
     assert a1 == len({r["change_id"] for r in brute.load(store, "row_changes")})
+
+
+def test_replenishment_replay(spark, store, t):
+    res = {r["res_id"]: r for r in t["resources"]}
+    per_change, book, _, credits = brute.status_machine(t["status_changes"], t["reorders"])
+    orders = {o["order_id"]: o for o in t["reorders"]}
+    events = {k: [] for k in res}
+    for q in brute.once(t["usage_requests"], "request_id"):
+        if q["res_id"] in res:
+            events[q["res_id"]].append((q["requested_at"], 2, q["request_id"], q["quantity_used"]))
+    for d in t["deliveries"]:
+        ids, qs = d["res_ids"], d["quantities"]
+        if ids is None or qs is None or len(ids) != len(qs):
+            continue
+        for pos, (k, q) in enumerate(zip(ids, qs)):
+            if k in res and q is not None and q > 0:
+                events[k].append((d["delivery_date"] or AS_OF, 1, d["batch_id"] * 100000 + pos, q))
+    changes = {c["change_id"]: c for c in t["status_changes"]}
+    for cid, (reason, before, after) in per_change.items():
+        if reason is not None:
+            continue
+        c = changes[cid]
+        o = orders[c["order_id"]]
+        if o["res_id"] not in res:
+            continue
+        if after == "Delivered":
+            events[o["res_id"]].append((c["changed_at"], 1, -cid, o["quantity"]))
+        delta = int(after in brute.ACTIVE) - int(before in brute.ACTIVE)
+        if delta:
+            events[o["res_id"]].append((c["changed_at"], 0, cid, delta))
+    active0 = {}
+    for o in t["reorders"]:
+        if o["status"] in brute.ACTIVE:
+            active0[o["res_id"]] = active0.get(o["res_id"], 0) + 1
+    want = {}
+    for k, evs in events.items():
+        bal, active, autos, used, recv = res[k]["stock_level"], active0.get(k, 0), 0, 0, 0
+        for ts, kind, _, v in sorted(evs):
+            if kind == 0:
+                active += v
+            elif kind == 1:
+                bal += v
+                recv += v
+            elif v is not None and 0 < v <= bal:
+                before, bal, used = bal, bal - v, used + v
+                if before >= res[k]["threshold"] > bal and active <= 0:
+                    autos, active = autos + 1, active + 1
+        want[k] = (bal, Decimal(used), Decimal(recv), autos)
+    got = {r["res_id"]: (r["closing_stock"], r["used"], r["received"], r["auto_orders"])
+           for r in operations.replenishment_replay(spark, store).collect()}
+    assert got == want
+
+
+def test_stockout_risk_model(spark, store, t):
+    import math
+    start = AS_OF - timedelta(days=60)
+    daily = {}
+    for u in brute.once(t["usage_log"], "log_id"):
+        if start <= u["date_used"] < AS_OF:
+            key = (u["res_id"], u["date_used"].date())
+            daily[key] = daily.get(key, 0.0) + float(u["quantity_used"])
+    due = {}
+    for o in t["reorders"]:
+        exp = o["expected_delivery"] or AS_OF
+        if o["status"] in brute.ACTIVE and exp <= AS_OF + timedelta(days=14):
+            due[o["res_id"]] = due.get(o["res_id"], 0.0) + float(o["quantity"])
+    got = {r["res_id"]: r for r in operations.stockout_risk_model(spark, store).collect()}
+    for r in t["resources"]:
+        k = r["res_id"]
+        xs = [v for (rk, _), v in daily.items() if rk == k]
+        mean = sum(xs) / 60
+        var = max(sum(x * x for x in xs) / 60 - mean * mean, 0.0)
+        supply = float(r["stock_level"]) + due.get(k, 0.0)
+        sd = math.sqrt(var * 14)
+        if sd > 0:
+            risk = 1 - 0.5 * (1 + math.erf((supply - mean * 14) / sd / math.sqrt(2)))
+        else:
+            risk = 1.0 if (mean * 14 > supply or supply <= 0) else 0.0
+        assert abs(got[k]["stockout_risk"] - risk) < 1e-6, k
+        assert abs(got[k]["mean_daily_usage"] - mean) < 1e-6 * max(1, mean)
+
+
+def test_supplier_scorecard(spark, store, t):
+    res = {r["res_id"]: r for r in t["resources"]}
+    got = {r["supplier_id"]: r for r in operations.supplier_scorecard(spark, store).collect()}
+    per = {}
+    for o in t["reorders"]:
+        r = res.get(o["res_id"])
+        sup = o["supplier_id"] if o["supplier_id"] is not None else (r and r["supplier_id"])
+        if sup is None:
+            continue
+        per.setdefault(sup, []).append((o, r))
+    for s in t["suppliers"]:
+        rows = per.get(s["supplier_id"], [])
+        g = got[s["supplier_id"]]
+        assert g["orders"] == len(rows)
+        delivered = [o for o, _ in rows if o["status"] == "Delivered"]
+        assert g["delivered"] == len(delivered)
+        timed = [o for o in delivered if o["actual_delivery"] and o["expected_delivery"]]
+        on_time = [o for o in timed if o["actual_delivery"] <= o["expected_delivery"]]
+        if timed:
+            assert abs(g["on_time_rate"] - len(on_time) / len(timed)) < 1e-12
+        value = sum((o["quantity"] * r["unit_price"] for o, r in rows
+                     if o["status"] == "Delivered" and r and r["unit_price"] is not None),
+                    Decimal(0))
+        assert (g["delivered_value"] or Decimal(0)) == value
+    scores = [r["score"] for r in operations.supplier_scorecard(spark, store).collect()]
+    ranked = [x for x in scores if x is not None]
+    assert ranked == sorted(ranked, reverse=True)
