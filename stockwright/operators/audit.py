@@ -272,3 +272,20 @@ RECENT_VIOLATIONS_SQL = """
 SELECT violation_id, restriction_type, upper(strftime(violation_date, '%d-%b %H:%M')) AS violation_time
 FROM security_violations ORDER BY violation_id DESC LIMIT 3
 """
+
+AUDIT_REORDER_CHANGES_SQL = """
+WITH c AS (SELECT DISTINCT ON (change_id) * FROM row_changes WHERE table_name = 'REORDERS')
+SELECT change_id, table_name, operation_type, change_ts AS operation_date, user_name,
+       CAST(record_id AS VARCHAR) AS record_id, CAST(NULL AS VARCHAR) AS old_values,
+       CAST(NULL AS VARCHAR) AS new_values, 'SUCCESS' AS status,
+       CASE operation_type
+         WHEN 'INSERT' THEN 'New reorder for resource ID ' || coalesce(CAST(after.res_id AS VARCHAR), '')
+                            || ', quantity: ' || coalesce(CAST(after.quantity AS VARCHAR), '')
+         WHEN 'UPDATE' THEN 'Reorder ID ' || CAST(record_id AS VARCHAR) || ' status changed from '
+                            || coalesce(before.status, '') || ' to ' || coalesce(after.status, '')
+         WHEN 'DELETE' THEN 'Reorder ID ' || CAST(record_id AS VARCHAR)
+                            || ' deleted, was for resource ID ' || coalesce(CAST(before.res_id AS VARCHAR), '')
+       END AS error_message,
+       ip_address, session_id, machine_name
+FROM c
+"""

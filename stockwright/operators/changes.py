@@ -83,8 +83,8 @@ FROM (SELECT DISTINCT ON (request_id) * FROM usage_requests)
 APPLY_CHANGES_SQL = """
 WITH c AS (SELECT DISTINCT ON (change_id) * FROM row_changes WHERE table_name = 'RESOURCES'),
 l AS (SELECT record_id AS res_id,
-             arg_max(operation_type, (change_ts, change_id)) AS op,
-             arg_max(after, (change_ts, change_id)) AS img,
+             arg_max_null(operation_type, (change_ts, change_id)) AS op,
+             arg_max_null(after, (change_ts, change_id)) AS img,
              max(change_ts) AS at
       FROM c GROUP BY record_id)
 SELECT coalesce(r.res_id, l.res_id) AS res_id,
@@ -98,3 +98,10 @@ SELECT coalesce(r.res_id, l.res_id) AS res_id,
 FROM resources r FULL OUTER JOIN l ON r.res_id = l.res_id
 WHERE l.res_id IS NULL OR l.op <> 'DELETE'
 """
+
+# The same merge over the changes the calendar allows: a resource change on a
+# listed holiday or on Monday to Friday is denied and never reaches the snapshot.
+RESOURCE_SNAPSHOT_MERGE_SQL = APPLY_CHANGES_SQL.replace(
+    "WHERE table_name = 'RESOURCES')",
+    "WHERE table_name = 'RESOURCES' AND isodow(change_ts) > 5 AND NOT EXISTS "
+    "(SELECT 1 FROM holidays h WHERE h.holiday_date = CAST(change_ts AS DATE)))", 1)

@@ -229,3 +229,88 @@ SELECT res_id,
          AS change_pct
 FROM y
 """
+
+# Usage aggregates of the rate window and the two trend halves, and the
+# exact trend class and percentage over them (shared by the SQL below).
+_WINDOW_AND_TREND = """
+WITH u AS (SELECT DISTINCT ON (log_id) log_id, res_id, date_used, quantity_used
+           FROM usage_log WHERE date_used >= TIMESTAMP '2025-12-02 00:00:00'),
+s AS (SELECT res_id, count(*) AS n, sum(quantity_used) AS total,
+        count(*) FILTER (WHERE date_used >= TIMESTAMP '2025-12-17 00:00:00') AS nr,
+        coalesce(sum(quantity_used) FILTER (WHERE date_used >= TIMESTAMP '2025-12-17 00:00:00'), 0) AS sr,
+        count(*) FILTER (WHERE date_used <= TIMESTAMP '2025-12-17 00:00:00') AS ne,
+        coalesce(sum(quantity_used) FILTER (WHERE date_used <= TIMESTAMP '2025-12-17 00:00:00'), 0) AS se
+      FROM u GROUP BY res_id)
+"""
+_TREND = """
+       CASE WHEN ne = 0 OR sec <= 0 THEN 'INSUFFICIENT_DATA'
+            WHEN nr = 0 THEN 'DECREASING'
+            WHEN diff * 100 > base * 10 THEN 'INCREASING'
+            WHEN diff * 100 < -(base * 10) THEN 'DECREASING'
+            ELSE 'STABLE' END AS trend,
+       CASE WHEN ne = 0 OR sec <= 0 THEN NULL
+            WHEN nr = 0 THEN -100.0
+            ELSE CAST(sign(diff) * ((2 * abs(diff * 1000) + base) // (2 * base)) AS DOUBLE) / 10 END
+         AS change_pct"""
+
+LOW_STOCK_REPORT_SQL = _WINDOW_AND_TREND + """,
+x AS (SELECT r.res_id, r.name, r.category, r.stock_level, r.threshold, p.name AS supplier_name,
+             CASE WHEN s.n > 0 AND s.total > 0
+                  THEN CAST(r.stock_level * 100 AS HUGEINT) * s.n // CAST(s.total * 100 AS HUGEINT)
+             END AS days,
+             coalesce(s.nr, 0) AS nr, coalesce(s.ne, 0) AS ne,
+             CAST(coalesce(s.sr, 0) * 100 AS HUGEINT) AS src,
+             CAST(coalesce(s.se, 0) * 100 AS HUGEINT) AS sec
+      FROM resources r LEFT JOIN suppliers p ON r.supplier_id = p.supplier_id
+      LEFT JOIN s ON r.res_id = s.res_id
+      WHERE r.stock_level * 100 < r.threshold * 80),
+y AS (SELECT *, src * ne - sec * nr AS diff, sec * nr AS base FROM x)
+SELECT res_id, name, category, stock_level, threshold, supplier_name,
+       CAST(days AS BIGINT) AS days_until_stockout,""" + _TREND + """,
+       CASE WHEN days < 7 THEN 'URGENT_REORDER' WHEN days < 14 THEN 'SCHEDULE_REORDER' END AS action,
+       CASE WHEN threshold <> 0 THEN CAST(stock_level AS DOUBLE) / CAST(threshold AS DOUBLE) END
+         AS stock_ratio
+FROM y ORDER BY stock_ratio NULLS LAST, res_id
+"""
+
+RESOURCE_FORECAST_SQL = _WINDOW_AND_TREND + """,
+x AS (SELECT r.res_id, r.stock_level, r.threshold, coalesce(s.n, 0) AS n, s.total,
+             coalesce(s.nr, 0) AS nr, coalesce(s.ne, 0) AS ne,
+             CAST(coalesce(s.sr, 0) * 100 AS HUGEINT) AS src,
+             CAST(coalesce(s.se, 0) * 100 AS HUGEINT) AS sec,
+             CASE WHEN coalesce(s.n, 0) > 0
+                  THEN greatest(37 * CAST(s.total * 100 AS HUGEINT),
+                                2 * CAST(r.threshold * 100 AS HUGEINT) * s.n)
+                  ELSE greatest(CAST(0 AS HUGEINT), 2 * CAST(r.threshold * 100 AS HUGEINT)) END AS num,
+             CASE WHEN coalesce(s.n, 0) > 0 THEN CAST(100 AS HUGEINT) * s.n
+                  ELSE CAST(100 AS HUGEINT) END AS den
+      FROM resources r LEFT JOIN s ON r.res_id = s.res_id),
+y AS (SELECT *, src * ne - sec * nr AS diff, sec * nr AS base FROM x)
+SELECT res_id,
+       CASE WHEN stock_level < threshold THEN 'BELOW THRESHOLD'
+            WHEN stock_level < 1.5 * threshold THEN 'LOW' ELSE 'OK' END AS stock_status,
+       CASE WHEN n > 0 THEN CAST(total AS DOUBLE) / n ELSE 0.0 END AS rate,
+       CAST(CASE WHEN n > 0 AND total > 0
+            THEN CAST(stock_level * 100 AS HUGEINT) * n // CAST(total * 100 AS HUGEINT) END AS BIGINT)
+         AS days_until_stockout,
+       CAST(sign(num) * ((2 * abs(num) + den) // (2 * den)) AS BIGINT) AS reorder_quantity,""" \
+    + _TREND + """
+FROM y
+"""
+
+REQUEST_REORDERS_UNCHECKED_SQL = _WINDOW_USAGE + """,
+q AS (SELECT DISTINCT ON (request_id) * FROM reorder_requests),
+x AS (SELECT q.request_id, q.res_id, q.requested_at, q.approved_by,
+             CASE WHEN coalesce(s.n, 0) > 0
+                  THEN greatest(37 * CAST(s.total * 100 AS HUGEINT),
+                                2 * CAST(r.threshold * 100 AS HUGEINT) * s.n)
+                  ELSE greatest(CAST(0 AS HUGEINT), 2 * CAST(r.threshold * 100 AS HUGEINT)) END AS num,
+             CASE WHEN coalesce(s.n, 0) > 0 THEN CAST(100 AS HUGEINT) * s.n
+                  ELSE CAST(100 AS HUGEINT) END AS den
+      FROM q JOIN resources r ON q.res_id = r.res_id LEFT JOIN s ON r.res_id = s.res_id)
+SELECT request_id, res_id,
+       CAST(sign(num) * ((2 * abs(num) + den) // (2 * den)) AS DECIMAL(10,2)) AS quantity,
+       'Pending' AS status, requested_at AS order_date, approved_by,
+       CAST(NULL AS TIMESTAMP) AS expected_delivery
+FROM x
+"""

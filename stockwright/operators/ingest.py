@@ -33,3 +33,11 @@ def ingest_usage(usage_log: DataFrame, resources: DataFrame) -> tuple[DataFrame,
     good = judged.where(F.col("reason").isNull()).select(*USAGE_COLUMNS, "usage_day")
     bad = judged.where(F.col("reason").isNotNull()).select(*USAGE_COLUMNS, "usage_day", "reason")
     return good, bad
+
+
+# Reference SQL (DuckDB): the rows the ingest keeps.
+USAGE_LOG_INGEST_SQL = """
+SELECT u.*, CAST(u.date_used AS DATE) AS usage_day
+FROM (SELECT DISTINCT ON (log_id) * FROM usage_log) u
+WHERE u.res_id IN (SELECT res_id FROM resources) AND NOT coalesce(u.quantity_used <= 0, false)
+"""

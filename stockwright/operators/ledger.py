@@ -319,3 +319,38 @@ SELECT b.batch_id, CASE WHEN b.bad THEN 'REJECTED' ELSE 'ACCEPTED' END AS outcom
        CAST(coalesce(c.f, 0) AS BIGINT) AS failure_count
 FROM b LEFT JOIN c ON b.batch_id = c.batch_id
 """
+
+POST_USAGE_CAPPED_SQL = """
+WITH q AS (SELECT DISTINCT ON (request_id) * FROM usage_requests WHERE quantity_used > 0),
+j AS (SELECT q.request_id, q.res_id, q.requested_at, q.quantity_used,
+             greatest(r.stock_level, 0) AS opening
+      FROM q JOIN resources r ON q.res_id = r.res_id),
+c AS (SELECT *, sum(quantity_used) OVER (PARTITION BY res_id ORDER BY requested_at, request_id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum FROM j),
+f AS (SELECT request_id, res_id, quantity_used,
+             greatest(opening - cum + quantity_used, 0) - greatest(opening - cum, 0) AS filled,
+             greatest(opening - cum, 0) AS after FROM c)
+SELECT request_id, res_id, quantity_used AS quantity_requested,
+       CAST(filled AS DECIMAL(10,2)) AS quantity_filled, CAST(after AS DECIMAL(20,2)) AS balance_after
+FROM f WHERE filled > 0
+"""
+
+STOCK_LEDGER_SQL = """
+WITH q AS (SELECT DISTINCT ON (request_id) * FROM usage_requests),
+d AS (SELECT q.res_id, CAST(q.requested_at AS DATE) AS ledger_day, sum(q.quantity_used) AS used
+      FROM q JOIN resources r ON q.res_id = r.res_id WHERE q.quantity_used > 0 GROUP BY 1, 2),
+l AS (SELECT b.res_ids[i] AS res_id, b.quantities[i] AS quantity,
+             CAST(coalesce(b.delivery_date, TIMESTAMP '2026-01-01 00:00:00') AS DATE) AS ledger_day
+      FROM deliveries b, range(1, coalesce(len(b.res_ids), 0) + 1) t(i)
+      WHERE b.res_ids IS NOT NULL AND len(b.res_ids) = coalesce(len(b.quantities), -1)),
+c AS (SELECT l.res_id, l.ledger_day, sum(l.quantity) AS received
+      FROM l JOIN resources r ON l.res_id = r.res_id WHERE l.quantity > 0 GROUP BY 1, 2),
+m AS (SELECT coalesce(d.res_id, c.res_id) AS res_id, coalesce(d.ledger_day, c.ledger_day) AS ledger_day,
+             coalesce(d.used, 0) AS used, coalesce(c.received, 0) AS received
+      FROM d FULL OUTER JOIN c ON d.res_id = c.res_id AND d.ledger_day = c.ledger_day)
+SELECT m.res_id, m.ledger_day, CAST(m.used AS DECIMAL(20,2)) AS used,
+       CAST(m.received AS DECIMAL(20,2)) AS received,
+       CAST(r.stock_level + sum(m.received - m.used) OVER (PARTITION BY m.res_id ORDER BY m.ledger_day
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(22,2)) AS closing_balance
+FROM m JOIN resources r ON m.res_id = r.res_id
+"""

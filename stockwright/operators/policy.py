@@ -158,3 +158,32 @@ HOLIDAY_CALENDAR_SQL = """
 SELECT holiday_id, holiday_date, holiday_name, is_recurring FROM holidays
 ORDER BY holiday_date, holiday_id
 """
+
+VIOLATION_LOG_SQL = _JUDGED + """
+SELECT change_id, 4611686018427387904 + change_id AS violation_id, change_ts AS violation_date,
+       user_name, operation_type AS attempted_operation, 'RESOURCES' AS attempted_table,
+       restriction AS restriction_type,
+       CASE operation_type
+         WHEN 'INSERT' THEN 'Attempted to insert resource: ' || coalesce(after.name, '')
+                            || ' (ID would be: ' || CAST(record_id AS VARCHAR) || ')'
+         WHEN 'UPDATE' THEN 'Attempted to update resource ID: ' || CAST(record_id AS VARCHAR)
+                            || ' from ' || coalesce(before.name, '') || ' to ' || coalesce(after.name, '')
+         WHEN 'DELETE' THEN 'Attempted to delete resource ID: ' || CAST(record_id AS VARCHAR)
+                            || ' (' || coalesce(before.name, '') || ')' END AS violation_details,
+       ip_address,
+       'session=' || coalesce(session_id, '') || ' machine=' || coalesce(machine_name, '') AS session_info
+FROM j WHERE table_name = 'RESOURCES' AND restriction IS NOT NULL
+"""
+
+SYSTEM_STATUS_SQL = """
+WITH x AS (SELECT CASE WHEN EXISTS (SELECT 1 FROM holidays WHERE holiday_date = DATE '2026-01-01')
+                         THEN 'HOLIDAY_RESTRICTION'
+                       WHEN isodow(TIMESTAMP '2026-01-01 00:00:00') <= 5 THEN 'WEEKDAY_RESTRICTION'
+                  END AS restriction)
+SELECT (SELECT count(*) FROM suppliers) AS suppliers, (SELECT count(*) FROM resources) AS resources,
+       (SELECT count(*) FROM usage_log) AS usage_log, (SELECT count(*) FROM reorders) AS reorders,
+       (SELECT count(*) FROM holidays) AS holidays, (SELECT count(*) FROM audit_log) AS audit_log,
+       (SELECT count(*) FROM security_violations) AS security_violations,
+       restriction, restriction IS NOT NULL AS restriction_active
+FROM x
+"""

@@ -145,3 +145,8 @@ WITH v AS (
     WHERE res_id IS NOT NULL AND res_id NOT IN (SELECT res_id FROM resources))
 SELECT DISTINCT t AS table_name, k AS record_key, rule FROM v
 """
+
+DATA_QUALITY_SUMMARY_SQL = """
+SELECT table_name, rule, count(DISTINCT record_key) AS violations, min(record_key) AS example_key
+FROM (""" + CHECK_CONSTRAINTS_SQL + """) GROUP BY table_name, rule
+"""

@@ -362,3 +362,119 @@ SELECT res_id, supplier_id, supplier_name, contact,
          AS stock_ratio
 FROM q ORDER BY stock_ratio NULLS LAST, res_id
 """
+
+# Each distinct change with its position in its order and the machine's reason.
+_STATUS_MACHINE = """
+WITH c AS (SELECT DISTINCT ON (change_id) * FROM status_changes),
+j AS (SELECT c.*, o.status AS init, o.res_id, o.quantity, o.order_id IS NOT NULL AS known,
+             row_number() OVER (PARTITION BY c.order_id ORDER BY c.changed_at, c.change_id) AS rk
+      FROM c LEFT JOIN reorders o ON c.order_id = o.order_id),
+t AS (SELECT order_id, min(rk) AS term FROM j
+      WHERE known AND init NOT IN ('Delivered', 'Cancelled')
+        AND new_status IN ('Delivered', 'Cancelled') GROUP BY order_id),
+k AS (SELECT j.*,
+             CASE WHEN NOT j.known THEN 'UNKNOWN_ORDER'
+                  WHEN j.init IN ('Delivered', 'Cancelled') OR j.rk > t.term THEN 'TERMINAL_STATUS'
+                  WHEN j.new_status NOT IN ('Pending', 'Approved', 'Ordered', 'Delivered', 'Cancelled')
+                    THEN 'INVALID_STATUS' END AS reason
+      FROM j LEFT JOIN t ON j.order_id = t.order_id)
+"""
+
+APPLY_STATUS_CHANGES_SQL = _STATUS_MACHINE + """,
+a AS (SELECT order_id,
+             arg_max(new_status, rk) FILTER (WHERE reason IS NULL) AS last_status,
+             min(changed_at) FILTER (WHERE reason IS NULL AND new_status = 'Approved') AS appr_at,
+             arg_min(updated_by, rk) FILTER (WHERE reason IS NULL AND new_status = 'Approved'
+                                             AND updated_by IS NOT NULL) AS appr_by,
+             min(changed_at) FILTER (WHERE reason IS NULL AND new_status = 'Delivered') AS deliv_at,
+             count(*) FILTER (WHERE reason IS NOT NULL) AS rej
+      FROM k GROUP BY order_id)
+SELECT o.order_id, coalesce(a.last_status, o.status) AS status,
+       coalesce(o.approved_by, a.appr_by) AS approved_by,
+       coalesce(o.approval_date, a.appr_at) AS approval_date,
+       coalesce(o.actual_delivery, a.deliv_at) AS actual_delivery,
+       CAST(coalesce(a.rej, 0) AS BIGINT) AS rejected_changes
+FROM reorders o LEFT JOIN a ON o.order_id = a.order_id
+"""
+
+ORDER_STATUS_OUTCOMES_SQL = _STATUS_MACHINE + """,
+p AS (SELECT k.*, last_value(CASE WHEN reason IS NULL THEN new_status END IGNORE NULLS)
+                    OVER (PARTITION BY order_id ORDER BY rk
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+      FROM k)
+SELECT change_id, order_id, CASE WHEN reason IS NULL THEN 'ACCEPTED' ELSE 'REJECTED' END AS outcome,
+       reason, CASE WHEN known THEN coalesce(prev, init) END AS status_before,
+       CASE WHEN reason IS NULL THEN new_status WHEN known THEN coalesce(prev, init) END AS status_after
+FROM p
+"""
+
+CREDIT_DELIVERIES_SQL = _STATUS_MACHINE + """,
+cr AS (SELECT res_id, sum(quantity) AS credit, max(changed_at) AS last_at FROM k
+       WHERE reason IS NULL AND new_status = 'Delivered' GROUP BY res_id)
+SELECT r.res_id, CAST(r.stock_level + coalesce(cr.credit, 0) AS DECIMAL(20,2)) AS stock_level,
+       coalesce(cr.last_at, r.last_updated) AS last_updated
+FROM resources r LEFT JOIN cr ON r.res_id = cr.res_id
+"""
+
+REQUEST_REORDERS_SQL = """
+WITH u AS (SELECT DISTINCT ON (log_id) log_id, res_id, quantity_used FROM usage_log
+           WHERE date_used >= TIMESTAMP '2025-12-02 00:00:00'),
+s AS (SELECT res_id, count(*) AS n, sum(quantity_used) AS total FROM u GROUP BY res_id),
+q AS (SELECT DISTINCT ON (request_id) * FROM reorder_requests),
+act AS (SELECT DISTINCT res_id FROM reorders WHERE status IN ('Pending', 'Approved', 'Ordered')),
+j AS (SELECT q.*, r.res_id IS NOT NULL AS known, r.stock_level, r.threshold, r.supplier_id,
+             a.res_id IS NOT NULL AS has_active,
+             CASE WHEN coalesce(s.n, 0) > 0
+                  THEN greatest(37 * CAST(s.total * 100 AS HUGEINT),
+                                2 * CAST(r.threshold * 100 AS HUGEINT) * s.n)
+                  ELSE greatest(CAST(0 AS HUGEINT), 2 * CAST(r.threshold * 100 AS HUGEINT)) END AS num,
+             CASE WHEN coalesce(s.n, 0) > 0 THEN CAST(100 AS HUGEINT) * s.n
+                  ELSE CAST(100 AS HUGEINT) END AS den
+      FROM q LEFT JOIN resources r ON q.res_id = r.res_id LEFT JOIN act a ON q.res_id = a.res_id
+      LEFT JOIN s ON q.res_id = s.res_id),
+p AS (SELECT *, coalesce(known AND stock_level < threshold AND NOT has_active, false) AS passing FROM j),
+f AS (SELECT *, row_number() OVER (PARTITION BY res_id, passing ORDER BY requested_at, request_id) AS pr
+      FROM p),
+g AS (SELECT *, passing AND pr = 1 AS created,
+             sign(num) * ((2 * abs(num) + den) // (2 * den)) AS qty FROM f)
+SELECT request_id, res_id, CASE WHEN created THEN 'CREATED' ELSE 'REJECTED' END AS outcome,
+       CASE WHEN NOT known THEN 'UNKNOWN_RESOURCE'
+            WHEN stock_level >= threshold THEN 'NOT_BELOW_THRESHOLD'
+            WHEN NOT created THEN 'ACTIVE_REORDER_EXISTS' END AS reason,
+       CASE WHEN created THEN CAST(CASE WHEN qty > 0 THEN qty ELSE 2 * threshold END AS DECIMAL(10,2))
+       END AS quantity,
+       CASE WHEN created THEN requested_at END AS order_date,
+       CASE WHEN created THEN requested_at + INTERVAL 7 DAY END AS expected_delivery,
+       CASE WHEN created THEN approved_by END AS approved_by,
+       CASE WHEN created THEN supplier_id END AS supplier_id
+FROM g
+"""
+
+AUTO_REORDER_SQL = """
+WITH c AS (SELECT DISTINCT ON (change_id) * FROM row_changes
+           WHERE table_name = 'RESOURCES' AND operation_type = 'UPDATE'),
+x AS (SELECT change_id, record_id AS res_id, change_ts, after.threshold AS threshold FROM c
+      WHERE before.stock_level >= before.threshold AND after.stock_level < after.threshold
+        AND NOT EXISTS (SELECT 1 FROM reorders o WHERE o.res_id = c.record_id
+                        AND o.status IN ('Pending', 'Approved', 'Ordered'))),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY res_id ORDER BY change_ts, change_id)
+                     AS rn FROM x) WHERE rn = 1),
+u AS (SELECT DISTINCT ON (log_id) log_id, res_id, date_used, quantity_used FROM usage_log),
+s AS (SELECT f.res_id, count(*) AS n, sum(u.quantity_used) AS total FROM f JOIN u
+      ON u.res_id = f.res_id AND u.date_used <= f.change_ts AND u.date_used >= f.change_ts - INTERVAL 30 DAY
+      GROUP BY f.res_id),
+y AS (SELECT f.*,
+             CASE WHEN coalesce(s.n, 0) > 0
+                  THEN greatest(37 * CAST(s.total * 100 AS HUGEINT),
+                                2 * CAST(f.threshold * 100 AS HUGEINT) * s.n)
+                  ELSE greatest(CAST(0 AS HUGEINT), 2 * CAST(f.threshold * 100 AS HUGEINT)) END AS num,
+             CASE WHEN coalesce(s.n, 0) > 0 THEN CAST(100 AS HUGEINT) * s.n
+                  ELSE CAST(100 AS HUGEINT) END AS den
+      FROM f LEFT JOIN s ON f.res_id = s.res_id),
+z AS (SELECT *, sign(num) * ((2 * abs(num) + den) // (2 * den)) AS qty FROM y)
+SELECT z.res_id, z.change_id,
+       CAST(CASE WHEN qty > 0 THEN qty ELSE 2 * z.threshold END AS DECIMAL(10,2)) AS quantity,
+       z.change_ts AS order_date, z.change_ts + INTERVAL 7 DAY AS expected_delivery,
+       'Pending' AS status, CAST(NULL AS VARCHAR) AS approved_by, r.supplier_id
+FROM z LEFT JOIN resources r ON z.res_id = r.res_id
+"""

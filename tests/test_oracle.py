@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from stockwright.operators import (audit, changes, forecast, ledger, policy, quality, reorders,
-                                   reports, stock, windows)
-from stockwright.plans import operations, read_path
+from stockwright.operators import (audit, changes, forecast, ingest, ledger, policy, quality,
+                                   reorders, reports, stock, windows)
+from stockwright.plans import operations, read_path, runs
 
 from .helpers import diff, duckdb_rows, rows_of, same_rows
 
@@ -50,6 +50,24 @@ CASES = {
     "append_rows": (operations.append_rows, changes.APPEND_ROWS_SQL),
     "apply_changes": (operations.apply_changes, changes.APPLY_CHANGES_SQL),
     "check_constraints": (operations.check_constraints, quality.CHECK_CONSTRAINTS_SQL),
+    "data_quality_run": (runs.data_quality_run, quality.DATA_QUALITY_SUMMARY_SQL),
+    "low_stock_report": (read_path.low_stock_report, forecast.LOW_STOCK_REPORT_SQL),
+    "resource_forecast": (read_path.resource_forecast, forecast.RESOURCE_FORECAST_SQL),
+    "request_reorders_unchecked": (operations.request_reorders_unchecked,
+                                   forecast.REQUEST_REORDERS_UNCHECKED_SQL),
+    "request_reorders": (operations.request_reorders, reorders.REQUEST_REORDERS_SQL),
+    "apply_status_changes": (operations.apply_status_changes, reorders.APPLY_STATUS_CHANGES_SQL),
+    "order_status_run": (runs.order_status_run, reorders.ORDER_STATUS_OUTCOMES_SQL),
+    "credit_deliveries": (operations.credit_deliveries, reorders.CREDIT_DELIVERIES_SQL),
+    "auto_reorder": (operations.auto_reorder, reorders.AUTO_REORDER_SQL),
+    "post_usage_capped": (operations.post_usage_capped, ledger.POST_USAGE_CAPPED_SQL),
+    "stock_ledger": (operations.stock_ledger, ledger.STOCK_LEDGER_SQL),
+    "usage_log_ingest": (runs.usage_log_ingest, ingest.USAGE_LOG_INGEST_SQL),
+    "violation_log": (operations.violation_log, policy.VIOLATION_LOG_SQL),
+    "system_status": (operations.system_status, policy.SYSTEM_STATUS_SQL),
+    "audit_reorder_changes": (operations.audit_reorder_changes, audit.AUDIT_REORDER_CHANGES_SQL),
+    "resource_snapshot_merge": (runs.resource_snapshot_merge, changes.RESOURCE_SNAPSHOT_MERGE_SQL),
+    "load_table": (read_path.load_table, "SELECT * FROM usage_log"),
 }
 
 ORDERED = {"stock_status", "reorder_watchlist", "reorder_listing", "latest_usage",
@@ -68,10 +86,14 @@ def test_matches_reference_sql(spark, store, name):
         assert got == want, f"{name}: rows match but the order differs"
 
 
-@pytest.mark.parametrize("name", ["usage_rate", "gate_changes", "check_constraints",
-                                  "latest_usage", "bulk_delivery"])
-def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+WRITES = {"data_quality_run", "order_status_run", "usage_log_ingest", "resource_snapshot_merge"}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(spark, data_root, scratch, name):
     import os
     odd = os.path.join(data_root, "odd")
     job, sql = CASES[name]
-    assert same_rows(rows_of(job(spark, odd)), duckdb_rows(odd, sql))
+    df = job(spark, odd, out_dir=scratch) if name in WRITES else job(spark, odd)
+    got, want = rows_of(df), duckdb_rows(odd, sql)
+    assert same_rows(got, want), (name, diff(got, want))
