@@ -50,6 +50,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def ensure_dir(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (on any Hadoop file system) if it does not exist."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a whole table version at ``path`` (replacing it) and read it back."""
     w = df.write.mode("overwrite")

@@ -57,7 +57,7 @@ def change_stream_gate(spark: SparkSession, store_dir: str, out_dir: str | None
                        source: str | None = None) -> DataFrame:
     """Stream the store's change feed through the gate and return every verdict."""
     out = job_dir(spark, "change_stream_gate", store_dir, out_dir)
-    q = start(spark, source or stream_glob(table_path(store_dir, "row_changes")),
+    q = start(spark, source or stream_glob(spark, table_path(store_dir, "row_changes")),
               read_table(spark, store_dir, "holidays"), out)
     run_to_end(q)
     return result(spark, out)

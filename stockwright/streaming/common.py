@@ -34,13 +34,16 @@ def sub(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
-def stream_glob(path: str) -> str:
-    """A glob that matches a stored table, be it one file or a folder of files.
+def stream_glob(spark: SparkSession, path: str) -> str:
+    """A stream source path for a stored table, be it one file or a folder of files.
 
-    The file source lists its input by pattern; a table stored as a single
-    Parquet file is matched by the pattern, a folder by its contents.
+    The file source needs a folder or a pattern; a table stored as a single
+    Parquet file is matched by a pattern that names just that file.
     """
-    if os.path.isdir(path):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
         return path
-    head, tail = os.path.split(path)
-    return os.path.join(head, tail[:-1] + "[" + tail[-1] + "]")
+    head, tail = path.rsplit("/", 1)
+    return f"{head}/{tail[:-1]}[{tail[-1]}]"

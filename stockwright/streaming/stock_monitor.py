@@ -20,7 +20,6 @@ folder the job owns.
 
 from __future__ import annotations
 
-import os
 from typing import Iterator
 
 import pandas as pd
@@ -33,7 +32,7 @@ from ..functions.numeric import cents, from_cents
 from ..functions.numeric import reorder_qty as _reorder_qty
 from ..operators import ledger, reorders
 from ..sources.schemas import SCHEMAS
-from ..sources.sinks import append_new, job_dir
+from ..sources.sinks import append_new, ensure_dir, job_dir
 from ..sources.store import read_table, table_path
 from .common import read_stream, stream_glob, sub
 
@@ -187,7 +186,7 @@ def _sink(out_dir: str, resources: DataFrame, usage_log: DataFrame):
 def start(spark: SparkSession, source: str, resources: DataFrame, reorders_df: DataFrame,
           usage_log: DataFrame, out_dir: str, max_files_per_trigger: int | None = None):
     control = sub(out_dir, "_control")
-    os.makedirs(control, exist_ok=True) if "://" not in control else None
+    ensure_dir(spark, control)
     requests = read_stream(spark, source, "usage_requests", max_files_per_trigger)
     markers = read_stream(spark, control, "usage_requests")
     prepared = _prepared(requests.unionByName(markers), resources, reorders_df)
@@ -221,7 +220,7 @@ def stream_stock_monitor(spark: SparkSession, store_dir: str, out_dir: str | Non
                          source: str | None = None) -> DataFrame:
     """Stream the store's usage requests through the monitor to the end of input."""
     out = job_dir(spark, "stream_stock_monitor", store_dir, out_dir)
-    q = start(spark, source or stream_glob(table_path(store_dir, "usage_requests")),
+    q = start(spark, source or stream_glob(spark, table_path(store_dir, "usage_requests")),
               read_table(spark, store_dir, "resources"), read_table(spark, store_dir, "reorders"),
               read_table(spark, store_dir, "usage_log"), out)
     try:

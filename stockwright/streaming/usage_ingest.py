@@ -49,7 +49,7 @@ def usage_stream_ingest(spark: SparkSession, store_dir: str, out_dir: str | None
                         source: str | None = None) -> DataFrame:
     """Stream the store's usage rows through the ingest and return the final table."""
     out = job_dir(spark, "usage_stream_ingest", store_dir, out_dir)
-    q = start(spark, source or stream_glob(table_path(store_dir, "usage_log")),
+    q = start(spark, source or stream_glob(spark, table_path(store_dir, "usage_log")),
               read_table(spark, store_dir, "resources"), out)
     run_to_end(q)
     return result(spark, out)
