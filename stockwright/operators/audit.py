@@ -228,7 +228,7 @@ def recent_violations(security_violations: DataFrame, n: int = 3) -> DataFrame:
 AUDIT_OUT_COLUMNS = AUDIT_COLUMNS
 
 
-# Reference SQL (DuckDB) for as_of 2026-01-01 00:00:00 and a 7-day window.
+# Equivalent SQL (DuckDB) for as_of 2026-01-01 00:00:00 and a 7-day window.
 
 _AUDIT_WINDOW = """
 WITH w AS (SELECT * FROM audit_log WHERE operation_date >= TIMESTAMP '2025-12-25 00:00:00')

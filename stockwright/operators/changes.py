@@ -69,7 +69,7 @@ def resource_snapshot_merge(resources: DataFrame, row_changes: DataFrame,
     return merge_resource_changes(resources, judged.where(F.col("verdict") != DENIED))
 
 
-# Reference SQL (DuckDB) for as_of 2026-01-01 00:00:00.
+# Equivalent SQL (DuckDB) for as_of 2026-01-01 00:00:00.
 
 APPEND_ROWS_SQL = """
 SELECT log_id, res_id, date_used, quantity_used, department, operator_id, equipment_used, notes

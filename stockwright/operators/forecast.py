@@ -157,7 +157,7 @@ def resource_forecast(resources: DataFrame, usage_log: DataFrame, as_of=None,
     )
 
 
-# Reference SQL (DuckDB) for the default parameters, as_of 2026-01-01 00:00:00.
+# Equivalent SQL (DuckDB) for the default parameters, as_of 2026-01-01 00:00:00.
 # Tests compare the operators with these statements over the same tables.
 
 _WINDOW_USAGE = """

@@ -35,7 +35,7 @@ def ingest_usage(usage_log: DataFrame, resources: DataFrame) -> tuple[DataFrame,
     return good, bad
 
 
-# Reference SQL (DuckDB): the rows the ingest keeps.
+# Equivalent SQL (DuckDB): the rows the ingest keeps.
 USAGE_LOG_INGEST_SQL = """
 SELECT u.*, CAST(u.date_used AS DATE) AS usage_day
 FROM (SELECT DISTINCT ON (log_id) * FROM usage_log) u

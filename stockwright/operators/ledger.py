@@ -281,7 +281,7 @@ def stock_ledger(resources: DataFrame, usage_requests: DataFrame, deliveries: Da
                       .alias("closing_balance"))
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 POST_USAGE_UNCHECKED_SQL = """
 WITH q AS (SELECT DISTINCT ON (request_id) * FROM usage_requests WHERE quantity_used IS NOT NULL),

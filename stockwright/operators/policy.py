@@ -118,7 +118,7 @@ def holiday_calendar(holidays: DataFrame) -> DataFrame:
         .orderBy("holiday_date", "holiday_id")
 
 
-# Reference SQL (DuckDB); isodow is 1 for Monday and 7 for Sunday.
+# Equivalent SQL (DuckDB); isodow is 1 for Monday and 7 for Sunday.
 
 _JUDGED = """
 WITH c AS (SELECT DISTINCT ON (change_id) * FROM row_changes),

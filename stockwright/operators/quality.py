@@ -98,7 +98,7 @@ def quality_summary(violations: DataFrame) -> DataFrame:
         F.min("record_key").alias("example_key"))
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 CHECK_CONSTRAINTS_SQL = """
 WITH v AS (

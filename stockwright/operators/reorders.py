@@ -1,7 +1,7 @@
 """The reorder lifecycle: requests, sweeps, status moves, credits and crossings.
 
-Guards that the source system evaluated one call at a time become
-set-based rules:
+Guards that would naively be checked one request at a time are set-based
+rules:
 
 * "an earlier request already created an order" is the first passing
   request per resource, found by a ``min(struct(time, id))`` aggregate that
@@ -317,7 +317,7 @@ AUTO_REORDER_COLUMNS = ["res_id", "change_id", "quantity", "order_date", "expect
                         "status", "approved_by", "supplier_id"]
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 
 OVERWRITE_STATUS_SQL = """
 WITH c AS (SELECT DISTINCT ON (change_id) * FROM status_changes),

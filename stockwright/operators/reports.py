@@ -98,7 +98,7 @@ def monthly_report(usage_log: DataFrame, resources: DataFrame, as_of=None,
             .agg(F.sum("_t").cast("decimal(20,2)").alias("total_usage")))
 
 
-# Reference SQL (DuckDB) for the default parameters, as_of 2026-01-01 00:00:00.
+# Equivalent SQL (DuckDB) for the default parameters, as_of 2026-01-01 00:00:00.
 
 LOW_STOCK_BRIEF_SQL = """
 SELECT res_id, name, stock_level, threshold FROM resources

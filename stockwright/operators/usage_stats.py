@@ -3,8 +3,8 @@
 Rate, days of cover, reorder size and consumption trend all read the same
 look-back window of ``usage_log``.  ``usage_window_stats`` computes every
 count and sum they need in one conditional aggregate, so a report that
-shows all of them scans usage once (the reference issues four queries per
-reported resource).
+shows all of them scans usage once instead of looking up each forecast of
+each reported resource separately.
 
 Usage rows are taken once per ``log_id``: repeated rows are exact copies.
 The de-duplication shuffles by ``log_id``, which spreads a hot resource
@@ -36,7 +36,8 @@ def usage_window_stats(usage_log: DataFrame, as_of=None, rate_days: float = RATE
     ``n_recent``/``total_recent`` over ``date_used >= as_of - trend_days/2``;
     ``n_earlier``/``total_earlier`` over ``as_of - trend_days <= date_used <=
     as_of - trend_days/2`` (the midpoint counts in both halves).  No upper
-    bound: rows dated after ``as_of`` count, as in the source system.
+    bound: rows dated after ``as_of`` count, so a historical replay must cut
+    its input at ``as_of`` first.
     """
     as_of = parse_ts(as_of)
     rate_start = days_before(as_of, rate_days)

@@ -86,7 +86,7 @@ def daily_rank(usage_log: DataFrame, as_of=None, days: float = WEEK_DAYS) -> Dat
     return rows.join(ranks, ["_day", "quantity_used"], "inner").select(*COLS, "daily_rank")
 
 
-# Reference SQL (DuckDB) for as_of 2026-01-01 00:00:00 and a 7-day look-back.
+# Equivalent SQL (DuckDB) for as_of 2026-01-01 00:00:00 and a 7-day look-back.
 
 _WEEK = """
 WITH u AS (SELECT DISTINCT ON (log_id) log_id, res_id, date_used, quantity_used

@@ -170,7 +170,7 @@ def test_constraints_find_each_planted_violation(spark):
 
 
 def brute_force_post(opening: dict, requests: list[tuple]):
-    """Reference posting, one request at a time in (time, id) order."""
+    """Brute-force posting, one request at a time in (time, id) order."""
     bal = dict(opening)
     out = {}
     for ts, rid, res_id, q in sorted(requests):

@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as DuckDB running it."""
+"""Each query with equivalent SQL returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -77,7 +77,7 @@ ORDERED = {"stock_status", "reorder_watchlist", "reorder_listing", "latest_usage
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, store, name):
+def test_matches_equivalent_sql(spark, store, name):
     job, sql = CASES[name]
     got = rows_of(job(spark, store))
     want = duckdb_rows(store, sql)
@@ -90,7 +90,7 @@ WRITES = {"data_quality_run", "order_status_run", "usage_log_ingest", "resource_
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_rows(spark, data_root, scratch, name):
+def test_matches_equivalent_sql_on_odd_rows(spark, data_root, scratch, name):
     import os
     odd = os.path.join(data_root, "odd")
     job, sql = CASES[name]
