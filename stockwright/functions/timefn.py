@@ -63,3 +63,23 @@ def dd_mon_hhmi(col: Column | str) -> Column:
     """``DD-MON HH24:MI`` with an upper-case English month (05-DEC 14:03)."""
     c = F.col(col) if isinstance(col, str) else col
     return F.upper(F.date_format(c, "dd-MMM HH:mm"))
+
+
+EPOCH = "1970-01-01 00:00:00"
+
+
+def epoch_micros(col: Column | str) -> Column:
+    """Microseconds since 1970 of a ``timestamp_ntz``, independent of the session zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_diff("MICROSECOND", ts_lit(EPOCH), c)
+
+
+def from_epoch_micros(col: Column | str) -> Column:
+    """The ``timestamp_ntz`` at a number of microseconds since 1970."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_add("MICROSECOND", c, ts_lit(EPOCH))
+
+
+def days_between(start: Column, end: Column) -> Column:
+    """Fractional days from ``start`` to ``end`` (both ``timestamp_ntz``)."""
+    return F.timestamp_diff("SECOND", start, end) / 86400.0

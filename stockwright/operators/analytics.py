@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.timefn import days_before, parse_ts, ts_lit
+from ..functions.timefn import days_before, days_between, parse_ts, ts_lit
 from .reorders import ACTIVE
 from .usage_stats import distinct_usage
 
@@ -93,8 +93,7 @@ def supplier_scorecard(suppliers: DataFrame, reorders: DataFrame, resources: Dat
     delivered = F.col("status") == "Delivered"
     on_time = delivered & F.col("actual_delivery").isNotNull() & F.col("expected_delivery").isNotNull() \
         & (F.col("actual_delivery") <= F.col("expected_delivery"))
-    lead = (F.unix_timestamp(F.col("actual_delivery").cast("timestamp"))
-            - F.unix_timestamp(F.col("order_date").cast("timestamp"))) / 86400.0
+    lead = days_between(F.col("order_date"), F.col("actual_delivery"))
     agg = o.where(F.col("_sup").isNotNull()).groupBy(F.col("_sup").alias("supplier_id")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(delivered).alias("delivered"),

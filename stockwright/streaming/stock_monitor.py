@@ -30,6 +30,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.numeric import cents, from_cents
 from ..functions.numeric import reorder_qty as _reorder_qty
+from ..functions.timefn import epoch_micros, from_epoch_micros
 from ..operators import ledger, reorders
 from ..sources.schemas import SCHEMAS
 from ..sources.sinks import append_new, ensure_dir, job_dir
@@ -117,10 +118,11 @@ def _prepared(stream: DataFrame, resources: DataFrame, reorders_df: DataFrame) -
     res = resources.select("res_id", cents("stock_level").cast("long").alias("open_cents"),
                            cents("threshold").cast("long").alias("thr_cents"))
     active = reorders.active_order_resources(reorders_df).withColumn("has_active", F.lit(True))
-    evt = F.col("requested_at").cast("timestamp")
+    # The watermark column is the instant at the request's epoch microseconds,
+    # so event times and the watermark agree whatever the session time zone.
     s = (stream.select("request_id", "res_id", "requested_at", "quantity_used")
-         .withColumn("_evt", evt).withWatermark("_evt", LATENESS)
-         .withColumn("ts_us", F.unix_micros("_evt"))
+         .withColumn("ts_us", epoch_micros("requested_at"))
+         .withColumn("_evt", F.timestamp_micros("ts_us")).withWatermark("_evt", LATENESS)
          .withColumn("qty_cents", cents("quantity_used").cast("long")))
     s = s.join(res, "res_id", "left").join(active, "res_id", "left")
     # Times cross into Python as epoch microseconds; _evt carries the watermark.
@@ -129,7 +131,7 @@ def _prepared(stream: DataFrame, resources: DataFrame, reorders_df: DataFrame) -
 
 
 def _ts(col: str):
-    return F.timestamp_micros(F.col(col)).cast("timestamp_ntz")
+    return from_epoch_micros(col)
 
 
 def _sink(out_dir: str, resources: DataFrame, usage_log: DataFrame):

@@ -41,7 +41,9 @@ def start(spark: SparkSession, source: str, resources: DataFrame, out_dir: str,
 
 
 def result(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = SCHEMAS["usage_log"].add("usage_day", "date")
+    from pyspark.sql import types as T
+    schema = T.StructType(list(SCHEMAS["usage_log"].fields)
+                          + [T.StructField("usage_day", T.DateType())])
     return spark.read.schema(schema).parquet(sub(out_dir, "usage_log"))
 
 

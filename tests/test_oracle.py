@@ -97,3 +97,16 @@ def test_matches_equivalent_sql_on_odd_rows(spark, data_root, scratch, name):
     df = job(spark, odd, out_dir=scratch) if name in WRITES else job(spark, odd)
     got, want = rows_of(df), duckdb_rows(odd, sql)
     assert same_rows(got, want), (name, diff(got, want))
+
+
+@pytest.mark.parametrize("name", ["running_total", "daily_rank", "gate_changes", "stock_ledger",
+                                  "audit_denied_detail", "auto_reorder", "monthly_report"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, store, name):
+    job, sql = CASES[name]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = rows_of(job(spark, store))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert same_rows(got, duckdb_rows(store, sql)), name

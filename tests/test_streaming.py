@@ -98,3 +98,13 @@ def test_stock_monitor_equals_batch_whatever_the_arrival_order(spark, data_root,
     got = rows_of(stock_monitor.result(spark, out))
     want = rows_of(ledger.post_usage(requests, resources))
     assert same_rows(got, want)
+
+
+def test_declared_schemas_stay_unchanged_after_stream_jobs(spark, store, scratch):
+    from stockwright.sources.schemas import SCHEMAS
+    before = {k: v.simpleString() for k, v in SCHEMAS.items()}
+    run_to_end(usage_ingest.start(spark, os.path.join(store, "usage_log.parque[t]"),
+                                  read_table(spark, store, "resources"), scratch))
+    usage_ingest.result(spark, scratch).count()
+    assert {k: v.simpleString() for k, v in SCHEMAS.items()} == before
+    assert len(read_table(spark, store, "usage_log").columns) == 8
