@@ -2,10 +2,12 @@
 
 Posting with an overdraft check is not a prefix sum: a rejected request
 leaves the balance alone, so a later and smaller request can still pass.
-``post_usage`` therefore shuffles known-resource requests by ``res_id``,
-sorts each partition by ``(res_id, requested_at, request_id)`` and folds the
-rows in order with ``mapInArrow``.  The fold keeps one balance in whole
-cents and streams Arrow batches, so memory stays constant however many
+Where the opening stock covers all demand so far, though, nothing can be
+rejected and the balance is a prefix sum; ``post_usage`` computes that part
+in day blocks and folds only the rest.  The fold shuffles those requests by
+``res_id``, sorts each partition by ``(res_id, requested_at, request_id)``
+and walks the rows in order with ``mapInArrow``, keeping one balance in
+whole cents across Arrow batches, so memory stays constant however many
 requests one resource has.  Everything else here (unchecked and capped
 posting, deliveries, the ledger) is expressed with aggregates, joins and
 windows that stay in the JVM.
@@ -16,11 +18,11 @@ from __future__ import annotations
 from typing import Iterator, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.numeric import cents, from_cents
+from ..functions.numeric import WIDE, cents, from_cents
 from ..functions.prefix import blocked_running_sum
 from ..functions.timefn import parse_ts, ts_lit
 
@@ -69,28 +71,72 @@ def post_usage_detail(usage_requests: DataFrame, resources: DataFrame,
                       partitions: int | None = None) -> DataFrame:
     """Every distinct request with its outcome, reason and balance after it.
 
-    Columns: request_id, res_id, requested_at, quantity_used, the request's
-    other attributes, outcome, reason, balance_after, below_threshold,
-    threshold and balance_before (null for unknown resources).
+    Columns: the request's columns, outcome, reason, balance_after,
+    below_threshold, threshold and balance_before (null for unknown
+    resources).
+
+    Each resource's requests are cut into day blocks.  While the opening
+    stock covers every valid request up to the end of a block, all of them
+    are accepted, so their balances are a running sum computed inside
+    ``(res_id, day)`` partitions: a busy resource with ample stock never
+    meets the fold.  From the first block that could overdraw, the remaining
+    requests of that resource go through the ordered fold, starting from the
+    exact balance left by the blocks before.
     """
     req = distinct_requests(usage_requests)
     res = resources.select("res_id", "stock_level", "threshold")
-    # Unknown resources go through the same fold with no opening balance, so
-    # the requests are de-duplicated and shuffled once.
-    joined = req.join(res, "res_id", "left")
+    q = F.col("quantity_used")
+    valid_cents = F.when(q.isNotNull() & (q > 0), cents(q)).otherwise(F.lit(0).cast(WIDE))
+    known = (req.join(res, "res_id", "inner")
+             .withColumn("_blk", F.to_date("requested_at"))
+             .withColumn("_vc", valid_cents)
+             .withColumn("open_cents", cents("stock_level")))
+    # Block totals and the demand of all earlier blocks: one row per active day.
+    blocks = known.groupBy("res_id", "_blk").agg(F.sum("_vc").alias("_bt"),
+                                                 F.first("open_cents").alias("_open"))
+    before = (Window.partitionBy("res_id").orderBy("_blk")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.withColumn("_prev", F.coalesce(F.sum("_bt").over(before),
+                                                   F.lit(0).cast(WIDE)))
+    blocks = blocks.withColumn("_covered", F.col("_open") >= F.col("_prev") + F.col("_bt"))
+    # The first uncovered block of a resource and the demand before it.
+    tail_start = (blocks.where(~F.col("_covered")).groupBy("res_id")
+                  .agg(F.min(F.struct("_blk", "_prev")).alias("_t"))
+                  .select("res_id", F.col("_t._blk").alias("_tail_blk"),
+                          F.col("_t._prev").alias("_tail_prev")))
+    marked = (known.join(blocks.select("res_id", "_blk", "_prev"), ["res_id", "_blk"], "inner")
+              .join(tail_start, "res_id", "left"))
+    in_tail = F.col("_tail_blk").isNotNull() & (F.col("_blk") >= F.col("_tail_blk"))
+    cols = [*req.columns, "threshold", "stock_level"]
+
+    fast = marked.where(~in_tail)
+    in_blk = (Window.partitionBy("res_id", "_blk").orderBy("requested_at", "request_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    fast = fast.select(
+        *cols,
+        F.when(valid_cents == 0, F.lit(INVALID_QUANTITY)).alias("reason"),
+        from_cents(F.col("open_cents") - F.col("_prev") - F.sum("_vc").over(in_blk))
+        .alias("balance_after"))
+
     spark = usage_requests.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fold_in = (joined.select(*req.columns, "threshold", "stock_level",
-                             cents("quantity_used").cast("long").alias("qty_cents"),
-                             cents("stock_level").cast("long").alias("open_cents"))
+    fold_in = (marked.where(in_tail)
+               .select(*cols, cents("quantity_used").cast("long").alias("qty_cents"),
+                       (F.col("open_cents") - F.col("_tail_prev")).cast("long").alias("open_cents"))
                .repartition(n, "res_id")
                .sortWithinPartitions("res_id", "requested_at", "request_id"))
     out_schema = T.StructType(list(fold_in.schema.fields) + [
         T.StructField("reason", T.StringType()), T.StructField("balance_cents", T.LongType())])
-    out = fold_in.mapInArrow(_fold_checked, out_schema).withColumn(
-        "balance_after", from_cents("balance_cents"))
+    slow = (fold_in.mapInArrow(_fold_checked, out_schema)
+            .select(*cols, "reason", from_cents("balance_cents").alias("balance_after")))
+
+    unknown = (req.join(res.select("res_id"), "res_id", "left_anti")
+               .select(*req.columns, F.lit(None).cast("decimal(10,2)").alias("threshold"),
+                       F.lit(None).cast("decimal(10,2)").alias("stock_level"),
+                       F.lit(UNKNOWN_RESOURCE).alias("reason"),
+                       F.lit(None).cast("decimal(20,2)").alias("balance_after")))
+    out = fast.unionByName(slow).unionByName(unknown)
     accepted = F.col("reason").isNull()
-    q = F.col("quantity_used")
     return out.select(
         *req.columns,
         F.when(accepted, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("outcome"),

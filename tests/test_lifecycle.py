@@ -186,13 +186,15 @@ def brute_force_post(opening: dict, requests: list[tuple]):
     return out
 
 
-@settings(max_examples=8, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 40), st.integers(1, 4),
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 40), st.integers(1, 5),
                           st.one_of(st.none(), st.integers(-2, 9))), min_size=1, max_size=40),
        st.integers(1, 8))
 def test_checked_posting_equals_brute_force(spark, reqs, parts):
-    opening = {1: 10, 2: 0, 3: 25}
-    rows = [(f"2025-12-01 00:{ts:02d}:00", i, res_id, q) for i, (ts, res_id, q) in enumerate(reqs)]
+    opening = {1: 10, 2: 0, 3: 25, 4: 1000}
+    # spread over five days so that requests fall into several day blocks
+    rows = [(f"2025-12-{1 + ts // 9:02d} 00:{ts % 9:02d}:00", i, res_id, q)
+            for i, (ts, res_id, q) in enumerate(reqs)]
     r = table(spark, "resources", [res(k, v, 3) for k, v in opening.items()])
     rq = table(spark, "usage_requests", [req(i, res_id, ts, q) for ts, i, res_id, q in rows])
     random.shuffle(rows)
