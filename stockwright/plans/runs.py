@@ -265,3 +265,113 @@ def resource_snapshot_merge(spark: SparkSession, store_dir: str,
     out = job_dir(spark, "resource_snapshot_merge", store_dir, out_dir)
     snap = changes.resource_snapshot_merge(s.resources, s.row_changes, s.holidays)
     return write_table(snap, _p(out, "resources"))
+
+
+# Jobs that return an operator's result and also write what it changes.
+# Order ids of each kind live in their own range under ORDER_ID_BASE.
+REQUEST_ORDER_BASE = ORDER_ID_BASE + (1 << 59)
+CROSSING_ORDER_BASE = ORDER_ID_BASE + (1 << 58)
+
+_ORDER_COLUMNS = SCHEMAS["reorders"].names
+
+
+def _new_orders(df: DataFrame, id_col) -> DataFrame:
+    """Order-book rows for new Pending orders described by ``df``."""
+    cols = {"order_id": id_col, "approval_date": F.lit(None).cast("timestamp_ntz"),
+            "actual_delivery": F.lit(None).cast("timestamp_ntz"), "status": F.lit("Pending")}
+    return df.select(*[(cols[c] if c in cols else F.col(c)).alias(c) for c in _ORDER_COLUMNS])
+
+
+def _append_orders(spark, store: Store, out: str, orders: DataFrame) -> None:
+    added = append_new(orders, _p(out, "reorders_additions"), ["order_id"])
+    write_table(union_new(store.reorders, added, ["order_id"]), _p(out, "reorders"))
+
+
+def append_rows(spark: SparkSession, store_dir: str, out_dir: str | None = None,
+                as_of=None) -> DataFrame:
+    """The usage log with the usage requests appended, written as a new version."""
+    s = Store(spark, store_dir)
+    out = job_dir(spark, "append_rows", store_dir, out_dir)
+    return write_table(changes.append_rows(s.usage_log, s.usage_requests, as_of),
+                       _p(out, "usage_log"))
+
+
+def post_usage(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Checked posting: outcomes, accepted usage rows and the new stock snapshot."""
+    s = Store(spark, store_dir)
+    out = job_dir(spark, "post_usage", store_dir, out_dir)
+    detail = write_table(ledger.post_usage_detail(s.usage_requests, s.resources),
+                         _p(out, "posting_detail"))
+    posting = ledger.apply_postings(detail, s.resources)
+    append_new(posting.usage_rows, _p(out, "usage_log_additions"), ["log_id"])
+    write_table(posting.snapshot, _p(out, "resources"))
+    return write_table(posting.outcomes, _p(out, "outcomes"))
+
+
+def request_reorders(spark: SparkSession, store_dir: str, out_dir: str | None = None,
+                     as_of=None) -> DataFrame:
+    """Guarded reorder requests; created orders are appended to the order book."""
+    s = Store(spark, store_dir)
+    out = job_dir(spark, "request_reorders", store_dir, out_dir)
+    res = write_table(reorders.request_reorders(s.reorder_requests, s.resources, s.reorders,
+                                                s.usage_log, as_of), _p(out, "outcomes"))
+    created = res.where(F.col("outcome") == reorders.CREATED)
+    _append_orders(spark, s, out, _new_orders(
+        created, F.lit(REQUEST_ORDER_BASE) + F.col("request_id")))
+    return res
+
+
+def auto_reorder(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Automatic orders at first threshold crossings, appended to the order book."""
+    s = Store(spark, store_dir)
+    out = job_dir(spark, "auto_reorder", store_dir, out_dir)
+    orders = write_table(reorders.auto_reorder(s.row_changes, s.reorders, s.resources,
+                                               s.usage_log).select(*reorders.AUTO_REORDER_COLUMNS),
+                         _p(out, "auto_orders"))
+    _append_orders(spark, s, out, _new_orders(
+        orders, F.lit(CROSSING_ORDER_BASE) + F.col("change_id")))
+    return orders
+
+
+def apply_status_changes(spark: SparkSession, store_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
+    """The order book after the status moves, with per-change outcomes written alongside."""
+    s = Store(spark, store_dir)
+    out = job_dir(spark, "apply_status_changes", store_dir, out_dir)
+    classified = write_table(reorders.classify_status_changes(s.status_changes, s.reorders),
+                             _p(out, "classified_changes"))
+    write_table(reorders.status_change_outcomes(classified), _p(out, "outcomes"))
+    write_table(reorders.order_book_after(s.status_changes, s.reorders, classified),
+                _p(out, "reorders"))
+    return write_table(reorders.apply_status_changes(s.status_changes, s.reorders, classified),
+                       _p(out, "order_status"))
+
+
+def bulk_delivery(spark: SparkSession, store_dir: str, out_dir: str | None = None,
+                  as_of=None) -> DataFrame:
+    """Checked bulk receipt: batch outcomes, with the credited snapshot written."""
+    return bulk_delivery_run(spark, store_dir,
+                             out_dir or job_dir(spark, "bulk_delivery", store_dir), as_of)
+
+
+def violation_log(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Violation rows of the denied changes, appended to the violation log."""
+    s = Store(spark, store_dir)
+    out = job_dir(spark, "violation_log", store_dir, out_dir)
+    viol = write_table(policy.violation_log(s.row_changes, s.holidays), _p(out, "violations"))
+    write_table(union_new(s.security_violations, viol.drop("change_id"), ["violation_id"]),
+                _p(out, "security_violations"))
+    return viol
+
+
+def audit_trail(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every audit row of the change feed, appended to the audit log under stable ids."""
+    s = Store(spark, store_dir)
+    out = job_dir(spark, "audit_trail", store_dir, out_dir)
+    judged = policy.judge_changes(policy.distinct_changes(s.row_changes), s.holidays)
+    auto = reorders.auto_reorder(judged, s.reorders, s.resources, s.usage_log)
+    rows = write_table(audit.with_audit_id(audit.audit_trail_rows(judged, auto)),
+                       _p(out, "audit_rows"))
+    write_table(union_new(s.audit_log, rows.select(*SCHEMAS["audit_log"].names), ["audit_id"]),
+                _p(out, "audit_log"))
+    return rows.select(*audit.AUDIT_OUT_COLUMNS)
