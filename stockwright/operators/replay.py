@@ -11,9 +11,9 @@ Events of a resource are folded in ``(ts, kind, id)`` order, so at equal
 times order activity is applied first, then receipts, then usage.  When an
 accepted usage takes the balance from at or above the threshold to below it
 while the resource has no active order, the fold raises an automatic
-Pending order, which stays active for the rest of the replay.  Like the
-posting, the fold streams sorted Arrow batches of one shuffle by
-``res_id`` with constant state per resource.
+Pending order, which stays active for the rest of the replay.  As in the
+posting, day blocks that cannot reject a debit run as running sums and only
+the rest is folded over sorted Arrow batches with constant state.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from __future__ import annotations
 from typing import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,7 +95,17 @@ def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def replay_events(resources: DataFrame, reorders_df: DataFrame, usage_requests: DataFrame,
                   status_changes: DataFrame, deliveries: DataFrame, as_of=None,
                   partitions: int | None = None) -> DataFrame:
-    """Every event of known resources with its outcome and the balance after it."""
+    """Every event of known resources with its outcome and the balance after it.
+
+    While no debit has been rejected, a debit is accepted exactly when the
+    balance after it stays at or above zero, so in day blocks where that
+    holds throughout, balances are a blocked running sum.  At most one
+    automatic order per resource can arise (it stays active), and in those
+    blocks it is the first crossing without an active order: an aggregate.
+    From a resource's first block that could reject a debit, its events go
+    through the ordered fold, which starts from the exact balance and order
+    state left by the blocks before.
+    """
     res = resources.select("res_id", cents("stock_level").cast("long").alias("open"),
                            cents("threshold").cast("long").alias("thr"))
     act = (reorders_df.where(F.col("status").isin(*reorders.ACTIVE)).groupBy("res_id")
@@ -103,12 +113,59 @@ def replay_events(resources: DataFrame, reorders_df: DataFrame, usage_requests:
     ev = (_events(resources, reorders_df, usage_requests, status_changes, deliveries, as_of)
           .join(res, "res_id", "inner").join(act, "res_id", "left")
           .withColumn("active0", F.coalesce(F.col("active0"), F.lit(0).cast("long"))))
+    kind, qty = F.col("kind"), F.col("qty")
+    valid_use = (kind == USAGE) & qty.isNotNull() & (qty > 0)
+    ev = (ev.withColumn("_blk", F.to_date("ts"))
+          .withColumn("_v", F.when(kind == CREDIT, qty).when(valid_use, -qty).otherwise(F.lit(0)))
+          .withColumn("_d", F.when(kind == ACTIVITY, F.col("delta")).otherwise(F.lit(0))))
+    order = ["ts", "kind", "id"]
+    wb = (Window.partitionBy("res_id", "_blk").orderBy(*order)
+          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ev = ev.withColumn("_net", F.sum("_v").over(wb)).withColumn("_act", F.sum("_d").over(wb))
+    blocks = ev.groupBy("res_id", "_blk").agg(
+        F.sum("_v").alias("_bn"), F.sum("_d").alias("_ba"),
+        F.min(F.when(valid_use, F.col("_net"))).alias("_bmin"),
+        F.first("open").alias("_open"), F.first("active0").alias("_a0"))
+    prev = Window.partitionBy("res_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy("res_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, 0)
+    blocks = (blocks
+              .withColumn("_carry", F.col("_open") + F.coalesce(F.sum("_bn").over(prev), F.lit(0)))
+              .withColumn("_acarry", F.col("_a0") + F.coalesce(F.sum("_ba").over(prev), F.lit(0))))
+    ok = F.coalesce(F.col("_carry") + F.col("_bmin") >= 0, F.lit(True)).cast("int")
+    blocks = blocks.withColumn("_covered", F.min(ok).over(upto) == 1)
+    ev = ev.join(blocks.select("res_id", "_blk", "_carry", "_acarry", "_covered"),
+                 ["res_id", "_blk"], "inner")
+
+    cov = ev.where("_covered")
+    bal = F.col("_carry") + F.col("_net")
+    cov = cov.withColumn("balance", bal).withColumn(
+        "reason", F.when((kind == USAGE) & ~valid_use, F.lit(ledger.INVALID_QUANTITY)))
+    crossing = valid_use & (bal + qty >= F.col("thr")) & (F.col("thr") > bal)
+    candidate = crossing & (F.col("_acarry") + F.col("_act") <= 0)
+    first_auto = (cov.where(candidate).groupBy("res_id")
+                  .agg(F.min(F.struct(*order)).alias("_first")))
+    cov = cov.join(first_auto, "res_id", "left").withColumn(
+        "auto_order", F.coalesce(F.struct(*order) == F.col("_first"), F.lit(False)))
+
+    tail_start = (blocks.where(~F.col("_covered")).groupBy("res_id")
+                  .agg(F.min(F.struct("_blk", "_carry", "_acarry")).alias("_t"))
+                  .select("res_id", F.col("_t._carry").alias("_tc"),
+                          F.col("_t._acarry").alias("_ta")))
+    tail = (ev.where(~F.col("_covered")).join(tail_start, "res_id", "inner")
+            .join(first_auto, "res_id", "left")
+            .withColumn("open", F.col("_tc"))
+            .withColumn("active0", F.col("_ta")
+                        + F.when(F.col("_first").isNotNull(), F.lit(1)).otherwise(F.lit(0))))
+    base = ["res_id", "ts", "kind", "id", "qty", "delta", "open", "thr", "active0"]
     n = partitions or int(resources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ev = ev.repartition(n, "res_id").sortWithinPartitions("res_id", "ts", "kind", "id")
-    schema = T.StructType(list(ev.schema.fields) + [
+    tail = (tail.select(*base).repartition(n, "res_id")
+            .sortWithinPartitions("res_id", "ts", "kind", "id"))
+    schema = T.StructType(list(tail.schema.fields) + [
         T.StructField("reason", T.StringType()), T.StructField("balance", T.LongType()),
         T.StructField("auto_order", T.BooleanType())])
-    return ev.mapInArrow(_fold, schema)
+    folded = tail.mapInArrow(_fold, schema)
+    covered = cov.select(*base, "reason", F.col("balance").cast("long"), "auto_order")
+    return covered.unionByName(folded)
 
 
 def replenishment_replay(resources: DataFrame, reorders_df: DataFrame, usage_requests: DataFrame,

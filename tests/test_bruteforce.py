@@ -150,6 +150,23 @@ def test_runs_are_idempotent(spark, store, scratch):
 
 
 def test_replenishment_replay(spark, store, t):
+    check_replay(spark, store, t)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_replay_and_posting_on_other_stores(spark, data_root, name):
+    import os
+    other = os.path.join(data_root, name)
+    tables = {n: brute.load(other, n) for n in ["resources", "usage_requests", "reorders",
+                                               "status_changes", "deliveries"]}
+    check_replay(spark, other, tables)
+    want = brute.post_usage(tables["usage_requests"], tables["resources"])
+    got = {r["request_id"]: (r["outcome"], r["reason"], r["balance_after"], r["below_threshold"])
+           for r in operations.post_usage(spark, other).collect()}
+    assert got == want
+
+
+def check_replay(spark, store, t):
     res = {r["res_id"]: r for r in t["resources"]}
     per_change, book, _, credits = brute.status_machine(t["status_changes"], t["reorders"])
     orders = {o["order_id"]: o for o in t["reorders"]}
