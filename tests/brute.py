@@ -112,3 +112,53 @@ def status_machine(changes, orders):
 
 def lead(ts, days=7):
     return ts + timedelta(days=days)
+
+
+def replay_summary(t, AS_OF):
+    """Per resource (closing, used, received, automatic orders) of the interleaved replay."""
+    res = {r["res_id"]: r for r in t["resources"]}
+    per_change, book, _, credits = status_machine(t["status_changes"], t["reorders"])
+    orders = {o["order_id"]: o for o in t["reorders"]}
+    events = {k: [] for k in res}
+    for q in once(t["usage_requests"], "request_id"):
+        if q["res_id"] in res:
+            events[q["res_id"]].append((q["requested_at"], 2, q["request_id"], q["quantity_used"]))
+    for d in t["deliveries"]:
+        ids, qs = d["res_ids"], d["quantities"]
+        if ids is None or qs is None or len(ids) != len(qs):
+            continue
+        for pos, (k, q) in enumerate(zip(ids, qs)):
+            if k in res and q is not None and q > 0:
+                events[k].append((d["delivery_date"] or AS_OF, 1, d["batch_id"] * 100000 + pos, q))
+    changes = {c["change_id"]: c for c in t["status_changes"]}
+    for cid, (reason, before, after) in per_change.items():
+        if reason is not None:
+            continue
+        c = changes[cid]
+        o = orders[c["order_id"]]
+        if o["res_id"] not in res:
+            continue
+        if after == "Delivered":
+            events[o["res_id"]].append((c["changed_at"], 1, -cid, o["quantity"]))
+        delta = int(after in ACTIVE) - int(before in ACTIVE)
+        if delta:
+            events[o["res_id"]].append((c["changed_at"], 0, cid, delta))
+    active0 = {}
+    for o in t["reorders"]:
+        if o["status"] in ACTIVE:
+            active0[o["res_id"]] = active0.get(o["res_id"], 0) + 1
+    want = {}
+    for k, evs in events.items():
+        bal, active, autos, used, recv = res[k]["stock_level"], active0.get(k, 0), 0, 0, 0
+        for ts, kind, _, v in sorted(evs):
+            if kind == 0:
+                active += v
+            elif kind == 1:
+                bal += v
+                recv += v
+            elif v is not None and 0 < v <= bal:
+                before, bal, used = bal, bal - v, used + v
+                if before >= res[k]["threshold"] > bal and active <= 0:
+                    autos, active = autos + 1, active + 1
+        want[k] = (bal, Decimal(used), Decimal(recv), autos)
+    return want
