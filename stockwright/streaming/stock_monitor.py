@@ -11,8 +11,8 @@ order with the overdraft check, so the outcomes equal the batch posting
 whatever the arrival order.  The buffer only ever holds the last
 ``lateness`` of a resource's requests; balances are never evicted.
 
-Outcomes, automatic orders and their audit rows go to append sinks keyed by
-ids derived from the request, so a micro-batch replayed after a restart
+Outcomes, accepted usage rows, automatic orders and their audit rows go to
+append sinks keyed by ids derived from the request, so a micro-batch replayed after a restart
 appends nothing twice.  ``drain`` closes the input: it moves the watermark
 past every buffered request by feeding two end markers through a control
 folder the job owns.
@@ -147,10 +147,16 @@ def _sink(out_dir: str, resources: DataFrame, usage_log: DataFrame):
             F.coalesce(accepted & (F.col("balance") < F.col("threshold")), F.lit(False))
             .alias("below_threshold"))
         append_new(outcomes, sub(out_dir, "outcomes"), ["request_id"])
+        # Accepted postings are usage rows from now on; an order's rate counts them.
+        posted = o.where(accepted).select(
+            F.col("request_id").alias("log_id"), "res_id", _ts("ts_us").alias("date_used"),
+            from_cents("qty", "decimal(10,2)").alias("quantity_used"))
+        posted = append_new(posted, sub(out_dir, "usage_additions"), ["log_id"])
         c = b.where(F.col("kind") == "crossing").select(
             "res_id", "request_id", _ts("ts_us").alias("change_ts"),
             from_cents("threshold").alias("threshold"))
-        stats = reorders.rate_at(c, usage_log, "change_ts")
+        usage = usage_log.select(*posted.columns).unionByName(posted)
+        stats = reorders.rate_at(c, usage, "change_ts")
         q = _reorder_qty(cents(F.col("total")), F.col("n"), F.col("threshold"))
         orders = c.join(stats, "res_id", "left").join(
             resources.select("res_id", "supplier_id"), "res_id", "left").select(

@@ -108,3 +108,14 @@ def test_declared_schemas_stay_unchanged_after_stream_jobs(spark, store, scratch
     usage_ingest.result(spark, scratch).count()
     assert {k: v.simpleString() for k, v in SCHEMAS.items()} == before
     assert len(read_table(spark, store, "usage_log").columns) == 8
+
+
+def test_stock_monitor_orders_equal_the_posting_run(spark, store, scratch):
+    from stockwright.plans import runs
+    out = os.path.join(scratch, "stream")
+    stock_monitor.stream_stock_monitor(spark, store, out_dir=out).count()
+    runs.usage_posting_run(spark, store, out_dir=os.path.join(scratch, "batch"))
+    cols = ["order_id", "res_id", "order_date", "quantity", "expected_delivery"]
+    got = spark.read.parquet(os.path.join(out, "auto_orders")).select(*cols).collect()
+    want = spark.read.parquet(os.path.join(scratch, "batch", "auto_orders")).select(*cols).collect()
+    assert len(want) > 0 and sorted(got) == sorted(want)
