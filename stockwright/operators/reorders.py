@@ -478,3 +478,38 @@ SELECT z.res_id, z.change_id,
        'Pending' AS status, CAST(NULL AS VARCHAR) AS approved_by, r.supplier_id
 FROM z LEFT JOIN resources r ON z.res_id = r.res_id
 """
+
+
+def overdue_orders(reorders_df: DataFrame, resources: DataFrame, suppliers: DataFrame,
+                   as_of=None) -> DataFrame:
+    """Active orders whose expected delivery has passed, longest overdue first.
+
+    The supplier is the order's own, else its resource's.  days_overdue is
+    whole days from expected_delivery to as_of, truncated.
+    """
+    at = ts_lit(parse_ts(as_of))
+    o = reorders_df.where(F.col("status").isin(*ACTIVE) & (F.col("expected_delivery") < at))
+    res = resources.select("res_id", F.col("name").alias("resource_name"),
+                           F.col("supplier_id").alias("_rs"))
+    df = o.join(res, "res_id", "left").withColumn(
+        "_sup", F.coalesce(F.col("supplier_id"), F.col("_rs")))
+    sup = suppliers.select(F.col("supplier_id").alias("_sup"), F.col("name").alias("supplier_name"))
+    df = df.join(sup, "_sup", "left")
+    days = F.timestamp_diff("DAY", F.col("expected_delivery"), at)
+    return df.select("order_id", "res_id", "resource_name", F.col("_sup").alias("supplier_id"),
+                     "supplier_name", "status", "quantity", "expected_delivery",
+                     days.alias("days_overdue")).orderBy(F.desc("days_overdue"), "order_id")
+
+
+OVERDUE_ORDERS_SQL = """
+WITH o AS (SELECT * FROM reorders WHERE status IN ('Pending', 'Approved', 'Ordered')
+           AND expected_delivery < TIMESTAMP '2026-01-01 00:00:00'),
+j AS (SELECT o.*, r.name AS resource_name, coalesce(o.supplier_id, r.supplier_id) AS sup
+      FROM o LEFT JOIN resources r ON o.res_id = r.res_id)
+SELECT j.order_id, j.res_id, j.resource_name, j.sup AS supplier_id, s.name AS supplier_name,
+       j.status, j.quantity, j.expected_delivery,
+       datediff('microsecond', j.expected_delivery, TIMESTAMP '2026-01-01 00:00:00') // 86400000000
+         AS days_overdue
+FROM j LEFT JOIN suppliers s ON j.sup = s.supplier_id
+ORDER BY days_overdue DESC, order_id
+"""

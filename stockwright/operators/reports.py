@@ -126,3 +126,50 @@ WITH u AS (SELECT DISTINCT ON (log_id) log_id, res_id, quantity_used FROM usage_
 SELECT r.name AS resource_name, CAST(sum(u.quantity_used) AS DECIMAL(20,2)) AS total_usage
 FROM u JOIN resources r ON u.res_id = r.res_id GROUP BY r.name
 """
+
+
+UNASSIGNED = "UNASSIGNED"
+
+
+def department_key(col):
+    """A department name with case and surrounding blanks folded; blank or null is UNASSIGNED."""
+    d = F.initcap(F.lower(F.trim(F.col(col))))
+    return F.when(d.isNull() | (d == ""), F.lit(UNASSIGNED)).otherwise(d)
+
+
+def department_consumption(usage_log: DataFrame) -> DataFrame:
+    """Usage per calendar month and department, with each department's share of the month.
+
+    Departments are compared after trimming blanks and folding case, so
+    " Transport" and "transport" count together.  Usage is taken once per
+    log_id; the monthly totals are one aggregate, and the share divides by
+    the month's total from a second, much smaller aggregate.
+    """
+    use = distinct_usage(usage_log.select("log_id", "res_id", "date_used", "quantity_used",
+                                          "department"))
+    per = use.groupBy(F.trunc(F.to_date("date_used"), "month").alias("month"),
+                      department_key("department").alias("department")).agg(
+        F.count(F.lit(1)).alias("usage_rows"),
+        F.countDistinct("res_id").alias("resources"),
+        F.sum("quantity_used").cast("decimal(20,2)").alias("total_used"))
+    month = per.groupBy("month").agg(F.sum("total_used").alias("_m"))
+    df = per.join(month, "month", "inner")
+    share = F.when(F.col("_m") != 0, F.col("total_used").cast("double") / F.col("_m").cast("double"))
+    return df.select("month", "department", "usage_rows", "resources", "total_used",
+                     share.alias("share_of_month")).orderBy("month", F.desc("total_used"),
+                                                            "department")
+
+
+DEPARTMENT_CONSUMPTION_SQL = """
+WITH u AS (SELECT DISTINCT ON (log_id) * FROM usage_log),
+d AS (SELECT CAST(date_trunc('month', date_used) AS DATE) AS month,
+             CASE WHEN trim(department) IS NULL OR trim(department) = '' THEN 'UNASSIGNED'
+                  ELSE upper(substr(lower(trim(department)), 1, 1)) || substr(lower(trim(department)), 2)
+             END AS department, res_id, quantity_used FROM u),
+p AS (SELECT month, department, count(*) AS usage_rows, count(DISTINCT res_id) AS resources,
+             CAST(sum(quantity_used) AS DECIMAL(20,2)) AS total_used FROM d GROUP BY 1, 2),
+m AS (SELECT month, sum(total_used) AS mt FROM p GROUP BY month)
+SELECT p.*, CASE WHEN m.mt <> 0 THEN CAST(p.total_used AS DOUBLE) / CAST(m.mt AS DOUBLE) END
+         AS share_of_month
+FROM p JOIN m ON p.month = m.month ORDER BY month, total_used DESC, department
+"""

@@ -230,3 +230,13 @@ def replenishment_replay(spark, store_dir, as_of=None):
     s = Store(spark, store_dir)
     return replay.replenishment_replay(s.resources, s.reorders, s.usage_requests,
                                        s.status_changes, s.deliveries, as_of)
+
+
+def department_consumption(spark, store_dir):
+    from ..operators import reports
+    return reports.department_consumption(Store(spark, store_dir).usage_log)
+
+
+def overdue_orders(spark, store_dir, as_of=None):
+    s = Store(spark, store_dir)
+    return reorders.overdue_orders(s.reorders, s.resources, s.suppliers, as_of)

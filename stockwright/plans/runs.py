@@ -42,7 +42,10 @@ def usage_log_ingest(spark: SparkSession, store_dir: str, out_dir: str | None =
     # writes a contiguous run of days, so the table gets about one file per
     # task plus one per day instead of one per task and day.
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    good = good.repartitionByRange(n, "usage_day", "log_id")
+    # Sorting each file by resource and time lets row-group statistics prune
+    # lookups of one resource.
+    good = (good.repartitionByRange(n, "usage_day", "log_id")
+            .sortWithinPartitions("usage_day", "res_id", "date_used"))
     table = write_table(good, _p(out, "usage_log"), partition_by=["usage_day"])
     write_table(bad, _p(out, "quarantine"))
     return table.select(*good.columns)

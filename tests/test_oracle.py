@@ -68,12 +68,16 @@ CASES = {
     "audit_reorder_changes": (operations.audit_reorder_changes, audit.AUDIT_REORDER_CHANGES_SQL),
     "resource_snapshot_merge": (runs.resource_snapshot_merge, changes.RESOURCE_SNAPSHOT_MERGE_SQL),
     "load_table": (read_path.load_table, "SELECT * FROM usage_log"),
+    "department_consumption": (operations.department_consumption,
+                               reports.DEPARTMENT_CONSUMPTION_SQL),
+    "overdue_orders": (operations.overdue_orders, reorders.OVERDUE_ORDERS_SQL),
 }
 
 ORDERED = {"stock_status", "reorder_watchlist", "reorder_listing", "latest_usage",
            "table_counts", "stock_headroom", "low_stock_brief", "trailing_month_consumption",
            "holiday_calendar", "audit_by_table", "audit_denied_detail", "audit_top_users",
-           "recent_audit_entries", "recent_violations", "sweep_reorders"}
+           "recent_audit_entries", "recent_violations", "sweep_reorders",
+           "department_consumption", "overdue_orders"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
