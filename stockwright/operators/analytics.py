@@ -28,6 +28,32 @@ def normal_cdf(z: Column) -> Column:
     return F.when(z >= 0, 1.0 - tail).otherwise(tail)
 
 
+def daily_usage_moments(usage_log: DataFrame, as_of, history_days: int) -> DataFrame:
+    """Per res_id: sum and sum of squares of daily usage, and active days.
+
+    Days without usage count as zero when the moments are turned into a mean
+    and variance over ``history_days``.  Daily totals are an aggregate by
+    ``(res_id, day)`` and the moments an aggregate by ``res_id``, so no
+    resource's history is gathered in one place.
+    """
+    as_of = parse_ts(as_of)
+    start = days_before(as_of, history_days)
+    use = distinct_usage(usage_log.select("log_id", "res_id", "date_used", "quantity_used")
+                         .where((F.col("date_used") >= ts_lit(start))
+                                & (F.col("date_used") < ts_lit(as_of))))
+    daily = use.groupBy("res_id", F.to_date("date_used").alias("_d")).agg(
+        F.sum("quantity_used").cast("double").alias("_q"))
+    return daily.groupBy("res_id").agg(F.sum("_q").alias("_s"),
+                                       F.sum(F.col("_q") ** 2).alias("_s2"),
+                                       F.count(F.lit(1)).alias("active_days"))
+
+
+def _mean_var(n: float):
+    mean = F.coalesce(F.col("_s"), F.lit(0.0)) / n
+    var = F.greatest(F.coalesce(F.col("_s2"), F.lit(0.0)) / n - mean * mean, F.lit(0.0))
+    return mean, var
+
+
 def stockout_risk_model(resources: DataFrame, usage_log: DataFrame, reorders: DataFrame,
                         as_of=None, history_days: int = HISTORY_DAYS,
                         horizon_days: int = HORIZON_DAYS) -> DataFrame:
@@ -41,23 +67,14 @@ def stockout_risk_model(resources: DataFrame, usage_log: DataFrame, reorders: Da
     aggregate by ``res_id``, so no resource's history is gathered in one place.
     """
     as_of = parse_ts(as_of)
-    start = days_before(as_of, history_days)
-    use = distinct_usage(usage_log.select("log_id", "res_id", "date_used", "quantity_used")
-                         .where((F.col("date_used") >= ts_lit(start))
-                                & (F.col("date_used") < ts_lit(as_of))))
-    daily = use.groupBy("res_id", F.to_date("date_used").alias("_d")).agg(
-        F.sum("quantity_used").cast("double").alias("_q"))
-    mom = daily.groupBy("res_id").agg(F.sum("_q").alias("_s"), F.sum(F.col("_q") ** 2).alias("_s2"),
-                                      F.count(F.lit(1)).alias("active_days"))
+    mom = daily_usage_moments(usage_log, as_of, history_days)
     due = (reorders.where(F.col("status").isin(*ACTIVE)
                           & (F.coalesce(F.col("expected_delivery"), ts_lit(as_of))
                              <= ts_lit(as_of + timedelta(days=horizon_days))))
            .groupBy("res_id").agg(F.sum("quantity").alias("on_order")))
     df = (resources.select("res_id", "stock_level", "threshold")
           .join(mom, "res_id", "left").join(due, "res_id", "left"))
-    n = float(history_days)
-    mean = F.coalesce(F.col("_s"), F.lit(0.0)) / n
-    var = F.greatest(F.coalesce(F.col("_s2"), F.lit(0.0)) / n - mean * mean, F.lit(0.0))
+    mean, var = _mean_var(float(history_days))
     h = float(horizon_days)
     supply = F.col("stock_level").cast("double") + F.coalesce(F.col("on_order"), F.lit(0)).cast("double")
     exp_d = mean * h
@@ -125,3 +142,32 @@ def supplier_scorecard(suppliers: DataFrame, reorders: DataFrame, resources: Dat
         F.when(F.col("orders") > 0, score).alias("score"))
     # Ranked by a distributed sort rather than a global rank window.
     return out.orderBy(F.col("score").desc_nulls_last(), "supplier_id")
+
+
+SERVICE_Z = 1.65  # one-sided normal quantile for a 95 % service level
+
+
+def reorder_point_advice(resources: DataFrame, usage_log: DataFrame, as_of=None,
+                         history_days: int = HISTORY_DAYS, lead_days: int = 7,
+                         z: float = SERVICE_Z, band: float = 0.2) -> DataFrame:
+    """Suggested reorder point per resource from its daily usage.
+
+    Demand over the lead time has mean ``L * mean`` and standard deviation
+    ``sd * sqrt(L)``; the suggested threshold covers it at service level
+    ``z`` and is rounded up to a whole unit.  Thresholds more than ``band``
+    away from the suggestion are flagged RAISE or LOWER, others KEEP.
+    """
+    mom = daily_usage_moments(usage_log, as_of, history_days)
+    df = resources.select("res_id", "name", "threshold").join(mom, "res_id", "left")
+    mean, var = _mean_var(float(history_days))
+    lead = float(lead_days)
+    safety = z * F.sqrt(var * lead)
+    point = F.ceil(mean * lead + safety)
+    t = F.col("threshold").cast("double")
+    advice = (F.when(t < F.col("suggested_threshold") * (1 - band), F.lit("RAISE"))
+              .when(t > F.col("suggested_threshold") * (1 + band), F.lit("LOWER"))
+              .otherwise(F.lit("KEEP")))
+    out = df.select("res_id", "name", "threshold", mean.alias("mean_daily_usage"),
+                    F.sqrt(var).alias("sd_daily_usage"), safety.alias("safety_stock"),
+                    point.cast("bigint").alias("suggested_threshold"))
+    return out.withColumn("advice", advice)

@@ -240,3 +240,9 @@ def department_consumption(spark, store_dir):
 def overdue_orders(spark, store_dir, as_of=None):
     s = Store(spark, store_dir)
     return reorders.overdue_orders(s.reorders, s.resources, s.suppliers, as_of)
+
+
+def reorder_point_advice(spark, store_dir, as_of=None):
+    from ..operators import analytics
+    s = Store(spark, store_dir)
+    return analytics.reorder_point_advice(s.resources, s.usage_log, as_of)

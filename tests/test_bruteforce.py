@@ -229,3 +229,25 @@ def test_supplier_scorecard(spark, store, t):
     scores = [r["score"] for r in operations.supplier_scorecard(spark, store).collect()]
     ranked = [x for x in scores if x is not None]
     assert ranked == sorted(ranked, reverse=True)
+
+
+def test_reorder_point_advice(spark, store, t):
+    import math
+    start = AS_OF - timedelta(days=60)
+    daily = {}
+    for u in brute.once(t["usage_log"], "log_id"):
+        if start <= u["date_used"] < AS_OF:
+            key = (u["res_id"], u["date_used"].date())
+            daily[key] = daily.get(key, 0.0) + float(u["quantity_used"])
+    got = {r["res_id"]: r for r in operations.reorder_point_advice(spark, store).collect()}
+    for r in t["resources"]:
+        xs = [v for (k, _), v in daily.items() if k == r["res_id"]]
+        mean = sum(xs) / 60
+        var = max(sum(x * x for x in xs) / 60 - mean * mean, 0.0)
+        point = math.ceil(mean * 7 + 1.65 * math.sqrt(var * 7))
+        g = got[r["res_id"]]
+        assert abs(g["suggested_threshold"] - point) <= 1   # ceil at a float boundary
+        thr = float(r["threshold"])
+        s = g["suggested_threshold"]
+        want = "RAISE" if thr < s * 0.8 else "LOWER" if thr > s * 1.2 else "KEEP"
+        assert g["advice"] == want
