@@ -94,8 +94,8 @@ def stockout_risk_model(resources: DataFrame, usage_log: DataFrame, reorders: Da
     return out.withColumn("risk_band", band)
 
 
-def supplier_scorecard(suppliers: DataFrame, reorders: DataFrame, resources: DataFrame,
-                       as_of=None) -> DataFrame:
+def supplier_scorecard(suppliers: DataFrame, reorders: DataFrame,
+                       resources: DataFrame) -> DataFrame:
     """Delivery performance and cost per supplier, ranked by a composite score.
 
     An order belongs to its own supplier, or to its resource's supplier when

@@ -219,10 +219,10 @@ def stockout_risk_model(spark, store_dir, as_of=None, history_days=60, horizon_d
                                          history_days, horizon_days)
 
 
-def supplier_scorecard(spark, store_dir, as_of=None):
+def supplier_scorecard(spark, store_dir):
     from ..operators import analytics
     s = Store(spark, store_dir)
-    return analytics.supplier_scorecard(s.suppliers, s.reorders, s.resources, as_of)
+    return analytics.supplier_scorecard(s.suppliers, s.reorders, s.resources)
 
 
 def replenishment_replay(spark, store_dir, as_of=None):

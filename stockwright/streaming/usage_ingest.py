@@ -27,7 +27,11 @@ def start(spark: SparkSession, source: str, resources: DataFrame, out_dir: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         judged = ingest.judge_usage_rows(batch.dropDuplicates(["log_id"]), resources).persist()
-        good = judged.where(F.col("reason").isNull()).drop("reason")
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # Same layout as the batch ingest: a contiguous run of days per task.
+        good = (judged.where(F.col("reason").isNull()).drop("reason")
+                .repartitionByRange(n, "usage_day", "log_id")
+                .sortWithinPartitions("usage_day", "res_id", "date_used"))
         bad = judged.where(F.col("reason").isNotNull())
         append_new(good, good_path, ["usage_day", "log_id"], partition_by=["usage_day"])
         append_new(bad, bad_path, ["log_id"])
