@@ -114,13 +114,16 @@ INSUFFICIENT = "INSUFFICIENT_STOCK"
 ERROR = "ERROR"
 
 
-def validate_stock(requests: DataFrame, resources: DataFrame) -> DataFrame:
+def validate_stock(requests: DataFrame, resources: DataFrame,
+                   quantity_col: str = "quantity_used") -> DataFrame:
     """Independent check of each request against the snapshot; consumes nothing.
 
-    ``requests`` has ``request_id, res_id, quantity_used`` (usage requests
-    or stock checks); repeated request ids are copies.
+    ``requests`` has ``request_id``, ``res_id`` and the needed quantity in
+    ``quantity_col`` (usage requests, or a table of stock checks with
+    ``quantity_needed``); repeated request ids are copies.
     """
-    req = requests.select("request_id", "res_id", "quantity_used").dropDuplicates(["request_id"])
+    req = (requests.select("request_id", "res_id", F.col(quantity_col).alias("quantity_used"))
+           .dropDuplicates(["request_id"]))
     res = resources.select("res_id", "stock_level", "threshold", "name",
                            F.lit(True).alias("_known"))
     df = req.join(res, "res_id", "left")

@@ -164,3 +164,11 @@ def test_moving_avg_reaches_across_day_blocks(spark):
         use(6, 2, "2025-12-28 09:00:00", 7)])
     ma = by_key(windows.moving_avg(u, AS_OF), "log_id")
     assert [ma[i]["moving_avg"] for i in range(1, 7)] == [10.0, 15.0, 20.0, 30.0, 40.0, 7.0]
+
+
+def test_validate_stock_takes_a_stock_check_table(spark):
+    r = table(spark, "resources", [res(7, 45, 10)])
+    checks = spark.createDataFrame([(1, 7, Decimal("36.00")), (2, 8, Decimal("1.00"))],
+                                   "request_id long, res_id long, quantity_needed decimal(10,2)")
+    v = by_key(forecast.validate_stock(checks, r, "quantity_needed"), "request_id")
+    assert (v[1]["verdict"], v[2]["verdict"]) == ("WARNING", "ERROR")
