@@ -296,6 +296,12 @@ def auto_reorder(row_changes: DataFrame, reorders: DataFrame, resources: DataFra
                  usage_log: DataFrame) -> DataFrame:
     """A Pending order at each resource's first crossing when none is active."""
     first = first_crossings(threshold_crossings(row_changes), reorders)
+    return auto_reorder_from(first, reorders, resources, usage_log)
+
+
+def auto_reorder_from(first: DataFrame, reorders: DataFrame, resources: DataFrame,
+                      usage_log: DataFrame) -> DataFrame:
+    """Sized Pending orders for given first crossings (one row per res_id)."""
     stats = rate_at(first, usage_log, "change_ts")
     sup = resources.select("res_id", "supplier_id")
     df = first.join(stats, "res_id", "left").join(sup, "res_id", "left")

@@ -12,15 +12,81 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import audit, policy
+from ..operators import audit, policy, reorders
 
 from ..sources.sinks import append_new, job_dir
 from ..sources.store import read_table, table_path
 from .common import read_stream, run_to_end, stream_glob, sub
 
 
+FIRST = "first_crossings"
+
+
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(jpath)]
+    return sorted(int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit())
+
+
+def _version_path(root: str, v: int) -> str:
+    return f"{root}/v{v:012d}"
+
+
+def _update_first_crossings(spark, judged: DataFrame, batch_id: int, out_dir: str,
+                            reorders_df: DataFrame, resources: DataFrame,
+                            usage_log: DataFrame) -> None:
+    """Write the first crossing per resource (with its audit row) as of this batch.
+
+    A late change can move a resource's first crossing earlier, so these rows
+    are kept as a small versioned table (one row per resource) rather than
+    appended: each micro-batch writes the version named by its batch id from
+    the latest earlier version, and a replayed batch rewrites its own version.
+    """
+    root = sub(out_dir, FIRST)
+    earlier = [v for v in _versions(spark, root) if v < batch_id]
+    new = reorders.first_crossings(reorders.threshold_crossings(judged), reorders_df)
+    key = F.struct("change_ts", "change_id")
+    if earlier:
+        old = spark.read.parquet(_version_path(root, earlier[-1]))
+        cand = (old.select("res_id", "change_ts", "change_id").unionByName(
+            new.select("res_id", "change_ts", "change_id")))
+        best = cand.groupBy("res_id").agg(F.min(key).alias("_k")).select(
+            "res_id", F.col("_k.change_ts").alias("change_ts"),
+            F.col("_k.change_id").alias("change_id"))
+        kept = old.join(best, ["res_id", "change_ts", "change_id"], "left_semi")
+        changed = best.join(old.select("res_id", "change_id"), ["res_id", "change_id"],
+                            "left_anti")
+    else:
+        kept, changed = None, new.select("res_id", "change_ts", "change_id")
+    fresh = new.join(changed, ["res_id", "change_ts", "change_id"], "left_semi")
+    sized = reorders.auto_reorder_from(fresh, reorders_df, resources, usage_log)
+    rows = audit.with_audit_id(audit.auto_reorder_audit_from(sized, judged))
+    table = (rows.select("audit_id", *audit.AUDIT_OUT_COLUMNS)
+             .join(sized.select("change_id", "res_id", "change_ts"), "change_id", "inner"))
+    if kept is not None:
+        table = kept.unionByName(table)
+    table.write.mode("overwrite").parquet(_version_path(root, batch_id))
+
+
+def auto_reorder_audit(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """AUTO_REORDER audit rows of the latest first-crossing version, if any."""
+    vs = _versions(spark, sub(out_dir, FIRST))
+    if not vs:
+        return None
+    t = spark.read.parquet(_version_path(sub(out_dir, FIRST), vs[-1]))
+    return t.select("audit_id", *audit.AUDIT_OUT_COLUMNS)
+
+
 def start(spark: SparkSession, source: str, holidays: DataFrame, out_dir: str,
-          max_files_per_trigger: int | None = None, trigger_once: bool = True):
+          max_files_per_trigger: int | None = None, trigger_once: bool = True,
+          reorders_df: DataFrame | None = None, resources: DataFrame | None = None,
+          usage_log: DataFrame | None = None):
+    """Start the gate.  With the order book, resources and usage log given it also
+    keeps the AUTO_REORDER audit rows of first threshold crossings."""
     gate_path = sub(out_dir, "gate")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -33,6 +99,9 @@ def start(spark: SparkSession, source: str, holidays: DataFrame, out_dir: str,
         rows = audit.with_audit_id(audit.change_audit_rows(judged))
         append_new(rows.select("audit_id", *audit.AUDIT_OUT_COLUMNS), sub(out_dir, "audit_rows"),
                    ["audit_id"])
+        if reorders_df is not None:
+            _update_first_crossings(spark, judged, batch_id, out_dir, reorders_df, resources,
+                                    usage_log)
         judged.unpersist()
 
     stream = read_stream(spark, source, "row_changes", max_files_per_trigger)
@@ -58,7 +127,10 @@ def change_stream_gate(spark: SparkSession, store_dir: str, out_dir: str | None
     """Stream the store's change feed through the gate and return every verdict."""
     out = job_dir(spark, "change_stream_gate", store_dir, out_dir)
     q = start(spark, source or stream_glob(spark, table_path(store_dir, "row_changes")),
-              read_table(spark, store_dir, "holidays"), out)
+              read_table(spark, store_dir, "holidays"), out,
+              reorders_df=read_table(spark, store_dir, "reorders"),
+              resources=read_table(spark, store_dir, "resources"),
+              usage_log=read_table(spark, store_dir, "usage_log"))
     run_to_end(q)
     return result(spark, out)
 

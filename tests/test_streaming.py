@@ -119,3 +119,21 @@ def test_stock_monitor_orders_equal_the_posting_run(spark, store, scratch):
     got = spark.read.parquet(os.path.join(out, "auto_orders")).select(*cols).collect()
     want = spark.read.parquet(os.path.join(scratch, "batch", "auto_orders")).select(*cols).collect()
     assert len(want) > 0 and sorted(got) == sorted(want)
+
+
+def test_change_gate_stream_keeps_auto_reorder_audit_rows(spark, store, scratch):
+    from stockwright.plans import operations
+    changes = read_table(spark, store, "row_changes")
+    paths = _feed(changes, os.path.join(scratch, "parts"), 3, 5)
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    extra = dict(reorders_df=read_table(spark, store, "reorders"),
+                 resources=read_table(spark, store, "resources"),
+                 usage_log=read_table(spark, store, "usage_log"))
+    holidays = read_table(spark, store, "holidays")
+    _arrive(paths, src, [1])
+    run_to_end(change_gate.start(spark, src, holidays, out, **extra))
+    _arrive(paths, src, [0, 2])
+    run_to_end(change_gate.start(spark, src, holidays, out, max_files_per_trigger=1, **extra))
+    got = rows_of(change_gate.auto_reorder_audit(spark, out).drop("audit_id"))
+    want = rows_of(operations.audit_auto_reorders(spark, store))
+    assert len(want) > 0 and same_rows(got, want)
