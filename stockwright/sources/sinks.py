@@ -35,12 +35,18 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
+# Version of the output layout (table schemas, stream state and checkpoints).
+# A change of layout gets fresh folders instead of meeting incompatible
+# files or stream state left by an earlier layout.
+LAYOUT_VERSION = 1
+
+
 def job_dir(spark: SparkSession, job: str, store_dir: str, out_dir: str | None = None) -> str:
     """The output folder of ``job`` for the store at ``store_dir``."""
     if out_dir:
         return out_dir
     token = hashlib.sha1(os.path.abspath(store_dir).encode()).hexdigest()[:12]
-    return os.path.join(shared_dir(spark), "stockwright", job, token)
+    return os.path.join(shared_dir(spark), "stockwright", f"layout{LAYOUT_VERSION}", job, token)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
