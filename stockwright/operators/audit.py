@@ -41,33 +41,15 @@ def _ctx():
     return [F.col("ip_address"), F.col("session_id"), F.col("machine_name")]
 
 
-def _row(df, old, new, status, message):
-    return df.select(*_base(df), old.alias("old_values"), new.alias("new_values"),
-                     F.lit(status).alias("status"), message.alias("error_message"), *_ctx())
-
-
 RES_UPDATE_KEYS = ["name", "stock_level", "threshold", "unit_price"]
 
 
-def resource_audit_from(judged: DataFrame) -> DataFrame:
-    d = judged.where((F.col("table_name") == "RESOURCES") & (F.col("verdict") == ALLOWED))
-    op = F.col("operation_type")
-    old = (F.when(op == "UPDATE", _json("before", RES_UPDATE_KEYS))
-           .when(op == "DELETE", _json("before", ["name", "stock_level", "supplier_id"])))
-    new = (F.when(op == "INSERT", _json("after", ["name", "stock_level", "threshold"]))
-           .when(op == "UPDATE", _json("after", RES_UPDATE_KEYS)))
-    return _row(d, old, new, SUCCESS, F.lit(None).cast("string"))
+def _none():
+    return F.lit(None).cast("string")
 
 
-def denied_audit_from(judged: DataFrame) -> DataFrame:
-    d = judged.where(F.col("verdict") == DENIED)
-    op = F.col("operation_type")
-    old = (F.when(op == "UPDATE", _json("before", RES_UPDATE_KEYS))
-           .when(op == "DELETE", _json("before", ["name", "stock_level", "threshold",
-                                                  "supplier_id"])))
-    new = F.when(op == "UPDATE", _json("after", RES_UPDATE_KEYS))
-    msg = F.concat(F.lit("Operation restricted: "), F.col("restriction"))
-    return _row(d, old, new, DENIED, msg)
+def _t(c):
+    return F.coalesce(c.cast("string"), F.lit(""))
 
 
 def _usage_json(image: str):
@@ -79,34 +61,84 @@ def _usage_json(image: str):
     return F.to_json(s, JSON_OPTS)
 
 
-def usage_audit_from(changes: DataFrame) -> DataFrame:
-    d = changes.where(F.col("table_name") == "USAGE_LOG")
+def _kinds():
+    """Each audit kind as (condition, old_values, new_values, status, error_message)."""
     op = F.col("operation_type")
-    old = F.when(op.isin("UPDATE", "DELETE"), _usage_json("before"))
-    new = F.when(op.isin("INSERT", "UPDATE"), _usage_json("after"))
-    return _row(d, old, new, SUCCESS, F.lit(None).cast("string"))
+    table = F.col("table_name")
+    denied = F.col("verdict") == DENIED
+    rid = _t(F.col("record_id"))
+    resource = (
+        (table == "RESOURCES") & (F.col("verdict") == ALLOWED),
+        F.when(op == "UPDATE", _json("before", RES_UPDATE_KEYS))
+        .when(op == "DELETE", _json("before", ["name", "stock_level", "supplier_id"])),
+        F.when(op == "INSERT", _json("after", ["name", "stock_level", "threshold"]))
+        .when(op == "UPDATE", _json("after", RES_UPDATE_KEYS)),
+        F.lit(SUCCESS), _none())
+    denial = (
+        denied,
+        F.when(op == "UPDATE", _json("before", RES_UPDATE_KEYS))
+        .when(op == "DELETE", _json("before", ["name", "stock_level", "threshold",
+                                               "supplier_id"])),
+        F.when(op == "UPDATE", _json("after", RES_UPDATE_KEYS)),
+        F.lit(DENIED), F.concat(F.lit("Operation restricted: "), F.col("restriction")))
+    usage = (
+        table == "USAGE_LOG",
+        F.when(op.isin("UPDATE", "DELETE"), _usage_json("before")),
+        F.when(op.isin("INSERT", "UPDATE"), _usage_json("after")),
+        F.lit(SUCCESS), _none())
+    order = (
+        table == "REORDERS", _none(), _none(), F.lit(SUCCESS),
+        F.when(op == "INSERT", F.concat(F.lit("New reorder for resource ID "),
+                                        _t(F.col("after.res_id")), F.lit(", quantity: "),
+                                        _t(F.col("after.quantity").cast("decimal(10,2)"))))
+        .when(op == "UPDATE", F.concat(F.lit("Reorder ID "), rid, F.lit(" status changed from "),
+                                       _t(F.col("before.status")), F.lit(" to "),
+                                       _t(F.col("after.status"))))
+        .when(op == "DELETE", F.concat(F.lit("Reorder ID "), rid,
+                                       F.lit(" deleted, was for resource ID "),
+                                       _t(F.col("before.res_id")))))
+    return {"resource": resource, "denied": denial, "usage": usage, "order": order}
+
+
+def _rows(judged: DataFrame, names: list[str]) -> DataFrame:
+    """Audit rows of the given kinds in one projection over the judged changes.
+
+    The kinds are disjoint, so each change matches at most one; choosing the
+    shape with ``when`` keeps the whole trail a single pass over the feed.
+    """
+    kinds = [_kinds()[n] for n in names]
+    cond = kinds[0][0]
+    for k in kinds[1:]:
+        cond = cond | k[0]
+
+    def pick(i):
+        expr = None
+        for k in kinds:
+            expr = F.when(k[0], k[i]) if expr is None else expr.when(k[0], k[i])
+        return expr
+
+    df = judged.where(cond)
+    return df.select(*_base(df), pick(1).alias("old_values"), pick(2).alias("new_values"),
+                     pick(3).alias("status"), pick(4).alias("error_message"), *_ctx())
 
 
-def _t(c):
-    return F.coalesce(c.cast("string"), F.lit(""))
+def resource_audit_from(judged: DataFrame) -> DataFrame:
+    return _rows(judged, ["resource"])
+
+
+def denied_audit_from(judged: DataFrame) -> DataFrame:
+    return _rows(judged, ["denied"])
+
+
+def usage_audit_from(changes: DataFrame) -> DataFrame:
+    # usage-log changes are never denied, so no verdict is needed
+    return _rows(changes.withColumn("verdict", F.lit(ALLOWED))
+                 .withColumn("restriction", _none()), ["usage"])
 
 
 def reorder_audit_from(changes: DataFrame) -> DataFrame:
-    d = changes.where(F.col("table_name") == "REORDERS")
-    op = F.col("operation_type")
-    rid = _t(F.col("record_id"))
-    msg = (F.when(op == "INSERT", F.concat(F.lit("New reorder for resource ID "),
-                                           _t(F.col("after.res_id")), F.lit(", quantity: "),
-                                           _t(F.col("after.quantity").cast("decimal(10,2)"))))
-           .when(op == "UPDATE", F.concat(F.lit("Reorder ID "), rid,
-                                          F.lit(" status changed from "),
-                                          _t(F.col("before.status")), F.lit(" to "),
-                                          _t(F.col("after.status"))))
-           .when(op == "DELETE", F.concat(F.lit("Reorder ID "), rid,
-                                          F.lit(" deleted, was for resource ID "),
-                                          _t(F.col("before.res_id")))))
-    none = F.lit(None).cast("string")
-    return _row(d, none, none, SUCCESS, msg)
+    return _rows(changes.withColumn("verdict", F.lit(ALLOWED))
+                 .withColumn("restriction", _none()), ["order"])
 
 
 def auto_reorder_audit_from(orders: DataFrame, changes: DataFrame) -> DataFrame:
@@ -150,13 +182,8 @@ def audit_reorder_changes(row_changes):
 
 
 def change_audit_rows(judged: DataFrame) -> DataFrame:
-    """One audit row per judged change (the first four kinds)."""
-    parts = [resource_audit_from(judged), denied_audit_from(judged),
-             usage_audit_from(judged), reorder_audit_from(judged)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One audit row per judged change (the four per-change kinds), in one pass."""
+    return _rows(judged, ["resource", "denied", "usage", "order"])
 
 
 def audit_trail_rows(judged: DataFrame, auto_orders: DataFrame) -> DataFrame:
