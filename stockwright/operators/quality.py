@@ -1,9 +1,10 @@
 """Integrity rules of the four core tables as violation rows.
 
-Row-local rules (not-null, length, domain checks) are evaluated in one pass
-per table: each row yields an array of the rules it breaks, which is
-exploded.  Key uniqueness and name uniqueness are grouped counts; foreign
-keys are anti-joins.  The result is one row per distinct
+Row-local rules (not-null, length, domain checks) and foreign keys are
+evaluated in one pass per table: foreign keys leave a flag through a left
+join to the parent's distinct keys, and each row yields an array of the
+rules it breaks, which is exploded.  Key uniqueness and name uniqueness are
+grouped counts.  The result is one row per distinct
 ``(table_name, record_key, rule)``.
 """
 
@@ -27,10 +28,27 @@ MAX_LENGTH = {
 }
 KEYS = {"suppliers": "supplier_id", "resources": "res_id", "usage_log": "log_id",
         "reorders": "order_id"}
+# child table -> column -> (parent table, rule)
+FOREIGN_KEYS = {
+    "resources": {"supplier_id": ("suppliers", "FK_SUPPLIER")},
+    "usage_log": {"res_id": ("resources", "FK_RESOURCE")},
+    "reorders": {"supplier_id": ("suppliers", "FK_SUPPLIER"),
+                 "res_id": ("resources", "FK_RESOURCE")},
+}
+
 
+def _row_rules(table: str, df: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Every row-local rule and foreign key of ``table`` in one pass.
 
-def _row_rules(table: str, df: DataFrame) -> DataFrame:
+    Foreign keys are left joins to the parent's distinct keys that leave a
+    flag, so the rules of a row are evaluated together and exploded once.
+    """
     rules = []
+    for col, (parent, rule) in FOREIGN_KEYS.get(table, {}).items():
+        keys = parents[parent].select(F.col(KEYS[parent]).alias(col)).distinct() \
+            .withColumn(f"_has_{col}", F.lit(True))
+        df = df.join(keys, col, "left")
+        rules.append(F.when(F.col(col).isNotNull() & F.col(f"_has_{col}").isNull(), F.lit(rule)))
     for c in NOT_NULL.get(table, []):
         rules.append(F.when(F.col(c).isNull(), F.lit(f"NOT_NULL_{c.upper()}")))
     for c, n in MAX_LENGTH.get(table, {}).items():
@@ -57,34 +75,19 @@ def _duplicates(table: str, df: DataFrame) -> DataFrame:
                     F.lit("DUPLICATE_KEY").alias("rule")))
 
 
-def _fk(table: str, df: DataFrame, col: str, parent: DataFrame, parent_key: str,
-        rule: str) -> DataFrame:
-    keys = parent.select(F.col(parent_key).alias(col)).distinct()
-    missing = df.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
-    return missing.select(F.lit(table).alias("table_name"),
-                          F.col(KEYS[table]).cast("string").alias("record_key"),
-                          F.lit(rule).alias("rule"))
-
-
 def check_constraints(suppliers: DataFrame, resources: DataFrame, usage_log: DataFrame,
                       reorders: DataFrame) -> DataFrame:
     tables = {"suppliers": suppliers, "resources": resources, "usage_log": usage_log,
               "reorders": reorders}
     parts = []
     for name, df in tables.items():
-        parts.append(_row_rules(name, df))
+        parts.append(_row_rules(name, df, tables))
         parts.append(_duplicates(name, df))
     shared = (resources.where(F.col("name").isNotNull()).groupBy("name")
               .agg(F.countDistinct("res_id").alias("_n")).where(F.col("_n") > 1))
     parts.append(resources.join(shared.select("name"), "name", "left_semi").select(
         F.lit("resources").alias("table_name"), F.col("res_id").cast("string").alias("record_key"),
         F.lit("UNIQUE_NAME").alias("rule")))
-    parts.append(_fk("resources", resources, "supplier_id", suppliers, "supplier_id",
-                     "FK_SUPPLIER"))
-    parts.append(_fk("reorders", reorders, "supplier_id", suppliers, "supplier_id",
-                     "FK_SUPPLIER"))
-    parts.append(_fk("usage_log", usage_log, "res_id", resources, "res_id", "FK_RESOURCE"))
-    parts.append(_fk("reorders", reorders, "res_id", resources, "res_id", "FK_RESOURCE"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
