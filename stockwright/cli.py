@@ -2,7 +2,8 @@
 
     python -m stockwright list
     python -m stockwright run low_stock_report /data/store --as-of "2026-01-01 00:00:00"
-    spark-submit stockwright/cli.py run post_usage /data/store --out /data/out/post_usage
+    spark-submit --py-files stockwright.zip stockwright/cli.py run post_usage /data/store \
+        --out /data/out/post_usage
 
 Jobs are the public functions of ``plans.read_path``, ``plans.operations``,
 ``plans.runs`` and the streaming modules that take ``(spark, store_dir)``.
@@ -17,8 +18,8 @@ import sys
 
 
 def jobs() -> dict:
-    from .plans import operations, read_path, runs
-    from .streaming import change_gate, stock_monitor, usage_ingest
+    from stockwright.plans import operations, read_path, runs
+    from stockwright.streaming import change_gate, stock_monitor, usage_ingest
     found = {}
     for mod in (read_path, operations, runs, usage_ingest, change_gate, stock_monitor):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
