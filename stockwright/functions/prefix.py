@@ -2,11 +2,11 @@
 
 A plain ``sum().over(partitionBy(key).orderBy(..))`` sends every row of a
 key to one task.  ``blocked_running_sum`` cuts each key's sequence into
-blocks (for example calendar days), sums each block (a map-side combined
+blocks (for example hours), sums each block (a map-side combined
 aggregate), takes prefix sums over the small table of block totals to get
 each block's carry-in, and runs the window only inside ``(key, block)``
 partitions.  The result equals the plain window whenever the block is
-monotone in the sort order, which holds for a day derived from the leading
+monotone in the sort order, which holds for a block derived from the leading
 timestamp of the order.
 """
 
@@ -63,3 +63,17 @@ def blocked_last_before(df: DataFrame, keys: list[str], block: Column, order: li
     return (joined.withColumn(out, F.coalesce(F.last("_v", ignorenulls=True).over(w),
                                               F.col("_carry")))
             .drop("_blk", "_carry", "_v"))
+
+
+BLOCK_SECONDS = 3600
+
+
+def time_block(col, seconds: int = BLOCK_SECONDS) -> Column:
+    """A block number that grows with a ``timestamp_ntz``: whole hours since 1970.
+
+    Computed from epoch microseconds, so it is monotone in the timestamp
+    whatever the session time zone; an hour keeps a busy resource's blocks
+    small while the table of blocks stays tiny.
+    """
+    from .timefn import epoch_micros
+    return F.call_function("div", epoch_micros(col), F.lit(seconds * 1_000_000))

@@ -4,7 +4,7 @@ Posting with an overdraft check is not a prefix sum: a rejected request
 leaves the balance alone, so a later and smaller request can still pass.
 Where the opening stock covers all demand so far, though, nothing can be
 rejected and the balance is a prefix sum; ``post_usage`` computes that part
-in day blocks and folds only the rest.  The fold shuffles those requests by
+in hour blocks and folds only the rest.  The fold shuffles those requests by
 ``res_id``, sorts each partition by ``(res_id, requested_at, request_id)``
 and walks the rows in order with ``mapInArrow``, keeping one balance in
 whole cents across Arrow batches, so memory stays constant however many
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.numeric import WIDE, cents, from_cents
-from ..functions.prefix import blocked_running_sum
+from ..functions.prefix import blocked_running_sum, time_block
 from ..functions.timefn import parse_ts, ts_lit
 
 ACCEPTED = "ACCEPTED"
@@ -75,10 +75,10 @@ def post_usage_detail(usage_requests: DataFrame, resources: DataFrame,
     below_threshold, threshold and balance_before (null for unknown
     resources).
 
-    Each resource's requests are cut into day blocks.  While the opening
+    Each resource's requests are cut into hour blocks.  While the opening
     stock covers every valid request up to the end of a block, all of them
     are accepted, so their balances are a running sum computed inside
-    ``(res_id, day)`` partitions: a busy resource with ample stock never
+    ``(res_id, hour)`` partitions: a busy resource with ample stock never
     meets the fold.  From the first block that could overdraw, the remaining
     requests of that resource go through the ordered fold, starting from the
     exact balance left by the blocks before.
@@ -88,7 +88,7 @@ def post_usage_detail(usage_requests: DataFrame, resources: DataFrame,
     q = F.col("quantity_used")
     valid_cents = F.when(q.isNotNull() & (q > 0), cents(q)).otherwise(F.lit(0).cast(WIDE))
     known = (req.join(res, "res_id", "inner")
-             .withColumn("_blk", F.to_date("requested_at"))
+             .withColumn("_blk", time_block("requested_at"))
              .withColumn("_vc", valid_cents)
              .withColumn("open_cents", cents("stock_level")))
     # Block totals and the demand of all earlier blocks: one row per active day.
@@ -204,7 +204,7 @@ def post_usage_capped(usage_requests: DataFrame, resources: DataFrame) -> DataFr
     Capping composes: ``max(max(b - q1, 0) - q2, 0) = max(b - q1 - q2, 0)`` for
     non-negative quantities, so the balance after a request is
     ``max(open - cumsum, 0)`` and the fill is the drop from the previous
-    balance.  That is a running sum, computed in day blocks.
+    balance.  That is a running sum, computed in hour blocks.
     """
     req = (distinct_requests(usage_requests)
            .where(F.col("quantity_used").isNotNull() & (F.col("quantity_used") > 0))
@@ -212,7 +212,7 @@ def post_usage_capped(usage_requests: DataFrame, resources: DataFrame) -> DataFr
     res = resources.select("res_id", F.greatest(F.col("stock_level"), F.lit(0))
                            .cast("decimal(20,2)").alias("_open"))
     df = req.join(res, "res_id", "inner")
-    df = blocked_running_sum(df, ["res_id"], F.to_date("requested_at"),
+    df = blocked_running_sum(df, ["res_id"], time_block("requested_at"),
                              ["requested_at", "request_id"], F.col("quantity_used"), "_cum")
     after = F.greatest(F.col("_open") - F.col("_cum"), F.lit(0))
     before = F.greatest(F.col("_open") - F.col("_cum") + F.col("quantity_used"), F.lit(0))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import cents
 from ..functions.numeric import reorder_qty as _reorder_qty
-from ..functions.prefix import blocked_last_before
+from ..functions.prefix import blocked_last_before, time_block
 from ..functions.timefn import parse_ts, ts_lit
 from .usage_stats import RATE_DAYS, distinct_usage, usage_window_stats
 
@@ -213,9 +213,9 @@ def status_change_outcomes(classified: DataFrame) -> DataFrame:
     change of the same order, or the stored status.
     """
     acc = F.col("outcome") == ACCEPTED
-    # The look-back runs in (order, day) blocks, so an order with very many
+    # The look-back runs in (order, hour) blocks, so an order with very many
     # changes is not one window partition.
-    df = blocked_last_before(classified, ["order_id"], F.to_date("changed_at"),
+    df = blocked_last_before(classified, ["order_id"], time_block("changed_at"),
                              ["changed_at", "change_id"], F.when(acc, F.col("new_status")),
                              "_prev")
     known = F.col("status_init").isNotNull()

@@ -12,7 +12,7 @@ times order activity is applied first, then receipts, then usage.  When an
 accepted usage takes the balance from at or above the threshold to below it
 while the resource has no active order, the fold raises an automatic
 Pending order, which stays active for the rest of the replay.  As in the
-posting, day blocks that cannot reject a debit run as running sums and only
+posting, hour blocks that cannot reject a debit run as running sums and only
 the rest is folded over sorted Arrow batches with constant state.
 """
 
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.numeric import cents, from_cents
+from ..functions.prefix import time_block
 from . import ledger, reorders
 
 ACTIVITY, CREDIT, USAGE = 0, 1, 2
@@ -98,7 +99,7 @@ def replay_events(resources: DataFrame, reorders_df: DataFrame, usage_requests:
     """Every event of known resources with its outcome and the balance after it.
 
     While no debit has been rejected, a debit is accepted exactly when the
-    balance after it stays at or above zero, so in day blocks where that
+    balance after it stays at or above zero, so in hour blocks where that
     holds throughout, balances are a blocked running sum.  At most one
     automatic order per resource can arise (it stays active), and in those
     blocks it is the first crossing without an active order: an aggregate.
@@ -115,7 +116,7 @@ def replay_events(resources: DataFrame, reorders_df: DataFrame, usage_requests:
           .withColumn("active0", F.coalesce(F.col("active0"), F.lit(0).cast("long"))))
     kind, qty = F.col("kind"), F.col("qty")
     valid_use = (kind == USAGE) & qty.isNotNull() & (qty > 0)
-    ev = (ev.withColumn("_blk", F.to_date("ts"))
+    ev = (ev.withColumn("_blk", time_block("ts"))
           .withColumn("_v", F.when(kind == CREDIT, qty).when(valid_use, -qty).otherwise(F.lit(0)))
           .withColumn("_d", F.when(kind == ACTIVITY, F.col("delta")).otherwise(F.lit(0))))
     order = ["ts", "kind", "id"]

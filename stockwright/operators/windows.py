@@ -6,10 +6,10 @@ All three take usage once per ``log_id`` with ``date_used >= as_of - days``
 ``running_total`` and ``daily_rank`` avoid putting a hot resource or a whole
 day into one window partition:
 
-* the running total is split into per-day blocks.  Day totals are a small
+* the running total is split into hour blocks.  Block totals are a small
   aggregate whose prefix sums give each block its carry-in, and the RANGE
-  window then runs inside ``(res_id, day)`` partitions.  Peers tied on
-  ``date_used`` always fall on the same day, so the RANGE semantics hold.
+  window then runs inside ``(res_id, hour)`` partitions.  Peers tied on
+  ``date_used`` always fall in the same hour, so the RANGE semantics hold.
 * the rank is ``1 + rows of the same day with a larger quantity``.  It is
   computed over ``(day, quantity)`` counts, a map-side combined aggregate
   that is at most as large as the input and usually far smaller, and then
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.prefix import blocked_running_sum
+from ..functions.prefix import blocked_running_sum, time_block
 from ..functions.timefn import days_before, parse_ts, ts_lit
 from .usage_stats import distinct_usage
 
@@ -36,7 +36,7 @@ def recent_usage(usage_log: DataFrame, as_of=None, days: float = WEEK_DAYS) -> D
 
 def running_total(usage_log: DataFrame, as_of=None, days: float = WEEK_DAYS) -> DataFrame:
     rows = recent_usage(usage_log, as_of, days)
-    out = blocked_running_sum(rows, ["res_id"], F.to_date("date_used"), ["date_used"],
+    out = blocked_running_sum(rows, ["res_id"], time_block("date_used"), ["date_used"],
                               F.col("quantity_used"), "running_total", frame="range")
     return out.select(*COLS, F.col("running_total").cast("decimal(20,2)"))
 
@@ -44,14 +44,14 @@ def running_total(usage_log: DataFrame, as_of=None, days: float = WEEK_DAYS) ->
 def moving_avg(usage_log: DataFrame, as_of=None, days: float = WEEK_DAYS) -> DataFrame:
     """Mean of each row and the two rows before it per res_id, by (date_used, log_id).
 
-    Rows are windowed inside ``(res_id, day)`` blocks.  The first two rows of
+    Rows are windowed inside ``(res_id, hour)`` blocks.  The first two rows of
     a block take their missing neighbours from a table of one row per block
     (its row count and last two quantities) looked up over the blocks of the
-    resource, so a hot resource is split into day-sized partitions.
+    resource, so a hot resource is split into hour-sized partitions.
     """
     order = ["date_used", "log_id"]
     q = F.col("quantity_used")
-    rows = recent_usage(usage_log, as_of, days).withColumn("_day", F.to_date("date_used"))
+    rows = recent_usage(usage_log, as_of, days).withColumn("_day", time_block("date_used"))
     wb = Window.partitionBy("res_id", "_day").orderBy(*order)
     rows = (rows.withColumn("_rn", F.row_number().over(wb))
             .withColumn("_l1", F.lag(q, 1).over(wb)).withColumn("_l2", F.lag(q, 2).over(wb))
