@@ -91,7 +91,7 @@ def post_usage_detail(usage_requests: DataFrame, resources: DataFrame,
              .withColumn("_blk", time_block("requested_at"))
              .withColumn("_vc", valid_cents)
              .withColumn("open_cents", cents("stock_level")))
-    # Block totals and the demand of all earlier blocks: one row per active day.
+    # Block totals and the demand of all earlier blocks: one row per active hour.
     blocks = known.groupBy("res_id", "_blk").agg(F.sum("_vc").alias("_bt"),
                                                  F.first("open_cents").alias("_open"))
     before = (Window.partitionBy("res_id").orderBy("_blk")
