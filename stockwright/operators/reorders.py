@@ -279,11 +279,19 @@ def rate_at(events: DataFrame, usage_log: DataFrame, ts_col: str,
     """Usage count and total in ``[ts - days, ts]`` for each (res_id, ts) event.
 
     ``events`` holds at most one row per res_id, so joining usage on res_id
-    never multiplies usage rows; the window filter runs before the copies are
-    removed so only window rows are de-duplicated.
+    never multiplies usage rows.  The events' earliest and latest times (one
+    small aggregate) bound the usage scan with literals that reach the
+    Parquet reader, so only the history the windows can touch is read; the
+    per-event window filter runs before the copies are removed.
     """
-    u = usage_log.select("log_id", "res_id", "date_used", "quantity_used")
     ev = events.select("res_id", F.col(ts_col).alias("_t"))
+    lo, hi = ev.agg(F.min("_t"), F.max("_t")).first()
+    u = usage_log.select("log_id", "res_id", "date_used", "quantity_used")
+    if lo is None:
+        u = u.where(F.lit(False))
+    else:
+        u = u.where((F.col("date_used") >= ts_lit(lo - timedelta(days=days)))
+                    & (F.col("date_used") <= ts_lit(hi)))
     j = u.join(ev, "res_id", "inner").where(
         (F.col("date_used") <= F.col("_t"))
         & (F.col("date_used") >= F.col("_t") - F.make_dt_interval(F.lit(int(days)))))
