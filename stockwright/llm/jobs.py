@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import language_models, secret_scan
+from . import language_models, secret_scan, toxicity
 from .tables import corpus_table
 
 
@@ -27,3 +27,14 @@ def predict_languages(spark: SparkSession, root: str) -> DataFrame:
 def find_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document, with their spans."""
     return secret_scan.scan_secrets(corpus_table(spark, root, "documents").select("doc_id", "text")).drop("text")
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the toxic ones among two of three folds."""
+    held_out = _fold(3) == 1
+    documents = corpus_table(spark, root, "documents").select("doc_id", "text")
+    labels = corpus_table(spark, root, "labels").select("doc_id", "toxic")
+    model = toxicity.train(documents.where(~held_out), labels.where(~held_out))
+    return toxicity.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))

@@ -74,8 +74,9 @@ def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(part: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a slice, A-Z lower-cased, and the row of each word."""
+def word_hashes(part: pa.Array, separators: bytes = WHITE_SPACE,
+                first_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a slice, A-Z lower-cased, or of their first bytes, and the row of each word."""
     data, offsets = utf8(part)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -87,6 +88,8 @@ def word_hashes(part: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[np.nda
     after = np.concatenate((inside[1:], [False])) & ~first[1:]
     starts = np.flatnonzero(inside & ~before)
     ends = np.flatnonzero(inside & ~after) + 1
+    if first_bytes:
+        ends = np.minimum(ends, starts + first_bytes)
     return span_hashes(codes, starts, ends), np.searchsorted(offsets, starts, side="right") - 1
 
 
