@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import language_models, secret_scan, toxicity
+from . import language_models, mixture, secret_scan, toxicity
 from .tables import corpus_table
 
+#: The web crawl among the sources; the others are curated.
+DOMAINS = {"src0": "crawl"}
+#: Target shares among siblings of the tree of domains, languages and sources.
+TARGETS = {"crawl": 0.25, "curated": 0.75,
+           "crawl/en": 0.6, "crawl/fr": 0.15, "crawl/de": 0.15, "crawl/es": 0.1,
+           "curated/en": 0.55, "curated/fr": 0.16, "curated/de": 0.16, "curated/es": 0.13}
+
 
 def _fold(folds: int) -> Column:
     """Fold of a row, from its id alone."""
@@ -38,3 +45,8 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score(documents, model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
+
+
+def mix_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The corpus mixed to the target shares, at its own size in words and at most two epochs of any source."""
+    return mixture.mix(corpus_table(spark, root, "documents"), TARGETS, DOMAINS, "curated")

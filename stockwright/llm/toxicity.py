@@ -66,12 +66,20 @@ def fit(rows: np.ndarray, features: np.ndarray, positive: np.ndarray, prior: flo
     positives exceeds their share among unlabelled texts the most, in standard errors.
     """
     n_pos, n_un = max(1, int(positive.sum())), max(1, int((~positive).sum()))
-    names, column = np.unique(features, return_inverse=True)
+    # Only features of enough positives can be chosen; the others go before any larger sort.
+    names, count = np.unique(features[positive[rows]], return_counts=True)
+    names = names[count >= least_texts]
+    if not len(names):
+        return ToxicityModel(names, np.zeros(0), float(np.log(prior / (1 - prior))))
+    column = np.searchsorted(names, features)
+    column[column == len(names)] = 0
+    known = names[column] == features
+    rows, column = rows[known], column[known]
     in_pos = np.bincount(column, positive[rows], minlength=len(names))
     in_un = np.bincount(column, ~positive[rows], minlength=len(names))
     p, u = in_pos / n_pos, in_un / n_un
     z = (p - u) / np.sqrt((p + 1 / n_pos) / n_pos + (u + 1 / n_un) / n_un)
-    z[(in_pos < least_texts) | (z < 3)] = 0
+    z[z < 3] = 0
     chosen = np.sort(np.argsort(-z, kind="stable")[:min(most_features, int((z > 0).sum()))])
     place = np.full(len(names), -1)
     place[chosen] = np.arange(len(chosen))
