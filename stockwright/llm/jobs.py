@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import language_models, mixture, secret_scan, toxicity
+from . import language_models, mixture, secret_scan, shingle_join, toxicity
 from .tables import corpus_table
 
 #: The web crawl among the sources; the others are curated.
@@ -50,3 +50,8 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """The corpus mixed to the target shares, at its own size in words and at most two epochs of any source."""
     return mixture.mix(corpus_table(spark, root, "documents"), TARGETS, DOMAINS, "curated")
+
+
+def link_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Components of documents whose four-word shingles are at least 85 % alike."""
+    return shingle_join.similar_components(corpus_table(spark, root, "documents"), words=4, percent=85)
