@@ -30,7 +30,6 @@ from .text_arrays import mixed, slices, word_hashes
 
 SLOTS_LOG2 = 18
 SMALL_MOST = 24
-FILTER_LOG2 = 26
 _RADIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -152,26 +151,42 @@ def _profiles(weights: np.ndarray, boundary: int, words: int, percent: int):
     return profile
 
 
-def _bits(ids: DataFrame) -> np.ndarray:
-    """A fixed-size filter that holds all of ``ids`` (and, as it fills, others too)."""
-    at = F.shiftrightunsigned(F.xxhash64("id"), 64 - FILTER_LOG2)
-    rows = (ids.select(F.shiftright(at, 6).cast("int").alias("word"),
-                       F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64(id), {64 - FILTER_LOG2}) & 63))").alias("bit"))
-            .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
-    out = np.zeros(1 << (FILTER_LOG2 - 6), np.uint64)
-    out[rows.column("word").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
-    return out
+class _Filter:
+    """A bit table that holds all of some longs, and few others: 16 bits for each, up to 32 MB in all."""
+
+    def __init__(self, ids: DataFrame):
+        self.bits = min(28, max(20, (16 * ids.count()).bit_length()))
+        at = F.shiftrightunsigned(F.xxhash64("id"), 64 - self.bits)
+        rows = (ids.select(F.shiftright(at, 6).cast("int").alias("word"), at.bitwiseAND(63).cast("int").alias("bit"))
+                .select("word", F.expr("shiftleft(1L, bit)").alias("bit"))
+                .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
+        table = np.zeros(1 << (self.bits - 6), np.uint64)
+        table[rows.column("word").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
+        self.table = ids.sparkSession.sparkContext.broadcast(table)
+
+    def place(self, column: str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(column), 64 - self.bits)
+
+
+def _holds(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (table[places >> 6] >> (places & 63).astype(np.uint64)) & np.uint64(1) == 1
+
+
+def _kept_places(table, at: int):
+    """Only the rows whose place, column ``at``, is set in the broadcast table."""
+    def keep(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(_holds(table.value, batch.column(at).to_numpy())))
+    return keep
 
 
 def _sets_of(documents: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     """The shingle sets (id, shingles) of the documents with the given ids, and perhaps of some others."""
-    shared = documents.sparkSession.sparkContext.broadcast(_bits(ids))
+    chosen = _Filter(ids)
+    table = chosen.table
 
     def collect(batches):
-        for batch in batches:
-            at = batch.column(2).to_numpy().view(np.uint64)
-            known = (shared.value[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
-            batch = batch.filter(pa.array(known))
+        for batch in _kept_places(table, 2)(batches):
             for lo, part in slices(batch.column(1)):
                 h, rows = shingle_sets(part, words)
                 cuts = np.searchsorted(rows, np.arange(len(part) + 1))
@@ -180,9 +195,8 @@ def _sets_of(documents: DataFrame, ids: DataFrame, words: int) -> DataFrame:
                      pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(h.view(np.int64)))],
                     names=["id", "shingles"])
 
-    at = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - FILTER_LOG2)
-    return kept(documents.select("doc_id", "text", at.alias("at")).mapInArrow(collect, "id long, shingles array<long>")
-                .dropDuplicates(["id"]))
+    return kept(documents.select("doc_id", "text", chosen.place("doc_id"))
+                .mapInArrow(collect, "id long, shingles array<long>"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -218,8 +232,14 @@ def similar_components(documents: DataFrame, words: int = 5, percent: int = 80)
              .where("n > 1"))
     copies = kept(profiles.join(first, ["one", "two", "size"]).where("doc_id != first").select("doc_id", "first"))
 
+    # Most shingles are listed once and link nothing: they are counted, and then left out.
+    repeated = kept(profiles.select(F.explode("keys").alias("id")).groupBy("id").agg(F.count("*").alias("n"))
+                    .where("n > 1").select("id"))
+    chosen = _Filter(repeated)
     listed = profiles.select("doc_id", F.col("size").cast("int").alias("size"), "listed", F.posexplode("keys").alias("pos", "key"))
-    listed = listed.withColumn("pos", F.when(F.col("pos") < F.col("listed"), F.col("pos")).otherwise(-1)).drop("listed")
+    listed = listed.select("doc_id", "size", F.when(F.col("pos") < F.col("listed"), F.col("pos")).otherwise(-1).alias("pos"),
+                           "key", chosen.place("key").alias("at"))
+    listed = kept(listed.mapInArrow(_kept_places(chosen.table, 4), listed.schema).drop("at"))
     heads = (listed.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("pos", "doc_id", "size")).alias("head"))
              .where("n > 1").drop("n"))
     shared = kept(listed.join(heads, "key").join(copies, "doc_id", "left_anti"))
