@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import language_models, mixture, secret_scan, shingle_join, toxicity
+from . import language_models, mixture, piece_sampling, secret_scan, shingle_join, toxicity
 from .tables import corpus_table
 
 #: The web crawl among the sources; the others are curated.
@@ -55,3 +57,10 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents whose four-word shingles are at least 85 % alike."""
     return shingle_join.similar_components(corpus_table(spark, root, "documents"), words=4, percent=85)
+
+
+def sample_pieces(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Two distinct segmentations of every document into pieces; ``tokenizers`` defaults to TOKENIZER_DIR."""
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_sampling.sample_segmentations(
+        corpus_table(spark, root, "documents").select("doc_id", "text"), model).drop("text")

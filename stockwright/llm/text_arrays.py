@@ -65,13 +65,16 @@ def _byte_codes(separators: bytes) -> np.ndarray:
     return codes
 
 
-def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of ``codes[start:end]`` for every span, from one running sum."""
-    size = 1 << max(20, int(len(codes)).bit_length())
-    power, inverse = _powers(size)
-    sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * power[:len(codes)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+class SpanHashes:
+    """64-bit hashes of any spans of a code array, from one running sum; equal spans hash alike anywhere."""
+
+    def __init__(self, codes: np.ndarray):
+        power, self._inverse = _powers(1 << max(20, int(len(codes)).bit_length()))
+        self._sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * power[:len(codes)], out=self._sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self._sums[ends] - self._sums[starts]) * self._inverse[starts] + (ends - starts).astype(np.uint64))
 
 
 def word_hashes(part: pa.Array, separators: bytes = WHITE_SPACE,
@@ -90,7 +93,7 @@ def word_hashes(part: pa.Array, separators: bytes = WHITE_SPACE,
     ends = np.flatnonzero(inside & ~after) + 1
     if first_bytes:
         ends = np.minimum(ends, starts + first_bytes)
-    return span_hashes(codes, starts, ends), np.searchsorted(offsets, starts, side="right") - 1
+    return SpanHashes(codes)(starts, ends), np.searchsorted(offsets, starts, side="right") - 1
 
 
 def code_points(part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
