@@ -24,11 +24,16 @@ from .text_arrays import SpanHashes, code_points, mixed, slices
 
 SPACE = 0x2581
 _TOP = 1 << 62
+#: Log-probability of a path's beginning behind which leaving it is never scored.
+FAR = -150.0
 
 
 @dataclass
 class Vocabulary:
-    """Pieces as sorted hashes, with their ids and log-weights; bytes spell what no piece covers."""
+    """The beginnings of all pieces as sorted hashes; where one is a whole piece, its id and log-weight.
+
+    Bytes spell what no piece covers.
+    """
 
     hashes: np.ndarray
     ids: np.ndarray
@@ -54,10 +59,17 @@ class Vocabulary:
         ranks = np.array([min(-model.get_score(i), len(every)) for i in plain])
         codes = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32)
         size = np.array([len(p) for p in pieces])
-        ends = np.cumsum(size)
-        hashes = SpanHashes(codes.astype(np.uint64) + np.uint64(1))(ends - size, ends)
-        order = np.argsort(hashes)
-        return cls(hashes[order], np.array(plain)[order], -smoothing * np.log(2 + ranks[order]), int(size.max()),
+        starts = np.cumsum(size) - size
+        piece = np.repeat(np.arange(len(pieces)), size)
+        length = np.arange(len(codes)) - starts[piece] + 1
+        every_beginning = SpanHashes(codes.astype(np.uint64) + np.uint64(1))(starts[piece], starts[piece] + length)
+        whole = length == size[piece]
+        # A beginning that is a piece itself comes first among its copies, and so is the one kept.
+        order = np.lexsort((~whole, every_beginning))
+        hashes, first = np.unique(every_beginning[order], return_index=True)
+        piece, whole = piece[order][first], whole[order][first]
+        return cls(hashes, np.where(whole, np.array(plain)[piece], -1).astype(np.int32),
+                   np.where(whole, -smoothing * np.log(2 + ranks[piece]), -np.inf), int(size.max()),
                    used[0] if used else model.unk_id(), -smoothing * np.log(2.0 + len(every)))
 
 
@@ -66,6 +78,7 @@ class _Paths:
     """One segmentation per text: its steps in order, and the best score of what leaves it at each."""
 
     word: np.ndarray
+    nth: np.ndarray
     place: np.ndarray
     length: np.ndarray
     before: np.ndarray
@@ -103,15 +116,21 @@ class Lattices:
     def _weigh(self, v: Vocabulary, end: np.ndarray) -> None:
         n, at = len(self.codes), np.arange(len(self.codes))
         spans = SpanHashes(self.codes)
-        weight = np.full((n, v.longest), -np.inf)
+        weight = np.full((n, v.longest), -np.inf, np.float32)
         self.ids = np.full((n, v.longest), -1, np.int32)
+        here, width = at, 1
         for k in range(1, v.longest + 1):
-            here = at[at + k <= end]
+            here = here[here + k <= end[here]]
             h = spans(here, here + k)
             i = np.searchsorted(v.hashes, h)
             i[i == len(v.hashes)] = 0
             known = v.hashes[i] == h
-            weight[here[known], k - 1], self.ids[here[known], k - 1] = v.weights[i[known]], v.ids[i[known]]
+            here, i = here[known], i[known]
+            if not len(here):
+                break
+            weight[here, k - 1], self.ids[here, k - 1] = v.weights[i], v.ids[i]
+            width = k
+        weight, self.ids = weight[:, :width], self.ids[:, :width]
         spelled = self.ids[:, 0] < 0
         points = self.codes - np.uint64(1)
         self.bytes = 1 + (points > 0x7F).astype(np.int64) + (points > 0x7FF) + (points > 0xFFFF)
@@ -119,18 +138,22 @@ class Lattices:
         self.first_byte = v.first_byte
         # Total weight of all paths from each place to its word's end, from the ends backwards.
         left = end - at
-        order, total = np.argsort(left, kind="stable"), np.zeros(n + v.longest)
-        cuts, steps = np.cumsum(np.bincount(left)) if n else [], np.arange(1, v.longest + 1)
-        self.chance = np.zeros((n, v.longest))
+        order, total = np.argsort(left.astype(np.int16) if n and left.max() < 32768 else left, kind="stable"), np.zeros(n + width)
+        cuts, steps = np.cumsum(np.bincount(left)) if n else [], np.arange(1, width + 1)
+        self.chance = np.zeros((n, width), np.float32)
         for r in range(1, len(cuts)):
             here = order[cuts[r - 1]:cuts[r]]
-            ahead = here[:, None] + steps
-            paths = weight[here] + np.where(steps < r, total[ahead], 0.0)
+            near = min(r, width)
+            paths = total[here[:, None] + steps[:near]]
+            if r == near:
+                paths[:, -1] = 0
+            paths += weight[here, :near]
             top = paths.max(axis=1)
             p = np.exp(paths - top[:, None])
             whole = p.sum(axis=1)
             total[here] = top + np.log(whole)
-            self.chance[here] = p / whole[:, None]
+            self.chance[here, :near] = p / whole[:, None]
+        self.upto = np.cumsum(self.chance, axis=1)
 
     def _uniform(self, word: np.ndarray, place: np.ndarray, draw: int) -> np.ndarray:
         """Numbers in (0, 1) for places of words, the same wherever the text stands."""
@@ -141,65 +164,73 @@ class Lattices:
         return ((h >> np.uint64(12)).astype(float) + 0.5) / (1 << 52)
 
     def _choose(self, place: np.ndarray, u: np.ndarray, taken: np.ndarray | None = None) -> np.ndarray:
-        p = self.chance[place]
-        if taken is not None:
-            p = np.where(self._bits(taken), 0.0, p)
-        upto = np.cumsum(p, axis=1)
-        return np.minimum((u * upto[:, -1])[:, None] >= upto, True).sum(axis=1).clip(max=p.shape[1] - 1) + 1
+        """Length of a piece at each place, drawn by its chance among those not taken."""
+        upto = (self.upto[place] if taken is None else
+                np.cumsum(np.where(self._bits(taken), 0, self.chance[place]), axis=1))
+        return 1 + np.argmax(upto > (u * upto[:, -1])[:, None], axis=1)
 
     def _bits(self, taken: np.ndarray) -> np.ndarray:
         return (taken[:, None] >> np.arange(self.chance.shape[1])) & 1 == 1
 
-    def _walk(self, word: np.ndarray, place: np.ndarray, draw: int) -> list[np.ndarray]:
-        """Samples the rest of each word from the given place; steps as word, place and length."""
+    def _walk(self, word: np.ndarray, nth: np.ndarray | int, place: np.ndarray, draw: int) -> list[np.ndarray]:
+        """Samples the rest of each word from its ``nth`` step on: steps as word, number, place and length."""
         steps = []
-        end = self.end[self.kind[word]]
-        while len(word):
-            word, place, end = (x[place < end] for x in (word, place, end))
+        end, nth = self.end[self.kind[word]], np.zeros(len(word), np.int64) + nth
+        while True:
+            more = place < end
+            if not more.all():
+                word, nth, place, end = word[more], nth[more], place[more], end[more]
+            if not len(word):
+                break
             length = self._choose(place, self._uniform(word, place, draw))
-            steps.append((word, place, length))
-            place = place + length
-        return [np.concatenate(x) for x in zip(*steps, strict=True)] if steps else [np.zeros(0, np.int64)] * 3
+            steps.append((word, nth, place, length))
+            place, nth = place + length, nth + 1
+        return [np.concatenate(x) for x in zip(*steps, strict=True)] if steps else [np.zeros(0, np.int64)] * 4
 
     def _score(self, p: _Paths, fresh: np.ndarray, best: np.ndarray, draw: int) -> None:
-        """Noisy best scores of all that leaves the paths at their ``fresh`` steps, each below its text's ``best``."""
+        """Noisy best scores of all that leaves the paths at their ``fresh`` steps, each below its text's ``best``.
+
+        The noise has 52 bits and stays within 40, so steps behind ``FAR`` cannot come out best.
+        """
+        fresh = fresh[p.before[fresh] > FAR]
         word, place, row = p.word[fresh], p.place[fresh], self.row[p.word[fresh]]
         mass = np.where(self._bits(p.taken[fresh]), 0.0, self.chance[place]).sum(axis=1)
         with np.errstate(divide="ignore"):
             free = p.before[fresh] + np.log(mass) - np.log(-np.log(self._uniform(word, place, draw)))
         p.leaving[fresh] = -np.logaddexp(-best[row], -free)
 
-    def _paths(self, word: np.ndarray, place: np.ndarray, length: np.ndarray) -> tuple[_Paths, np.ndarray]:
-        order = np.lexsort((place, word))
-        word, place, length = word[order], place[order], length[order]
-        step = np.log(self.chance[place, length - 1])
-        upto = np.cumsum(step)
-        starts = np.searchsorted(self.row[word], np.arange(self.texts))
-        base = np.append(0.0, upto)[starts]
-        total = np.append(0.0, upto)[np.append(starts[1:], len(word))] - base
-        before = upto - step - base[self.row[word]]
-        return _Paths(word, place, length, before, np.int64(1) << (length - 1), np.full(len(word), -np.inf)), total
+    def _paths(self, word: np.ndarray, nth: np.ndarray, place: np.ndarray, length: np.ndarray) -> tuple[_Paths, np.ndarray]:
+        count = np.bincount(word, minlength=len(self.row))
+        at = (np.cumsum(count) - count)[word] + nth
+        order = np.empty(len(at), np.int64)
+        order[at] = np.arange(len(at))
+        word, nth, place, length = word[order], nth[order], place[order], length[order]
+        upto = np.append(0.0, np.cumsum(np.log(self.chance[place, length - 1], dtype=float)))
+        starts = np.append(0, np.cumsum(count))[np.append(self.first, len(self.row))]
+        before = upto[:-1] - np.repeat(upto[starts[:-1]], np.diff(starts))
+        return (_Paths(word, nth, place, length, before, np.int64(1) << (length - 1), np.full(len(word), -np.inf)),
+                upto[starts[1:]] - upto[starts[:-1]])
 
     def sample(self, k: int) -> tuple[list[tuple[_Paths, np.ndarray, np.ndarray]], np.ndarray]:
         """Up to ``k`` segmentations per text: paths, the texts that have one, log-probabilities; and the next score."""
-        every = np.arange(self.texts)
         words = np.arange(len(self.row))
         u = ((mixed(self.noise + np.uint64(_TOP)) >> np.uint64(12)).astype(float) + 0.5) / (1 << 52)
         best = -np.log(-np.log(u))
-        paths, total = self._paths(*self._walk(words, self.begin[self.kind], 0))
+        paths, total = self._paths(*self._walk(words, 0, self.begin[self.kind], 0))
         self._score(paths, np.arange(len(paths.word)), best, 1)
         found = [(paths, np.ones(self.texts, bool), total)]
         for j in range(1, k + 1):
             # Of each text, the step of any path where the best remaining segmentation leaves it.
             top, source, step = np.full(self.texts, -np.inf), np.zeros(self.texts, int), np.zeros(self.texts, int)
             for i, (p, _, _) in enumerate(found):
-                order = np.lexsort((p.leaving, self.row[p.word]))
-                last = np.searchsorted(self.row[p.word][order], every, side="right") - 1
-                own = (last >= 0) & (np.bincount(self.row[p.word], minlength=self.texts) > 0)
-                at = order[last] if len(order) else last
-                better = own.copy()
-                better[own] = p.leaving[at[own]] > top[own]
-                top[better], source[better], step[better] = p.leaving[at[better]], i, at[better]
+                near = np.flatnonzero(p.leaving > -np.inf)
+                near = near[np.lexsort((p.leaving[near], self.row[p.word[near]]))]
+                rows = self.row[p.word[near]]
+                last = near[np.append(rows[1:] != rows[:-1], True)] if len(near) else near
+                rows = self.row[p.word[last]]
+                better = p.leaving[last] > top[rows]
+                rows, last = rows[better], last[better]
+                top[rows], source[rows], step[rows] = p.leaving[last], i, last
             if j == k:
                 return found, top
             live = top > -np.inf
@@ -214,14 +245,14 @@ class Lattices:
                 turn = np.full(self.texts, -1)
                 turn[rows] = at
                 kept = np.flatnonzero(np.arange(len(p.word)) < turn[self.row[p.word]])
-                steps += [(p.word[kept], p.place[kept], p.length[kept]), (word, place, length),
-                          self._walk(word, place + length, 4 * j)]
+                steps += [(p.word[kept], p.nth[kept], p.place[kept], p.length[kept]), (word, p.nth[at], place, length),
+                          self._walk(word, p.nth[at] + 1, place + length, 4 * j)]
                 turns.append((rows, word, place))
             rows, word, place = (np.concatenate(x) for x in zip(*turns, strict=True))
             turn_word, turn_place = np.full(self.texts, _TOP), np.full(self.texts, -1)
             turn_word[rows], turn_place[rows] = word, place
             after = words[words > turn_word[self.row]]
-            steps.append(self._walk(after, self.begin[self.kind[after]], 4 * j))
+            steps.append(self._walk(after, 0, self.begin[self.kind[after]], 4 * j))
             paths, total = self._paths(*(np.concatenate(x) for x in zip(*steps, strict=True)))
             # What left the older path before the turn still belongs to it.
             own = turn_word[self.row[paths.word]]
