@@ -138,8 +138,10 @@ def _profiles(weights: np.ndarray, boundary: int, words: int, percent: int):
                     keys.append(light[cuts[r] - listed[r]:cuts[r]])
                     if small[r]:
                         own = h[start[r]:start[r] + n[r]]
-                        subsets = [own.sum() - own[list(gone)].sum() + np.uint64(n[r] - k)
-                                   for k in range(n[r] - least[r] + 1) for gone in combinations(range(n[r]), k)]
+                        gone = [(k, sum(int(own[i]) for i in some_of)) for k in range(n[r] - least[r] + 1)
+                                for some_of in combinations(range(n[r]), k)]
+                        whole = sum(map(int, own)) + int(n[r])
+                        subsets = [(whole - lost - k) % (1 << 64) for k, lost in gone]
                         keys.append(mixed(np.array(subsets, np.uint64) ^ _RADIX))
                         count[r] += len(subsets)
                 flat = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
@@ -199,13 +201,15 @@ def _sets_of(documents: DataFrame, ids: DataFrame, words: int) -> DataFrame:
                 .mapInArrow(collect, "id long, shingles array<long>"))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets really are similar, as edges."""
+    pairs = kept(pairs)
+    sets = _sets_of(documents, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), words)
     both = F.size(F.array_intersect("one", "two"))
-    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("two")), "b")
-            .where(100 * both >= percent * (F.size("one") + F.size("two") - both))
-            .select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    return kept(pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
+                .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("two")), "b")
+                .where(100 * both >= percent * (F.size("one") + F.size("two") - both))
+                .select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
 def _possible(percent: int) -> Column:
@@ -250,8 +254,7 @@ def similar_components(documents: DataFrame, words: int = 5, percent: int = 80)
                  .where("a != b").where(_possible(percent)).select("a", "b").distinct()
                  .join(copies.select(F.col("doc_id").alias("b"), "first"), "b", "left")
                  .select("a", F.coalesce("first", "b").alias("b")).where("a != b").distinct())
-    sets = _sets_of(documents, shared.select(F.col("doc_id").alias("id")), words)
-    near = kept(_similar(with_head, sets, percent))
+    near = _similar(with_head, documents, words, percent)
     known = components(near)
 
     # Shingles of a text that no other text lists cannot be shared with one that is at most as light.
@@ -264,7 +267,7 @@ def similar_components(documents: DataFrame, words: int = 5, percent: int = 80)
                                 apart.alias(f"{side}_apart")) for side in "ab")
     across = (a.join(b, "key").where("a_doc_id < b_doc_id and a_component != b_component").where(_possible(percent))
               .select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct())
-    more = _similar(across, sets, percent)
+    more = _similar(across, documents, words, percent)
     links = near.unionByName(more).unionByName(copies.select(F.col("doc_id").alias("src"), F.col("first").alias("dst")))
     found = components(links)
     return (profiles.select("doc_id", F.col("size").alias("n_shingles"))
