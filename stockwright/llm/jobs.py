@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import language_models, mixture, piece_sampling, secret_scan, shingle_join, toxicity
+from . import (disclosure, language_models, mixture, page_wrappers, phrase_fingerprints, piece_sampling, secret_scan,
+               shingle_join, toxicity, vector_search)
 from .tables import corpus_table
 
 #: The web crawl among the sources; the others are curated.
@@ -64,3 +65,27 @@ def sample_pieces(spark: SparkSession, root: str, tokenizers: str | None = None)
     model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return piece_sampling.sample_segmentations(
         corpus_table(spark, root, "documents").select("doc_id", "text"), model).drop("text")
+
+
+def extract_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page."""
+    return page_wrappers.extract_main_text(corpus_table(spark, root, "pages").select("page_id", "url", "html"))
+
+
+def search_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth one."""
+    vectors = corpus_table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return vector_search.nearest(vectors, F.col("id") % 100 == 0).withColumnRenamed("id", "vec_id")
+
+
+def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Phrase fingerprints of every document, its edited text and its successor."""
+    return phrase_fingerprints.fingerprint_documents(corpus_table(spark, root, "documents"))
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document, and the words that reveal it."""
+    found = disclosure.find_personal_data(corpus_table(spark, root, "documents"))
+    counts = [disclosure.counted("base", kind).alias(f"n_{kind}") for kind in disclosure.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(disclosure.spelled("base"), 256).alias("base_sha256"),
+                        disclosure.spelled("spans").alias("spans"))
