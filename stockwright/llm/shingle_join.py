@@ -243,28 +243,29 @@ def similar_components(documents: DataFrame, words: int = 5, percent: int = 80)
     listed = profiles.select("doc_id", F.col("size").cast("int").alias("size"), "listed", F.posexplode("keys").alias("pos", "key"))
     listed = listed.select("doc_id", "size", F.when(F.col("pos") < F.col("listed"), F.col("pos")).otherwise(-1).alias("pos"),
                            "key", chosen.place("key").alias("at"))
-    listed = kept(listed.mapInArrow(_kept_places(chosen.table, 4), listed.schema).drop("at"))
+    listed = kept(listed.mapInArrow(_kept_places(chosen.table, 4), listed.schema).drop("at")
+                  .join(copies, "doc_id", "left_anti"))
     heads = (listed.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("pos", "doc_id", "size")).alias("head"))
              .where("n > 1").drop("n"))
-    shared = kept(listed.join(heads, "key").join(copies, "doc_id", "left_anti"))
-    apart = F.greatest("pos", F.lit(0))
-    with_head = (shared.select(F.col("doc_id").alias("a"), F.col("size").alias("a_size"), apart.alias("a_apart"),
+    shared = listed.join(heads, "key")
+    # Listed shingles that no other text lists are not shared with any similar one.
+    alone = (shared.where("pos >= 0").groupBy("doc_id").agg(F.count("*").alias("met"))
+             .join(profiles.select("doc_id", "listed"), "doc_id").select("doc_id", (F.col("listed") - F.col("met")).alias("alone")))
+    shared = kept(shared.join(kept(alone), "doc_id", "left").withColumn(
+        "apart", F.greatest("pos", F.coalesce("alone", F.lit(0)), F.lit(0)).cast("int")).drop("pos", "alone"))
+    with_head = (shared.select(F.col("doc_id").alias("a"), F.col("size").alias("a_size"), F.col("apart").alias("a_apart"),
                                F.col("head.doc_id").alias("b"), F.col("head.size").alias("b_size"),
                                F.greatest("head.pos", F.lit(0)).alias("b_apart"))
-                 .where("a != b").where(_possible(percent)).select("a", "b").distinct()
-                 .join(copies.select(F.col("doc_id").alias("b"), "first"), "b", "left")
-                 .select("a", F.coalesce("first", "b").alias("b")).where("a != b").distinct())
+                 .where("a != b").where(_possible(percent)).select("a", "b").distinct())
     near = _similar(with_head, documents, words, percent)
     known = components(near)
 
-    # Shingles of a text that no other text lists cannot be shared with one that is at most as light.
     members = (shared.join(known, shared["doc_id"] == known["node"], "left")
-               .select("key", "doc_id", "size", "pos", F.coalesce("component", "doc_id").alias("component")))
+               .select("key", "doc_id", "size", "apart", F.coalesce("component", "doc_id").alias("component")))
     mixed_lists = (members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low != high").select("key"))
     open_members = kept(members.join(mixed_lists, "key"))
-    a, b = (open_members.select("key", *(F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "size", "component")),
-                                apart.alias(f"{side}_apart")) for side in "ab")
+    a, b = (open_members.select("key", *(F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "size", "apart", "component"))) for side in "ab")
     across = (a.join(b, "key").where("a_doc_id < b_doc_id and a_component != b_component").where(_possible(percent))
               .select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct())
     more = _similar(across, documents, words, percent)
