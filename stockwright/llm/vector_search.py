@@ -65,19 +65,17 @@ class Index:
     def __init__(self, codes: np.ndarray):
         self.codes, self.tables = codes, []
         for column in codes.T:
-            values, row = np.unique(column, return_inverse=True)
-            self.tables.append((values, np.argsort(row, kind="stable"), np.append(0, np.cumsum(np.bincount(row)))))
+            self.tables.append(np.unique(column, return_inverse=True))
 
     def within(self, code: np.ndarray, radius: int, least: int) -> np.ndarray:
         """Every row within ``radius``; the radius grows until ``least`` rows, or all, are found."""
         while True:
             share, over = divmod(radius, len(self.tables))
             found = np.zeros(len(self.codes), bool)
-            for i, (values, rows, cuts) in enumerate(self.tables):
+            for i, (values, entry) in enumerate(self.tables):
                 # If the first substrings all differ by more than their share, the others cannot all exceed theirs.
                 reach = share if i <= over else share - 1
-                for v in np.flatnonzero(np.bitwise_count(values ^ code[i]) <= reach):
-                    found[rows[cuts[v]:cuts[v + 1]]] = True
+                found |= (np.bitwise_count(values ^ code[i]) <= reach)[entry]
             rows = np.flatnonzero(found)
             rows = rows[np.bitwise_count(self.codes[rows] ^ code).sum(axis=1) <= radius]
             if len(rows) >= min(least, len(self.codes)):
