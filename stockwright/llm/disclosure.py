@@ -82,9 +82,13 @@ def revealing_terms(found: DataFrame, documents: DataFrame, threshold: float, su
     """
     each = found.select("doc_id", "text", F.explode("base").alias("s"))
     # A blank in place of the value; words cut off at the window's ends are left out.
-    beside = F.concat(F.regexp_replace(F.substring(F.col("text"), F.greatest(F.lit(1), F.col("s.start") + 1 - CONTEXT_CHARACTERS),
-                                                   F.least(F.col("s.start"), F.lit(CONTEXT_CHARACTERS))), r"^\p{L}+", ""), F.lit(" "),
-                      F.regexp_replace(F.substring(F.col("text"), F.col("s.end") + 1, F.lit(CONTEXT_CHARACTERS)), r"\p{L}+$", ""))
+    text, start, end = F.col("text"), F.col("s.start"), F.col("s.end")
+    before = F.when(start > CONTEXT_CHARACTERS, F.regexp_replace(
+        F.substring(text, start + 1 - CONTEXT_CHARACTERS, F.lit(CONTEXT_CHARACTERS)), r"^\p{L}+", "")).otherwise(
+        F.substring(text, F.lit(1), start))
+    after = F.substring(text, end + 1, F.lit(CONTEXT_CHARACTERS))
+    after = F.when(F.length(text) > end + CONTEXT_CHARACTERS, F.regexp_replace(after, r"\p{L}+$", "")).otherwise(after)
+    beside = F.concat(before, F.lit(" "), after)
     near = kept(each.select("doc_id", F.col("s.value").alias("value"), F.array_distinct(_words(beside)).alias("terms"))
                 .withColumn("surroundings", F.xxhash64(F.concat_ws(" ", "terms"))))
     values = near.groupBy("value").agg(F.count("*").alias("value_n"))

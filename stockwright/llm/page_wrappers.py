@@ -122,7 +122,14 @@ def align(wrapper: list, other: list) -> list:
         if kind == "equal":
             out += wrapper[a:b]
             continue
-        for group in (wrapper[a:b], other[c:d]):
+        groups = [wrapper[a:b], other[c:d]]
+        for x, y in (groups, groups[::-1]):
+            if x and x[0][0] == "+" and y[:len(x[0]) - 1] == x[0][1:]:
+                # One copy of a repeated group is a repetition, too.
+                out.append(x[0])
+                groups = [x[1:], y[len(x[0]) - 1:]]
+                break
+        for group in groups:
             plain = group[0][1:] if len(group) == 1 and group[0][0] == "?" else group
             # Something that may also repeat here is a repetition, not one more option.
             if plain and ["?", *plain] not in out[-2:] and out[-1:] != [["+", *plain]]:
