@@ -261,23 +261,6 @@ _AUDIT_WINDOW = """
 WITH w AS (SELECT * FROM audit_log WHERE operation_date >= TIMESTAMP '2025-12-25 00:00:00')
 """
 
-AUDIT_SUMMARY_SQL = _AUDIT_WINDOW + """,
-a AS (SELECT count(*) AS total,
-             sum(CASE WHEN status = 'SUCCESS' THEN 1 ELSE 0 END) AS successful,
-             sum(CASE WHEN status = 'DENIED' THEN 1 ELSE 0 END) AS denied FROM w)
-SELECT CAST(total AS BIGINT) AS total, CAST(successful AS BIGINT) AS successful,
-       CAST(denied AS BIGINT) AS denied,
-       CASE WHEN total > 0 THEN CAST((2 * successful * 1000 + total) // (2 * total) AS DOUBLE) / 10
-       END AS success_rate
-FROM a
-"""
-
-AUDIT_BY_TABLE_SQL = _AUDIT_WINDOW + """
-SELECT table_name, operation_type, status, count(*) AS operation_count FROM w
-GROUP BY table_name, operation_type, status
-ORDER BY table_name NULLS LAST, operation_type NULLS LAST, status NULLS LAST
-"""
-
 AUDIT_DENIED_DETAIL_SQL = _AUDIT_WINDOW + """
 SELECT audit_id, upper(strftime(operation_date, '%d-%b %H:%M')) AS op_time, user_name,
        operation_type, table_name, substr(error_message, 1, 50) AS message

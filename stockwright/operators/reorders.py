@@ -48,11 +48,14 @@ def active_order_resources(reorders: DataFrame) -> DataFrame:
 
 
 def order_quantity(q: Column, threshold: Column, fallback: bool = True) -> Column:
-    """The sized quantity, or twice the threshold when sizing gives nothing."""
+    """The sized quantity, or twice the threshold when sizing gives nothing.
+
+    Null if it is too large for an order, so that one such order stops no others.
+    """
     if not fallback:
-        return q.cast("decimal(10,2)")
-    return F.when(q > 0, q.cast("decimal(10,2)")).otherwise(
-        (threshold * 2).cast("decimal(10,2)"))
+        return q.try_cast("decimal(10,2)")
+    return F.when(q > 0, q.try_cast("decimal(10,2)")).otherwise(
+        (threshold * 2).try_cast("decimal(10,2)"))
 
 
 def _sized(resources: DataFrame, usage_log: DataFrame, as_of) -> DataFrame:
@@ -103,7 +106,7 @@ def request_reorders_unchecked(reorder_requests: DataFrame, resources: DataFrame
     df = req.join(res, "res_id", "inner")
     return df.select(
         "request_id", "res_id",
-        F.col("_q").cast("decimal(10,2)").alias("quantity"),
+        F.col("_q").try_cast("decimal(10,2)").alias("quantity"),
         F.lit("Pending").alias("status"),
         F.col("requested_at").alias("order_date"),
         "approved_by",

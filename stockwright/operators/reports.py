@@ -173,3 +173,25 @@ SELECT p.*, CASE WHEN m.mt <> 0 THEN CAST(p.total_used AS DOUBLE) / CAST(m.mt AS
          AS share_of_month
 FROM p JOIN m ON p.month = m.month ORDER BY month, total_used DESC, department
 """
+
+
+FILLER_QUANTITY = "99999999.99"
+
+
+def consumption_cost(usage_log: DataFrame, resources: DataFrame) -> DataFrame:
+    """Cost of consumption per month, category and department, at today's unit prices.
+
+    Rows without a known price, without a positive quantity or with the column's
+    largest value, a filler, cannot be costed; they are counted apart.
+    """
+    usage = usage_log.select("log_id", "res_id", "date_used", "quantity_used", "department").dropDuplicates(["log_id"])
+    rows = usage.join(resources.select("res_id", "category", "unit_price"), "res_id", "left")
+    department = F.lower(F.trim("department"))
+    costed = F.coalesce((F.col("unit_price") > 0) & (F.col("quantity_used") > 0)
+                        & (F.col("quantity_used") != F.lit(FILLER_QUANTITY).cast("decimal(10,2)")), F.lit(False))
+    cost = F.when(costed, F.col("quantity_used") * F.col("unit_price"))
+    return (rows.groupBy(F.trunc("date_used", "month").alias("month"), "category",
+                         F.when(department != "", department).alias("department"))
+            .agg(F.count("*").alias("usage_rows"),
+                 F.coalesce(F.sum(cost), F.lit(0)).cast("decimal(31,4)").alias("cost"),
+                 F.count_if(~costed).alias("uncosted_rows")))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import reports
 from ..operators import audit, changes, ledger, policy, quality, reorders
 from ..sources.store import Store
 
@@ -246,3 +247,9 @@ def reorder_point_advice(spark, store_dir, as_of=None):
     from ..operators import analytics
     s = Store(spark, store_dir)
     return analytics.reorder_point_advice(s.resources, s.usage_log, as_of)
+
+
+def consumption_cost_report(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Cost of consumption per month, category and department, for the finance department."""
+    s = Store(spark, store_dir)
+    return reports.consumption_cost(s.usage_log, s.resources)

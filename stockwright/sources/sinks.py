@@ -45,7 +45,7 @@ def job_dir(spark: SparkSession, job: str, store_dir: str, out_dir: str | None =
     """The output folder of ``job`` for the store at ``store_dir``."""
     if out_dir:
         return out_dir
-    token = hashlib.sha1(os.path.abspath(store_dir).encode()).hexdigest()[:12]
+    token = hashlib.sha1(store_dir.rstrip("/").encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "stockwright", f"layout{LAYOUT_VERSION}", job, token)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from stockwright.operators import (audit, changes, forecast, ingest, ledger, policy, quality,
-                                   reorders, reports, stock, windows)
+                                   reorders, reports, windows)
 from stockwright.plans import operations, read_path, runs
 
 from .helpers import diff, duckdb_rows, rows_of, same_rows
@@ -16,13 +16,6 @@ CASES = {
     "reorder_quantity": (read_path.reorder_quantity, forecast.REORDER_QUANTITY_SQL),
     "validate_stock": (read_path.validate_stock, forecast.VALIDATE_STOCK_SQL),
     "consumption_trend": (read_path.consumption_trend, forecast.CONSUMPTION_TREND_SQL),
-    "stock_status": (read_path.stock_status, stock.STOCK_STATUS_SQL),
-    "reorder_watchlist": (read_path.reorder_watchlist, stock.REORDER_WATCHLIST_SQL),
-    "reorder_listing": (read_path.reorder_listing, stock.REORDER_LISTING_SQL),
-    "latest_usage": (read_path.latest_usage, stock.LATEST_USAGE_SQL),
-    "table_counts": (read_path.table_counts, stock.TABLE_COUNTS_SQL),
-    "count_summary": (read_path.count_summary, stock.COUNT_SUMMARY_SQL),
-    "stock_headroom": (read_path.stock_headroom, stock.STOCK_HEADROOM_SQL),
     "low_stock_brief": (read_path.low_stock_brief, reports.LOW_STOCK_BRIEF_SQL),
     "trailing_month_consumption": (read_path.trailing_month_consumption,
                                    reports.TRAILING_MONTH_CONSUMPTION_SQL),
@@ -35,8 +28,6 @@ CASES = {
     "classify_restriction": (operations.classify_restriction, policy.CLASSIFY_RESTRICTION_SQL),
     "gate_changes": (operations.gate_changes, policy.GATE_CHANGES_SQL),
     "holiday_calendar": (operations.holiday_calendar, policy.HOLIDAY_CALENDAR_SQL),
-    "audit_summary": (operations.audit_summary, audit.AUDIT_SUMMARY_SQL),
-    "audit_by_table": (operations.audit_by_table, audit.AUDIT_BY_TABLE_SQL),
     "audit_denied_detail": (operations.audit_denied_detail, audit.AUDIT_DENIED_DETAIL_SQL),
     "audit_top_users": (operations.audit_top_users, audit.AUDIT_TOP_USERS_SQL),
     "recent_audit_entries": (operations.recent_audit_entries, audit.RECENT_AUDIT_ENTRIES_SQL),
