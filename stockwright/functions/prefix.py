@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .timefn import epoch_seconds
+
 
 def blocked_running_sum(df: DataFrame, keys: list[str], block: Column, order: list,
                         value: Column, out: str, frame: str = "rows") -> DataFrame:
@@ -71,9 +73,8 @@ BLOCK_SECONDS = 3600
 def time_block(col, seconds: int = BLOCK_SECONDS) -> Column:
     """A block number that grows with a ``timestamp_ntz``: whole hours since 1970.
 
-    Computed from epoch microseconds, so it is monotone in the timestamp
+    Computed from epoch seconds, so it is monotone in the timestamp
     whatever the session time zone; an hour keeps a busy resource's blocks
     small while the table of blocks stays tiny.
     """
-    from .timefn import epoch_micros
-    return F.call_function("div", epoch_micros(col), F.lit(seconds * 1_000_000))
+    return F.floor(epoch_seconds(col) / seconds)

@@ -59,27 +59,32 @@ def month_bounds(year: int, month: int) -> tuple[datetime, datetime]:
     return start, end
 
 
-def dd_mon_hhmi(col: Column | str) -> Column:
-    """``DD-MON HH24:MI`` with an upper-case English month (05-DEC 14:03)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.upper(F.date_format(c, "dd-MMM HH:mm"))
+MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 
 
-EPOCH = "1970-01-01 00:00:00"
+def dd_mon_hhmi(col: str) -> Column:
+    """``DD-MON HH24:MI`` with an upper-case English month (05-DEC 14:03).
+
+    Cut from the timestamp's text: formatting functions would shift times that the
+    session's zone skips in spring.
+    """
+    text = F.col(col).cast("string")
+    month = F.element_at(F.array(*[F.lit(m) for m in MONTHS]), F.month(col))
+    return F.concat(F.substring(text, 9, 2), F.lit("-"), month, F.lit(" "),
+                    F.substring(text, 12, 5))
 
 
-def epoch_micros(col: Column | str) -> Column:
-    """Microseconds since 1970 of a ``timestamp_ntz``, independent of the session zone."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("MICROSECOND", ts_lit(EPOCH), c)
+def iso_seconds(col: str) -> Column:
+    """``YYYY-MM-DD HH:MM:SS`` of a ``timestamp_ntz``, whatever the session zone."""
+    return F.substring(F.col(col).cast("string"), 1, 19)
 
 
-def from_epoch_micros(col: Column | str) -> Column:
-    """The ``timestamp_ntz`` at a number of microseconds since 1970."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_add("MICROSECOND", c, ts_lit(EPOCH))
+def epoch_seconds(col: Column | str) -> Column:
+    """Whole seconds since 1970 of a ``timestamp_ntz``, whatever the session zone."""
+    return (F.unix_date(F.to_date(col)).cast("long") * 86400 + F.hour(col) * 3600
+            + F.minute(col) * 60 + F.second(col))
 
 
 def days_between(start: Column, end: Column) -> Column:
     """Fractional days from ``start`` to ``end`` (both ``timestamp_ntz``)."""
-    return F.timestamp_diff("SECOND", start, end) / 86400.0
+    return (epoch_seconds(end) - epoch_seconds(start)) / 86400.0

@@ -100,11 +100,18 @@ def supplier_scorecard(suppliers: DataFrame, reorders: DataFrame,
 
     An order belongs to its own supplier, or to its resource's supplier when
     it names none.  On-time means delivered no later than expected; lead
-    time is order to delivery in days.  The score rewards on-time delivery
-    and completion and penalises cancellation and slow lead times; suppliers
-    with no orders keep null metrics and rank last.
+    time is order to delivery in days.  The price index is the mean price of
+    the ordered resources relative to their category's mean (1: as dear as the
+    category).  The score rewards on-time delivery, completion, speed and low
+    prices and penalises cancellation; suppliers with no orders keep null
+    metrics and rank last.
     """
-    res = resources.select("res_id", F.col("supplier_id").alias("_rs"), "unit_price")
+    category = F.upper(F.trim("category"))
+    usual = resources.groupBy(category.alias("_cat")).agg(F.avg("unit_price").alias("_usual"))
+    res = resources.withColumn("_cat", category).join(usual, "_cat", "left").select(
+        "res_id", F.col("supplier_id").alias("_rs"), "unit_price",
+        F.when(F.col("_usual") > 0, F.col("unit_price") / F.col("_usual")).cast("double")
+        .alias("_dear"))
     o = reorders.join(res, "res_id", "left").withColumn(
         "_sup", F.coalesce(F.col("supplier_id"), F.col("_rs")))
     delivered = F.col("status") == "Delivered"
@@ -121,7 +128,8 @@ def supplier_scorecard(suppliers: DataFrame, reorders: DataFrame,
                    & F.col("expected_delivery").isNotNull()).alias("_timed"),
         F.avg(F.when(delivered & F.col("actual_delivery").isNotNull(), lead)).alias("avg_lead_days"),
         F.sum(F.when(delivered, F.col("quantity") * F.col("unit_price"))).alias("delivered_value"),
-        F.avg("unit_price").cast("double").alias("avg_unit_price"))
+        F.avg("unit_price").cast("double").alias("avg_unit_price"),
+        F.avg("_dear").alias("price_index"))
     df = suppliers.select("supplier_id", F.col("name").alias("supplier_name")).join(
         agg, "supplier_id", "left")
     on_time_rate = F.when(F.col("_timed") > 0, F.col("on_time") / F.col("_timed"))
@@ -129,8 +137,10 @@ def supplier_scorecard(suppliers: DataFrame, reorders: DataFrame,
     cancel_rate = F.when(F.col("orders") > 0, F.col("cancelled") / F.col("orders"))
     speed = F.when(F.col("avg_lead_days").isNotNull(),
                    1.0 / (1.0 + F.greatest(F.col("avg_lead_days"), F.lit(0.0)) / 7.0))
-    score = (0.4 * F.coalesce(on_time_rate, F.lit(0.0)) + 0.3 * F.coalesce(fill_rate, F.lit(0.0))
-             + 0.2 * F.coalesce(speed, F.lit(0.0)) - 0.1 * F.coalesce(cancel_rate, F.lit(0.0)))
+    cheapness = 1.0 / (1.0 + F.greatest(F.col("price_index"), F.lit(0.0)))
+    parts = [(0.35, on_time_rate), (0.25, fill_rate), (0.15, speed), (0.25, cheapness),
+             (-0.1, cancel_rate)]
+    score = sum(weight * F.coalesce(part, F.lit(0.0)) for weight, part in parts)
     out = df.select(
         "supplier_id", "supplier_name",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
@@ -138,7 +148,7 @@ def supplier_scorecard(suppliers: DataFrame, reorders: DataFrame,
         on_time_rate.alias("on_time_rate"), fill_rate.alias("fill_rate"),
         cancel_rate.alias("cancel_rate"), "avg_lead_days",
         F.col("delivered_value").cast("decimal(30,4)").alias("delivered_value"),
-        "avg_unit_price",
+        "avg_unit_price", "price_index",
         F.when(F.col("orders") > 0, score).alias("score"))
     # Ranked by a distributed sort rather than a global rank window.
     return out.orderBy(F.col("score").desc_nulls_last(), "supplier_id")

@@ -10,17 +10,21 @@ as numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_ratio
-from ..functions.timefn import days_before, dd_mon_hhmi, parse_ts, ts_lit
+from ..functions.timefn import days_before, dd_mon_hhmi, iso_seconds, parse_ts, ts_lit
 from ..sources.schemas import AUDIT_COLUMNS
 from .policy import ALLOWED, DENIED, distinct_changes, judge_changes
 
 SUCCESS = "SUCCESS"
+ERROR = "ERROR"
 JSON_OPTS = {"ignoreNullFields": "false"}
 AUTO_REORDER = "AUTO_REORDER"
+AUTO_REORDER_ERROR = "AUTO_REORDER_ERROR"
 
 # Audit ids are derived from (change_id, kind) in a range of their own: they
 # are the same on every rerun and never meet ids already in the audit log.
@@ -54,8 +58,7 @@ def _t(c):
 
 def _usage_json(image: str):
     s = F.struct(F.col(f"{image}.res_id").alias("res_id"),
-                 F.date_format(F.col(f"{image}.date_used"), "yyyy-MM-dd HH:mm:ss")
-                 .alias("date_used"),
+                 iso_seconds(f"{image}.date_used").alias("date_used"),
                  F.col(f"{image}.quantity_used").alias("quantity_used"),
                  F.col(f"{image}.department").alias("department"))
     return F.to_json(s, JSON_OPTS)
@@ -141,8 +144,17 @@ def reorder_audit_from(changes: DataFrame) -> DataFrame:
                  .withColumn("restriction", _none()), ["order"])
 
 
+def auto_reorder_message(raised: Column, name: Column) -> Column:
+    return F.when(raised, F.concat(F.lit("Automatic reorder triggered for "), _t(name))).otherwise(
+        F.concat(F.lit("No automatic reorder, quantity too large for "), _t(name)))
+
+
 def auto_reorder_audit_from(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """AUTO_REORDER audit rows for automatic orders (with their crossing's change_id)."""
+    """Audit rows for automatic orders (with their crossing's change_id).
+
+    An order without a quantity could not be raised: its row is an AUTO_REORDER_ERROR.
+    """
+    raised = F.col("quantity").isNotNull()
     ch = changes.select("change_id", "user_name", "ip_address", "session_id", "machine_name",
                         F.col("before.stock_level").alias("_old_stock"),
                         F.col("before.threshold").alias("_old_thr"),
@@ -156,12 +168,12 @@ def auto_reorder_audit_from(orders: DataFrame, changes: DataFrame) -> DataFrame:
                              F.col("quantity").alias("reorder_qty")), JSON_OPTS)
     return d.select(
         "change_id", F.lit("RESOURCES").alias("table_name"),
-        F.lit(AUTO_REORDER).alias("operation_type"),
+        F.when(raised, AUTO_REORDER).otherwise(AUTO_REORDER_ERROR).alias("operation_type"),
         F.col("order_date").alias("operation_date"), "user_name",
         F.col("res_id").cast("string").alias("record_id"),
-        old.alias("old_values"), new.alias("new_values"), F.lit(SUCCESS).alias("status"),
-        F.concat(F.lit("Automatic reorder triggered for "), _t(F.col("_name")))
-        .alias("error_message"),
+        F.when(raised, old).alias("old_values"), F.when(raised, new).alias("new_values"),
+        F.when(raised, SUCCESS).otherwise(ERROR).alias("status"),
+        auto_reorder_message(raised, F.col("_name")).alias("error_message"),
         *_ctx())
 
 
@@ -191,7 +203,7 @@ def audit_trail_rows(judged: DataFrame, auto_orders: DataFrame) -> DataFrame:
 
 
 def with_audit_id(rows: DataFrame) -> DataFrame:
-    kind = F.when(F.col("operation_type") == AUTO_REORDER, F.lit(1)).otherwise(F.lit(0))
+    kind = F.when(F.col("operation_type").isin(AUTO_REORDER, AUTO_REORDER_ERROR), F.lit(1)).otherwise(F.lit(0))
     return rows.withColumn("audit_id", F.lit(AUDIT_ID_BASE) + F.col("change_id") * 2 + kind)
 
 
@@ -240,6 +252,18 @@ def audit_top_users(audit_log: DataFrame, as_of=None, days_back: float = 7,
             .orderBy(F.desc("operation_count"), F.col("user_name").asc_nulls_last()).limit(n))
 
 
+def audit_report(audit_log: DataFrame, as_of=None, days_back: float = 7) -> DataFrame:
+    """Summary, counts by table, latest denials and busiest users as one table.
+
+    ``section`` names the part a row belongs to; columns of other parts are null.
+    """
+    parts = {"SUMMARY": audit_summary, "BY_TABLE": audit_by_table,
+             "DENIED": audit_denied_detail, "TOP_USERS": audit_top_users}
+    rows = [part(audit_log, as_of, days_back).select(F.lit(name).alias("section"), "*")
+            for name, part in parts.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+
+
 def recent_audit_entries(audit_log: DataFrame, n: int = 5) -> DataFrame:
     return (audit_log.orderBy(F.desc("audit_id")).limit(n)
             .select("audit_id", "table_name", "operation_type", "status",

@@ -33,6 +33,9 @@ INVALID_QUANTITY = "INVALID_QUANTITY"
 INSUFFICIENT_STOCK = "INSUFFICIENT_STOCK"
 LENGTH_MISMATCH = "LENGTH_MISMATCH"
 
+# Posted requests become usage rows under ids of their own: request ids are also log ids.
+LOG_ID_BASE = 1 << 61
+
 
 def _fold_checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ordered overdraft-checked fold; rows arrive grouped and sorted by res_id."""
@@ -171,7 +174,7 @@ def apply_postings(detail: DataFrame, resources: DataFrame) -> Posting:
     """
     acc = detail.where(F.col("outcome") == ACCEPTED)
     usage_rows = acc.select(
-        F.col("request_id").alias("log_id"), "res_id",
+        (F.lit(LOG_ID_BASE) + F.col("request_id")).alias("log_id"), "res_id",
         F.col("requested_at").alias("date_used"), "quantity_used", "department",
         "operator_id", "equipment_used", "notes")
     debits = acc.groupBy("res_id").agg(F.sum("quantity_used").alias("_debit"))

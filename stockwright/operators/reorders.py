@@ -39,6 +39,7 @@ ACTIVE_REORDER_EXISTS = "ACTIVE_REORDER_EXISTS"
 UNKNOWN_ORDER = "UNKNOWN_ORDER"
 TERMINAL_STATUS = "TERMINAL_STATUS"
 INVALID_STATUS = "INVALID_STATUS"
+QUANTITY_TOO_LARGE = "QUANTITY_TOO_LARGE"
 
 
 def active_order_resources(reorders: DataFrame) -> DataFrame:

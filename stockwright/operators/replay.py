@@ -1,13 +1,13 @@
 """Replenishment replay: usage, reorders, status moves and deliveries in time order.
 
-Every movement of a resource becomes an event ``(res_id, ts, kind, id)``:
+Every movement of a resource becomes an event ``(res_id, ts, kind, id, line)``:
 
 * kind 0, order activity: an accepted status move that opens or closes an
   active order (from the status machine, which never depends on stock);
 * kind 1, credit: a bulk-delivery line or an order accepted into Delivered;
 * kind 2, usage: a usage request, posted with the overdraft check.
 
-Events of a resource are folded in ``(ts, kind, id)`` order, so at equal
+Events of a resource are folded in ``(ts, kind, id, line)`` order, so at equal
 times order activity is applied first, then receipts, then usage.  When an
 accepted usage takes the balance from at or above the threshold to below it
 while the resource has no active order, the fold raises an automatic
@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from ..functions.numeric import cents, from_cents
 from ..functions.prefix import time_block
-from . import ledger, reorders
+from . import ledger, postings, reorders
 
 ACTIVITY, CREDIT, USAGE = 0, 1, 2
 
@@ -39,7 +39,7 @@ def _events(resources, reorders_df, usage_requests, status_changes, deliveries,
         F.lit(0).alias("delta"))
     lines = ledger.delivery_lines(deliveries, resources, checked=True, as_of=as_of).where("ok")
     recv = lines.select("res_id", F.col("delivered_at").alias("ts"), F.lit(CREDIT).alias("kind"),
-                        (F.col("batch_id") * 100000 + F.col("pos")).alias("id"),
+                        F.col("batch_id").alias("id"), F.col("pos").cast("long").alias("line"),
                         cents("quantity").cast("long").alias("qty"), F.lit(0).alias("delta"))
     c = reorders.classify_status_changes(status_changes, reorders_df)
     acc = c.where(F.col("outcome") == reorders.ACCEPTED)
@@ -55,7 +55,8 @@ def _events(resources, reorders_df, usage_requests, status_changes, deliveries,
         "res_id", F.col("changed_at").alias("ts"), F.lit(ACTIVITY).alias("kind"),
         F.col("change_id").alias("id"), F.lit(None).cast("long").alias("qty"),
         (now - was).alias("delta"))
-    return usage.unionByName(recv).unionByName(deliv).unionByName(activity)
+    others = usage.unionByName(deliv).unionByName(activity).withColumn("line", F.lit(0).cast("long"))
+    return others.unionByName(recv)
 
 
 def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +120,7 @@ def replay_events(resources: DataFrame, reorders_df: DataFrame, usage_requests:
     ev = (ev.withColumn("_blk", time_block("ts"))
           .withColumn("_v", F.when(kind == CREDIT, qty).when(valid_use, -qty).otherwise(F.lit(0)))
           .withColumn("_d", F.when(kind == ACTIVITY, F.col("delta")).otherwise(F.lit(0))))
-    order = ["ts", "kind", "id"]
+    order = ["ts", "kind", "id", "line"]
     wb = (Window.partitionBy("res_id", "_blk").orderBy(*order)
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ev = ev.withColumn("_net", F.sum("_v").over(wb)).withColumn("_act", F.sum("_d").over(wb))
@@ -157,10 +158,10 @@ def replay_events(resources: DataFrame, reorders_df: DataFrame, usage_requests:
             .withColumn("open", F.col("_tc"))
             .withColumn("active0", F.col("_ta")
                         + F.when(F.col("_first").isNotNull(), F.lit(1)).otherwise(F.lit(0))))
-    base = ["res_id", "ts", "kind", "id", "qty", "delta", "open", "thr", "active0"]
+    base = ["res_id", "ts", "kind", "id", "line", "qty", "delta", "open", "thr", "active0"]
     n = partitions or int(resources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tail = (tail.select(*base).repartition(n, "res_id")
-            .sortWithinPartitions("res_id", "ts", "kind", "id"))
+            .sortWithinPartitions("res_id", *order))
     schema = T.StructType(list(tail.schema.fields) + [
         T.StructField("reason", T.StringType()), T.StructField("balance", T.LongType()),
         T.StructField("auto_order", T.BooleanType())])
@@ -172,7 +173,32 @@ def replay_events(resources: DataFrame, reorders_df: DataFrame, usage_requests:
 def replenishment_replay(resources: DataFrame, reorders_df: DataFrame, usage_requests: DataFrame,
                          status_changes: DataFrame, deliveries: DataFrame, as_of=None) -> DataFrame:
     """Per resource: opening and closing stock, postings, receipts and reorders."""
-    ev = replay_events(resources, reorders_df, usage_requests, status_changes, deliveries, as_of)
+    return stock_totals(replay_events(resources, reorders_df, usage_requests, status_changes,
+                                      deliveries, as_of), resources)
+
+
+def rebuilt_orders(events: DataFrame, resources: DataFrame, reorders_df: DataFrame,
+                   status_changes: DataFrame, usage_log: DataFrame) -> DataFrame:
+    """The order book after the status moves, with the automatic orders the replay raised.
+
+    Their quantities follow the usage up to the crossing, replayed requests included.
+    """
+    posted = events.where((F.col("kind") == USAGE) & F.col("reason").isNull())
+    usage = usage_log.select("log_id", "res_id", "date_used", "quantity_used").unionByName(
+        posted.select((F.lit(ledger.LOG_ID_BASE) + F.col("id")).alias("log_id"), "res_id",
+                      F.col("ts").alias("date_used"),
+                      from_cents("qty", "decimal(10,2)").alias("quantity_used")))
+    crossings = posted.where("auto_order").select(
+        "res_id", F.col("id").alias("request_id"), F.col("ts").alias("change_ts"),
+        from_cents(F.col("balance") + F.col("qty")).alias("old_stock"),
+        from_cents("balance").alias("new_stock"), from_cents("thr").alias("threshold"))
+    raised = postings.automatic_orders(crossings, usage, resources)
+    return reorders.order_book_after(status_changes, reorders_df).unionByName(
+        raised.select(*reorders_df.columns))
+
+
+def stock_totals(ev: DataFrame, resources: DataFrame) -> DataFrame:
+    """Each resource's stock before and after its replayed events, and what moved it."""
     is_use = F.col("kind") == USAGE
     acc = is_use & F.col("reason").isNull()
     per = ev.groupBy("res_id").agg(
@@ -182,7 +208,7 @@ def replenishment_replay(resources: DataFrame, reorders_df: DataFrame, usage_req
         F.sum(F.when(F.col("kind") == CREDIT, F.col("qty"))).alias("_recv"),
         F.count_if("auto_order").alias("auto_orders"),
         F.min("balance").alias("_low"),
-        F.max_by("balance", F.struct("ts", "kind", "id")).alias("_close"),
+        F.max_by("balance", F.struct("ts", "kind", "id", "line")).alias("_close"),
         F.max("ts").alias("last_event"))
     df = resources.select("res_id", "stock_level", "threshold").join(per, "res_id", "left")
     return df.select(

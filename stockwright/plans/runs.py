@@ -2,8 +2,9 @@
 
 Each run reads the store at ``store_dir`` and writes new table versions
 under its output folder (``out_dir``, or a folder derived from the shared
-``spark.checkpoint.dir`` and the store path).  The input store is never
-modified.  Every id a run creates is derived from the input row that caused
+``spark.checkpoint.dir`` and the store path).  Of the tables it only adds to it
+writes just the added rows; ``extended_table`` reads them together with the
+stored ones.  The input store is never modified.  Every id a run creates is derived from the input row that caused
 it, and appends skip keys already present, so running a job twice leaves
 its outputs as they were after the first run.  Each run returns its main
 result, read back from what it wrote.
@@ -16,23 +17,52 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.numeric import cents
-from ..functions.numeric import reorder_qty as _reorder_qty
-from ..operators import audit, changes, ingest, ledger, policy, quality, reorders
+from ..functions.timefn import parse_ts, ts_lit
+from ..operators import (audit, changes, ingest, ledger, policy, postings, quality, reorders,
+                         replay)
 from ..sources.schemas import SCHEMAS
-from ..sources.sinks import append_new, job_dir, union_new, write_table
-from ..sources.store import Store
+from ..sources.sinks import append_new, job_dir, read_sink, with_additions, write_table
+from ..sources.store import Store, read_table
 
-# Ids of rows a run creates live in ranges of their own (high bits set),
-# derived from the causing input row, so reruns reproduce them exactly.
-ORDER_ID_BASE = 1 << 61
-POSTING_AUDIT_BASE = (1 << 62) + (1 << 61)
+# Orders a run creates take ids from ranges of their own, one per kind, derived from
+# the causing input row.
+ORDER_ID_BASE = postings.ORDER_ID_BASE
+REQUEST_ORDER_BASE = ORDER_ID_BASE + (1 << 59)
+CROSSING_ORDER_BASE = ORDER_ID_BASE + (1 << 58)
+SWEEP_ORDER_BASE = ORDER_ID_BASE + (1 << 60)
+
+KEYS = {"usage_log": "log_id", "reorders": "order_id", "audit_log": "audit_id",
+        "security_violations": "violation_id"}
 
 
 def _p(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
+def _add(rows: DataFrame, out: str, table: str) -> None:
+    """Append ``rows`` to the run's additions to ``table``."""
+    cols = [F.col(f.name).cast(f.dataType) for f in SCHEMAS[table].fields]
+    append_new(rows.select(*cols), _p(out, f"{table}_additions"), [KEYS[table]])
+
+
+def extended_table(spark: SparkSession, store_dir: str, out_dir: str, table: str) -> DataFrame:
+    """A stored table with the rows that a run wrote under ``out_dir`` for it."""
+    return with_additions(read_table(spark, store_dir, table),
+                          _p(out_dir, f"{table}_additions"), [KEYS[table]])
+
+
+def _add_orders(orders: DataFrame, out: str) -> None:
+    """Append new Pending orders; those too large to order go to ``failed_orders``."""
+    fixed = {"status": F.lit("Pending")}
+    book = orders.select(*[fixed.get(f.name, F.col(f.name) if f.name in orders.columns
+                                     else F.lit(None)).cast(f.dataType).alias(f.name)
+                           for f in SCHEMAS["reorders"].fields])
+    _add(book.where(F.col("quantity").isNotNull()), out, "reorders")
+    write_table(book.where(F.col("quantity").isNull())
+                .withColumn("reason", F.lit(reorders.QUANTITY_TOO_LARGE)),
+                _p(out, "failed_orders"))
+
+
 def usage_log_ingest(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed, de-duplicated usage table partitioned by day, plus a quarantine."""
     s = Store(spark, store_dir)
@@ -51,83 +81,6 @@ def usage_log_ingest(spark: SparkSession, store_dir: str, out_dir: str | None =
     return table.select(*good.columns)
 
 
-def _posting_orders(detail: DataFrame, usage_log: DataFrame, reorders_df: DataFrame,
-                    resources: DataFrame) -> DataFrame:
-    """Automatic orders at the first threshold crossing of each posted resource."""
-    acc = detail.where(F.col("outcome") == ledger.ACCEPTED)
-    cross = acc.where((F.col("balance_before") >= F.col("threshold"))
-                      & (F.col("balance_after") < F.col("threshold")))
-    cross = cross.select("res_id", "request_id", F.col("requested_at").alias("change_ts"),
-                         F.col("balance_before").alias("old_stock"),
-                         F.col("balance_after").alias("new_stock"), "threshold")
-    eligible = cross.join(reorders.active_order_resources(reorders_df), "res_id", "left_anti")
-    first = (eligible.groupBy("res_id")
-             .agg(F.min(F.struct("change_ts", "request_id", "old_stock", "new_stock",
-                                 "threshold")).alias("_c")).select("res_id", "_c.*"))
-    posted = acc.select(F.col("request_id").alias("log_id"), "res_id",
-                        F.col("requested_at").alias("date_used"), "quantity_used")
-    usage = usage_log.select("log_id", "res_id", "date_used", "quantity_used").unionByName(posted)
-    stats = reorders.rate_at(first, usage, "change_ts")
-    sup = resources.select("res_id", "supplier_id")
-    df = first.join(stats, "res_id", "left").join(sup, "res_id", "left")
-    q = _reorder_qty(cents(F.col("total")), F.col("n"), F.col("threshold"))
-    return df.select(
-        (F.lit(ORDER_ID_BASE) + F.col("request_id")).alias("order_id"), "res_id",
-        "supplier_id", F.col("change_ts").alias("order_date"),
-        reorders.order_quantity(q, F.col("threshold")).alias("quantity"),
-        F.lit("Pending").alias("status"),
-        (F.col("change_ts") + F.make_dt_interval(F.lit(reorders.LEAD_DAYS)))
-        .alias("expected_delivery"),
-        F.lit(None).cast("string").alias("approved_by"),
-        F.lit(None).cast("timestamp_ntz").alias("approval_date"),
-        F.lit(None).cast("timestamp_ntz").alias("actual_delivery"),
-        "request_id", "old_stock", "new_stock")
-
-
-def _posting_audit(detail: DataFrame, orders: DataFrame, resources: DataFrame) -> DataFrame:
-    acc = detail.where(F.col("outcome") == ledger.ACCEPTED)
-    names = resources.select("res_id", "name", "unit_price")
-    acc = acc.join(names, "res_id", "left")
-    j = audit.JSON_OPTS
-    none = F.lit(None).cast("string")
-    ctx = [F.lit(None).cast("string").alias(c) for c in ("ip_address", "session_id",
-                                                         "machine_name")]
-    usage_rows = acc.select(
-        (F.lit(POSTING_AUDIT_BASE) + F.col("request_id") * 4).alias("audit_id"),
-        F.lit("USAGE_LOG").alias("table_name"), F.lit("INSERT").alias("operation_type"),
-        F.col("requested_at").alias("operation_date"),
-        F.coalesce(F.col("operator_id"), F.lit("UNKNOWN")).alias("user_name"),
-        F.col("request_id").cast("string").alias("record_id"), none.alias("old_values"),
-        F.to_json(F.struct("res_id", F.date_format("requested_at", "yyyy-MM-dd HH:mm:ss")
-                           .alias("date_used"), "quantity_used", "department"), j)
-        .alias("new_values"),
-        F.lit(audit.SUCCESS).alias("status"), none.alias("error_message"), *ctx)
-    stock_rows = acc.select(
-        (F.lit(POSTING_AUDIT_BASE) + F.col("request_id") * 4 + 1).alias("audit_id"),
-        F.lit("RESOURCES").alias("table_name"), F.lit("UPDATE").alias("operation_type"),
-        F.col("requested_at").alias("operation_date"),
-        F.coalesce(F.col("operator_id"), F.lit("UNKNOWN")).alias("user_name"),
-        F.col("res_id").cast("string").alias("record_id"),
-        F.to_json(F.struct("name", F.col("balance_before").alias("stock_level"), "threshold",
-                           "unit_price"), j).alias("old_values"),
-        F.to_json(F.struct("name", F.col("balance_after").alias("stock_level"), "threshold",
-                           "unit_price"), j).alias("new_values"),
-        F.lit(audit.SUCCESS).alias("status"), none.alias("error_message"), *ctx)
-    order_rows = orders.join(names, "res_id", "left").select(
-        (F.lit(POSTING_AUDIT_BASE) + F.col("request_id") * 4 + 2).alias("audit_id"),
-        F.lit("RESOURCES").alias("table_name"), F.lit(audit.AUTO_REORDER).alias("operation_type"),
-        F.col("order_date").alias("operation_date"), F.lit("SYSTEM_AUTO").alias("user_name"),
-        F.col("res_id").cast("string").alias("record_id"),
-        F.to_json(F.struct("old_stock", F.lit(None).cast("decimal(10,2)").alias("threshold")), j)
-        .alias("old_values"),
-        F.to_json(F.struct("new_stock", F.col("quantity").alias("reorder_qty")), j)
-        .alias("new_values"),
-        F.lit(audit.SUCCESS).alias("status"),
-        F.concat(F.lit("Automatic reorder triggered for "), F.coalesce(F.col("name"), F.lit("")))
-        .alias("error_message"), *ctx)
-    return usage_rows.unionByName(stock_rows).unionByName(order_rows)
-
-
 def usage_posting_run(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
     """Checked posting of usage requests with every table it changes written."""
     s = Store(spark, store_dir)
@@ -136,41 +89,40 @@ def usage_posting_run(spark: SparkSession, store_dir: str, out_dir: str | None =
     detail = write_table(ledger.post_usage_detail(s.usage_requests, resources),
                          _p(out, "posting_detail"))
     posting = ledger.apply_postings(detail, resources)
-    append_new(posting.usage_rows, _p(out, "usage_log_additions"), ["log_id"])
+    _add(posting.usage_rows, out, "usage_log")
     write_table(posting.snapshot, _p(out, "resources"))
     write_table(detail.where(F.col("outcome") == ledger.REJECTED)
                 .select("request_id", "res_id", "requested_at", "quantity_used", "reason"),
                 _p(out, "rejected_requests"))
-    orders = write_table(_posting_orders(detail, usage_log, reorders_df, resources),
+    crossings = postings.first_crossings(detail, reorders.active_order_resources(reorders_df))
+    usage = usage_log.unionByName(posting.usage_rows)
+    orders = write_table(postings.automatic_orders(crossings, usage, resources),
                          _p(out, "auto_orders"))
-    append_new(orders.select(*SCHEMAS["reorders"].names), _p(out, "reorders_additions"),
-               ["order_id"])
-    append_new(_posting_audit(detail, orders, resources), _p(out, "audit_log_additions"),
-               ["audit_id"])
+    _add_orders(orders, out)
+    _add(postings.audit_rows(detail, orders, resources), out, "audit_log")
     return posting.outcomes
 
 
-def _sweep_order_id(as_of_col):
-    h = F.xxhash64(F.lit("sweep"), F.col("res_id"), as_of_col)
-    return F.lit(ORDER_ID_BASE) + F.lit(1 << 60) + F.pmod(h, F.lit(1 << 59))
-
-
 def reorder_sweep_run(spark: SparkSession, store_dir: str, out_dir: str | None = None,
                       as_of=None) -> DataFrame:
-    """Sweep low resources into Pending orders and append them to the order book."""
+    """Sweep low resources into Pending orders and append them to the order book.
+
+    Orders of sweeps at other times count as active.  Those of this very time do not, so
+    repeating a sweep returns the same orders and adds none; ``summary`` counts the added.
+    """
     s = Store(spark, store_dir)
     out = job_dir(spark, "reorder_sweep_run", store_dir, out_dir)
-    sweep = write_table(reorders.sweep_reorders(s.resources, s.suppliers, s.reorders,
-                                                s.usage_log, as_of), _p(out, "sweep"))
-    new_orders = sweep.select(
-        _sweep_order_id(F.col("order_date")).alias("order_id"), "res_id", "supplier_id",
-        "order_date", "quantity", "status", "expected_delivery", "approved_by",
-        F.lit(None).cast("timestamp_ntz").alias("approval_date"),
-        F.lit(None).cast("timestamp_ntz").alias("actual_delivery"))
-    added = append_new(new_orders, _p(out, "reorders_additions"), ["order_id"])
-    book = union_new(s.reorders, added, ["order_id"])
-    write_table(book, _p(out, "reorders"))
-    write_table(sweep.agg(F.count(F.lit(1)).alias("orders_created")), _p(out, "summary"))
+    path, schema = _p(out, "reorders_additions"), SCHEMAS["reorders"]
+    others = read_sink(spark, path, schema).where(F.col("order_date") != ts_lit(parse_ts(as_of)))
+    sweep = write_table(reorders.sweep_reorders(s.resources, s.suppliers,
+                                                s.reorders.unionByName(others), s.usage_log, as_of),
+                        _p(out, "sweep"))
+    swept = F.pmod(F.xxhash64(F.lit("sweep"), "res_id", "order_date"), F.lit(1 << 59))
+    orders = sweep.withColumn("order_id", F.lit(SWEEP_ORDER_BASE) + swept)
+    known = read_sink(spark, path, schema).select("order_id")
+    write_table(orders.where(F.col("quantity").isNotNull()).join(known, "order_id", "left_anti")
+                .agg(F.count(F.lit(1)).alias("orders_created")), _p(out, "summary"))
+    _add_orders(orders, out)
     return sweep.orderBy(F.col("stock_ratio").asc_nulls_last(), "res_id")
 
 
@@ -204,22 +156,16 @@ def bulk_delivery_run(spark: SparkSession, store_dir: str, out_dir: str | None =
     return batches
 
 
-def _audit_log_rows(rows: DataFrame) -> DataFrame:
-    return audit.with_audit_id(rows).select(*SCHEMAS["audit_log"].names)
-
-
 def change_control_run(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gate the change feed, log violations and audit rows, merge allowed changes."""
     s = Store(spark, store_dir)
     out = job_dir(spark, "change_control_run", store_dir, out_dir)
     judged = write_table(policy.judge_changes(policy.distinct_changes(s.row_changes), s.holidays),
                          _p(out, "judged_changes"))
-    viol = policy.violations_from(judged).drop("change_id")
-    write_table(union_new(s.security_violations, viol, ["violation_id"]),
-                _p(out, "security_violations"))
+    viol = policy.violations_from(judged)
+    _add(viol, out, "security_violations")
     auto = reorders.auto_reorder(judged, s.reorders, s.resources, s.usage_log)
-    trail = _audit_log_rows(audit.audit_trail_rows(judged, auto))
-    write_table(union_new(s.audit_log, trail, ["audit_id"]), _p(out, "audit_log"))
+    _add(audit.with_audit_id(audit.audit_trail_rows(judged, auto)), out, "audit_log")
     allowed = judged.where(F.col("verdict") == policy.ALLOWED)
     write_table(changes.merge_resource_changes(s.resources, allowed), _p(out, "resources"))
     return judged.select(*policy.GATE_COLUMNS)
@@ -232,24 +178,16 @@ def audit_trail_append(spark: SparkSession, store_dir: str, out_dir: str | None
     judged = policy.judge_changes(policy.distinct_changes(s.row_changes), s.holidays)
     rows = audit.with_audit_id(audit.change_audit_rows(judged))
     rows = write_table(rows.select("audit_id", *audit.AUDIT_OUT_COLUMNS), _p(out, "audit_rows"))
-    write_table(union_new(s.audit_log, rows.select(*SCHEMAS["audit_log"].names), ["audit_id"]),
-                _p(out, "audit_log"))
+    _add(rows, out, "audit_log")
     return rows
 
 
 def audit_report_run(spark: SparkSession, store_dir: str, out_dir: str | None = None,
                      as_of=None, days_back: float = 7) -> DataFrame:
-    """The periodic audit report: its four sections written side by side.
-
-    Returns the summary section.
-    """
-    log = Store(spark, store_dir).audit_log
+    """The periodic audit report: summary, counts by table, latest denials, busiest users."""
     out = job_dir(spark, "audit_report_run", store_dir, out_dir)
-    summary = write_table(audit.audit_summary(log, as_of, days_back), _p(out, "summary"))
-    write_table(audit.audit_by_table(log, as_of, days_back), _p(out, "by_table"))
-    write_table(audit.audit_denied_detail(log, as_of, days_back), _p(out, "denied_detail"))
-    write_table(audit.audit_top_users(log, as_of, days_back), _p(out, "top_users"))
-    return summary
+    log = Store(spark, store_dir).audit_log
+    return write_table(audit.audit_report(log, as_of, days_back), _p(out, "report"))
 
 
 def data_quality_run(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -271,24 +209,6 @@ def resource_snapshot_merge(spark: SparkSession, store_dir: str,
 
 
 # Jobs that return an operator's result and also write what it changes.
-# Order ids of each kind live in their own range under ORDER_ID_BASE.
-REQUEST_ORDER_BASE = ORDER_ID_BASE + (1 << 59)
-CROSSING_ORDER_BASE = ORDER_ID_BASE + (1 << 58)
-
-_ORDER_COLUMNS = SCHEMAS["reorders"].names
-
-
-def _new_orders(df: DataFrame, id_col) -> DataFrame:
-    """Order-book rows for new Pending orders described by ``df``."""
-    cols = {"order_id": id_col, "approval_date": F.lit(None).cast("timestamp_ntz"),
-            "actual_delivery": F.lit(None).cast("timestamp_ntz"), "status": F.lit("Pending")}
-    return df.select(*[(cols[c] if c in cols else F.col(c)).alias(c) for c in _ORDER_COLUMNS])
-
-
-def _append_orders(spark, store: Store, out: str, orders: DataFrame) -> None:
-    added = append_new(orders, _p(out, "reorders_additions"), ["order_id"])
-    write_table(union_new(store.reorders, added, ["order_id"]), _p(out, "reorders"))
-
 
 def append_rows(spark: SparkSession, store_dir: str, out_dir: str | None = None,
                 as_of=None) -> DataFrame:
@@ -306,7 +226,7 @@ def post_usage(spark: SparkSession, store_dir: str, out_dir: str | None = None)
     detail = write_table(ledger.post_usage_detail(s.usage_requests, s.resources),
                          _p(out, "posting_detail"))
     posting = ledger.apply_postings(detail, s.resources)
-    append_new(posting.usage_rows, _p(out, "usage_log_additions"), ["log_id"])
+    _add(posting.usage_rows, out, "usage_log")
     write_table(posting.snapshot, _p(out, "resources"))
     return write_table(posting.outcomes, _p(out, "outcomes"))
 
@@ -319,8 +239,7 @@ def request_reorders(spark: SparkSession, store_dir: str, out_dir: str | None =
     res = write_table(reorders.request_reorders(s.reorder_requests, s.resources, s.reorders,
                                                 s.usage_log, as_of), _p(out, "outcomes"))
     created = res.where(F.col("outcome") == reorders.CREATED)
-    _append_orders(spark, s, out, _new_orders(
-        created, F.lit(REQUEST_ORDER_BASE) + F.col("request_id")))
+    _add_orders(created.withColumn("order_id", F.lit(REQUEST_ORDER_BASE) + F.col("request_id")), out)
     return res
 
 
@@ -331,8 +250,7 @@ def auto_reorder(spark: SparkSession, store_dir: str, out_dir: str | None = None
     orders = write_table(reorders.auto_reorder(s.row_changes, s.reorders, s.resources,
                                                s.usage_log).select(*reorders.AUTO_REORDER_COLUMNS),
                          _p(out, "auto_orders"))
-    _append_orders(spark, s, out, _new_orders(
-        orders, F.lit(CROSSING_ORDER_BASE) + F.col("change_id")))
+    _add_orders(orders.withColumn("order_id", F.lit(CROSSING_ORDER_BASE) + F.col("change_id")), out)
     return orders
 
 
@@ -362,8 +280,7 @@ def violation_log(spark: SparkSession, store_dir: str, out_dir: str | None = Non
     s = Store(spark, store_dir)
     out = job_dir(spark, "violation_log", store_dir, out_dir)
     viol = write_table(policy.violation_log(s.row_changes, s.holidays), _p(out, "violations"))
-    write_table(union_new(s.security_violations, viol.drop("change_id"), ["violation_id"]),
-                _p(out, "security_violations"))
+    _add(viol, out, "security_violations")
     return viol
 
 
@@ -375,6 +292,18 @@ def audit_trail(spark: SparkSession, store_dir: str, out_dir: str | None = None)
     auto = reorders.auto_reorder(judged, s.reorders, s.resources, s.usage_log)
     rows = write_table(audit.with_audit_id(audit.audit_trail_rows(judged, auto)),
                        _p(out, "audit_rows"))
-    write_table(union_new(s.audit_log, rows.select(*SCHEMAS["audit_log"].names), ["audit_id"]),
-                _p(out, "audit_log"))
+    _add(rows, out, "audit_log")
     return rows.select(*audit.AUDIT_OUT_COLUMNS)
+
+
+def replenishment_replay(spark: SparkSession, store_dir: str, out_dir: str | None = None,
+                         as_of=None) -> DataFrame:
+    """Stock rebuilt event by event; the rebuilt order book is written as ``reorders``."""
+    s = Store(spark, store_dir)
+    out = job_dir(spark, "replenishment_replay", store_dir, out_dir)
+    events = write_table(replay.replay_events(s.resources, s.reorders, s.usage_requests,
+                                              s.status_changes, s.deliveries, as_of),
+                         _p(out, "events"))
+    write_table(replay.rebuilt_orders(events, s.resources, s.reorders, s.status_changes,
+                                      s.usage_log), _p(out, "reorders"))
+    return write_table(replay.stock_totals(events, s.resources), _p(out, "stock"))

@@ -1,9 +1,7 @@
 """Output locations and idempotent sinks.
 
-Jobs write under a shared folder that every executor can reach.  On a
-cluster that folder is ``spark.checkpoint.dir``; it is read from the
-session.  Only a local session with no such setting gets a fresh folder
-of its own (that is how tests run).
+Jobs write under a shared folder that every executor can reach: the given
+``out_dir``, or a folder under the session's ``spark.checkpoint.dir``.
 
 Plain Parquet has no transactional update, so every write is either a
 whole new table version (deterministic content, overwrite of a path the
@@ -17,18 +15,18 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def shared_dir(spark: SparkSession) -> str:
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    """The session's ``spark.checkpoint.dir``; set to a new folder if a local session has none."""
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if d:
         return d
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    if not (spark.sparkContext.master or "").startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     d = tempfile.mkdtemp(prefix="stockwright-")
     spark.conf.set("spark.checkpoint.dir", d)
     spark.sparkContext.setCheckpointDir(d)
@@ -38,7 +36,7 @@ def shared_dir(spark: SparkSession) -> str:
 # Version of the output layout (table schemas, stream state and checkpoints).
 # A change of layout gets fresh folders instead of meeting incompatible
 # files or stream state left by an earlier layout.
-LAYOUT_VERSION = 1
+LAYOUT_VERSION = 2
 
 
 def job_dir(spark: SparkSession, job: str, store_dir: str, out_dir: str | None = None) -> str:
@@ -49,18 +47,22 @@ def job_dir(spark: SparkSession, job: str, store_dir: str, out_dir: str | None =
     return os.path.join(shared_dir(spark), "stockwright", f"layout{LAYOUT_VERSION}", job, token)
 
 
+def _hadoop(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it names it."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _hadoop(spark, path)
     return fs.exists(jpath)
 
 
-def ensure_dir(spark: SparkSession, path: str) -> None:
-    """Create ``path`` (on any Hadoop file system) if it does not exist."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
+def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What was appended at ``path`` so far; no rows if nothing was."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -72,25 +74,75 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def append_new(df: DataFrame, path: str, key: list[str],
-               partition_by: list[str] | None = None) -> DataFrame:
-    """Append rows whose ``key`` is not yet at ``path``; returns the whole table.
+def on_days_of(rows: DataFrame, day: str) -> Column:
+    """Whether ``day`` is one of the days of ``rows``, as literals that prune partitions.
 
-    With ``partition_by`` columns in ``key`` the existing side of the
-    anti-join is pruned to the partitions the new rows touch.
+    An anti-join alone prunes nothing.  The list has one entry per calendar day.
+    """
+    days = [r[0] for r in rows.select(day).distinct().collect()]
+    found = F.col(day).isin([F.lit(d) for d in days if d is not None])
+    return found | F.col(day).isNull() if None in days else found
+
+
+def append_new(df: DataFrame, path: str, key: list[str], day: str | None = None,
+               sort: tuple[str, ...] = ()) -> DataFrame:
+    """Append one row per ``key`` not yet at ``path``; returns the whole table.
+
+    With ``day`` the table is partitioned by that column, only the days of the new rows
+    are read to find known keys, and each task writes a run of days, sorted by ``sort``.
     """
     spark = df.sparkSession
-    new = df
+    new = df.dropDuplicates(key)
     if _exists(spark, path):
-        existing = spark.read.schema(df.schema).parquet(path).select(*key)
-        new = df.join(existing, key, "left_anti")
-    w = new.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        known = spark.read.schema(df.schema).parquet(path)
+        if day:
+            known = known.where(on_days_of(df, day))
+        new = new.join(known.select(*key), key, "left_anti").select(*df.columns)
+    if day:
+        new = new.repartitionByRange(day, key[-1]).sortWithinPartitions(day, *sort)
+        new.write.mode("append").partitionBy(day).parquet(path)
+    else:
+        new.write.mode("append").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def union_new(base: DataFrame, additions: DataFrame, key: list[str]) -> DataFrame:
-    """``base`` plus the ``additions`` whose key is not in ``base``."""
-    return base.unionByName(additions.join(base.select(*key), key, "left_anti"))
+def with_additions(base: DataFrame, path: str, key: list[str]) -> DataFrame:
+    """The stored table ``base`` with the rows that jobs have appended at ``path``."""
+    added = read_sink(base.sparkSession, path, base.schema)
+    return base.unionByName(added.join(base.select(*key), key, "left_anti"))
+
+
+class Versions:
+    """Numbered versions of a small table that each micro-batch rewrites.
+
+    A batch reads the newest version older than itself and writes its own, so a replayed
+    batch starts from the same rows.  Versions written through this object are removed
+    once two newer ones exist.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root, self.written = spark, root, []
+
+    def _path(self, n: int) -> str:
+        return f"{self.root}/v{n:012d}"
+
+    def numbers(self) -> list[int]:
+        """Versions written to the end."""
+        fs, root = _hadoop(self.spark, self.root)
+        if not fs.exists(root):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(root)]
+        return sorted(int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit()
+                      and _exists(self.spark, f"{self.root}/{n}/_SUCCESS"))
+
+    def latest(self, before: int | None = None) -> DataFrame | None:
+        found = [n for n in self.numbers() if before is None or n < before]
+        return self.spark.read.parquet(self._path(found[-1])) if found else None
+
+    def write(self, df: DataFrame, n: int) -> DataFrame:
+        table = write_table(df, self._path(n))
+        self.written = [v for v in self.written if v != n] + [n]
+        while len(self.written) > 2:
+            fs, old = _hadoop(self.spark, self._path(self.written.pop(0)))
+            fs.delete(old, True)
+        return table

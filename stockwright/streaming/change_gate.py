@@ -2,8 +2,7 @@
 
 Each change is judged by its own ``change_ts``, so a late change gets the
 same verdict as in the batch job.  Micro-batches are de-duplicated within
-themselves and anti-joined against the gate sink (pruned by the change's
-day), so replays after a restart add nothing; violation and audit rows carry
+themselves and compared with what the sinks hold for the same days, so replays after a restart add nothing; violation and audit rows carry
 ids derived from ``change_id`` and are appended the same way.
 """
 
@@ -13,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import audit, policy, reorders
-
-from ..sources.sinks import append_new, job_dir
+from ..sources.sinks import Versions, append_new, job_dir
 from ..sources.store import read_table, table_path
 from .common import read_stream, run_to_end, stream_glob, sub
 
@@ -22,21 +20,7 @@ from .common import read_stream, run_to_end, stream_glob, sub
 FIRST = "first_crossings"
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(jpath)]
-    return sorted(int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit())
-
-
-def _version_path(root: str, v: int) -> str:
-    return f"{root}/v{v:012d}"
-
-
-def _update_first_crossings(spark, judged: DataFrame, batch_id: int, out_dir: str,
+def _update_first_crossings(versions: Versions, judged: DataFrame, batch_id: int,
                             reorders_df: DataFrame, resources: DataFrame,
                             usage_log: DataFrame) -> None:
     """Write the first crossing per resource (with its audit row) as of this batch.
@@ -46,12 +30,10 @@ def _update_first_crossings(spark, judged: DataFrame, batch_id: int, out_dir: st
     appended: each micro-batch writes the version named by its batch id from
     the latest earlier version, and a replayed batch rewrites its own version.
     """
-    root = sub(out_dir, FIRST)
-    earlier = [v for v in _versions(spark, root) if v < batch_id]
+    old = versions.latest(before=batch_id)
     new = reorders.first_crossings(reorders.threshold_crossings(judged), reorders_df)
     key = F.struct("change_ts", "change_id")
-    if earlier:
-        old = spark.read.parquet(_version_path(root, earlier[-1]))
+    if old is not None:
         cand = (old.select("res_id", "change_ts", "change_id").unionByName(
             new.select("res_id", "change_ts", "change_id")))
         best = cand.groupBy("res_id").agg(F.min(key).alias("_k")).select(
@@ -69,16 +51,13 @@ def _update_first_crossings(spark, judged: DataFrame, batch_id: int, out_dir: st
              .join(sized.select("change_id", "res_id", "change_ts"), "change_id", "inner"))
     if kept is not None:
         table = kept.unionByName(table)
-    table.write.mode("overwrite").parquet(_version_path(root, batch_id))
+    versions.write(table, batch_id)
 
 
 def auto_reorder_audit(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """AUTO_REORDER audit rows of the latest first-crossing version, if any."""
-    vs = _versions(spark, sub(out_dir, FIRST))
-    if not vs:
-        return None
-    t = spark.read.parquet(_version_path(sub(out_dir, FIRST), vs[-1]))
-    return t.select("audit_id", *audit.AUDIT_OUT_COLUMNS)
+    table = Versions(spark, sub(out_dir, FIRST)).latest()
+    return None if table is None else table.select("audit_id", *audit.AUDIT_OUT_COLUMNS)
 
 
 def start(spark: SparkSession, source: str, holidays: DataFrame, out_dir: str,
@@ -87,21 +66,21 @@ def start(spark: SparkSession, source: str, holidays: DataFrame, out_dir: str,
           usage_log: DataFrame | None = None):
     """Start the gate.  With the order book, resources and usage log given it also
     keeps the AUTO_REORDER audit rows of first threshold crossings."""
-    gate_path = sub(out_dir, "gate")
+    first = Versions(spark, sub(out_dir, FIRST))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         ch = batch.dropDuplicates(["change_id"]).withColumn("change_day", F.to_date("change_ts"))
         judged = policy.judge_changes(ch, holidays).persist()
         gate = judged.select(*policy.GATE_COLUMNS, "change_day")
-        append_new(gate, gate_path, ["change_day", "change_id"], partition_by=["change_day"])
-        viol = policy.violations_from(judged)
-        append_new(viol, sub(out_dir, "security_violations"), ["violation_id"])
+        append_new(gate, sub(out_dir, "gate"), ["change_id"], "change_day")
+        viol = policy.violations_from(judged).withColumn("day", F.to_date("violation_date"))
+        append_new(viol, sub(out_dir, "security_violations"), ["violation_id"], "day")
         rows = audit.with_audit_id(audit.change_audit_rows(judged))
-        append_new(rows.select("audit_id", *audit.AUDIT_OUT_COLUMNS), sub(out_dir, "audit_rows"),
-                   ["audit_id"])
+        rows = rows.select("audit_id", *audit.AUDIT_OUT_COLUMNS,
+                           F.to_date("operation_date").alias("day"))
+        append_new(rows, sub(out_dir, "audit_rows"), ["audit_id"], "day")
         if reorders_df is not None:
-            _update_first_crossings(spark, judged, batch_id, out_dir, reorders_df, resources,
-                                    usage_log)
+            _update_first_crossings(first, judged, batch_id, reorders_df, resources, usage_log)
         judged.unpersist()
 
     stream = read_stream(spark, source, "row_changes", max_files_per_trigger)

@@ -1,238 +1,140 @@
-"""Streaming stock monitor: per-resource balance and reorder state.
-
-Usage requests arrive in any order, up to ``lateness`` behind the newest
-request seen.  Each resource's state (``applyInPandasWithState``, kept in the
-checkpoint) holds its balance, the key of the last request it has applied,
-whether it already raised an automatic order, and a buffer of requests not
-yet final.  A request is final once the event-time watermark (newest
-request minus ``lateness``) has passed it: no request still to come can sort
-before it.  Final requests are applied in ``(requested_at, request_id)``
-order with the overdraft check, so the outcomes equal the batch posting
-whatever the arrival order.  The buffer only ever holds the last
-``lateness`` of a resource's requests; balances are never evicted.
-
-Outcomes, accepted usage rows, automatic orders and their audit rows go to
-append sinks keyed by ids derived from the request, so a micro-batch replayed after a restart
-appends nothing twice.  ``drain`` closes the input: it moves the watermark
-past every buffered request by feeding two end markers through a control
-folder the job owns.
+"""Streaming stock monitor: balances and automatic orders over a stream of usage requests.
+
+Requests arrive in any order, up to ``lateness`` behind the newest one seen.  Each
+micro-batch stores its requests by day and then posts those older than that: no request
+still to come can sort before them.  They go through the batch posting, which splits a busy
+resource by hour, from the balances the micro-batch before has saved.  So the outcomes equal
+those of one posting over all requests, whatever the order of arrival.
+
+A request that comes after its time was posted goes to ``late_requests``.  Balances are
+saved per micro-batch and sinks append only unknown keys, so a restart repeats nothing.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+from datetime import datetime, timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..functions.numeric import cents, from_cents
-from ..functions.numeric import reorder_qty as _reorder_qty
-from ..functions.timefn import epoch_micros, from_epoch_micros
-from ..operators import ledger, reorders
+from ..functions.timefn import ts_lit
+from ..operators import ledger, postings, reorders
 from ..sources.schemas import SCHEMAS
-from ..sources.sinks import append_new, ensure_dir, job_dir
+from ..sources.sinks import Versions, append_new, job_dir, on_days_of, read_sink
 from ..sources.store import read_table, table_path
-from .common import read_stream, stream_glob, sub
-
-LATENESS = "3 days 1 hour"
-ORDER_ID_BASE = 1 << 61
-END_MARKER_ID = -1
-
-STATE = T.StructType([
-    T.StructField("balance", T.LongType()), T.StructField("threshold", T.LongType()),
-    T.StructField("known", T.BooleanType()), T.StructField("has_order", T.BooleanType()),
-    T.StructField("last_ts", T.LongType()), T.StructField("last_id", T.LongType()),
-    T.StructField("buf_ts", T.ArrayType(T.LongType())),
-    T.StructField("buf_id", T.ArrayType(T.LongType())),
-    T.StructField("buf_q", T.ArrayType(T.LongType())),
-])
-OUT = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("request_id", T.LongType()),
-    T.StructField("res_id", T.LongType()), T.StructField("ts_us", T.LongType()),
-    T.StructField("reason", T.StringType()), T.StructField("balance", T.LongType()),
-    T.StructField("before", T.LongType()), T.StructField("threshold", T.LongType()),
-    T.StructField("qty", T.LongType()),
-])
-_COLS = [f.name for f in OUT.fields]
-
-
-def _fold(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    res_id = key[0]
-    if state.exists:
-        bal, thr, known, has_order, last_ts, last_id, bts, bid, bq = state.get
-        buf = {i: (t, i, q) for t, i, q in zip(bts, bid, bq)}
-    else:
-        bal = thr = known = has_order = None
-        last_ts, last_id, buf = None, None, {}
-    out = []
-    for pdf in frames:
-        for r in pdf.itertuples(index=False):
-            if r.request_id == END_MARKER_ID or res_id is None:
-                continue
-            if known is None:
-                known = not pd.isna(r.open_cents)
-                bal = None if not known else int(r.open_cents)
-                thr = None if not known else int(r.thr_cents)
-                has_order = bool(r.has_active)
-            q = None if pd.isna(r.qty_cents) else int(r.qty_cents)
-            k = (int(r.ts_us), int(r.request_id))
-            if not known:
-                # Unknown resources need no order: they are answered at once.
-                out.append(("outcome", k[1], res_id, k[0], ledger.UNKNOWN_RESOURCE,
-                            None, None, None, q))
-                continue
-            if last_ts is not None and k <= (last_ts, last_id):
-                continue  # a copy of a request already applied
-            buf.setdefault(k[1], (k[0], k[1], q))
-    if known:
-        wm = state.getCurrentWatermarkMs() * 1000
-        ready = sorted(v for v in buf.values() if v[0] < wm)
-        for ts, rid, q in ready:
-            before = bal
-            if q is None or q <= 0:
-                reason = ledger.INVALID_QUANTITY
-            elif q > bal:
-                reason = ledger.INSUFFICIENT_STOCK
-            else:
-                reason = None
-                bal -= q
-            out.append(("outcome", rid, res_id, ts, reason, bal, before, thr, q))
-            if reason is None and before >= thr > bal and not has_order:
-                has_order = True
-                out.append(("crossing", rid, res_id, ts, None, bal, before, thr, q))
-            del buf[rid]
-            last_ts, last_id = ts, rid
-        rest = sorted(buf.values())
-        state.update((bal, thr, known, has_order, last_ts, last_id,
-                      [v[0] for v in rest], [v[1] for v in rest], [v[2] for v in rest]))
-        if rest:
-            state.setTimeoutTimestamp(rest[0][0] // 1000 + 1)
-    if out:
-        yield pd.DataFrame(out, columns=_COLS)
-
-
-def _prepared(stream: DataFrame, resources: DataFrame, reorders_df: DataFrame) -> DataFrame:
-    res = resources.select("res_id", cents("stock_level").cast("long").alias("open_cents"),
-                           cents("threshold").cast("long").alias("thr_cents"))
-    active = reorders.active_order_resources(reorders_df).withColumn("has_active", F.lit(True))
-    # The watermark column is the instant at the request's epoch microseconds,
-    # so event times and the watermark agree whatever the session time zone.
-    s = (stream.select("request_id", "res_id", "requested_at", "quantity_used")
-         .withColumn("ts_us", epoch_micros("requested_at"))
-         .withColumn("_evt", F.timestamp_micros("ts_us")).withWatermark("_evt", LATENESS)
-         .withColumn("qty_cents", cents("quantity_used").cast("long")))
-    s = s.join(res, "res_id", "left").join(active, "res_id", "left")
-    # Times cross into Python as epoch microseconds; _evt carries the watermark.
-    return s.select("res_id", "request_id", "_evt", "ts_us", "qty_cents", "open_cents", "thr_cents",
-                    F.coalesce(F.col("has_active"), F.lit(False)).alias("has_active"))
-
-
-def _ts(col: str):
-    return from_epoch_micros(col)
-
-
-def _sink(out_dir: str, resources: DataFrame, usage_log: DataFrame):
-    def process(batch: DataFrame, batch_id: int) -> None:
-        b = batch.persist()
-        o = b.where(F.col("kind") == "outcome")
-        accepted = F.col("reason").isNull()
-        outcomes = o.select(
-            "request_id", "res_id",
-            F.when(accepted, F.lit(ledger.ACCEPTED)).otherwise(F.lit(ledger.REJECTED))
-            .alias("outcome"),
-            "reason", from_cents("balance").alias("balance_after"),
-            F.coalesce(accepted & (F.col("balance") < F.col("threshold")), F.lit(False))
-            .alias("below_threshold"))
-        append_new(outcomes, sub(out_dir, "outcomes"), ["request_id"])
-        # Accepted postings are usage rows from now on; an order's rate counts them.
-        posted = o.where(accepted).select(
-            F.col("request_id").alias("log_id"), "res_id", _ts("ts_us").alias("date_used"),
-            from_cents("qty", "decimal(10,2)").alias("quantity_used"))
-        posted = append_new(posted, sub(out_dir, "usage_additions"), ["log_id"])
-        c = b.where(F.col("kind") == "crossing").select(
-            "res_id", "request_id", _ts("ts_us").alias("change_ts"),
-            from_cents("threshold").alias("threshold"))
-        usage = usage_log.select(*posted.columns).unionByName(posted)
-        stats = reorders.rate_at(c, usage, "change_ts")
-        q = _reorder_qty(cents(F.col("total")), F.col("n"), F.col("threshold"))
-        orders = c.join(stats, "res_id", "left").join(
-            resources.select("res_id", "supplier_id"), "res_id", "left").select(
-            (F.lit(ORDER_ID_BASE) + F.col("request_id")).alias("order_id"), "res_id",
-            "supplier_id", F.col("change_ts").alias("order_date"),
-            reorders.order_quantity(q, F.col("threshold")).alias("quantity"),
-            F.lit("Pending").alias("status"),
-            (F.col("change_ts") + F.make_dt_interval(F.lit(reorders.LEAD_DAYS)))
-            .alias("expected_delivery"),
-            F.lit(None).cast("string").alias("approved_by"),
-            F.lit(None).cast("timestamp_ntz").alias("approval_date"),
-            F.lit(None).cast("timestamp_ntz").alias("actual_delivery"))
-        append_new(orders, sub(out_dir, "auto_orders"), ["order_id"])
-        j = {"ignoreNullFields": "false"}
-        audit_usage = o.where(accepted).select(
-            (F.lit(1 << 62) + F.lit(1 << 61) + F.col("request_id") * 4).alias("audit_id"),
-            F.lit("USAGE_LOG").alias("table_name"), F.lit("INSERT").alias("operation_type"),
-            _ts("ts_us").alias("operation_date"),
-            F.to_json(F.struct("res_id", F.date_format(_ts("ts_us"), "yyyy-MM-dd HH:mm:ss")
-                               .alias("date_used"),
-                               from_cents("qty", "decimal(10,2)").alias("quantity_used")), j)
-            .alias("new_values"))
-        audit_orders = orders.select(
-            (F.lit(1 << 62) + F.lit(1 << 61) + (F.col("order_id") - ORDER_ID_BASE) * 4 + 2)
-            .alias("audit_id"),
-            F.lit("RESOURCES").alias("table_name"), F.lit("AUTO_REORDER").alias("operation_type"),
-            F.col("order_date").alias("operation_date"),
-            F.to_json(F.struct(F.col("quantity").alias("reorder_qty")), j).alias("new_values"))
-        append_new(audit_usage.unionByName(audit_orders), sub(out_dir, "audit_rows"),
-                   ["audit_id"])
-        b.unpersist()
-    return process
-
-
-def start(spark: SparkSession, source: str, resources: DataFrame, reorders_df: DataFrame,
-          usage_log: DataFrame, out_dir: str, max_files_per_trigger: int | None = None):
-    control = sub(out_dir, "_control")
-    ensure_dir(spark, control)
-    requests = read_stream(spark, source, "usage_requests", max_files_per_trigger)
-    markers = read_stream(spark, control, "usage_requests")
-    prepared = _prepared(requests.unionByName(markers), resources, reorders_df)
-    folded = prepared.groupBy("res_id").applyInPandasWithState(
-        _fold, OUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return (folded.writeStream.foreachBatch(_sink(out_dir, resources, usage_log))
-            .option("checkpointLocation", sub(out_dir, "_checkpoint")).start())
-
-
-def drain(spark: SparkSession, query, out_dir: str) -> None:
-    """Close the input: every buffered request becomes final and is emitted."""
-    query.processAllAvailable()
-    for n in (1, 2):
-        marker = spark.createDataFrame(
-            [(END_MARKER_ID, None, "2200-01-01 00:00:00")],
-            "request_id long, res_id long, requested_at string").select(
-            "request_id", "res_id", F.col("requested_at").cast("timestamp_ntz"),
-            *[F.lit(None).cast(f.dataType).alias(f.name)
-              for f in SCHEMAS["usage_requests"].fields[3:]])
-        marker.coalesce(1).write.mode("append").parquet(sub(out_dir, "_control"))
-        query.processAllAvailable()
-
-
-def result(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = ("request_id long, res_id long, outcome string, reason string, "
-              "balance_after decimal(20,2), below_threshold boolean")
-    return spark.read.schema(schema).parquet(sub(out_dir, "outcomes"))
+from .common import read_stream, run_to_end, stream_glob, sub
+
+LATENESS = timedelta(days=3, hours=1)
+
+DAY = T.StructField("day", T.DateType())
+REQUESTS = T.StructType([*SCHEMAS["usage_requests"].fields, DAY])
+OUTCOMES = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("res_id", T.LongType()),
+    T.StructField("outcome", T.StringType()), T.StructField("reason", T.StringType()),
+    T.StructField("balance_after", T.DecimalType(20, 2)),
+    T.StructField("below_threshold", T.BooleanType()), DAY])
+
+
+class StockMonitor:
+    """The monitor's tables under ``out_dir`` and the steps that move them on."""
+
+    def __init__(self, spark: SparkSession, resources: DataFrame, orders: DataFrame,
+                 usage_log: DataFrame, out_dir: str, lateness: timedelta = LATENESS):
+        self.spark, self.out, self.lateness = spark, out_dir, lateness
+        self.resources, self.orders, self.usage_log = resources, orders, usage_log
+        self.balances = Versions(spark, sub(out_dir, "balances"))
+        self.posted = Versions(spark, sub(out_dir, "postings"))
+
+    def start(self, source: str, max_files_per_trigger: int | None = None):
+        stream = read_stream(self.spark, source, "usage_requests", max_files_per_trigger)
+        return (stream.writeStream.foreachBatch(self._take)
+                .option("checkpointLocation", sub(self.out, "_checkpoint")).start())
+
+    def outcomes(self) -> DataFrame:
+        return read_sink(self.spark, sub(self.out, "outcomes"), OUTCOMES).drop("day")
+
+    def late_requests(self) -> DataFrame:
+        return read_sink(self.spark, sub(self.out, "late_requests"), REQUESTS).drop("day")
+
+    def close(self) -> None:
+        """Post every stored request: the input has ended."""
+        newest = self._requests().agg(F.max("requested_at")).first()[0]
+        if newest is not None:
+            # Even versions belong to micro-batches, the odd one after them to the close.
+            last = self.balances.numbers()[-1]
+            self._post(last + 1 - last % 2, newest + timedelta(microseconds=1))
+
+    def _requests(self) -> DataFrame:
+        return read_sink(self.spark, sub(self.out, "requests"), REQUESTS)
+
+    def _balances(self, version: int) -> tuple[DataFrame, datetime | None]:
+        """Balances before ``version``, and the time up to which requests are posted."""
+        saved = self.balances.latest(before=version)
+        if saved is not None:
+            return saved, saved.agg(F.max("posted_until")).first()[0]
+        active = reorders.active_order_resources(self.orders).withColumn("ordered", F.lit(True))
+        opening = (self.resources.select("res_id", "stock_level", "threshold")
+                   .join(active, "res_id", "left").fillna(False, ["ordered"])
+                   .withColumn("posted_until", F.lit(None).cast("timestamp_ntz")))
+        return opening, None
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        version = 2 * (batch_id + 1)
+        until = self._balances(version)[1]
+        rows = (batch.dropDuplicates(["request_id"])
+                .withColumn("day", F.to_date("requested_at")).persist())
+        late = F.lit(False) if until is None else F.col("requested_at") < ts_lit(until)
+        append_new(rows.where(~late), sub(self.out, "requests"), ["request_id"], "day")
+        if until is not None:
+            behind = rows.where(late)
+            known = self._requests().where(on_days_of(behind, "day")).select("request_id")
+            append_new(behind.join(known, "request_id", "left_anti").select(*rows.columns),
+                       sub(self.out, "late_requests"), ["request_id"], "day")
+        newest = rows.agg(F.max("requested_at")).first()[0]
+        rows.unpersist()
+        if newest is not None:
+            final = newest - self.lateness
+            self._post(version, final if until is None else max(until, final))
+
+    def _post(self, version: int, until: datetime) -> None:
+        """Post the stored requests before ``until`` that no earlier version has posted."""
+        balances, since = self._balances(version)
+        ready = self._requests().where((F.col("day") <= F.lit(until.date()))
+                                       & (F.col("requested_at") < ts_lit(until)))
+        if since is not None:
+            ready = ready.where((F.col("day") >= F.lit(since.date()))
+                                & (F.col("requested_at") >= ts_lit(since)))
+        detail = self.posted.write(ledger.post_usage_detail(ready, balances), version)
+        posting = ledger.apply_postings(detail, balances)
+        days = detail.select("request_id", "day")
+        append_new(posting.outcomes.join(days, "request_id").select(*OUTCOMES.names),
+                   sub(self.out, "outcomes"), ["request_id"], "day")
+        # An order's rate counts the usage posted so far.
+        usage = append_new(posting.usage_rows.withColumn("day", F.to_date("date_used")),
+                           sub(self.out, "usage_log_additions"), ["log_id"], "day")
+        crossings = postings.first_crossings(detail, balances.where("ordered"))
+        orders = postings.automatic_orders(
+            crossings, self.usage_log.unionByName(usage.drop("day")), self.resources).persist()
+        append_new(orders, sub(self.out, "auto_orders"), ["order_id"])
+        audit = postings.audit_rows(detail, orders, self.resources)
+        append_new(audit.withColumn("day", F.to_date("operation_date")),
+                   sub(self.out, "audit_log_additions"), ["audit_id"], "day")
+        raised = orders.select("res_id", F.lit(True).alias("raised"))
+        self.balances.write(
+            posting.snapshot.join(raised, "res_id", "left")
+            .withColumn("ordered", F.col("ordered") | F.col("raised").isNotNull())
+            .withColumn("posted_until", ts_lit(until)).select(*balances.columns), version)
+        orders.unpersist()
 
 
 def stream_stock_monitor(spark: SparkSession, store_dir: str, out_dir: str | None = None,
                          source: str | None = None) -> DataFrame:
     """Stream the store's usage requests through the monitor to the end of input."""
     out = job_dir(spark, "stream_stock_monitor", store_dir, out_dir)
-    q = start(spark, source or stream_glob(spark, table_path(store_dir, "usage_requests")),
-              read_table(spark, store_dir, "resources"), read_table(spark, store_dir, "reorders"),
-              read_table(spark, store_dir, "usage_log"), out)
-    try:
-        drain(spark, q, out)
-    finally:
-        q.stop()
-    return result(spark, out)
+    monitor = StockMonitor(spark, read_table(spark, store_dir, "resources"),
+                           read_table(spark, store_dir, "reorders"),
+                           read_table(spark, store_dir, "usage_log"), out)
+    run_to_end(monitor.start(source or stream_glob(spark, table_path(store_dir, "usage_requests"))))
+    monitor.close()
+    return monitor.outcomes()

@@ -1,9 +1,8 @@
 """Continuous usage ingest with the same final table as the batch ingest.
 
 Each micro-batch is judged by the batch rules, de-duplicated within itself,
-and anti-joined against what the sinks already hold before it is appended.
-The anti-join on ``(usage_day, log_id)`` lets Spark prune the sink to the
-days the batch touches, and it makes a replayed micro-batch (after a
+and appended where the sinks do not hold its ids yet.  Only the days the
+batch touches are read for that, and it makes a replayed micro-batch (after a
 failure or a restart) append nothing: the sinks are exactly-once without a
 state store that grows with every id ever seen.  Late rows are never
 dropped, however far behind they arrive.
@@ -23,18 +22,13 @@ from .common import read_stream, run_to_end, stream_glob, sub
 
 def start(spark: SparkSession, source: str, resources: DataFrame, out_dir: str,
           max_files_per_trigger: int | None = None, trigger_once: bool = True):
-    good_path, bad_path = sub(out_dir, "usage_log"), sub(out_dir, "quarantine")
-
     def process(batch: DataFrame, batch_id: int) -> None:
         judged = ingest.judge_usage_rows(batch.dropDuplicates(["log_id"]), resources).persist()
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        # Same layout as the batch ingest: a contiguous run of days per task.
-        good = (judged.where(F.col("reason").isNull()).drop("reason")
-                .repartitionByRange(n, "usage_day", "log_id")
-                .sortWithinPartitions("usage_day", "res_id", "date_used"))
+        good = judged.where(F.col("reason").isNull()).drop("reason")
         bad = judged.where(F.col("reason").isNotNull())
-        append_new(good, good_path, ["usage_day", "log_id"], partition_by=["usage_day"])
-        append_new(bad, bad_path, ["log_id"])
+        append_new(good, sub(out_dir, "usage_log"), ["log_id"], "usage_day",
+                   sort=("res_id", "date_used"))
+        append_new(bad, sub(out_dir, "quarantine"), ["log_id"], "usage_day")
         judged.unpersist()
 
     stream = read_stream(spark, source, "usage_log", max_files_per_trigger)

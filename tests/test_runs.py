@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import json
+import math
 import os
+from collections import defaultdict
+from datetime import timedelta
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
@@ -74,15 +79,19 @@ def test_change_control_run_writes_violations_audit_and_merged_snapshot(spark, s
     gate = runs.change_control_run(spark, store, out_dir=scratch)
     denied = gate.where(F.col("verdict") == "DENIED").count()  # counted before the rerun
     stored_v = read_table(spark, store, "security_violations").count()
-    assert _read(spark, scratch, "security_violations").count() == stored_v + denied
+    def extended(name):
+        return runs.extended_table(spark, store, scratch, name).count()
+
+    assert extended("security_violations") == stored_v + denied
     trail = operations.audit_trail(spark, store).count()
     stored_a = read_table(spark, store, "audit_log").count()
-    assert _read(spark, scratch, "audit_log").count() == stored_a + trail
+    assert extended("audit_log") == stored_a + trail
     merged = sorted(_read(spark, scratch, "resources").collect())
     assert merged == sorted(runs.resource_snapshot_merge(spark, store,
                                                          out_dir=scratch + "/m").collect())
     runs.change_control_run(spark, store, out_dir=scratch)
-    assert _read(spark, scratch, "security_violations").count() == stored_v + denied
+    assert extended("security_violations") == stored_v + denied
+    assert extended("audit_log") == stored_a + trail
 
 
 def test_usage_log_ingest_partitions_by_day_and_splits_all_ids(spark, store, scratch):
@@ -96,3 +105,74 @@ def test_usage_log_ingest_partitions_by_day_and_splits_all_ids(spark, store, scr
     assert kept.count() + q.count() == total
     again = runs.usage_log_ingest(spark, store, out_dir=scratch)
     assert sorted(again.collect()) == sorted(table.collect())
+
+
+def test_posting_orders_count_stored_and_posted_usage(spark, store, scratch):
+    runs.usage_posting_run(spark, store, out_dir=scratch)
+    resources = {r.res_id: r for r in read_table(spark, store, "resources").collect()}
+    active = {r.res_id for r in read_table(spark, store, "reorders").collect()
+              if r.status in ("Pending", "Approved", "Ordered")}
+    usage = {r.log_id: r for r in read_table(spark, store, "usage_log").collect()}
+    used = defaultdict(list)
+    for r in usage.values():
+        used[r.res_id].append((r.date_used, r.quantity_used))
+    requests = {r.request_id: r for r in read_table(spark, store, "usage_requests").collect()}
+    balance = {k: r.stock_level for k, r in resources.items()}
+    want = {}
+    for r in sorted(requests.values(), key=lambda r: (r.requested_at, r.request_id)):
+        if r.res_id not in balance or not r.quantity_used or not 0 < r.quantity_used <= balance[r.res_id]:
+            continue
+        before, threshold = balance[r.res_id], resources[r.res_id].threshold
+        balance[r.res_id] -= r.quantity_used
+        used[r.res_id].append((r.requested_at, r.quantity_used))
+        if before >= threshold > balance[r.res_id] and r.res_id not in active:
+            active.add(r.res_id)
+            recent = [q for t, q in used[r.res_id] if q is not None
+                      and r.requested_at - timedelta(days=30) <= t <= r.requested_at]
+            size = max(37 * Fraction(sum(recent)) / len(recent), 2 * Fraction(threshold))
+            want[r.res_id] = (r.request_id, math.floor(size + Fraction(1, 2)), threshold)
+    orders = _read(spark, scratch, "auto_orders").collect()
+    assert want and {r.res_id: (r.request_id, r.quantity, r.threshold) for r in orders} == want
+    logged = _read(spark, scratch, "audit_log_additions").where("operation_type = 'AUTO_REORDER'")
+    assert {int(r.record_id): Decimal(str(json.loads(r.old_values)["threshold"]))
+            for r in logged.collect()} == {k: v[2] for k, v in want.items()}
+
+
+def test_a_later_sweep_adds_no_second_order(spark, store, scratch):
+    first = runs.reorder_sweep_run(spark, store, out_dir=scratch).count()
+    assert first and _read(spark, scratch, "summary").first()[0] == first
+    assert runs.reorder_sweep_run(spark, store, out_dir=scratch).count() == first
+    assert _read(spark, scratch, "summary").first()[0] == 0
+    assert runs.reorder_sweep_run(spark, store, out_dir=scratch, as_of="2026-01-02 00:00:00").count() == 0
+    assert _read(spark, scratch, "summary").first()[0] == 0
+    assert _read(spark, scratch, "reorders_additions").count() == first
+
+
+def test_an_order_too_large_is_set_aside(spark, data_root, scratch):
+    store = os.path.join(data_root, "sf0.1")
+    outcomes = runs.request_reorders(spark, store, out_dir=scratch)
+    created = outcomes.where("outcome = 'CREATED'")
+    failed = _read(spark, scratch, "failed_orders")
+    assert _read(spark, scratch, "reorders_additions").count() + failed.count() == created.count()
+    assert failed.count() == created.where("quantity IS NULL").count()
+    assert {r.reason for r in failed.collect()} <= {"QUANTITY_TOO_LARGE"}
+
+
+def test_audit_report_has_its_four_sections(spark, store, scratch):
+    report = runs.audit_report_run(spark, store, out_dir=scratch).collect()
+    parts = defaultdict(list)
+    for r in report:
+        parts[r.section].append(r)
+    assert set(parts) == {"SUMMARY", "BY_TABLE", "DENIED", "TOP_USERS"}
+    assert sum(r.operation_count for r in parts["BY_TABLE"]) == parts["SUMMARY"][0].total
+    assert 0 < len(parts["DENIED"]) <= 10 and 0 < len(parts["TOP_USERS"]) <= 5
+
+
+def test_replay_writes_the_rebuilt_order_book(spark, store, scratch):
+    totals = runs.replenishment_replay(spark, store, out_dir=scratch)
+    book = _read(spark, scratch, "reorders")
+    stored = read_table(spark, store, "reorders").select("order_id")
+    raised = book.join(stored, "order_id", "left_anti").collect()
+    assert {r.res_id for r in raised} == {r.res_id for r in totals.where("auto_orders > 0").collect()}
+    assert raised and all(r.quantity > 0 and r.status == "Pending" for r in raised)
+    assert book.count() == stored.count() + len(raised)

@@ -7,10 +7,12 @@ import os
 from pyspark.sql import functions as F
 
 from stockwright.operators import ingest, ledger, policy
+from stockwright.sources.sinks import append_new, on_days_of
 from stockwright.sources.store import read_table
 from stockwright.streaming import change_gate, stock_monitor, usage_ingest
 from stockwright.streaming.common import run_to_end
 
+from .builders import req, res, table
 from .helpers import rows_of, same_rows
 
 
@@ -72,9 +74,6 @@ def test_change_gate_stream_equals_batch(spark, store, scratch):
 def test_stock_monitor_equals_batch_whatever_the_arrival_order(spark, data_root, scratch):
     store = os.path.join(data_root, "sf0.001")
     requests = read_table(spark, store, "usage_requests")
-    resources = read_table(spark, store, "resources")
-    reorders = read_table(spark, store, "reorders")
-    usage = read_table(spark, store, "usage_log")
     # arrival follows request_id; requested_at may run up to three days behind
     ordered = requests.withColumn("_b", (F.col("request_id") % 1000000 * 4
                                          / F.lit(requests.agg(F.max("request_id")).first()[0] + 1))
@@ -86,18 +85,58 @@ def test_stock_monitor_equals_batch_whatever_the_arrival_order(spark, data_root,
         parts.append(p)
     src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
     _arrive(parts, src, [0, 1])
-    q = stock_monitor.start(spark, src, resources, reorders, usage, out, max_files_per_trigger=1)
-    q.processAllAvailable()
-    q.stop()                            # stop mid-stream, restart from the checkpoint
-    _arrive(parts, src, [2, 3])
-    q = stock_monitor.start(spark, src, resources, reorders, usage, out, max_files_per_trigger=1)
-    try:
-        stock_monitor.drain(spark, q, out)
-    finally:
-        q.stop()
-    got = rows_of(stock_monitor.result(spark, out))
-    want = rows_of(ledger.post_usage(requests, resources))
-    assert same_rows(got, want)
+    tables = [read_table(spark, store, t) for t in ("resources", "reorders", "usage_log")]
+    first = stock_monitor.StockMonitor(spark, *tables, out)
+    run_to_end(first.start(src, max_files_per_trigger=1))
+    _arrive(parts, src, [2, 3, 1])      # restart from the checkpoint; part 1 arrives again
+    again = stock_monitor.StockMonitor(spark, *tables, out)
+    run_to_end(again.start(src, max_files_per_trigger=1))
+    again.close()
+    want = rows_of(ledger.post_usage(requests, tables[0]))
+    assert same_rows(rows_of(again.outcomes()), want)
+    assert again.late_requests().count() == 0
+    audit = spark.read.parquet(os.path.join(out, "audit_log_additions"))
+    assert audit.where("table_name = 'USAGE_LOG'").count() == len(want)
+    again.close()
+    assert same_rows(rows_of(again.outcomes()), want)
+
+
+def test_stock_monitor_equals_batch_on_whole_stores(spark, data_root, scratch):
+    for name in ("sf0.01", "odd"):
+        store = os.path.join(data_root, name)
+        got = stock_monitor.stream_stock_monitor(spark, store, os.path.join(scratch, name))
+        want = ledger.post_usage(read_table(spark, store, "usage_requests"),
+                                 read_table(spark, store, "resources"))
+        assert same_rows(rows_of(got), rows_of(want)), name
+
+
+def test_stock_monitor_keeps_requests_that_come_too_late(spark, scratch):
+    resources = table(spark, "resources", [res(1, 10, 3)])
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    monitor = stock_monitor.StockMonitor(spark, resources, table(spark, "reorders", []),
+                                         table(spark, "usage_log", []), out)
+    arrivals = [[req(1, 1, "2025-12-01 00:00:00", 2), req(2, 1, "2025-12-10 00:00:00", 3)],
+                [req(3, 1, "2025-12-07 12:00:00", 4), req(4, 1, "2025-12-06 00:00:00", 1)]]
+    for rows in arrivals:
+        table(spark, "usage_requests", rows).coalesce(1).write.mode("append").parquet(src)
+        run_to_end(monitor.start(src))
+    monitor.close()
+    assert {r.request_id: int(r.balance_after) for r in monitor.outcomes().collect()} == {
+        1: 8, 3: 4, 2: 1}
+    assert [r.request_id for r in monitor.late_requests().collect()] == [4]
+
+
+def test_appends_read_only_the_days_of_the_new_rows(spark, scratch):
+    path = os.path.join(scratch, "sink")
+    rows = spark.sql("""SELECT id, date_add(DATE'2025-01-01', CAST(id % 5 AS INT)) AS day
+                        FROM range(50)""")
+    append_new(rows, path, ["id"], "day")
+    one_day = rows.where("day = '2025-01-02'")
+    known = spark.read.parquet(path).where(on_days_of(one_day, "day"))
+    assert all("day=2025-01-02" in f for f in known.select("_metadata.file_path").distinct()
+               .toPandas()["file_path"])
+    assert "PartitionFilters: [day" in known._jdf.queryExecution().toString()
+    assert append_new(one_day.union(one_day), path, ["id"], "day").count() == 50
 
 
 def test_declared_schemas_stay_unchanged_after_stream_jobs(spark, store, scratch):
