@@ -99,7 +99,9 @@ def append_new(df: DataFrame, path: str, key: list[str], day: str | None = None,
             known = known.where(on_days_of(df, day))
         new = new.join(known.select(*key), key, "left_anti").select(*df.columns)
     if day:
-        new = new.repartitionByRange(day, key[-1]).sortWithinPartitions(day, *sort)
+        # A stated number of tasks: left to adapt, one task would write many small days.
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        new = new.repartitionByRange(n, day, key[-1]).sortWithinPartitions(day, *sort)
         new.write.mode("append").partitionBy(day).parquet(path)
     else:
         new.write.mode("append").parquet(path)

@@ -135,7 +135,7 @@ def test_appends_read_only_the_days_of_the_new_rows(spark, scratch):
     known = spark.read.parquet(path).where(on_days_of(one_day, "day"))
     assert all("day=2025-01-02" in f for f in known.select("_metadata.file_path").distinct()
                .toPandas()["file_path"])
-    assert "PartitionFilters: [day" in known._jdf.queryExecution().toString()
+    assert "(day#" in str(known._jdf.queryExecution()).split("PartitionFilters: ")[1].split("]")[0]
     assert append_new(one_day.union(one_day), path, ["id"], "day").count() == 50
 
 
