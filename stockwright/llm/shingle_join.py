@@ -213,9 +213,16 @@ def _similar(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -
 
 
 def _possible(percent: int) -> Column:
-    """Whether two members of a list can be similar: enough is left after what they cannot share."""
-    return (F.least(F.col("a_size") - F.col("a_apart"), F.col("b_size") - F.col("b_apart")) * (100 + percent)
-            >= percent * (F.col("a_size") + F.col("b_size")))
+    """Whether two members of a list can be similar: enough is left after what they cannot share.
+
+    Neither shares the shingles before their first common one.  Listed shingles that no
+    other text lists count against the larger set only: a larger partner may hold such a
+    shingle without listing it, because lighter ones fill its list.
+    """
+    def left(one: str, other: str) -> Column:
+        size, pos = F.col(f"{one}_size"), F.col(f"{one}_pos")
+        return size - F.when(size >= F.col(f"{other}_size"), F.greatest(pos, f"{one}_alone")).otherwise(pos)
+    return F.least(left("a", "b"), left("b", "a")) * (100 + percent) >= percent * (F.col("a_size") + F.col("b_size"))
 
 
 def similar_components(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -248,24 +255,25 @@ def similar_components(documents: DataFrame, words: int = 5, percent: int = 80)
     heads = (listed.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("pos", "doc_id", "size")).alias("head"))
              .where("n > 1").drop("n"))
     shared = listed.join(heads, "key")
-    # Listed shingles that no other text lists are not shared with any similar one.
     alone = (shared.where("pos >= 0").groupBy("doc_id").agg(F.count("*").alias("met"))
              .join(profiles.select("doc_id", "listed"), "doc_id").select("doc_id", (F.col("listed") - F.col("met")).alias("alone")))
-    shared = kept(shared.join(kept(alone), "doc_id", "left").withColumn(
-        "apart", F.greatest("pos", F.coalesce("alone", F.lit(0)), F.lit(0)).cast("int")).drop("pos", "alone"))
-    with_head = (shared.select(F.col("doc_id").alias("a"), F.col("size").alias("a_size"), F.col("apart").alias("a_apart"),
-                               F.col("head.doc_id").alias("b"), F.col("head.size").alias("b_size"),
-                               F.greatest("head.pos", F.lit(0)).alias("b_apart"))
+    # Sets that meet in a subset need not both have a list, so there the lists tell nothing.
+    shared = kept(shared.join(kept(alone), "doc_id", "left")
+                  .withColumn("alone", F.when(F.col("pos") >= 0, F.col("alone")).otherwise(0).cast("int"))
+                  .withColumn("pos", F.greatest("pos", F.lit(0))))
+    with_head = (shared.select(F.col("doc_id").alias("a"), F.col("size").alias("a_size"), F.col("pos").alias("a_pos"),
+                               F.col("alone").alias("a_alone"), F.col("head.doc_id").alias("b"), F.col("head.size").alias("b_size"),
+                               F.greatest("head.pos", F.lit(0)).alias("b_pos"), F.lit(0).alias("b_alone"))
                  .where("a != b").where(_possible(percent)).select("a", "b").distinct())
     near = _similar(with_head, documents, words, percent)
     known = components(near)
 
     members = (shared.join(known, shared["doc_id"] == known["node"], "left")
-               .select("key", "doc_id", "size", "apart", F.coalesce("component", "doc_id").alias("component")))
+               .select("key", "doc_id", "size", "pos", "alone", F.coalesce("component", "doc_id").alias("component")))
     mixed_lists = (members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low != high").select("key"))
     open_members = kept(members.join(mixed_lists, "key"))
-    a, b = (open_members.select("key", *(F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "size", "apart", "component"))) for side in "ab")
+    a, b = (open_members.select("key", *(F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "size", "pos", "alone", "component"))) for side in "ab")
     across = (a.join(b, "key").where("a_doc_id < b_doc_id and a_component != b_component").where(_possible(percent))
               .select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct())
     more = _similar(across, documents, words, percent)
