@@ -23,9 +23,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "novel")
 
-#: A word that makes the string after it sensitive, and that string.
-SENSITIVE = re.compile(r"(?:credential|private|bearer|authori[sz]ation|auth|key|pwd|secret|token|password)"
-                       r"[^A-Za-z0-9\n]{1,8}(?:is[^A-Za-z0-9\n]{1,4})?([A-Za-z0-9+/_=-]{20,})",
+_VALUE = r"(?=[A-Za-z0-9+/_=.-]{20})([A-Za-z0-9+/_=-]++(?:\.++[A-Za-z0-9+/_=-]++)*+)"
+_BETWEEN = r"[^A-Za-z0-9\n]{1,8}(?:is[^A-Za-z0-9\n]{1,4})?"
+#: A word that makes the string after it sensitive, and that string: right after the word, and after the name it is part of.
+SENSITIVE = re.compile(r"(?:credential|private|bearer|authori[sz]ation|auth|key|pwd|passwd|secret|token|password)"
+                       rf"(?=(?:{_BETWEEN}{_VALUE})?)(?=(?:[A-Za-z0-9_.-]++{_BETWEEN}{_VALUE})?)",
                        re.ASCII | re.IGNORECASE)
 #: Names common in code, which are no secrets.
 IDENTIFIERS = " ".join("""
@@ -47,24 +49,29 @@ def marginal_bytes(candidate: str, around: str) -> int:
     return len(primed.compress(candidate.encode())) - len(primed.compress(b""))
 
 
-def is_novel(text: str, start: int, end: int) -> bool:
-    """Whether ``text[start:end]`` is incompressible next to the text around it."""
+def _is_novel_part(text: str, start: int, end: int) -> bool:
     value = text[start:end]
-    around = text[max(0, start - CONTEXT_CHARACTERS):start] + text[end:end + CONTEXT_CHARACTERS]
     if not re.search("[0-9]", value) or not re.search("[A-Za-z]", value):
         return False
+    around = text[max(0, start - CONTEXT_CHARACTERS):start] + text[end:end + CONTEXT_CHARACTERS]
     return marginal_bytes(value, around) >= NOVEL_BYTES * len(value)
 
 
+def is_novel(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]``, or a long part of it between dots, is incompressible next to the text around it."""
+    parts = [(start + m.start(), start + m.end()) for m in re.finditer(r"[^.]{20,}", text[start:end])]
+    return any(_is_novel_part(text, s, e) for s, e in dict.fromkeys([(start, end), *parts]))
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
-    """Spans (start, end, kind) by start, then kind; the known formats, and novel strings apart from them."""
+    """Spans (start, end, kind) by start, then kind; the known formats, and novel strings that reach beyond them."""
     found = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
-    novel = [m.span(1) for m in SENSITIVE.finditer(text)]
+    novel = sorted({m.span(i) for m in SENSITIVE.finditer(text) for i in (1, 2) if m[i] and len(m[i]) >= 20})
     known = list(found)
     found += [(s, e, "novel") for s, e in novel
-              if all(e <= a or b <= s for a, b, _ in known) and is_novel(text, s, e)]
+              if not any(a <= s and e <= b for a, b, _ in known) and is_novel(text, s, e)]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
