@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 
 import pyarrow as pa
 import zstandard
@@ -49,18 +50,27 @@ def marginal_bytes(candidate: str, around: str) -> int:
     return len(primed.compress(candidate.encode())) - len(primed.compress(b""))
 
 
-def _is_novel_part(text: str, start: int, end: int) -> bool:
+def _is_novel_part(text: str, start: int, end: int, sensitive: list[tuple[int, int]]) -> bool:
     value = text[start:end]
     if not re.search("[0-9]", value) or not re.search("[A-Za-z]", value):
         return False
-    around = text[max(0, start - CONTEXT_CHARACTERS):start] + text[end:end + CONTEXT_CHARACTERS]
-    return marginal_bytes(value, around) >= NOVEL_BYTES * len(value)
+    low, high = max(0, start - CONTEXT_CHARACTERS), end + CONTEXT_CHARACTERS
+    copies = [(a, b) for a, b in sensitive if a < end and b > start or value in text[a:b] or text[a:b] in value]
+    around, at = [], low
+    for a, b in sorted([(start, end), *copies]):
+        around.append(text[at:max(at, min(a, high))])
+        at = max(at, b)
+    around.append(text[at:high])
+    return marginal_bytes(value, "".join(around)) >= NOVEL_BYTES * len(value)
 
 
-def is_novel(text: str, start: int, end: int) -> bool:
-    """Whether ``text[start:end]``, or a long part of it between dots, is incompressible next to the text around it."""
+def is_novel(text: str, start: int, end: int, sensitive: list[tuple[int, int]] = ()) -> bool:
+    """Whether ``text[start:end]``, or a long part of it between dots, is incompressible next to the text around it.
+
+    Its copies in other ``sensitive`` spans are no sign of a constant and do not count as text around it.
+    """
     parts = [(start + m.start(), start + m.end()) for m in re.finditer(r"[^.]{20,}", text[start:end])]
-    return any(_is_novel_part(text, s, e) for s, e in dict.fromkeys([(start, end), *parts]))
+    return any(_is_novel_part(text, s, e, sensitive) for s, e in dict.fromkeys([(start, end), *parts]))
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
@@ -70,8 +80,10 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
     novel = sorted({m.span(i) for m in SENSITIVE.finditer(text) for i in (1, 2) if m[i] and len(m[i]) >= 20})
     known = list(found)
-    found += [(s, e, "novel") for s, e in novel
-              if not any(a <= s and e <= b for a, b, _ in known) and is_novel(text, s, e)]
+    sensitive = sorted({*novel, *((a, b) for a, b, _ in known)})
+    reach = CONTEXT_CHARACTERS + max((b - a for a, b in sensitive), default=0)
+    found += [(s, e, "novel") for s, e in novel if not any(a <= s and e <= b for a, b, _ in known) and is_novel(
+        text, s, e, sensitive[bisect_left(sensitive, (s - reach,)):bisect_left(sensitive, (e + CONTEXT_CHARACTERS,))])]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
