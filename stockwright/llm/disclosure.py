@@ -4,7 +4,7 @@ E-mail and IP addresses, card and phone numbers are found by their form.  Words
 keep turning up next to one such value can reveal it even when it is blanked out.
 How much a word discloses is its pointwise mutual information with the value, as a
 share of the value's own information: 1 means that whoever reads the word knows the
-value.  Words above a threshold are found in the texts that hold the value, too.
+value.  Words above a threshold are found wherever they stand, also in texts without the value.
 
 All of it is built-in column functions.
 """
@@ -75,12 +75,12 @@ def _words(text: Column) -> Column:
 
 
 def revealing_terms(found: DataFrame, documents: DataFrame, threshold: float, support: int) -> DataFrame:
-    """Words that disclose a value of ``found`` (doc_id, text, base): doc_id, terms.
+    """The words in each of ``documents`` that disclose a value of ``found`` (text, base): doc_id, terms.
 
     A word counts if it stands beside the value in at least ``support`` different surroundings,
     so that copies of one text are no evidence.
     """
-    each = found.select("doc_id", "text", F.explode("base").alias("s"))
+    each = found.select("text", F.explode("base").alias("s"))
     # A blank in place of the value; words cut off at the window's ends are left out.
     text, start, end = F.col("text"), F.col("s.start"), F.col("s.end")
     before = F.when(start > CONTEXT_CHARACTERS, F.regexp_replace(
@@ -89,19 +89,20 @@ def revealing_terms(found: DataFrame, documents: DataFrame, threshold: float, su
     after = F.substring(text, end + 1, F.lit(CONTEXT_CHARACTERS))
     after = F.when(F.length(text) > end + CONTEXT_CHARACTERS, F.regexp_replace(after, r"\p{L}+$", "")).otherwise(after)
     beside = F.concat(before, F.lit(" "), after)
-    near = kept(each.select("doc_id", F.col("s.value").alias("value"), F.array_distinct(_words(beside)).alias("terms"))
+    near = kept(each.select(F.col("s.value").alias("value"), F.array_distinct(_words(beside)).alias("terms"))
                 .withColumn("surroundings", F.xxhash64(F.concat_ws(" ", "terms"))))
     values = near.groupBy("value").agg(F.count("*").alias("value_n"))
-    pairs = near.select("doc_id", "value", "surroundings", F.explode("terms").alias("term"))
+    pairs = near.select("value", "surroundings", F.explode("terms").alias("term"))
     together = kept(pairs.groupBy("value", "term").agg(F.count("*").alias("both"), F.countDistinct("surroundings").alias("kinds"))
                     .where(F.col("kinds") >= support))
-    counts = documents.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("term_n"))
+    words = documents.select("doc_id", F.explode(_words(F.col("text"))).alias("term"))
+    counts = words.groupBy("term").agg(F.count("*").alias("term_n"))
     counts = kept(counts.join(together.select("term").distinct(), "term"))
     total = documents.agg(F.sum(F.length("text"))).first()[0] or 1
     rarity = -F.log(F.least(F.lit(1.0), F.col("value_n") * 2 * CONTEXT_CHARACTERS / F.lit(float(total))))
     disclosed = 1 + F.log(F.least(F.lit(1.0), F.col("both") / F.col("term_n"))) / F.greatest(rarity, F.lit(1e-9))
-    chosen = (together.join(counts, "term").join(values, "value").where(disclosed >= threshold).select("value", "term"))
-    return pairs.join(chosen, ["value", "term"]).groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
+    chosen = kept(together.join(counts, "term").join(values, "value").where(disclosed >= threshold).select("term").distinct())
+    return words.join(chosen, "term").groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
 
 
 def find_personal_data(documents: DataFrame, threshold: float = 0.9, support: int = 3) -> DataFrame:
@@ -114,9 +115,9 @@ def find_personal_data(documents: DataFrame, threshold: float = 0.9, support: in
     scanned = texts.withColumn("base", _base_spans(F.col("text")))
     base = kept(scanned.select("doc_id", "base"))
     holders = kept(base.where(F.size("base") > 0).join(texts, "doc_id"))
-    terms = revealing_terms(holders, texts, threshold, support)
+    terms = kept(revealing_terms(holders, texts, threshold, support))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.array_sort("terms"), "|"), F.lit(r")(?!\p{L})"))
-    more = holders.join(terms, "doc_id").select("doc_id", _spans(F.col("text"), pattern, len(PATTERNS)).alias("terms"))
+    more = texts.join(terms, "doc_id").select("doc_id", _spans(F.col("text"), pattern, len(PATTERNS)).alias("terms"))
     return base.join(kept(more), "doc_id", "left").select(
         "doc_id", "base", F.array_sort(F.concat("base", F.coalesce("terms", F.array().cast(SPAN)))).alias("spans"))
 
