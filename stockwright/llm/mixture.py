@@ -74,7 +74,10 @@ def mix(documents: DataFrame, weights: Mapping[str, float], domains: Mapping[str
         F.lit(1)).cast("int")
     plan = kept(allocate(leaves, weights, total * share, max_epochs).withColumn("epochs", whole)
                 .withColumn("rest", F.greatest(F.lit(0), F.round(F.col("budget") - F.col("epochs") * F.col("tokens")))
-                            .cast("long")).drop("tokens"))
+                            .cast("long"))
+                # A rest that rounds up to all of a source is one more whole epoch.
+                .withColumns({"epochs": F.col("epochs") + F.expr("tokens > 0 and rest >= tokens").cast("int"),
+                              "rest": F.when(F.expr("rest < tokens"), F.col("rest")).otherwise(0)}).drop("tokens"))
     key = F.xxhash64(F.lit(seed), "epochs", "doc_id")
     part = F.shiftright(key, 52) + PARTS // 2
     placed = sizes.join(plan.where("rest > 0"), list(LEVELS)).withColumn("key", key).withColumn("part", part)
