@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (disclosure, language_models, mixture, page_wrappers, phrase_fingerprints, piece_sampling, secret_scan,
-               shingle_join, toxicity, vector_search)
+from . import (disclosure, exact_copies, language_models, lexical_search, mixture, page_wrappers, phrase_fingerprints,
+               piece_sampling, secret_scan, shingle_join, token_alignment, toxicity, vector_search)
 from .tables import corpus_table
 
 #: The web crawl among the sources; the others are curated.
@@ -89,3 +89,20 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
     counts = [disclosure.counted("base", kind).alias(f"n_{kind}") for kind in disclosure.PATTERNS]
     return found.select("doc_id", *counts, F.sha2(disclosure.spelled("base"), 256).alias("base_sha256"),
                         disclosure.spelled("spans").alias("spans"))
+
+
+def align_tokenizers(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document; ``tokenizers`` defaults to TOKENIZER_DIR."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(corpus_table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                        os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def mark_exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Which of the documents with equal text stays."""
+    return exact_copies.mark_copies(corpus_table(spark, root, "documents"))
+
+
+def rank_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search(corpus_table(spark, root, "documents"), corpus_table(spark, root, "benchmark"))
