@@ -24,6 +24,8 @@ from .text_arrays import SpanHashes, code_points, mixed, slices
 
 SPACE = 0x2581
 _TOP = 1 << 62
+#: Texts cut at a time, in bytes.  Their lattices take about a thousand times as much.
+SLICE_BYTES = 1 << 17
 #: Log-probability of a path's beginning behind which leaving it is never scored.
 FAR = -150.0
 
@@ -42,6 +44,19 @@ class Vocabulary:
     first_byte: int
     byte_weight: float
 
+    def __post_init__(self):
+        prefixes = np.arange(1 << 20, dtype=np.uint64) << np.uint64(44)
+        self._first = np.searchsorted(self.hashes, prefixes).astype(np.int32)
+        self._most = int(np.diff(self._first, append=len(self.hashes)).max())
+
+    def find(self, h: np.ndarray) -> np.ndarray:
+        """Where in ``hashes`` each hash is; any other place if it is not among them."""
+        i, last = self._first[h >> np.uint64(44)], len(self.hashes) - 1
+        for _ in range(self._most):
+            i = np.minimum(i, last)
+            i = i + (self.hashes[i] < h)
+        return np.minimum(i, last)
+
     @classmethod
     def load(cls, model_file: str, smoothing: float = 1.0) -> Vocabulary:
         """From a model whose pieces start words with a space mark and have none inside.
@@ -122,8 +137,7 @@ class Lattices:
         for k in range(1, v.longest + 1):
             here = here[here + k <= end[here]]
             h = spans(here, here + k)
-            i = np.searchsorted(v.hashes, h)
-            i[i == len(v.hashes)] = 0
+            i = v.find(h)
             known = v.hashes[i] == h
             here, i = here[known], i[known]
             if not len(here):
@@ -224,9 +238,10 @@ class Lattices:
             top, source, step = np.full(self.texts, -np.inf), np.zeros(self.texts, int), np.zeros(self.texts, int)
             for i, (p, _, _) in enumerate(found):
                 near = np.flatnonzero(p.leaving > -np.inf)
-                near = near[np.lexsort((p.leaving[near], self.row[p.word[near]]))]
-                rows = self.row[p.word[near]]
-                last = near[np.append(rows[1:] != rows[:-1], True)] if len(near) else near
+                leaving, new = p.leaving[near], np.flatnonzero(np.diff(self.row[p.word[near]], prepend=-1))
+                if len(near):
+                    near = near[leaving == np.repeat(np.maximum.reduceat(leaving, new), np.diff(new, append=len(near)))]
+                last = near[np.diff(self.row[p.word[near]], append=-1) != 0]
                 rows = self.row[p.word[last]]
                 better = p.leaving[last] > top[rows]
                 rows, last = rows[better], last[better]
@@ -294,7 +309,7 @@ def sample_segmentations(df: DataFrame, model_file: str, key: str = "doc_id", te
     def cut(batches):
         for batch in batches:
             keys = np.array(batch.column(key_at).cast(pa.int64()).fill_null(0)).view(np.uint64) + np.uint64(seed << 40)
-            for lo, part in slices(batch.column(at)):
+            for lo, part in slices(batch.column(at), SLICE_BYTES):
                 n = len(part)
                 lattices = Lattices(part, keys[lo:lo + n], vocabulary.value)
                 found, following = lattices.sample(samples)
