@@ -58,6 +58,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller has written in this session."""
+    fs, jpath = _hadoop(spark, path)
+    fs.delete(jpath, True)
+
+
 def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """What was appended at ``path`` so far; no rows if nothing was."""
     if not _exists(spark, path):
