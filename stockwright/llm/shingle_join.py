@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .tables import kept
+from .tables import discard, kept
 from .text_arrays import mixed, slices, word_hashes
 
 SLOTS_LOG2 = 18
@@ -206,10 +206,12 @@ def _similar(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -
     pairs = kept(pairs)
     sets = _sets_of(documents, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), words)
     both = F.size(F.array_intersect("one", "two"))
-    return kept(pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
-                .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("two")), "b")
-                .where(100 * both >= percent * (F.size("one") + F.size("two") - both))
-                .select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    edges = kept(pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
+                 .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("two")), "b")
+                 .where(100 * both >= percent * (F.size("one") + F.size("two") - both))
+                 .select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    discard(pairs, sets)
+    return edges
 
 
 def _possible(percent: int) -> Column:
@@ -234,9 +236,9 @@ def similar_components(documents: DataFrame, words: int = 5, percent: int = 80)
     Null and empty texts have no shingles and stay alone.  doc_id must be a unique long.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    slots, sizes = _weights(documents, words)
+    slots, small = _weights(documents, words)
     profiles = kept(documents.mapInArrow(
-        _profiles(slots, _boundary(sizes, slots, percent), words, percent),
+        _profiles(slots, _boundary(small, slots, percent), words, percent),
         "doc_id long, size long, one long, two long, listed int, keys array<long>"))
     # Equal sets: one text stands for all.
     first = (profiles.where("size > 0").groupBy("one", "two", "size").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
@@ -247,6 +249,7 @@ def similar_components(documents: DataFrame, words: int = 5, percent: int = 80)
     repeated = kept(profiles.select(F.explode("keys").alias("id")).groupBy("id").agg(F.count("*").alias("n"))
                     .where("n > 1").select("id"))
     chosen = _Filter(repeated)
+    discard(repeated)
     listed = profiles.select("doc_id", F.col("size").cast("int").alias("size"), "listed", F.posexplode("keys").alias("pos", "key"))
     listed = listed.select("doc_id", "size", F.when(F.col("pos") < F.col("listed"), F.col("pos")).otherwise(-1).alias("pos"),
                            "key", chosen.place("key").alias("at"))
@@ -258,9 +261,13 @@ def similar_components(documents: DataFrame, words: int = 5, percent: int = 80)
     alone = (shared.where("pos >= 0").groupBy("doc_id").agg(F.count("*").alias("met"))
              .join(profiles.select("doc_id", "listed"), "doc_id").select("doc_id", (F.col("listed") - F.col("met")).alias("alone")))
     # Sets that meet in a subset need not both have a list, so there the lists tell nothing.
-    shared = kept(shared.join(kept(alone), "doc_id", "left")
+    alone = kept(alone)
+    sizes = kept(profiles.select("doc_id", F.col("size").alias("n_shingles")))
+    discard(profiles)
+    shared = kept(shared.join(alone, "doc_id", "left")
                   .withColumn("alone", F.when(F.col("pos") >= 0, F.col("alone")).otherwise(0).cast("int"))
                   .withColumn("pos", F.greatest("pos", F.lit(0))))
+    discard(listed, alone)
     with_head = (shared.select(F.col("doc_id").alias("a"), F.col("size").alias("a_size"), F.col("pos").alias("a_pos"),
                                F.col("alone").alias("a_alone"), F.col("head.doc_id").alias("b"), F.col("head.size").alias("b_size"),
                                F.greatest("head.pos", F.lit(0)).alias("b_pos"), F.lit(0).alias("b_alone"))
@@ -273,12 +280,13 @@ def similar_components(documents: DataFrame, words: int = 5, percent: int = 80)
     mixed_lists = (members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low != high").select("key"))
     open_members = kept(members.join(mixed_lists, "key"))
+    discard(shared)
     a, b = (open_members.select("key", *(F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "size", "pos", "alone", "component"))) for side in "ab")
     across = (a.join(b, "key").where("a_doc_id < b_doc_id and a_component != b_component").where(_possible(percent))
               .select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct())
     more = _similar(across, documents, words, percent)
+    discard(open_members)
     links = near.unionByName(more).unionByName(copies.select(F.col("doc_id").alias("src"), F.col("first").alias("dst")))
     found = components(links)
-    return (profiles.select("doc_id", F.col("size").alias("n_shingles"))
-            .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return (sizes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

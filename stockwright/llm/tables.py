@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwright.sources.sinks import shared_dir
+from stockwright.sources.sinks import remove, shared_dir
 
 
 def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -22,4 +23,16 @@ def kept(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_dir(spark).rstrip('/')}/corpus/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+#: Folders of the tables that :func:`kept` has written and somebody still holds.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def discard(*tables: DataFrame) -> None:
+    """Removes the files of tables that :func:`kept` wrote, once nothing will be read from them again."""
+    for table in tables:
+        remove(table.sparkSession, _written.pop(table))
