@@ -85,6 +85,12 @@ def epoch_seconds(col: Column | str) -> Column:
             + F.minute(col) * 60 + F.second(col))
 
 
+def epoch_micros(col: str) -> Column:
+    """Microseconds since 1970 of a ``timestamp_ntz``, whatever the session zone."""
+    fraction = F.date_part(F.lit("SECOND"), F.col(col)) - F.second(col)
+    return epoch_seconds(col) * 1_000_000 + (fraction * 1_000_000).cast("long")
+
+
 def days_between(start: Column, end: Column) -> Column:
     """Fractional days from ``start`` to ``end`` (both ``timestamp_ntz``)."""
     return (epoch_seconds(end) - epoch_seconds(start)) / 86400.0

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import reports
-from ..operators import audit, changes, ledger, policy, quality, reorders
+from ..operators import audit, changes, costs, ledger, policy, quality, reorders
 from ..sources.store import Store
 
 
@@ -253,3 +253,15 @@ def consumption_cost_report(spark: SparkSession, store_dir: str) -> DataFrame:
     """Cost of consumption per month, category and department, for the finance department."""
     s = Store(spark, store_dir)
     return reports.consumption_cost(s.usage_log, s.resources)
+
+
+def inventory_cost_classes(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Cost class, consumption cost, stock value and last use of every resource."""
+    s = Store(spark, store_dir)
+    return costs.inventory_cost_classes(s.resources, s.usage_log)
+
+
+def price_variance_report(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Consumption cost per resource and month at the prices of the day against today's."""
+    s = Store(spark, store_dir)
+    return costs.price_variance(s.usage_log, s.resources, s.row_changes)

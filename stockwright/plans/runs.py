@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timefn import parse_ts, ts_lit
-from ..operators import (audit, changes, ingest, ledger, policy, postings, quality, reorders,
-                         replay)
+from ..operators import (allocation, audit, changes, demand, ingest, ledger, policy, postings, quality,
+                         reorders, replay)
 from ..sources.schemas import SCHEMAS
 from ..sources.sinks import append_new, job_dir, read_sink, with_additions, write_table
 from ..sources.store import Store, read_table
@@ -307,3 +307,29 @@ def replenishment_replay(spark: SparkSession, store_dir: str, out_dir: str | Non
     write_table(replay.rebuilt_orders(events, s.resources, s.reorders, s.status_changes,
                                       s.usage_log), _p(out, "reorders"))
     return write_table(replay.stock_totals(events, s.resources), _p(out, "stock"))
+
+
+def supplier_constrained_reorders(spark: SparkSession, store_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Orders for all low resources, cut to what each supplier can take on.
+
+    A supplier's limit is the value of its busiest month less what is still open with it.
+    """
+    s, out = Store(spark, store_dir), job_dir(spark, "supplier_constrained_reorders", store_dir, out_dir)
+    wanted = reorders.sweep_reorders(s.resources, s.suppliers, s.reorders, s.usage_log, as_of).where("quantity is not null")
+    orders = write_table(wanted.select("res_id", "supplier_id", "quantity")
+                         .join(s.resources.select("res_id", "stock_level", "unit_price"), "res_id"), _p(out, "wanted_orders"))
+    limits = write_table(allocation.supplier_limits(s.reorders, s.resources, as_of), _p(out, "supplier_limits"))
+    return write_table(allocation.constrained_reorders(orders, limits), _p(out, "constrained_orders"))
+
+
+def demand_forecast(spark: SparkSession, store_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Quantiles of each resource's demand over the lead time and the cover period, beside what was used later.
+
+    Writes the fitted ``demand_model`` for later runs, and ``forecast_losses``: how well each
+    quantile did, beside a normal distribution.
+    """
+    s, out = Store(spark, store_dir), job_dir(spark, "demand_forecast", store_dir, out_dir)
+    model = write_table(demand.fit_demand(s.resources, s.usage_log, as_of), _p(out, "demand_model"))
+    graded = write_table(demand.with_actual(demand.forecast_demand(model), s.later_usage, as_of), _p(out, "demand_forecast"))
+    write_table(demand.forecast_losses(graded, model), _p(out, "forecast_losses"))
+    return graded

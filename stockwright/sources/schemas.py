@@ -34,6 +34,8 @@ SCHEMAS = {
     "usage_log": _schema(
         ("log_id", L), ("res_id", L), ("date_used", TS), ("quantity_used", DEC),
         ("department", S), ("operator_id", S), ("equipment_used", S), ("notes", S)),
+    "later_usage": _schema(
+        ("log_id", L), ("res_id", L), ("date_used", TS), ("quantity_used", DEC)),
     "reorders": _schema(
         ("order_id", L), ("res_id", L), ("supplier_id", L), ("order_date", TS),
         ("quantity", DEC), ("status", S), ("expected_delivery", TS),

@@ -140,12 +140,12 @@ def test_runs_are_idempotent(spark, store, scratch):
     first = sorted(runs.reorder_sweep_run(spark, store, out_dir=scratch).collect())
     again = sorted(runs.reorder_sweep_run(spark, store, out_dir=scratch).collect())
     assert first == again
-    book = spark.read.parquet(f"{scratch}/reorders")
+    book = runs.extended_table(spark, store, scratch, "reorders")
     assert book.count() == book.select("order_id").distinct().count()
     a1 = runs.audit_trail_append(spark, store, out_dir=scratch + "/a").count()
-    log1 = spark.read.parquet(f"{scratch}/a/audit_log").count()
+    log1 = runs.extended_table(spark, store, scratch + "/a", "audit_log").count()
     runs.audit_trail_append(spark, store, out_dir=scratch + "/a")
-    assert spark.read.parquet(f"{scratch}/a/audit_log").count() == log1
+    assert runs.extended_table(spark, store, scratch + "/a", "audit_log").count() == log1
     assert a1 == len({r["change_id"] for r in brute.load(store, "row_changes")})
 
 
