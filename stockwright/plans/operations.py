@@ -6,11 +6,13 @@ These jobs return the operator's result without writing anything; the
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import reports
-from ..operators import audit, changes, costs, ledger, policy, quality, reorders
+from ..operators import audit, change_points, changes, costs, ledger, policy, quality, reorders
 from ..sources.store import Store
 
 
@@ -265,3 +267,10 @@ def price_variance_report(spark: SparkSession, store_dir: str) -> DataFrame:
     """Consumption cost per resource and month at the prices of the day against today's."""
     s = Store(spark, store_dir)
     return costs.price_variance(s.usage_log, s.resources, s.row_changes)
+
+
+def consumption_change_points(spark: SparkSession, store_dir: str, first_day: str = "2025-09-01",
+                              last_day: str = "2025-12-31") -> DataFrame:
+    """Days on which each resource's consumption shifted to a new level."""
+    s = Store(spark, store_dir)
+    return change_points.change_points(s.resources, s.usage_log, date.fromisoformat(first_day), date.fromisoformat(last_day))

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timefn import parse_ts, ts_lit
-from ..operators import (allocation, audit, changes, demand, ingest, ledger, policy, postings, quality,
-                         reorders, replay)
+from ..operators import (allocation, audit, changes, demand, ingest, ledger, policy, postings, proofs,
+                         quality, reorders, replay)
 from ..sources.schemas import SCHEMAS
 from ..sources.sinks import append_new, job_dir, read_sink, with_additions, write_table
 from ..sources.store import Store, read_table
@@ -333,3 +333,23 @@ def demand_forecast(spark: SparkSession, store_dir: str, as_of=None, out_dir: st
     graded = write_table(demand.with_actual(demand.forecast_demand(model), s.later_usage, as_of), _p(out, "demand_forecast"))
     write_table(demand.forecast_losses(graded, model), _p(out, "forecast_losses"))
     return graded
+
+
+def audit_log_proofs(spark: SparkSession, store_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A proof for every audit row, and one root per day.
+
+    Writes ``audit_roots``, to be kept elsewhere, and ``audit_leaves``, with which
+    :func:`audit_log_differences` names the rows that were changed since.
+    """
+    log, out = Store(spark, store_dir).audit_log, job_dir(spark, "audit_log_proofs", store_dir, out_dir)
+    found = write_table(proofs.audit_proofs(log), _p(out, "audit_proofs"))
+    write_table(found.select("log_day", "day_rows", "root").distinct(), _p(out, "audit_roots"))
+    write_table(log.select("audit_id", F.to_date("operation_date").alias("log_day"), F.lower(F.hex(proofs.leaf_hash())).alias("leaf")),
+                _p(out, "audit_leaves"))
+    return found
+
+
+def audit_log_differences(audit_log: DataFrame, out_dir: str) -> DataFrame:
+    """Rows of ``audit_log`` changed, added or removed since the proofs in ``out_dir`` were made."""
+    read = audit_log.sparkSession.read
+    return proofs.compare_with_proofs(audit_log, read.parquet(_p(out_dir, "audit_leaves")), read.parquet(_p(out_dir, "audit_roots")))

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 from collections import defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import product
 
+import numpy as np
 import pytest
 
-from stockwright.operators import allocation, costs, demand
+from stockwright.operators import allocation, change_points, costs, demand
 from stockwright.plans import operations, runs
+from stockwright.sources.store import read_table
+from stockwright.streaming import watches
 
 from . import brute
 from .builders import res, table, use
@@ -125,3 +129,95 @@ def test_constrained_orders_stay_within_limits(spark, any_store, scratch):
     for r in got:
         spent[r.supplier_id] += r.cost or 0
     assert got and all(r.value_limit is None or spent[r.supplier_id] <= r.value_limit for r in got)
+
+
+def cheapest(y, shortest, price):
+    """Least cost over all ways to cut a short series."""
+    def cost(lo, hi):
+        part = y[lo:hi]
+        mean = sum(part) / len(part)
+        return sum((v - mean) ** 2 for v in part)
+
+    best = {0: 0.0}
+    for end in range(shortest, len(y) + 1):
+        best[end] = min(best[lo] + cost(lo, end) + (price if lo else 0) for lo in best if lo == 0 or end - lo >= shortest)
+    return best[len(y)]
+
+
+def test_change_points(spark, any_store):
+    got = {r.res_id: r for r in operations.consumption_change_points(spark, any_store).collect()}
+    first, known = date(2025, 9, 1), {r["res_id"] for r in brute.load(any_store, "resources")}
+    series = defaultdict(lambda: [0.0] * 122)
+    for u in brute.once(brute.load(any_store, "usage_log"), "log_id"):
+        day = (u["date_used"].date() - first).days
+        if u["res_id"] in known and 0 <= day < 122 and 0 < u["quantity_used"] != FILLER:
+            series[u["res_id"]][day] += float(u["quantity_used"])
+    assert got.keys() == series.keys()
+    for res_id, used in list(series.items())[:40]:
+        y = [math.log1p(q) for q in used]
+        mean, r = sum(y) / 122, got[res_id]
+        price = 3 * math.log(122) * sum((v - mean) ** 2 for v in y) / 122
+        assert r.cost == pytest.approx(cheapest(y, 7, price))
+        cuts = [0, *((d - first).days for d in r.change_days), 122]
+        assert min(b - a for a, b in zip(cuts, cuts[1:])) >= 7
+        assert r.levels == pytest.approx([sum(used[a:b]) / (b - a) for a, b in zip(cuts, cuts[1:])])
+
+
+def test_planted_shifts_are_found():
+    values = np.ones((3, 40))
+    values[0, 15:] = 5
+    values[1, 10:25] = 0
+    values += np.random.default_rng(1).normal(0, 0.05, values.shape) * [[1], [1], [0]]
+    assert change_points.segment(values)[0] == [[15], [10, 25], []]
+    assert change_points.segment(values[:, 9:22])[0] == [[], [], []]
+
+
+def test_bursts_and_alarms_after_shuffled_arrival_and_restart(spark, any_store, scratch):
+    for name, job in (("row_changes", watches.denied_change_bursts), ("status_changes", watches.late_delivery_alarms)):
+        rows, source, out = read_table(spark, any_store, name), f"{scratch}/{name}", f"{scratch}/{name}-out"
+        parts = rows.randomSplit([1.0, 1.0, 1.0], 3)
+        parts[2].coalesce(1).write.mode("append").parquet(source)
+        job(spark, any_store, out_dir=out, source=source)
+        for part in (parts[0], parts[2], parts[1]):  # one part arrives twice
+            part.coalesce(1).write.mode("append").parquet(source)
+        found = job(spark, any_store, out_dir=out, source=source, files_at_a_time=1)
+        want = bursts(any_store, spark) if name == "row_changes" else alarms(any_store)
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str) and want
+    told = watches.notices(spark, f"{scratch}/status_changes-out").select("order_id").collect()
+    assert len(set(told)) == len(told) and {r.order_id for r in found.collect()} <= {r.order_id for r in told}
+
+
+def bursts(store, spark):
+    denied = {r.change_id for r in operations.gate_changes(spark, store).where("verdict = 'DENIED'").collect()}
+    runs_of, open_run = [], {}
+    for c in sorted(brute.once(brute.load(store, "row_changes"), "change_id"), key=lambda c: (c["change_ts"], c["change_id"])):
+        if c["change_id"] in denied:
+            run = open_run.get(c["user_name"])
+            if not run or c["change_ts"] - run[-1]["change_ts"] >= timedelta(minutes=30):
+                run = open_run[c["user_name"]] = []
+                runs_of.append(run)
+            run.append(c)
+    return [(r[0]["user_name"], r[0]["change_ts"], r[-1]["change_ts"], len(r), len({c["record_id"] for c in r}),
+             len({c["machine_name"] for c in r} - {None})) for r in runs_of if len(r) > 1]
+
+
+def alarms(store):
+    moves = defaultdict(list)
+    for m in sorted(brute.once(brute.load(store, "status_changes"), "change_id"), key=lambda m: (m["changed_at"], m["change_id"])):
+        moves[m["order_id"]].append(m)
+    found = []
+    for o in brute.load(store, "reorders"):
+        status, due, at_due, closing = o["status"], o["expected_delivery"], None, (None, None)
+        if due is None or due >= AS_OF:
+            continue
+        for m in moves[o["order_id"]]:
+            if m["changed_at"] > due and at_due is None:
+                at_due = status
+            if status not in brute.TERMINAL and m["new_status"] in brute.STATUSES:
+                status = m["new_status"]
+                if due < m["changed_at"] <= AS_OF and status in brute.TERMINAL:
+                    closing = (status, m["changed_at"])
+        at_due = at_due or status
+        if at_due in brute.ACTIVE:
+            found.append((o["order_id"], o["res_id"], due, at_due, *closing))
+    return found

@@ -26,7 +26,17 @@ def test_one_scan_of_usage_with_the_window_pushed_down(spark, store, job):
 
 PYTHON = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas",
           "FlatMapGroupsInPandas", "FlatMapGroupsInArrow")
-FOLDS = {"post_usage", "replenishment_replay"}
+# Jobs with an ordered fold or a search over days, which built-in functions can't express.
+FOLDS = {"post_usage", "replenishment_replay", "consumption_change_points"}
+# Its only window without a key runs over the totals of cost blocks, a few hundred rows.
+OVER_TOTALS = {"inventory_cost_classes"}
+
+
+def _global_windows(node) -> int:
+    """Windows without partition columns in a logical plan: each would run in a single task."""
+    children = node.children()
+    below = sum(_global_windows(children.apply(i)) for i in range(children.size()))
+    return below + (node.nodeName() == "Window" and node.partitionSpec().isEmpty())
 
 
 def _jobs():
@@ -43,5 +53,4 @@ def test_python_only_in_the_ordered_folds_and_windows_partitioned(spark, store,
     p = plan(job(spark, store))
     has_python = any(op in p for op in PYTHON)
     assert has_python == (name in FOLDS), name
-    # A window with an empty partition list would run in a single task.
-    assert not re.search(r"Window \[[^\]]*\], \[\]", p), name
+    assert _global_windows(job(spark, store)._jdf.queryExecution().optimizedPlan()) == (name in OVER_TOTALS), name
