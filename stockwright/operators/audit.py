@@ -146,7 +146,7 @@ def reorder_audit_from(changes: DataFrame) -> DataFrame:
 
 def auto_reorder_message(raised: Column, name: Column) -> Column:
     return F.when(raised, F.concat(F.lit("Automatic reorder triggered for "), _t(name))).otherwise(
-        F.concat(F.lit("No automatic reorder, quantity too large for "), _t(name)))
+        F.lit("Failed to create auto-reorder: quantity too large"))
 
 
 def auto_reorder_audit_from(orders: DataFrame, changes: DataFrame) -> DataFrame:

@@ -279,16 +279,18 @@ def first_crossings(crossings: DataFrame, reorders: DataFrame) -> DataFrame:
 
 
 def rate_at(events: DataFrame, usage_log: DataFrame, ts_col: str,
-            days: float = RATE_DAYS) -> DataFrame:
+            days: float = RATE_DAYS, last_id: str | None = None) -> DataFrame:
     """Usage count and total in ``[ts - days, ts]`` for each (res_id, ts) event.
 
     ``events`` holds at most one row per res_id, so joining usage on res_id
     never multiplies usage rows.  The events' earliest and latest times (one
     small aggregate) bound the usage scan with literals that reach the
     Parquet reader, so only the history the windows can touch is read; the
-    per-event window filter runs before the copies are removed.
+    per-event window filter runs before the copies are removed.  Of the usage at the event's
+    own time, only rows up to the ``log_id`` in column ``last_id`` count, if that is given.
     """
-    ev = events.select("res_id", F.col(ts_col).alias("_t"))
+    last = F.col(last_id) if last_id else F.lit(None).cast("long")
+    ev = events.select("res_id", F.col(ts_col).alias("_t"), last.alias("_last"))
     lo, hi = ev.agg(F.min("_t"), F.max("_t")).first()
     u = usage_log.select("log_id", "res_id", "date_used", "quantity_used")
     if lo is None:
@@ -297,7 +299,8 @@ def rate_at(events: DataFrame, usage_log: DataFrame, ts_col: str,
         u = u.where((F.col("date_used") >= ts_lit(lo - timedelta(days=days)))
                     & (F.col("date_used") <= ts_lit(hi)))
     j = u.join(ev, "res_id", "inner").where(
-        (F.col("date_used") <= F.col("_t"))
+        ((F.col("date_used") < F.col("_t")) | (F.col("date_used") == F.col("_t"))
+         & (F.col("_last").isNull() | (F.col("log_id") <= F.col("_last"))))
         & (F.col("date_used") >= F.col("_t") - F.make_dt_interval(F.lit(int(days)))))
     j = distinct_usage(j)
     return j.groupBy("res_id").agg(F.count(F.lit(1)).alias("n"),
@@ -311,6 +314,35 @@ def auto_reorder(row_changes: DataFrame, reorders: DataFrame, resources: DataFra
     return auto_reorder_from(first, reorders, resources, usage_log)
 
 
+MOST_QUANTITY = "99999999.99"
+
+
+def failed_reorders(row_changes: DataFrame, reorder_requests: DataFrame, resources: DataFrame, suppliers: DataFrame,
+                    reorders: DataFrame, usage_log: DataFrame, as_of=None) -> DataFrame:
+    """Orders too large for the order book, with their quantity in full.
+
+    One row per order that threshold crossings (AUTO), the low-stock sweep (SWEEP) or unchecked
+    requests (REQUEST) would create, with the id of what caused it.
+    """
+    q, threshold = F.col("_q"), F.col("threshold")
+    or_floor = F.when(q > 0, q).otherwise(threshold * 2)
+    first = first_crossings(threshold_crossings(row_changes), reorders)
+    crossed = first.join(rate_at(first, usage_log, "change_ts"), "res_id", "left").withColumn(
+        "_q", _reorder_qty(cents(F.col("total")), F.col("n"), threshold))
+    sized = _sized(resources.select("res_id", "stock_level", "threshold", "supplier_id"), usage_log, as_of)
+    swept = (sized.where(F.col("stock_level") < threshold).join(suppliers.select("supplier_id"), "supplier_id", "left_semi")
+             .join(active_order_resources(reorders), "res_id", "left_anti"))
+    asked = reorder_requests.dropDuplicates(["request_id"]).select("request_id", "res_id").join(sized, "res_id")
+    found = None
+    for source, rows, source_id, quantity in (("AUTO", crossed, "change_id", or_floor), ("SWEEP", swept, "res_id", or_floor),
+                                              ("REQUEST", asked, "request_id", q)):
+        part = rows.where(quantity > F.lit(MOST_QUANTITY).cast("decimal(10,2)")).select(
+            F.lit(source).alias("source"), F.col(source_id).alias("source_id"), F.col("res_id"),
+            quantity.cast("decimal(20,2)").alias("quantity"), F.lit(QUANTITY_TOO_LARGE).alias("reason"))
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
 def auto_reorder_from(first: DataFrame, reorders: DataFrame, resources: DataFrame,
                       usage_log: DataFrame) -> DataFrame:
     """Sized Pending orders for given first crossings (one row per res_id)."""

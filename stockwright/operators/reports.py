@@ -195,3 +195,57 @@ def consumption_cost(usage_log: DataFrame, resources: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("usage_rows"),
                  F.coalesce(F.sum(cost), F.lit(0)).cast("decimal(31,4)").alias("cost"),
                  F.count_if(~costed).alias("uncosted_rows")))
+
+
+def purchase_cost(reorders: DataFrame, resources: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Orders per month, supplier and status, with their value at today's prices.
+
+    The supplier is the order's own or else its resource's.  Orders without a known price or a
+    positive quantity can't be costed and are counted apart.
+    """
+    own = resources.select("res_id", "unit_price", F.col("supplier_id").alias("usual"))
+    rows = reorders.join(own, "res_id", "left")
+    costed = F.coalesce((F.col("unit_price") > 0) & (F.col("quantity") > 0), F.lit(False))
+    sums = (rows.groupBy(F.trunc("order_date", "month").alias("month"), F.coalesce("supplier_id", "usual").alias("supplier_id"), "status")
+            .agg(F.count("*").alias("orders"),
+                 F.coalesce(F.sum(F.when(costed, F.col("quantity") * F.col("unit_price"))), F.lit(0)).cast("decimal(31,4)").alias("cost"),
+                 F.count_if(~costed).alias("uncosted_orders")))
+    names = suppliers.select("supplier_id", F.col("name").alias("supplier_name"))
+    return sums.join(names, "supplier_id", "left").select("month", "supplier_id", "status", "supplier_name", "orders", "cost", "uncosted_orders")
+
+
+def monthly_kpis(usage_log: DataFrame, resources: DataFrame, reorders: DataFrame, audit_log: DataFrame) -> DataFrame:
+    """Management's key figures per month: consumption cost and its change, orders, deliveries and denied changes."""
+    def month(column: str):
+        return F.trunc(column, "month").alias("month")
+
+    delivered = reorders.where("status = 'Delivered' and actual_delivery is not null")
+    parts = [
+        consumption_cost(usage_log, resources).groupBy("month").agg(F.sum("cost").alias("consumption_cost")),
+        reorders.groupBy(month("order_date")).agg(F.count("*").alias("orders_placed")),
+        delivered.groupBy(month("actual_delivery")).agg(
+            F.count("*").alias("orders_delivered"), F.count("expected_delivery").alias("expected"),
+            F.count_if(F.col("actual_delivery") <= F.col("expected_delivery")).alias("on_time")),
+        audit_log.where("status = 'DENIED'").groupBy(month("operation_date")).agg(F.count("*").alias("denied_changes")),
+    ]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.join(part, "month", "full")
+    rows = rows.fillna(0, ["orders_placed", "orders_delivered", "expected", "on_time", "denied_changes"]).withColumn(
+        "consumption_cost", F.coalesce("consumption_cost", F.lit(0)).cast("decimal(31,4)"))
+    before = rows.select(F.add_months("month", 1).alias("month"), F.col("consumption_cost").cast("double").alias("before"))
+    change = (F.col("consumption_cost").cast("double") - F.col("before")) / F.col("before") * 100
+    return rows.join(before, "month", "left").select(
+        "month", "consumption_cost", F.when(F.col("before") != 0, change).alias("cost_change_pct"), "orders_placed", "orders_delivered",
+        F.when(F.col("expected") > 0, 100.0 * F.col("on_time") / F.col("expected")).alias("on_time_pct"), "denied_changes")
+
+
+def explosives_usage(usage_log: DataFrame, resources: DataFrame, category: str = "explosives") -> DataFrame:
+    """Daily use of each resource of a category, and how much of it was drawn without a named operator."""
+    watched = resources.where(F.lower(F.trim("category")) == category).select("res_id", F.col("name").alias("resource_name"))
+    rows = usage_log.select("log_id", "res_id", "date_used", "quantity_used", "operator_id").join(watched, "res_id").dropDuplicates(["log_id"])
+    named = F.coalesce(F.trim("operator_id") != "", F.lit(False))
+    return (rows.groupBy("res_id", F.to_date("date_used").alias("usage_day"), "resource_name")
+            .agg(F.count("*").alias("draws"), F.sum("quantity_used").cast("decimal(20,2)").alias("quantity"),
+                 F.countDistinct(F.when(named, F.col("operator_id"))).alias("operators"),
+                 F.coalesce(F.sum(F.when(~named, F.col("quantity_used"))), F.lit(0)).cast("decimal(20,2)").alias("unnamed_quantity")))

@@ -274,3 +274,27 @@ def consumption_change_points(spark: SparkSession, store_dir: str, first_day: st
     """Days on which each resource's consumption shifted to a new level."""
     s = Store(spark, store_dir)
     return change_points.change_points(s.resources, s.usage_log, date.fromisoformat(first_day), date.fromisoformat(last_day))
+
+
+def purchase_cost_report(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Value of orders per month, supplier and status."""
+    s = Store(spark, store_dir)
+    return reports.purchase_cost(s.reorders, s.resources, s.suppliers)
+
+
+def monthly_kpis(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Management's key figures per month."""
+    s = Store(spark, store_dir)
+    return reports.monthly_kpis(s.usage_log, s.resources, s.reorders, s.audit_log)
+
+
+def explosives_usage_report(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Daily use of explosives, for safety officers."""
+    s = Store(spark, store_dir)
+    return reports.explosives_usage(s.usage_log, s.resources)
+
+
+def failed_reorders(spark: SparkSession, store_dir: str, as_of=None) -> DataFrame:
+    """Orders that could not be created because their quantity is too large to store."""
+    s = Store(spark, store_dir)
+    return reorders.failed_reorders(s.row_changes, s.reorder_requests, s.resources, s.suppliers, s.reorders, s.usage_log, as_of)

@@ -54,6 +54,13 @@ class StockMonitor:
     def outcomes(self) -> DataFrame:
         return read_sink(self.spark, sub(self.out, "outcomes"), OUTCOMES).drop("day")
 
+    def automatic_orders(self) -> DataFrame:
+        """Automatic orders with the requests that caused them; those too large to order have no quantity."""
+        return self.spark.read.parquet(sub(self.out, "auto_orders"))
+
+    def audit_rows(self) -> DataFrame:
+        return read_sink(self.spark, sub(self.out, "audit_log_additions"), T.StructType([*SCHEMAS["audit_log"].fields, DAY])).drop("day")
+
     def late_requests(self) -> DataFrame:
         return read_sink(self.spark, sub(self.out, "late_requests"), REQUESTS).drop("day")
 
@@ -117,6 +124,8 @@ class StockMonitor:
         orders = postings.automatic_orders(
             crossings, self.usage_log.unionByName(usage.drop("day")), self.resources).persist()
         append_new(orders, sub(self.out, "auto_orders"), ["order_id"])
+        append_new(orders.where("quantity is not null").select(*SCHEMAS["reorders"].names),
+                   sub(self.out, "reorders_additions"), ["order_id"])
         audit = postings.audit_rows(detail, orders, self.resources)
         append_new(audit.withColumn("day", F.to_date("operation_date")),
                    sub(self.out, "audit_log_additions"), ["audit_id"], "day")
@@ -128,13 +137,33 @@ class StockMonitor:
         orders.unpersist()
 
 
+def _monitored(spark: SparkSession, job: str, store_dir: str, out_dir: str | None, source: str | None) -> StockMonitor:
+    """The monitor after the end of the store's usage requests."""
+    monitor = StockMonitor(spark, read_table(spark, store_dir, "resources"), read_table(spark, store_dir, "reorders"),
+                           read_table(spark, store_dir, "usage_log"), job_dir(spark, job, store_dir, out_dir))
+    run_to_end(monitor.start(source or stream_glob(spark, table_path(store_dir, "usage_requests"))))
+    monitor.close()
+    return monitor
+
+
 def stream_stock_monitor(spark: SparkSession, store_dir: str, out_dir: str | None = None,
                          source: str | None = None) -> DataFrame:
     """Stream the store's usage requests through the monitor to the end of input."""
-    out = job_dir(spark, "stream_stock_monitor", store_dir, out_dir)
-    monitor = StockMonitor(spark, read_table(spark, store_dir, "resources"),
-                           read_table(spark, store_dir, "reorders"),
-                           read_table(spark, store_dir, "usage_log"), out)
-    run_to_end(monitor.start(source or stream_glob(spark, table_path(store_dir, "usage_requests"))))
-    monitor.close()
-    return monitor.outcomes()
+    return _monitored(spark, "stream_stock_monitor", store_dir, out_dir, source).outcomes()
+
+
+def stream_stock_monitor_orders(spark: SparkSession, store_dir: str, out_dir: str | None = None,
+                                source: str | None = None) -> DataFrame:
+    """The automatic orders that the monitor raises where posted usage takes stock below its threshold."""
+    orders = _monitored(spark, "stream_stock_monitor_orders", store_dir, out_dir, source).automatic_orders()
+    return orders.where("quantity is not null").select("res_id", "request_id", "quantity", "order_date", "expected_delivery",
+                                                       "status", "approved_by", "supplier_id")
+
+
+def stream_stock_monitor_audit(spark: SparkSession, store_dir: str, out_dir: str | None = None,
+                               source: str | None = None) -> DataFrame:
+    """The monitor's audit rows for posting outcomes and automatic orders, without those of stock updates."""
+    rows = _monitored(spark, "stream_stock_monitor_audit", store_dir, out_dir, source).audit_rows()
+    return rows.where("operation_type != 'UPDATE'").select(
+        postings.audited_request("audit_id").alias("request_id"), "table_name", "operation_type", "operation_date",
+        "old_values", "new_values", "status", "error_message")
