@@ -25,7 +25,7 @@ from .text_arrays import SpanHashes, code_points, mixed, slices
 SPACE = 0x2581
 _TOP = 1 << 62
 #: Texts cut at a time, in bytes.  Their lattices take about a thousand times as much.
-SLICE_BYTES = 1 << 17
+SLICE_BYTES = 1 << 18
 #: Log-probability of a path's beginning behind which leaving it is never scored.
 FAR = -150.0
 
@@ -163,7 +163,7 @@ class Lattices:
                 paths[:, -1] = 0
             paths += weight[here, :near]
             top = paths.max(axis=1)
-            p = np.exp(paths - top[:, None])
+            p = np.exp((paths - top[:, None]).astype(np.float32))
             whole = p.sum(axis=1)
             total[here] = top + np.log(whole)
             self.chance[here, :near] = p / whole[:, None]
@@ -181,7 +181,9 @@ class Lattices:
         """Length of a piece at each place, drawn by its chance among those not taken."""
         upto = (self.upto[place] if taken is None else
                 np.cumsum(np.where(self._bits(taken), 0, self.chance[place]), axis=1))
-        return 1 + np.argmax(upto > (u * upto[:, -1])[:, None], axis=1)
+        # Rounded to single precision, the number drawn must stay below the whole.
+        whole = upto[:, -1]
+        return 1 + np.argmax(upto > np.minimum((u * whole).astype(np.float32), np.nextafter(whole, np.float32(0)))[:, None], axis=1)
 
     def _bits(self, taken: np.ndarray) -> np.ndarray:
         return (taken[:, None] >> np.arange(self.chance.shape[1])) & 1 == 1
