@@ -32,7 +32,7 @@ from . import ledger, postings, reorders
 ACTIVITY, CREDIT, USAGE = 0, 1, 2
 
 
-def _events(resources, reorders_df, usage_requests, status_changes, deliveries, as_of):
+def _events(resources, reorders_df, usage_requests, status_changes, deliveries, as_of, classified=None):
     usage = usage_requests.dropDuplicates(["request_id"]).select(
         "res_id", F.col("requested_at").alias("ts"), F.lit(USAGE).alias("kind"),
         F.col("request_id").alias("id"), cents("quantity_used").cast("long").alias("qty"),
@@ -41,7 +41,7 @@ def _events(resources, reorders_df, usage_requests, status_changes, deliveries,
     recv = lines.select("res_id", F.col("delivered_at").alias("ts"), F.lit(CREDIT).alias("kind"),
                         F.col("batch_id").alias("id"), F.col("pos").cast("long").alias("line"),
                         cents("quantity").cast("long").alias("qty"), F.lit(0).alias("delta"))
-    c = reorders.classify_status_changes(status_changes, reorders_df)
+    c = classified if classified is not None else reorders.classify_status_changes(status_changes, reorders_df)
     acc = c.where(F.col("outcome") == reorders.ACCEPTED)
     deliv = acc.where(F.col("new_status") == "Delivered").select(
         "res_id", F.col("changed_at").alias("ts"), F.lit(CREDIT).alias("kind"),
@@ -96,9 +96,11 @@ def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def replay_events(resources: DataFrame, reorders_df: DataFrame, usage_requests: DataFrame,
                   status_changes: DataFrame, deliveries: DataFrame, as_of=None,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, classified: DataFrame | None = None) -> DataFrame:
     """Every event of known resources with its outcome and the balance after it.
 
+    ``classified`` holds the status moves as already judged, if they are.
+
     While no debit has been rejected, a debit is accepted exactly when the
     balance after it stays at or above zero, so in hour blocks where that
     holds throughout, balances are a blocked running sum.  At most one
@@ -112,7 +114,7 @@ def replay_events(resources: DataFrame, reorders_df: DataFrame, usage_requests:
                            cents("threshold").cast("long").alias("thr"))
     act = (reorders_df.where(F.col("status").isin(*reorders.ACTIVE)).groupBy("res_id")
            .agg(F.count(F.lit(1)).cast("long").alias("active0")))
-    ev = (_events(resources, reorders_df, usage_requests, status_changes, deliveries, as_of)
+    ev = (_events(resources, reorders_df, usage_requests, status_changes, deliveries, as_of, classified)
           .join(res, "res_id", "inner").join(act, "res_id", "left")
           .withColumn("active0", F.coalesce(F.col("active0"), F.lit(0).cast("long"))))
     kind, qty = F.col("kind"), F.col("qty")
@@ -178,7 +180,8 @@ def replenishment_replay(resources: DataFrame, reorders_df: DataFrame, usage_req
 
 
 def rebuilt_orders(events: DataFrame, resources: DataFrame, reorders_df: DataFrame,
-                   status_changes: DataFrame, usage_log: DataFrame) -> DataFrame:
+                   status_changes: DataFrame, usage_log: DataFrame,
+                   classified: DataFrame | None = None) -> DataFrame:
     """The order book after the status moves, with the automatic orders the replay raised.
 
     Their quantities follow the usage up to the crossing, replayed requests included.
@@ -193,7 +196,7 @@ def rebuilt_orders(events: DataFrame, resources: DataFrame, reorders_df: DataFra
         from_cents(F.col("balance") + F.col("qty")).alias("old_stock"),
         from_cents("balance").alias("new_stock"), from_cents("thr").alias("threshold"))
     raised = postings.automatic_orders(crossings, usage, resources)
-    return reorders.order_book_after(status_changes, reorders_df).unionByName(
+    return reorders.order_book_after(status_changes, reorders_df, classified).unionByName(
         raised.select(*reorders_df.columns))
 
 

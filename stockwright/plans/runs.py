@@ -301,11 +301,13 @@ def replenishment_replay(spark: SparkSession, store_dir: str, out_dir: str | Non
     """Stock rebuilt event by event; the rebuilt order book is written as ``reorders``."""
     s = Store(spark, store_dir)
     out = job_dir(spark, "replenishment_replay", store_dir, out_dir)
-    events = write_table(replay.replay_events(s.resources, s.reorders, s.usage_requests,
-                                              s.status_changes, s.deliveries, as_of),
+    classified = write_table(reorders.classify_status_changes(s.status_changes, s.reorders),
+                             _p(out, "classified_changes"))
+    events = write_table(replay.replay_events(s.resources, s.reorders, s.usage_requests, s.status_changes,
+                                              s.deliveries, as_of, classified=classified),
                          _p(out, "events"))
     write_table(replay.rebuilt_orders(events, s.resources, s.reorders, s.status_changes,
-                                      s.usage_log), _p(out, "reorders"))
+                                      s.usage_log, classified), _p(out, "reorders"))
     return write_table(replay.stock_totals(events, s.resources), _p(out, "stock"))
 
 
