@@ -7,12 +7,13 @@ These jobs return the operator's result without writing anything; the
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import reports
-from ..operators import audit, change_points, changes, costs, ledger, policy, quality, reorders
+from ..operators import audit, change_points, changes, costs, ledger, policy, quality, reorders, shortages
 from ..sources.store import Store
 
 
@@ -276,6 +277,14 @@ def consumption_change_points(spark: SparkSession, store_dir: str, first_day: st
     return change_points.change_points(s.resources, s.usage_log, date.fromisoformat(first_day), date.fromisoformat(last_day))
 
 
+def reorder_policy_simulation(spark: SparkSession, store_dir: str, first_day: str = "2025-09-01", last_day: str = "2025-12-31",
+                              factors: tuple = shortages.FACTORS) -> DataFrame:
+    """Shortages and stock held that lower and higher reorder points would have meant, with the best one per resource."""
+    s = Store(spark, store_dir)
+    return shortages.simulate_reorder_points(s.resources, s.usage_log, date.fromisoformat(first_day), date.fromisoformat(last_day),
+                                             tuple(Decimal(str(f)) for f in factors))
+
+
 def purchase_cost_report(spark: SparkSession, store_dir: str) -> DataFrame:
     """Value of orders per month, supplier and status."""
     s = Store(spark, store_dir)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timefn import parse_ts, ts_lit
 from ..operators import (allocation, audit, changes, demand, ingest, ledger, policy, postings, proofs,
-                         quality, reorders, replay)
+                         quality, reorders, replay, shortages)
 from ..sources.schemas import SCHEMAS
 from ..sources.sinks import append_new, job_dir, read_sink, with_additions, write_table
 from ..sources.store import Store, read_table
@@ -311,6 +311,16 @@ def replenishment_replay(spark: SparkSession, store_dir: str, out_dir: str | Non
     return write_table(replay.stock_totals(events, s.resources), _p(out, "stock"))
 
 
+def stockout_incidents(spark: SparkSession, store_dir: str, out_dir: str | None = None, as_of=None) -> DataFrame:
+    """Stretches in which draws were refused for lack of stock, what was missing, and when the next receipt came."""
+    s, out = Store(spark, store_dir), job_dir(spark, "stockout_incidents", store_dir, out_dir)
+    classified = write_table(reorders.classify_status_changes(s.status_changes, s.reorders), _p(out, "classified_changes"))
+    events = replay.replay_events(s.resources, s.reorders, s.usage_requests, s.status_changes, s.deliveries, as_of,
+                                  classified=classified)
+    found = write_table(shortages.receipts_and_refusals(events), _p(out, "shortage_events"))
+    return write_table(shortages.stockout_incidents(found, s.usage_requests), _p(out, "incidents"))
+
+
 def supplier_constrained_reorders(spark: SparkSession, store_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
     """Orders for all low resources, cut to what each supplier can take on.
 

@@ -27,7 +27,7 @@ def test_one_scan_of_usage_with_the_window_pushed_down(spark, store, job):
 PYTHON = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas",
           "FlatMapGroupsInPandas", "FlatMapGroupsInArrow")
 # Jobs with an ordered fold or a search over days, which built-in functions can't express.
-FOLDS = {"post_usage", "replenishment_replay", "consumption_change_points"}
+FOLDS = {"post_usage", "replenishment_replay", "consumption_change_points", "reorder_policy_simulation"}
 # Its only window without a key runs over the totals of cost blocks, a few hundred rows.
 OVER_TOTALS = {"inventory_cost_classes"}
 
