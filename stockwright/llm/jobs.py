@@ -84,11 +84,11 @@ def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
-    """Personal data in every document, and the words that reveal it."""
+    """Personal data in every document, the words that reveal it, and the text without either."""
     found = disclosure.find_personal_data(corpus_table(spark, root, "documents"))
     counts = [disclosure.counted("base", kind).alias(f"n_{kind}") for kind in disclosure.PATTERNS]
     return found.select("doc_id", *counts, F.sha2(disclosure.spelled("base"), 256).alias("base_sha256"),
-                        disclosure.spelled("spans").alias("spans"))
+                        disclosure.spelled("spans").alias("spans"), "sanitised")
 
 
 def align_tokenizers(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -24,12 +25,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "novel")
 
-_VALUE = r"(?=[A-Za-z0-9+/_=.-]{20})([A-Za-z0-9+/_=-]++(?:\.++[A-Za-z0-9+/_=-]++)*+)"
-_BETWEEN = r"[^A-Za-z0-9\n]{1,8}(?:is[^A-Za-z0-9\n]{1,4})?"
-#: A word that makes the string after it sensitive, and that string: right after the word, and after the name it is part of.
-SENSITIVE = re.compile(r"(?:credential|private|bearer|authori[sz]ation|auth|key|pwd|passwd|secret|token|password)"
-                       rf"(?=(?:{_BETWEEN}{_VALUE})?)(?=(?:[A-Za-z0-9_.-]++{_BETWEEN}{_VALUE})?)",
-                       re.ASCII | re.IGNORECASE)
+#: Words that make the string after them sensitive, or after the name that they are part of.
+SENSITIVE = re.compile(r"credential|private|bearer|authori[sz]ation|auth|key|pwd|passwd|secret|token|password", re.ASCII | re.IGNORECASE)
+NAME = re.compile(r"[A-Za-z0-9_.-]+")
+VALUE = re.compile(r"[A-Za-z0-9+/_=.-]{20,}")
+#: What may stand between the word or name and the value.
+BETWEEN = re.compile(r"[^A-Za-z0-9\n]{1,8}(?:is[^A-Za-z0-9\n]{1,4})?(?=[A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=.-]{20})", re.IGNORECASE)
 #: Names common in code, which are no secrets.
 IDENTIFIERS = " ".join("""
     configuration environment application authentication authorization credentials certificate
@@ -40,6 +41,8 @@ IDENTIFIERS = " ".join("""
     getElementById addEventListener toString ValueError RuntimeException StringBuilder
     """.split()).encode()
 CONTEXT_CHARACTERS = 2000
+#: Spans before a candidate's surroundings that may still reach into them.
+OVERLAPPING = 8
 NOVEL_BYTES = 0.6
 
 
@@ -73,17 +76,56 @@ def is_novel(text: str, start: int, end: int, sensitive: list[tuple[int, int]] =
     return any(_is_novel_part(text, s, e, sensitive) for s, e in dict.fromkeys([(start, end), *parts]))
 
 
+def _candidates(text: str) -> list[tuple[int, int]]:
+    """Strings of 20 characters or more that follow a sensitive word, or the name it is part of.
+
+    Where one string holds further sensitive words, it counts as a whole, and so does each part
+    up to the next such word.  The parts hardly overlap, so all of them together are
+    not much longer than the text.
+    """
+    starts: dict[int, int] = {}
+    words, names, name_end = [], NAME.finditer(text), 0
+    for word in SENSITIVE.finditer(text):
+        while name_end < word.end():
+            name_end = next(names).end()
+        for end in {word.end(), name_end}:
+            if end not in starts:
+                value = BETWEEN.match(text, end)
+                starts[end] = value.end() if value else -1
+            if starts[end] >= 0 and words[-1:] != [word.start()]:
+                words.append(word.start())
+    found, values, value_end, trimmed = set(), VALUE.finditer(text), 0, 0
+    for start in sorted({s for s in starts.values() if s >= 0}):
+        if value_end <= start:
+            while value_end <= start:
+                value = next(values)
+                value_end = value.end()
+            trimmed = value.start() + len(value[0].rstrip("."))
+            found.add((start, trimmed))
+        after = bisect_right(words, start - 1)
+        # A word right at the beginning is the value's own.
+        after += after < len(words) and words[after] == start
+        found.add((start, min(trimmed, words[after]) if after < len(words) else trimmed))
+    return sorted((s, e) for s, e in found if e - s >= 20)
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """Spans (start, end, kind) by start, then kind; the known formats, and novel strings that reach beyond them."""
     found = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
-    novel = sorted({m.span(i) for m in SENSITIVE.finditer(text) for i in (1, 2) if m[i] and len(m[i]) >= 20})
-    known = list(found)
-    sensitive = sorted({*novel, *((a, b) for a, b, _ in known)})
-    reach = CONTEXT_CHARACTERS + max((b - a for a, b in sensitive), default=0)
-    found += [(s, e, "novel") for s, e in novel if not any(a <= s and e <= b for a, b, _ in known) and is_novel(
-        text, s, e, sensitive[bisect_left(sensitive, (s - reach,)):bisect_left(sensitive, (e + CONTEXT_CHARACTERS,))])]
+    known = sorted((a, b) for a, b, _ in found)
+    reached = list(accumulate((b for _, b in known), max))
+    novel = _candidates(text)
+    sensitive = sorted({*novel, *known})
+    for s, e in novel:
+        before = bisect_right(known, (s, len(text)))
+        if before and reached[before - 1] >= e:
+            continue
+        near = sensitive[max(0, bisect_left(sensitive, (s - CONTEXT_CHARACTERS,)) - OVERLAPPING):
+                         bisect_left(sensitive, (e + CONTEXT_CHARACTERS,))]
+        if is_novel(text, s, e, near):
+            found.append((s, e, "novel"))
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
