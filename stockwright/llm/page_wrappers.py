@@ -25,14 +25,23 @@ from pyspark.sql import functions as F
 
 from .tables import kept
 
+#: Comments and elements without text of their own, tags, and declarations.  Whatever the page's end cuts off counts as closed.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|iframe)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.IGNORECASE | re.DOTALL)
+    r"<!--.*?(?:-->|$)|<svg\b[^>]*/>"
+    r"|<(script|style|noscript|template|svg|textarea|iframe)\b[^>]*>.*?(?:</\1\b[^>]*(?:>|$)|$)"
+    r"|<(/?)([a-z][a-z0-9-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?)*+)(?:>|$)|<[!?/][^>]*(?:>|$)", re.IGNORECASE | re.DOTALL)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 #: Elements within a line of text; all others separate blocks.
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q ruby s samp small span "
-                   "strike strong sub sup time tt u var wbr label".split())
+INLINE = frozenset("a abbr audio b bdi bdo big canvas cite code data del dfn em embed font i img input ins kbd map mark meter "
+                   "object output picture progress q ruby s samp small span strike strong sub sup time tt u var video wbr label".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_ROWS = "tr td th"
+#: Elements whose end tag may be left out: what may begin only after their end, and what they can't be closed across.
+IMPLIED_ENDS = [(ended.split(), frozenset(by.split()), within.split()) for ended, by, within in (
+    ("p", "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main "
+          "menu nav ol p pre section table ul li dt dd td th tr", "table td th caption object button"),
+    ("li", "li", "ul ol menu"), ("dt dd", "dt dd", "dl"), ("td th", _ROWS + " thead tbody tfoot", "table"),
+    ("tr", "tr thead tbody tfoot", "table"), ("thead tbody tfoot", "thead tbody tfoot", "table"))]
 #: Elements and names of classes, ids or roles around what is not the article.
 OTHER_ELEMENTS = frozenset("nav header footer aside form head title button select menu dialog".split())
 OTHER_NAMES = frozenset(
@@ -149,44 +158,69 @@ def container(wrapper: list) -> str:
     return next((c for optional in (False, True) for c in CONTAINERS[:-1] if (c, optional) in found), "body")
 
 
-def main_text(page: str, within: str = "article") -> str:
-    """The article's text: blocks in page order, white space as single spaces, character references decoded.
+class _Open:
+    """The open elements of a page, and where each kind was opened last."""
 
-    ``within`` names the container to look into; a page without it is read by its own surest one.
-    """
-    found: dict[str, list[str]] = {c: [] for c in CONTAINERS}
-    stack: list[tuple[str, bool, list[str]]] = []
-    hidden, inside = 0, ["body"]
-    seen = {"body"}
+    def __init__(self):
+        self.elements: list[tuple[str, bool, list[str]]] = []
+        self.places: dict[str, list[int]] = {}
+
+    def push(self, tag: str, other: bool, marks: list[str]) -> None:
+        self.places.setdefault(tag, []).append(len(self.elements))
+        self.elements.append((tag, other, marks))
+
+    def last(self, tags: list[str]) -> int:
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=-1)
+
+    def cut(self, place: int):
+        """Closes all elements from ``place`` on, the innermost first."""
+        while len(self.elements) > place:
+            element = self.elements.pop()
+            self.places[element[0]].pop()
+            yield element
+
+
+def _container_texts(page: str, outside: bool) -> dict[str, str]:
+    """The text in each kind of container that the page has; ``outside`` tells whether names around a container hide it."""
+    found: dict[str, list[str]] = {"body": []}
+    opened, hidden, inside = _Open(), 0, ["body"]
     for kind, value, names in _walk(page):
         if kind == "text":
             if not hidden:
                 for c in inside:
                     found[c].append(value)
             continue
-        if value not in INLINE:
+        if value not in INLINE and value not in ("source", "track", "param"):
             for c in inside:
                 found[c].append(" ")
-        if value in VOID:
-            continue
-        if kind == "open":
-            other, marks = _is_other(value, names), [c for c in _marks(value, names) if c not in inside]
-            hidden += other
-            if not hidden:
-                inside = inside + marks
-                seen.update(marks)
-            else:
-                marks = []
-            stack.append((value, other, marks))
-        elif any(tag == value for tag, _, _ in stack):
-            while True:
-                tag, other, marks = stack.pop()
+        closed = [opened.last([value])] if kind == "close" else [
+            place for ended, by, within in IMPLIED_ENDS if value in by and (place := opened.last(ended)) > opened.last(within)]
+        if closed and min(closed) >= 0:
+            for _, other, marks in opened.cut(min(closed)):
                 hidden -= other
                 inside = [c for c in inside if c not in marks]
-                if tag == value:
-                    break
-    chosen = within if within in seen else next(c for c in CONTAINERS if c in seen)
-    return " ".join(html.unescape("".join(found[chosen])).split())
+        if kind == "open" and value not in VOID:
+            other = _is_other(value, names if outside or len(inside) > 1 else [])
+            hidden += other
+            marks = [] if hidden else [c for c in _marks(value, names) if c not in inside]
+            inside = inside + marks
+            for c in marks:
+                found.setdefault(c, [])
+            opened.push(value, other, marks)
+    return {c: " ".join(html.unescape("".join(parts)).split()) for c, parts in found.items()}
+
+
+def main_text(page: str, within: str = "article") -> str:
+    """The article's text: blocks in page order, white space as single spaces, character references decoded.
+
+    ``within`` names the container to look into; a page without it is read by its own surest one.
+    An article inside an element with a misleading name, such as a "header-fixed" page frame, is
+    looked for if the page has no text elsewhere.
+    """
+    texts = _container_texts(page, outside=True)
+    if texts == {"body": ""}:
+        texts = _container_texts(page, outside=False) | {"body": ""}
+    return texts[within if within in texts else next(c for c in CONTAINERS if c in texts)]
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -217,14 +251,15 @@ def host_of(url: str):
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` (url, html, ...) with ``text`` and ``n_chars`` in place of the html.
 
-    A null or empty page has an empty text.  Pages without a readable url share one wrapper.
+    A null or empty page has an empty text.  Pages without a readable url share one wrapper.  Equal
+    pages have equal texts, and no pages give no rows.  Other columns stay, but for those of the added names.
     """
     # Few hosts keep their articles elsewhere than in an article element; only those need looking up.
-    unusual = kept(infer_wrappers(pages).where("container != 'article'").select(F.col("host").alias("wrapper_host"), "container"))
-    base = pages.drop("text", "n_chars", "container")
+    unusual = kept(infer_wrappers(pages).where("container != 'article'").select(F.col("host").alias("wrapper_host"), F.col("container").alias("wrapper_container")))
+    base = pages.drop("text", "n_chars")
     rows = base.join(unusual, host_of("url") == F.col("wrapper_host"), "left").drop("wrapper_host")
-    at, within_at = rows.columns.index("html"), rows.columns.index("container")
-    names = [c for c in rows.columns if c not in ("html", "container")]
+    at, within_at = rows.columns.index("html"), rows.columns.index("wrapper_container")
+    names = [c for c in rows.columns if c not in ("html", "wrapper_container")]
 
     def extract(batches):
         for batch in batches:
