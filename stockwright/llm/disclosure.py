@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import kept
+from .tables import discard, kept
 
 #: Forms of personal data.  A run of matching characters is tried from its beginning only.
 PATTERNS = {
@@ -161,14 +161,15 @@ def find_personal_data(documents: DataFrame, threshold: float = 0.9, support: in
     have equal results, and no documents give no rows.  doc_id must be unique; other columns are ignored.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    base = kept(texts.select("doc_id", _base_spans(F.col("text")).alias("base")))
-    holders = kept(base.where(F.size("base") > 0).join(texts, "doc_id")
+    # Texts are written with their spans once, so that no later step has to join or shuffle them.
+    scanned = kept(texts.withColumn("base", _base_spans(F.col("text"))))
+    holders = kept(scanned.where(F.size("base") > 0)
                    .select("base", _pieces(F.col("text")).alias("pieces"), F.length("text").alias("size")))
-    terms = kept(revealing_terms(holders, texts, threshold, support))
+    terms = kept(revealing_terms(holders, scanned, threshold, support))
+    discard(holders)
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.array_sort("terms"), "|"), F.lit(r")(?!\p{L})"))
     more = F.when(F.col("terms").isNotNull(), _spans(F.col("text"), pattern, len(PATTERNS))).otherwise(F.array().cast(SPAN))
-    found = kept(texts.join(base, "doc_id").join(terms, "doc_id", "left")
-                 .select("doc_id", "text", "base", F.array_sort(F.concat("base", more)).alias("spans")))
+    found = scanned.join(terms, "doc_id", "left").select("doc_id", "text", "base", F.array_sort(F.concat("base", more)).alias("spans"))
     return found.select("doc_id", "base", "spans", sanitised(F.col("text"), F.col("spans")).alias("sanitised"))
 
 
