@@ -13,7 +13,9 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 from stockwright.plans import operations, runs
-from stockwright.sources.store import read_table
+from stockwright.sources.store import read_table, table_path
+
+from .builders import res, table
 
 
 def _read(spark, out, name):
@@ -75,6 +77,24 @@ def test_bulk_delivery_run_credits_successes_and_stamps_as_of(spark, store, scra
     assert rejected.where(F.col("reason") != "LENGTH_MISMATCH").count() == 0
 
 
+def _nearly_full_store(spark, scratch):
+    """A store whose only resource is one unit below the most that the stored column holds."""
+    tables = {"resources": [res(1, "99999999.00", 10)],
+              "deliveries": [dict(batch_id=1, res_ids=[1, 1], quantities=[2, 3])],
+              "reorders": [dict(order_id=7, res_id=1, order_date="2025-12-01 08:00:00", quantity=5, status="Approved")],
+              "status_changes": [dict(change_id=1, order_id=7, changed_at="2025-12-02 08:00:00", new_status="Delivered")]}
+    for name, rows in tables.items():
+        table(spark, name, rows).write.parquet(table_path(os.path.join(scratch, "store"), name))
+    return os.path.join(scratch, "store"), os.path.join(scratch, "out")
+
+
+def test_receipts_may_lift_stock_past_the_stored_width(spark, scratch):
+    full, out = _nearly_full_store(spark, scratch)
+    for run in (runs.bulk_delivery_run, runs.order_status_run):
+        assert [r.outcome for r in run(spark, full, out_dir=out).collect()] == ["ACCEPTED"]
+        assert _stock(_read(spark, out, "resources")) == {1: Decimal("100000004.00")}
+
+
 def test_change_control_run_writes_violations_audit_and_merged_snapshot(spark, store, scratch):
     gate = runs.change_control_run(spark, store, out_dir=scratch)
     denied = gate.where(F.col("verdict") == "DENIED").count()  # counted before the rerun
