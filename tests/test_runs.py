@@ -95,6 +95,13 @@ def test_receipts_may_lift_stock_past_the_stored_width(spark, scratch):
         assert _stock(_read(spark, out, "resources")) == {1: Decimal("100000004.00")}
 
 
+def test_bulk_delivery_returns_outcomes_when_stock_outgrows_the_stored_width(spark, scratch):
+    full, out = _nearly_full_store(spark, scratch)
+    batch, = runs.bulk_delivery(spark, full, out_dir=out).collect()
+    assert (batch.outcome, batch.success_count, batch.failure_count) == ("ACCEPTED", 2, 0)
+    assert _stock(_read(spark, out, "resources")) == {1: Decimal("100000004.00")}
+
+
 def test_change_control_run_writes_violations_audit_and_merged_snapshot(spark, store, scratch):
     gate = runs.change_control_run(spark, store, out_dir=scratch)
     denied = gate.where(F.col("verdict") == "DENIED").count()  # counted before the rerun
