@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.prefix import blocked_last_before, blocked_running_sum, time_block
-from ..functions.timefn import epoch_micros
+from ..functions.prefix import blocked_running_sum, time_block
 from .demand import is_real
 from .policy import distinct_changes
 from .usage_stats import distinct_usage
@@ -44,42 +43,53 @@ def inventory_cost_classes(resources: DataFrame, usage_log: DataFrame) -> DataFr
         "res_id", "consumption_cost", "stock_value", "last_used", F.coalesce("cost_class", F.lit("C")).alias("cost_class"))
 
 
-def price_at(rows: DataFrame, row_changes: DataFrame, at: str) -> DataFrame:
+def price_at(rows: DataFrame, row_changes: DataFrame, at: str, times: DataFrame | None = None) -> DataFrame:
     """``rows`` (with ``res_id``) and the ``price_then`` in force at the time in column ``at``, by the change feed.
 
     That is the price set by the last change up to then, or else the one that the first later
     change replaced; null if the feed has neither.  Changes without a price are passed over.
-    Rows and changes are put in one order and looked through in hours, so a resource
-    with very many of both is split.
+    Rows and changes are looked through together in weeks, so a resource with very many of both
+    is split.  Each week begins with the prices that hold from outside it.  ``times`` may name a
+    table that has the same resources and times as ``rows`` and is cheaper to read twice.
     """
-    changes = distinct_changes(row_changes).where("table_name = 'RESOURCES'").select(
+    week = time_block("_at", 7 * 24 * 3600).alias("_week")
+    changes = distinct_changes(row_changes).where("table_name = 'RESOURCES' and record_id is not null and change_ts is not null").select(
         F.col("record_id").alias("res_id"), F.col("change_ts").alias("_at"), F.col("change_id").alias("_id"),
         F.when(F.col("after.unit_price") > 0, F.col("after.unit_price")).alias("_new"),
-        F.when(F.col("before.unit_price") > 0, F.col("before.unit_price")).alias("_old"))
-    # At one time changes come first, so that a row sees them.
-    both = (rows.withColumn("_at", F.col(at)).withColumn("_row", F.lit(1))
-            .unionByName(changes.where("_new is not null or _old is not null").withColumn("_row", F.lit(0)), allowMissingColumns=True))
-    order = ["_at", "_row", "_id"]
-    both = blocked_last_before(both, ["res_id"], time_block("_at"), [F.col(c) for c in order], F.col("_new"), "_since")
-    # The same look-back from the end, with times negated.
-    both = both.withColumns({"_back": -epoch_micros("_at"), "_unrow": -F.col("_row"), "_unid": -F.col("_id")})
-    both = blocked_last_before(both, ["res_id"], F.floor(F.col("_back") / 3_600_000_000), [F.col(c) for c in ("_back", "_unrow", "_unid")],
-                               F.col("_old"), "_until")
-    return both.where("_row = 1").select(*rows.columns, F.coalesce("_since", "_until").alias("price_then"))
+        F.when(F.col("before.unit_price") > 0, F.col("before.unit_price")).alias("_old")).where("_new is not null or _old is not null")
+    changes = changes.select("*", week)
+    spans = (times if times is not None else rows).select("res_id", F.col(at).alias("_at")).select("res_id", week).distinct()
+    key = F.struct("_at", "_id")
+    ends = spans.unionByName(changes, allowMissingColumns=True).groupBy("res_id", "_week").agg(
+        F.max_by("_new", F.when(F.col("_new").isNotNull(), key)).alias("_last"),
+        F.min_by("_old", F.when(F.col("_old").isNotNull(), key)).alias("_first"))
+    weeks = Window.partitionBy("res_id").rowsBetween(Window.unboundedPreceding, -1)
+    outside = ends.select("res_id", "_week", F.last("_last", ignorenulls=True).over(weeks.orderBy("_week")).alias("_new"),
+                          F.last("_first", ignorenulls=True).over(weeks.orderBy(F.desc("_week"))).alias("_old"))
+    both = (rows.withColumn("_at", F.col(at)).where("res_id is not null and _at is not null").select("*", week, F.lit(1).alias("_row"))
+            .unionByName(changes.unionByName(outside, allowMissingColumns=True).withColumn("_row", F.lit(0)), allowMissingColumns=True))
+    # What holds from outside has no time and comes first both ways.  At one time changes come before rows.
+    within = Window.partitionBy("res_id", "_week").rowsBetween(Window.unboundedPreceding, -1)
+    since = F.last("_new", ignorenulls=True).over(within.orderBy(F.asc_nulls_first("_at"), "_row", "_id"))
+    until = F.last("_old", ignorenulls=True).over(within.orderBy(F.desc_nulls_first("_at"), F.desc("_row"), F.desc("_id")))
+    return (both.withColumn("price_then", F.coalesce(since, until)).where("_row = 1").select(*rows.columns, "price_then"))
 
 
 def price_variance(usage_log: DataFrame, resources: DataFrame, row_changes: DataFrame) -> DataFrame:
     """Per resource and month: consumption cost at the prices of the day and at today's, and the difference.
 
-    Counts usage of known resources with a price today and a real quantity.
+    Counts usage of known resources with a price today and a real quantity.  Today's price joins
+    the monthly sums, not the single rows.
     """
-    usage = distinct_usage(usage_log.select("log_id", "res_id", "date_used", "quantity_used").where(is_real()))
-    costed = usage.join(resources.where("unit_price > 0").select("res_id", "unit_price"), "res_id")
-    per_time = costed.groupBy("res_id", "date_used", "unit_price").agg(F.sum("quantity_used").cast("decimal(20,2)").alias("used"))
-    priced = price_at(per_time, row_changes, "date_used")
-    then = F.coalesce("price_then", "unit_price")
-    return (priced.groupBy("res_id", F.trunc("date_used", "month").alias("month"))
+    real = usage_log.select("log_id", "res_id", "date_used", "quantity_used").where(is_real())
+    priced = price_at(distinct_usage(real).drop("log_id"), row_changes, "date_used", times=real)
+    used, then, now = F.col("quantity_used"), F.col("price_then"), F.col("unit_price")
+    monthly = priced.groupBy("res_id", F.trunc("date_used", "month").alias("month")).agg(
+        F.sum(used).cast("decimal(20,2)").alias("used"), F.sum(used * then).cast("decimal(31,4)").alias("known"),
+        F.sum(F.when(then.isNull(), used)).cast("decimal(20,2)").alias("rest"))
+    cost_then = F.coalesce("known", F.lit(0)) + F.coalesce(F.col("rest") * now, F.lit(0))
+    return (monthly.join(resources.where("unit_price > 0").select("res_id", "unit_price"), "res_id").groupBy("res_id", "month")
             .agg(F.sum("used").cast("decimal(20,2)").alias("quantity"),
-                 F.sum(F.col("used") * then).cast("decimal(31,4)").alias("cost_then"),
-                 F.sum(F.col("used") * F.col("unit_price")).cast("decimal(31,4)").alias("cost_now"))
+                 F.sum(cost_then.cast("decimal(31,4)")).cast("decimal(31,4)").alias("cost_then"),
+                 F.sum((F.col("used") * now).cast("decimal(31,4)")).cast("decimal(31,4)").alias("cost_now"))
             .withColumn("price_effect", (F.col("cost_now") - F.col("cost_then")).cast("decimal(32,4)")))

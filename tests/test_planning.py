@@ -81,6 +81,16 @@ def test_price_variance(spark, any_store):
     assert sum(v[2] for v in got.values()) == total
 
 
+def test_price_variance_joins_only_monthly_sums(spark):
+    tables = [table(spark, "usage_log", [use(1, 1, "2025-12-01 08:00:00", 2)]), table(spark, "resources", [res(1, 10, 2, unit_price=3)]),
+              table(spark, "row_changes", [])]
+    found = costs.price_variance(*tables)
+    assert found.first().cost_then == 6
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # A join of single rows would send the whole usage log through one more shuffle.
+    assert plan.count("Join ") == 1 and plan.index("Aggregate") < plan.index("Join ") < plan.index("Window")
+
+
 def test_forecast_beats_the_normal_distribution(spark, any_store, scratch):
     got = runs.demand_forecast(spark, any_store, out_dir=scratch).collect()
     used = defaultdict(Decimal)
