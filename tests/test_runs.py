@@ -10,12 +10,14 @@ from datetime import timedelta
 from decimal import Decimal
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockwright.plans import operations, runs
+from stockwright.sources import sinks
 from stockwright.sources.store import read_table, table_path
 
-from .builders import res, table
+from .builders import res, table, use
 
 
 def _read(spark, out, name):
@@ -77,6 +79,17 @@ def test_bulk_delivery_run_credits_successes_and_stamps_as_of(spark, store, scra
     assert rejected.where(F.col("reason") != "LENGTH_MISMATCH").count() == 0
 
 
+@pytest.mark.parametrize("ingest", [runs.usage_log_ingest])
+def test_ingest_deals_a_long_log_to_more_tasks(spark, scratch, monkeypatch, ingest):
+    monkeypatch.setattr(sinks, "TASK_ROWS", 50)
+    store, out = os.path.join(scratch, "store"), os.path.join(scratch, "out")
+    table(spark, "resources", [res(1, 10, 2)]).write.parquet(table_path(store, "resources"))
+    table(spark, "usage_log", [use(i, 1, "2025-12-01 08:00:00", 1) for i in range(500)]).write.parquet(table_path(store, "usage_log"))
+    rows = ingest(spark, store, out_dir=out)
+    # All rows are of one day, so each task that writes any writes one file.
+    assert rows.count() == 500 and len(rows.inputFiles()) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _nearly_full_store(spark, scratch):
     """A store whose only resource is one unit below the most that the stored column holds."""
     tables = {"resources": [res(1, "99999999.00", 10)],
