@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest
 from ..sources.schemas import SCHEMAS
-from ..sources.sinks import append_new, job_dir
+from ..sources.sinks import append_new, job_dir, tasks_for
 from ..sources.store import read_table, table_path
 from .common import read_stream, run_to_end, stream_glob, sub
 
@@ -23,11 +23,13 @@ from .common import read_stream, run_to_end, stream_glob, sub
 def start(spark: SparkSession, source: str, resources: DataFrame, out_dir: str,
           max_files_per_trigger: int | None = None, trigger_once: bool = True):
     def process(batch: DataFrame, batch_id: int) -> None:
-        judged = ingest.judge_usage_rows(batch.dropDuplicates(["log_id"]), resources).persist()
+        # The first batch may hold a whole backlog.
+        n = tasks_for(batch)
+        judged = ingest.judge_usage_rows(batch.repartition(n, "log_id").dropDuplicates(["log_id"]), resources).persist()
         good = judged.where(F.col("reason").isNull()).drop("reason")
         bad = judged.where(F.col("reason").isNotNull())
         append_new(good, sub(out_dir, "usage_log"), ["log_id"], "usage_day",
-                   sort=("res_id", "date_used"))
+                   sort=("res_id", "date_used"), tasks=n)
         append_new(bad, sub(out_dir, "quarantine"), ["log_id"], "usage_day")
         judged.unpersist()
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stockwright.plans import operations, runs
 from stockwright.sources import sinks
 from stockwright.sources.store import read_table, table_path
+from stockwright.streaming import usage_ingest
 
 from .builders import res, table, use
 
@@ -79,7 +80,7 @@ def test_bulk_delivery_run_credits_successes_and_stamps_as_of(spark, store, scra
     assert rejected.where(F.col("reason") != "LENGTH_MISMATCH").count() == 0
 
 
-@pytest.mark.parametrize("ingest", [runs.usage_log_ingest])
+@pytest.mark.parametrize("ingest", [runs.usage_log_ingest, usage_ingest.usage_stream_ingest])
 def test_ingest_deals_a_long_log_to_more_tasks(spark, scratch, monkeypatch, ingest):
     monkeypatch.setattr(sinks, "TASK_ROWS", 50)
     store, out = os.path.join(scratch, "store"), os.path.join(scratch, "out")
