@@ -21,13 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from .text_arrays import code_points, slices
+from .text_arrays import code_points, row_slices
 
 ORDER = 4
 DISCOUNT = 0.75
 #: Nats per character above a language's usual cross-entropy that no text is rejected for.
 MARGIN = 0.8
 UNDETERMINED = "und"
+#: Bytes of text looked at together; the working arrays take over a hundred times as much.
+SLICE_BYTES = 1 << 18
 _RADIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -140,16 +142,15 @@ class LanguageModels:
 
 def _gram_counts(languages: list[str]):
     def count(batches):
-        for batch in batches:
-            known = np.array([languages.index(x) for x in batch.column(0).to_pylist()])
-            for lo, part in slices(batch.column(1)):
-                symbols, at, rows = _symbols(part)
-                if len(at):
-                    columns = [known[lo + rows].astype(np.uint64), *(symbols[at - j] for j in range(ORDER - 1, -1, -1))]
-                    _, first, n = np.unique(_key(columns), return_index=True, return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [*(pa.array(c[first].astype(np.int64)) for c in columns), pa.array(n)],
-                        names=["language", *_PLACES, "n"])
+        for rows, part in row_slices(batches, 1, SLICE_BYTES):
+            symbols, at, row = _symbols(part)
+            if len(at):
+                known = np.array([languages.index(x) for x in rows.column(0).to_pylist()])
+                columns = [known[row].astype(np.uint64), *(symbols[at - j] for j in range(ORDER - 1, -1, -1))]
+                _, first, n = np.unique(_key(columns), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(c[first].astype(np.int64)) for c in columns), pa.array(n)],
+                    names=["language", *_PLACES, "n"])
     return count
 
 
@@ -209,29 +210,21 @@ def score(df: DataFrame, models: LanguageModels, text: str = "text", evidence: i
 
     def predict(batches):
         m = shared.value
-        for batch in batches:
-            language, confidence, entropy, symbols, accepted = [], [], [], [], []
-            for _, part in slices(batch.column(at)):
-                if not m.languages:
-                    h, n = np.zeros((len(part), 1)), np.zeros(len(part), int)
-                else:
-                    h, n = m.cross_entropy(part)
-                best = h.argmin(axis=1)
-                low = h[np.arange(len(h)), best]
-                odds = np.exp(-np.minimum(n, evidence)[:, None] * (h - low[:, None]))
-                some = n > 0
-                language += [m.languages[b] if s else UNDETERMINED for b, s in zip(best, some, strict=True)]
-                confidence.append(np.where(some, 1 / odds.sum(axis=1), 0.0))
-                entropy.append(np.where(some, low, 0.0))
-                symbols.append(n)
-                limit = np.inf if m.slack is None else m.centre[best] + np.maximum(
-                    MARGIN, m.slack[best] / np.sqrt(np.maximum(n, 1)))
-                accepted.append(some & (low <= limit))
-            joined = [np.concatenate(x) if x else np.zeros(0) for x in (confidence, entropy, symbols, accepted)]
+        for rows, part in row_slices(batches, at, SLICE_BYTES):
+            if not m.languages:
+                h, n = np.zeros((len(part), 1)), np.zeros(len(part), int)
+            else:
+                h, n = m.cross_entropy(part)
+            best = h.argmin(axis=1)
+            low = h[np.arange(len(h)), best]
+            odds = np.exp(-np.minimum(n, evidence)[:, None] * (h - low[:, None]))
+            some = n > 0
+            language = [m.languages[b] if s else UNDETERMINED for b, s in zip(best, some, strict=True)]
+            limit = np.inf if m.slack is None else m.centre[best] + np.maximum(
+                MARGIN, m.slack[best] / np.sqrt(np.maximum(n, 1)))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(language, pa.string()), pa.array(joined[0], pa.float64()),
-                 pa.array(joined[1], pa.float64()), pa.array(joined[2].astype(np.int64)),
-                 pa.array(joined[3].astype(bool))],
+                [*rows.columns, pa.array(language, pa.string()), pa.array(np.where(some, 1 / odds.sum(axis=1), 0.0)),
+                 pa.array(np.where(some, low, 0.0)), pa.array(n.astype(np.int64)), pa.array(some & (low <= limit))],
                 names=names)
 
     return base.mapInArrow(predict, schema)

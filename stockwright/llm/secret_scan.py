@@ -19,6 +19,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from .text_arrays import row_slices
+
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -158,7 +160,7 @@ def scan_secrets(df: DataFrame, text: str = "text", redact: bool = False) -> Dat
     at, names = base.columns.index(text), [*base.columns, *added.names]
 
     def scan(batches):
-        for batch in batches:
+        for batch, _ in row_slices(batches, at):
             columns = batch.columns
             texts = columns[at].to_pylist()
             rows = []
@@ -171,9 +173,8 @@ def scan_secrets(df: DataFrame, text: str = "text", redact: bool = False) -> Dat
                     texts[i] = redacted(t, spans)
             if redact:
                 columns[at] = pa.array(texts, columns[at].type)
-            made = zip(*rows, strict=True) if rows else [[]] * len(added)
             yield pa.RecordBatch.from_arrays(
-                [*columns, *(pa.array(list(v), pa.string() if i > 3 else pa.int64()) for i, v in enumerate(made))],
+                [*columns, *(pa.array(list(v), pa.string() if i > 3 else pa.int64()) for i, v in enumerate(zip(*rows, strict=True)))],
                 names=names)
 
     return base.mapInArrow(scan, StructType([*base.schema, *added]))

@@ -6,7 +6,7 @@ follows the slice (or the longest single text), not the batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,16 +20,27 @@ WHITE_SPACE = b" \t\n\v\f\r"
 
 def slices(column: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive parts of ``column`` (nulls as empty texts) with their first row."""
-    column = column.cast(pa.large_string()).fill_null("")
-    ends = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False), dtype=np.int64)
+    column = column.cast(pa.large_string())
+    ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     lo = 0
     while lo < len(column):
         before = ends[lo - 1] if lo else 0
         hi = max(lo + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
-        yield lo, column.slice(lo, hi - lo)
+        yield lo, column.slice(lo, hi - lo).fill_null("")
         lo = hi
 
 
+def row_slices(batches: Iterable[pa.RecordBatch], at: int,
+               most_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """The rows of ``batches`` by slices of their text column ``at``, each with those texts.
+
+    A task that returns its rows slice by slice never holds a second copy of a whole batch of texts.
+    """
+    for batch in batches:
+        for lo, part in slices(batch.column(at), most_bytes):
+            yield batch.slice(lo, len(part)), part
+
+
 def utf8(part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a large_string array and the offsets of its texts in them."""
     offsets = np.frombuffer(part.buffers()[1], np.int64)[part.offset:part.offset + len(part) + 1]
