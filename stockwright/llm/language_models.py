@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from .text_arrays import code_points, row_slices
+from .text_arrays import code_points, releasing, row_slices
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -175,7 +175,7 @@ def train(documents: DataFrame, texts_per_language: int = 3000, calibration_shar
                            for x in (k, min(1.0, texts_per_language / sizes[k]))])[F.col("lang")]
     sample = known.where(draw < share).select("lang", "text", (draw < share * calibration_share).alias("apart"))
     counted = (sample.where(~F.col("apart") | (share >= 1.0)).select("lang", "text")
-               .mapInArrow(_gram_counts(languages), ", ".join(f"{c} long" for c in ("language", *_PLACES, "n")))
+               .mapInArrow(releasing(_gram_counts(languages)), ", ".join(f"{c} long" for c in ("language", *_PLACES, "n")))
                .groupBy("language", *_PLACES).agg(F.sum("n").alias("n")).toPandas())
     if counted.empty:
         return LanguageModels([])
@@ -227,7 +227,7 @@ def score(df: DataFrame, models: LanguageModels, text: str = "text", evidence: i
                  pa.array(np.where(some, low, 0.0)), pa.array(n.astype(np.int64)), pa.array(some & (low <= limit))],
                 names=names)
 
-    return base.mapInArrow(predict, schema)
+    return base.mapInArrow(releasing(predict), schema)
 
 
 def identify_languages(documents: DataFrame, learn_from: Column | None = None, **training) -> DataFrame:

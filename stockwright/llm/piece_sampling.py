@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from .text_arrays import SpanHashes, code_points, mixed, slices
+from .text_arrays import SpanHashes, code_points, mixed, releasing, slices
 
 SPACE = 0x2581
 _TOP = 1 << 62
@@ -308,34 +308,38 @@ def sample_segmentations(df: DataFrame, model_file: str, key: str = "doc_id", te
     at, key_at = base.columns.index(text), base.columns.index(key)
     kind = pa.list_(pa.struct([("ids", pa.list_(pa.int32())), ("log_probability", pa.float64()), ("inclusion", pa.float64())]))
 
+    def segmented(column: pa.Array, part: pa.Array, keys: np.ndarray) -> pa.Array:
+        lattices = Lattices(part, keys, vocabulary.value)
+        found, following = lattices.sample(samples)
+        given = np.array(column.is_valid())
+        live = np.array([on & given for _, on, _ in found])
+        cuts = [lattices.pieces(p) for p, _, _ in found]
+        # Rows by text, then by sample.
+        texts, sample = np.nonzero(live.T)
+        sizes = np.array([s for _, s in cuts])
+        starts = np.cumsum(sizes, axis=1) - sizes + np.cumsum([0] + [len(i) for i, _ in cuts[:-1]])[:, None]
+        size, start = sizes[sample, texts], starts[sample, texts]
+        ends = np.cumsum(size)
+        order = np.arange(size.sum()) + np.repeat(start - (ends - size), size)
+        ids = np.concatenate([i for i, _ in cuts])[order]
+        p = np.array([t for _, _, t in found])[sample, texts]
+        with np.errstate(over="ignore"):
+            inclusion = -np.expm1(-np.exp(p - following[texts]))
+        rows = pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids)),
+             pa.array(p), pa.array(inclusion)], fields=list(kind.value_type))
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(live.sum(axis=0))), pa.int32()), rows)
+
     def cut(batches):
         for batch in batches:
             keys = np.array(batch.column(key_at).cast(pa.int64()).fill_null(0)).view(np.uint64) + np.uint64(seed << 40)
             for lo, part in slices(batch.column(at), SLICE_BYTES):
-                n = len(part)
-                lattices = Lattices(part, keys[lo:lo + n], vocabulary.value)
-                found, following = lattices.sample(samples)
-                given = np.array(batch.column(at).slice(lo, n).is_valid())
-                live = np.array([on & given for _, on, _ in found])
-                cuts = [lattices.pieces(p) for p, _, _ in found]
-                # Rows by text, then by sample.
-                texts, sample = np.nonzero(live.T)
-                sizes = np.array([s for _, s in cuts])
-                starts = np.cumsum(sizes, axis=1) - sizes + np.cumsum([0] + [len(i) for i, _ in cuts[:-1]])[:, None]
-                size, start = sizes[sample, texts], starts[sample, texts]
-                ends = np.cumsum(size)
-                order = np.arange(size.sum()) + np.repeat(start - (ends - size), size)
-                ids = np.concatenate([i for i, _ in cuts])[order]
-                p = np.array([t for _, _, t in found])[sample, texts]
-                with np.errstate(over="ignore"):
-                    inclusion = -np.expm1(-np.exp(p - following[texts]))
-                rows = pa.StructArray.from_arrays(
-                    [pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids)),
-                     pa.array(p), pa.array(inclusion)], fields=list(kind.value_type))
-                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(live.sum(axis=0))), pa.int32()), rows)
-                yield pa.RecordBatch.from_arrays([*batch.slice(lo, n).columns, lists], names=names)
-
-    return base.mapInArrow(cut, StructType([*base.schema, *StructType.fromDDL(_SAMPLES)]))
+                rows = batch.slice(lo, len(part))
+                # The lattices of one slice are gone before the next one's are built.
+                lists = segmented(rows.column(at), part, keys[lo:lo + len(part)])
+                yield pa.RecordBatch.from_arrays([*rows.columns, lists], names=names)
+
+    return base.mapInArrow(releasing(cut), StructType([*base.schema, *StructType.fromDDL(_SAMPLES)]))
 
 
 def decode_pieces(df: DataFrame, model_file: str, ids: str = "ids", into: str = "decoded") -> DataFrame:

@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from .text_arrays import row_slices
+from .text_arrays import releasing, row_slices
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.ASCII | re.IGNORECASE)
@@ -177,4 +177,4 @@ def scan_secrets(df: DataFrame, text: str = "text", redact: bool = False) -> Dat
                 [*columns, *(pa.array(list(v), pa.string() if i > 3 else pa.int64()) for i, v in enumerate(zip(*rows, strict=True)))],
                 names=names)
 
-    return base.mapInArrow(scan, StructType([*base.schema, *added]))
+    return base.mapInArrow(releasing(scan), StructType([*base.schema, *added]))

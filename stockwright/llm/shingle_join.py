@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 
 from .components import components
 from .tables import discard, kept
-from .text_arrays import mixed, slices, word_hashes
+from .text_arrays import mixed, releasing, slices, word_hashes
 
 SLOTS_LOG2 = 18
 SMALL_MOST = 24
+#: Bytes of text looked at together; the working arrays take some fifty times as much.
+SLICE_BYTES = 1 << 18
 _RADIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -69,7 +71,7 @@ def _weights(documents: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     def count(batches):
         slots, sizes = np.zeros(1 << SLOTS_LOG2, np.int64), np.zeros(chunk, np.int64)
         for batch in batches:
-            for _, part in slices(batch.column(0)):
+            for _, part in slices(batch.column(0), SLICE_BYTES):
                 h, rows = shingle_sets(part, words)
                 slots += np.bincount(_slot(h), minlength=len(slots))
                 sizes += np.bincount(np.minimum(np.bincount(rows, minlength=len(part)), SMALL_MOST + 1), minlength=chunk)
@@ -81,7 +83,7 @@ def _weights(documents: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
         total = sum(np.frombuffer(x.as_py(), np.int64) for x in table.column("counts"))
         return pa.table({"chunk": [key[0].as_py()], "counts": pa.array([total.tobytes()], pa.binary())})
 
-    rows = (documents.select("text").mapInArrow(count, "chunk long, counts binary")
+    rows = (documents.select("text").mapInArrow(releasing(count), "chunk long, counts binary")
             .groupBy("chunk").applyInArrow(add, "chunk long, counts binary").collect())
     found = {r["chunk"]: np.frombuffer(r["counts"], np.int64) for r in rows}
     none = np.zeros(chunk, np.int64)
@@ -115,7 +117,7 @@ def _profiles(weights: np.ndarray, boundary: int, words: int, percent: int):
     """
     def profile(batches):
         for batch in batches:
-            for lo, part in slices(batch.column(1)):
+            for lo, part in slices(batch.column(1), SLICE_BYTES):
                 h, rows = shingle_sets(part, words)
                 n = np.bincount(rows, minlength=len(part))
                 start = np.cumsum(n) - n
@@ -189,7 +191,7 @@ def _sets_of(documents: DataFrame, ids: DataFrame, words: int) -> DataFrame:
 
     def collect(batches):
         for batch in _kept_places(table, 2)(batches):
-            for lo, part in slices(batch.column(1)):
+            for lo, part in slices(batch.column(1), SLICE_BYTES):
                 h, rows = shingle_sets(part, words)
                 cuts = np.searchsorted(rows, np.arange(len(part) + 1))
                 yield pa.RecordBatch.from_arrays(
@@ -198,7 +200,7 @@ def _sets_of(documents: DataFrame, ids: DataFrame, words: int) -> DataFrame:
                     names=["id", "shingles"])
 
     return kept(documents.select("doc_id", "text", chosen.place("doc_id"))
-                .mapInArrow(collect, "id long, shingles array<long>"))
+                .mapInArrow(releasing(collect), "id long, shingles array<long>"))
 
 
 def _similar(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -238,7 +240,7 @@ def similar_components(documents: DataFrame, words: int = 5, percent: int = 80)
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     slots, small = _weights(documents, words)
     profiles = kept(documents.mapInArrow(
-        _profiles(slots, _boundary(small, slots, percent), words, percent),
+        releasing(_profiles(slots, _boundary(small, slots, percent), words, percent)),
         "doc_id long, size long, one long, two long, listed int, keys array<long>"))
     # Equal sets: one text stands for all.
     first = (profiles.where("size > 0").groupBy("one", "two", "size").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
@@ -253,7 +255,7 @@ def similar_components(documents: DataFrame, words: int = 5, percent: int = 80)
     listed = profiles.select("doc_id", F.col("size").cast("int").alias("size"), "listed", F.posexplode("keys").alias("pos", "key"))
     listed = listed.select("doc_id", "size", F.when(F.col("pos") < F.col("listed"), F.col("pos")).otherwise(-1).alias("pos"),
                            "key", chosen.place("key").alias("at"))
-    listed = kept(listed.mapInArrow(_kept_places(chosen.table, 4), listed.schema).drop("at")
+    listed = kept(listed.mapInArrow(releasing(_kept_places(chosen.table, 4)), listed.schema).drop("at")
                   .join(copies, "doc_id", "left_anti"))
     heads = (listed.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("pos", "doc_id", "size")).alias("head"))
              .where("n > 1").drop("n"))

@@ -6,7 +6,9 @@ follows the slice (or the longest single text), not the batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -41,6 +43,28 @@ def row_slices(batches: Iterable[pa.RecordBatch], at: int,
             yield batch.slice(lo, len(part)), part
 
 
+def release_memory() -> None:
+    """Gives memory that is free but still held by this process back to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    if trim:
+        trim(0)
+
+
+def releasing(task: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``task`` over a partition's batches, its memory given back at the end.
+
+    Python workers outlive their tasks.  What an idle one still held would be missing to
+    the joins and sorts that follow on the same executor.
+    """
+    def run(batches):
+        try:
+            yield from task(batches)
+        finally:
+            release_memory()
+    return run
+
+
 def utf8(part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a large_string array and the offsets of its texts in them."""
     offsets = np.frombuffer(part.buffers()[1], np.int64)[part.offset:part.offset + len(part) + 1]
