@@ -45,17 +45,18 @@ class Vocabulary:
     byte_weight: float
 
     def __post_init__(self):
-        prefixes = np.arange(1 << 20, dtype=np.uint64) << np.uint64(44)
-        self._first = np.searchsorted(self.hashes, prefixes).astype(np.int32)
-        self._most = int(np.diff(self._first, append=len(self.hashes)).max())
+        self._first = np.searchsorted(self.hashes, np.arange(1 << 18, dtype=np.uint64) << np.uint64(46))
 
     def find(self, h: np.ndarray) -> np.ndarray:
         """Where in ``hashes`` each hash is; any other place if it is not among them."""
-        i, last = self._first[h >> np.uint64(44)], len(self.hashes) - 1
-        for _ in range(self._most):
-            i = np.minimum(i, last)
-            i = i + (self.hashes[i] < h)
-        return np.minimum(i, last)
+        last = len(self.hashes) - 1
+        i = np.minimum(self._first[h >> np.uint64(46)], last)
+        behind = np.flatnonzero(self.hashes[i] < h)
+        while len(behind):
+            behind = behind[i[behind] < last]
+            i[behind] += 1
+            behind = behind[self.hashes[i[behind]] < h[behind]]
+        return i
 
     @classmethod
     def load(cls, model_file: str, smoothing: float = 1.0) -> Vocabulary:
@@ -92,10 +93,11 @@ class Vocabulary:
 class _Paths:
     """One segmentation per text: its steps in order, and the best score of what leaves it at each."""
 
+    row: np.ndarray
     word: np.ndarray
     nth: np.ndarray
     place: np.ndarray
-    length: np.ndarray
+    piece: np.ndarray
     before: np.ndarray
     taken: np.ndarray
     leaving: np.ndarray
@@ -125,71 +127,123 @@ class Lattices:
         size = (ends - starts)[one]
         self.end = np.cumsum(size)
         self.begin = self.end - size
+        # With a place added: the number of the word in its text, and of the place in the word.
+        self._inside = (((np.arange(len(self.row)) - self.first[self.row]) << 24) - self.begin[self.kind]).astype(np.uint64)
         self.codes = codes[np.arange(size.sum()) + np.repeat(starts[one] - self.begin, size)]
-        self._weigh(vocabulary, np.repeat(self.end, size))
-
-    def _weigh(self, v: Vocabulary, end: np.ndarray) -> None:
-        n, at = len(self.codes), np.arange(len(self.codes))
-        spans = SpanHashes(self.codes)
-        weight = np.full((n, v.longest), -np.inf, np.float32)
-        self.ids = np.full((n, v.longest), -1, np.int32)
-        here, width = at, 1
+        left = np.repeat(self.end, size) - np.arange(len(self.codes))
+        self._weigh(left, *self._fitting(vocabulary, left))
+
+    def _fitting(self, v: Vocabulary, left: np.ndarray) -> tuple[list[tuple[int, np.ndarray, np.ndarray, np.ndarray]], int]:
+        """By length, the places where pieces fit with their ids and weights; and the greatest length."""
+        points = self.codes - np.uint64(1)
+        self.bytes = 1 + (points > 0x7F).astype(np.int64) + (points > 0x7FF) + (points > 0xFFFF)
+        self.first_byte = v.first_byte
+        # A single character always fits: one that is no piece is spelled in bytes.
+        at, single, alone = np.arange(len(left)), np.full(len(left), -1, np.int32), (v.byte_weight * self.bytes).astype(np.float32)
+        fitting, spans, here, width = [(1, at, single, alone)], SpanHashes(self.codes), at, 1
         for k in range(1, v.longest + 1):
-            here = here[here + k <= end[here]]
+            here = here[left[here] >= k]
             h = spans(here, here + k)
             i = v.find(h)
-            known = v.hashes[i] == h
+            known = np.flatnonzero(v.hashes[i] == h)
             here, i = here[known], i[known]
             if not len(here):
                 break
-            weight[here, k - 1], self.ids[here, k - 1] = v.weights[i], v.ids[i]
             width = k
-        weight, self.ids = weight[:, :width], self.ids[:, :width]
-        spelled = self.ids[:, 0] < 0
-        points = self.codes - np.uint64(1)
-        self.bytes = 1 + (points > 0x7F).astype(np.int64) + (points > 0x7FF) + (points > 0xFFFF)
-        weight[spelled, 0] = v.byte_weight * self.bytes[spelled]
-        self.first_byte = v.first_byte
-        # Total weight of all paths from each place to its word's end, from the ends backwards.
-        left = end - at
-        order, total = np.argsort(left.astype(np.int16) if n and left.max() < 32768 else left, kind="stable"), np.zeros(n + width)
-        cuts, steps = np.cumsum(np.bincount(left)) if n else [], np.arange(1, width + 1)
-        self.chance = np.zeros((n, width), np.float32)
+            whole = np.flatnonzero(v.ids[i] >= 0)
+            start, i = here[whole], i[whole]
+            if k == 1:
+                single[start], alone[start] = v.ids[i], v.weights[i]
+            else:
+                fitting.append((k, start, v.ids[i], v.weights[i]))
+        return fitting, width
+
+    def _weigh(self, left: np.ndarray, fitting: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]], width: int) -> None:
+        """Lists the pieces that fit at each place, shortest first, with their chances.
+
+        Places are ranked by how much of their word is left, so what follows a place is weighed before it.
+        """
+        n, at, count = len(left), np.arange(len(left)), np.zeros(len(left), np.int64)
+        for _, start, _, _ in fitting:
+            count[start] += 1
+        order = np.argsort(left.astype(np.int16) if n and left.max() < 32768 else left, kind="stable")
+        self._rank = np.empty(n, np.int64)
+        self._rank[order] = at
+        count = count[order]
+        firsts = np.append(0, np.cumsum(count))
+        free = firsts[self._rank]
+        self.ids, self.length, weight = (np.empty(firsts[-1], t) for t in (np.int32, np.int64, np.float32))
+        listed = []
+        for k, start, ids, weights in fitting:
+            to = free[start]
+            self.ids[to], self.length[to], weight[to] = ids, k, weights
+            free[start] = to + 1
+            listed.append((start, to))
+        self._last = free - 1
+        # Total weight of all paths from each place to its word's end, from the ends backwards; 0 at the end.
+        total, cuts = np.zeros(n + 1), np.cumsum(np.bincount(left)) if n else []
+        following = np.repeat(order, count) + self.length
+        following[self.length == np.repeat(left[order], count)] = n
+        self._chances = np.zeros((n, width), np.float32)
+        cell, every = np.repeat(at * width - 1, count) + self.length, self._chances.reshape(-1)
         for r in range(1, len(cuts)):
-            here = order[cuts[r - 1]:cuts[r]]
-            near = min(r, width)
-            paths = total[here[:, None] + steps[:near]]
-            if r == near:
-                paths[:, -1] = 0
-            paths += weight[here, :near]
-            top = paths.max(axis=1)
-            p = np.exp((paths - top[:, None]).astype(np.float32))
-            whole = p.sum(axis=1)
-            total[here] = top + np.log(whole)
-            self.chance[here, :near] = p / whole[:, None]
-        self.upto = np.cumsum(self.chance, axis=1)
+            lo, hi = cuts[r - 1], cuts[r]
+            begin, stop = firsts[lo], firsts[hi]
+            paths = total[following[begin:stop]] + weight[begin:stop]
+            top = np.maximum.reduceat(paths, firsts[lo:hi] - begin)
+            every[cell[begin:stop]] = np.exp((paths - np.repeat(top, count[lo:hi])).astype(np.float32))
+            chances = self._chances[lo:hi, :min(r, width)]
+            whole = chances.sum(axis=1)
+            total[order[lo:hi]] = top + np.log(whole)
+            chances /= whole[:, None]
+        self.chance = every[cell]
+        # Chance of all shorter pieces at the same place.
+        self._below, self._whole = np.empty(len(weight), np.float32), np.zeros(n, np.float32)
+        for start, to in listed:
+            self._below[to] = below = self._whole[start]
+            self._whole[start] = below + self.chance[to]
+        self._most = np.nextafter(self._whole, np.float32(0))
 
     def _uniform(self, word: np.ndarray, place: np.ndarray, draw: int) -> np.ndarray:
         """Numbers in (0, 1) for places of words, the same wherever the text stands."""
-        row = self.row[word]
-        inside = (word - self.first[row]).astype(np.uint64) << np.uint64(24)
-        inside += (place - self.begin[self.kind[word]]).astype(np.uint64)
-        h = mixed(mixed(self.noise[row] + np.uint64(draw)) ^ inside)
-        return ((h >> np.uint64(12)).astype(float) + 0.5) / (1 << 52)
-
-    def _choose(self, place: np.ndarray, u: np.ndarray, taken: np.ndarray | None = None) -> np.ndarray:
-        """Length of a piece at each place, drawn by its chance among those not taken."""
-        upto = (self.upto[place] if taken is None else
-                np.cumsum(np.where(self._bits(taken), 0, self.chance[place]), axis=1))
+        h = mixed(mixed(self.noise + np.uint64(draw))[self.row[word]] ^ (self._inside[word] + place.view(np.uint64)))
+        return ((h >> np.uint64(12)).view(np.int64) + 0.5) * 2.0 ** -52
+
+    def _choose(self, place: np.ndarray, u: np.ndarray) -> np.ndarray:
+        """A piece at each place, drawn by its chance."""
         # Rounded to single precision, the number drawn must stay below the whole.
+        drawn = np.minimum((u * self._whole[place]).astype(np.float32), self._most[place])
+        piece = self._last[place]
+        above = np.flatnonzero(self._below[piece] > drawn)
+        while len(above):
+            piece[above] -= 1
+            above = above[self._below[piece[above]] > drawn[above]]
+        return piece
+
+    def _choose_other(self, place: np.ndarray, u: np.ndarray, taken: np.ndarray) -> np.ndarray:
+        """A piece at each place, drawn by its chance among those not taken."""
+        upto = np.cumsum(self._free(place, taken), axis=1)
         whole = upto[:, -1]
-        return 1 + np.argmax(upto > np.minimum((u * whole).astype(np.float32), np.nextafter(whole, np.float32(0)))[:, None], axis=1)
-
-    def _bits(self, taken: np.ndarray) -> np.ndarray:
-        return (taken[:, None] >> np.arange(self.chance.shape[1])) & 1 == 1
+        drawn = np.minimum((u * whole).astype(np.float32), np.nextafter(whole, np.float32(0)))
+        length, piece = 1 + np.argmax(upto > drawn[:, None], axis=1), self._last[place]
+        while (longer := self.length[piece] > length).any():
+            piece -= longer
+        return piece
+
+    def _free(self, place: np.ndarray, taken: np.ndarray) -> np.ndarray:
+        """Chances by length of the pieces at each place that are not taken."""
+        chances = self._chances.take(self._rank[place], axis=0)
+        at = np.arange(len(place))
+        while len(at):
+            # The lowest of the bits left, as the exponent of a floating-point number.
+            lowest = taken & -taken
+            chances[at, np.frexp(lowest.astype(float))[1] - 1] = 0
+            more = np.flatnonzero(taken != lowest)
+            at, taken = at[more], (taken ^ lowest)[more]
+        return chances
 
     def _walk(self, word: np.ndarray, nth: np.ndarray | int, place: np.ndarray, draw: int) -> list[np.ndarray]:
-        """Samples the rest of each word from its ``nth`` step on: steps as word, number, place and length."""
+        """Samples the rest of each word from its ``nth`` step on: steps as word, number, place and piece."""
         steps = []
         end, nth = self.end[self.kind[word]], np.zeros(len(word), np.int64) + nth
         while True:
@@ -198,9 +252,9 @@ class Lattices:
                 word, nth, place, end = word[more], nth[more], place[more], end[more]
             if not len(word):
                 break
-            length = self._choose(place, self._uniform(word, place, draw))
-            steps.append((word, nth, place, length))
-            place, nth = place + length, nth + 1
+            piece = self._choose(place, self._uniform(word, place, draw))
+            steps.append((word, nth, place, piece))
+            place, nth = place + self.length[piece], nth + 1
         return [np.concatenate(x) for x in zip(*steps, strict=True)] if steps else [np.zeros(0, np.int64)] * 4
 
     def _score(self, p: _Paths, fresh: np.ndarray, best: np.ndarray, draw: int) -> None:
@@ -209,22 +263,23 @@ class Lattices:
         The noise has 52 bits and stays within 40, so steps behind ``FAR`` cannot come out best.
         """
         fresh = fresh[p.before[fresh] > FAR]
-        word, place, row = p.word[fresh], p.place[fresh], self.row[p.word[fresh]]
-        mass = np.where(self._bits(p.taken[fresh]), 0.0, self.chance[place]).sum(axis=1)
+        word, place, row = p.word[fresh], p.place[fresh], p.row[fresh]
+        mass = self._free(place, p.taken[fresh]).sum(axis=1)
         with np.errstate(divide="ignore"):
             free = p.before[fresh] + np.log(mass) - np.log(-np.log(self._uniform(word, place, draw)))
         p.leaving[fresh] = -np.logaddexp(-best[row], -free)
 
-    def _paths(self, word: np.ndarray, nth: np.ndarray, place: np.ndarray, length: np.ndarray) -> tuple[_Paths, np.ndarray]:
+    def _paths(self, word: np.ndarray, nth: np.ndarray, place: np.ndarray, piece: np.ndarray) -> tuple[_Paths, np.ndarray]:
         count = np.bincount(word, minlength=len(self.row))
         at = (np.cumsum(count) - count)[word] + nth
         order = np.empty(len(at), np.int64)
         order[at] = np.arange(len(at))
-        word, nth, place, length = word[order], nth[order], place[order], length[order]
-        upto = np.append(0.0, np.cumsum(np.log(self.chance[place, length - 1], dtype=float)))
+        word, nth, place, piece = word[order], nth[order], place[order], piece[order]
+        upto = np.append(0.0, np.cumsum(np.log(self.chance[piece], dtype=float)))
         starts = np.append(0, np.cumsum(count))[np.append(self.first, len(self.row))]
         before = upto[:-1] - np.repeat(upto[starts[:-1]], np.diff(starts))
-        return (_Paths(word, nth, place, length, before, np.int64(1) << (length - 1), np.full(len(word), -np.inf)),
+        return (_Paths(self.row[word], word, nth, place, piece, before, np.int64(1) << (self.length[piece] - 1),
+                       np.full(len(word), -np.inf)),
                 upto[starts[1:]] - upto[starts[:-1]])
 
     def sample(self, k: int) -> tuple[list[tuple[_Paths, np.ndarray, np.ndarray]], np.ndarray]:
@@ -240,11 +295,11 @@ class Lattices:
             top, source, step = np.full(self.texts, -np.inf), np.zeros(self.texts, int), np.zeros(self.texts, int)
             for i, (p, _, _) in enumerate(found):
                 near = np.flatnonzero(p.leaving > -np.inf)
-                leaving, new = p.leaving[near], np.flatnonzero(np.diff(self.row[p.word[near]], prepend=-1))
+                leaving, new = p.leaving[near], np.flatnonzero(np.diff(p.row[near], prepend=-1))
                 if len(near):
                     near = near[leaving == np.repeat(np.maximum.reduceat(leaving, new), np.diff(new, append=len(near)))]
-                last = near[np.diff(self.row[p.word[near]], append=-1) != 0]
-                rows = self.row[p.word[last]]
+                last = near[np.diff(p.row[near], append=-1) != 0]
+                rows = p.row[last]
                 better = p.leaving[last] > top[rows]
                 rows, last = rows[better], last[better]
                 top[rows], source[rows], step[rows] = p.leaving[last], i, last
@@ -256,14 +311,14 @@ class Lattices:
                 rows = np.flatnonzero(live & (source == i))
                 at = step[rows]
                 word, place = p.word[at], p.place[at]
-                length = self._choose(place, self._uniform(word, place, 4 * j + 2), p.taken[at])
-                p.taken[at] |= np.int64(1) << (length - 1)
+                piece = self._choose_other(place, self._uniform(word, place, 4 * j + 2), p.taken[at])
+                p.taken[at] |= np.int64(1) << (self.length[piece] - 1)
                 self._score(p, at, top, 4 * j + 3)
                 turn = np.full(self.texts, -1)
                 turn[rows] = at
-                kept = np.flatnonzero(np.arange(len(p.word)) < turn[self.row[p.word]])
-                steps += [(p.word[kept], p.nth[kept], p.place[kept], p.length[kept]), (word, p.nth[at], place, length),
-                          self._walk(word, p.nth[at] + 1, place + length, 4 * j)]
+                kept = np.flatnonzero(np.arange(len(p.word)) < turn[p.row])
+                steps += [(p.word[kept], p.nth[kept], p.place[kept], p.piece[kept]), (word, p.nth[at], place, piece),
+                          self._walk(word, p.nth[at] + 1, place + self.length[piece], 4 * j)]
                 turns.append((rows, word, place))
             rows, word, place = (np.concatenate(x) for x in zip(*turns, strict=True))
             turn_word, turn_place = np.full(self.texts, _TOP), np.full(self.texts, -1)
@@ -272,22 +327,24 @@ class Lattices:
             steps.append(self._walk(after, 0, self.begin[self.kind[after]], 4 * j))
             paths, total = self._paths(*(np.concatenate(x) for x in zip(*steps, strict=True)))
             # What left the older path before the turn still belongs to it.
-            own = turn_word[self.row[paths.word]]
-            fresh = np.flatnonzero((paths.word > own) | (paths.word == own) & (paths.place > turn_place[self.row[paths.word]]))
+            own = turn_word[paths.row]
+            fresh = np.flatnonzero((paths.word > own) | (paths.word == own) & (paths.place > turn_place[paths.row]))
             self._score(paths, fresh, top, 4 * j + 1)
             found.append((paths, live, total))
         return found, np.full(self.texts, -np.inf)
 
     def pieces(self, p: _Paths) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts' paths one after another, and how many each text has."""
-        ids = self.ids[p.place, p.length - 1].astype(np.int32)
-        spelled = ids < 0
-        count = np.where(spelled, self.bytes[p.place], 1)
-        out = np.repeat(ids, count)
-        if spelled.any():
-            text = (self.codes[p.place[spelled]] - np.uint64(1)).astype(np.uint32).tobytes().decode("utf-32-le")
-            out[out < 0] = np.frombuffer(text.encode(), np.uint8).astype(np.int32) + self.first_byte
-        return out, np.bincount(self.row[p.word], count, minlength=self.texts).astype(np.int64)
+        ids = self.ids[p.piece]
+        sizes, spelled = np.bincount(p.row, minlength=self.texts), np.flatnonzero(ids < 0)
+        if len(spelled):
+            place, count = p.place[spelled], np.ones(len(ids), np.int64)
+            count[spelled] = self.bytes[place]
+            ids = np.repeat(ids, count)
+            text = (self.codes[place] - np.uint64(1)).astype(np.uint32).tobytes().decode("utf-32-le")
+            ids[ids < 0] = np.frombuffer(text.encode(), np.uint8).astype(np.int32) + self.first_byte
+            np.add.at(sizes, p.row[spelled], count[spelled] - 1)
+        return ids, sizes
 
 
 _SAMPLES = "segmentations array<struct<ids: array<int>, log_probability: double, inclusion: double>>"
